@@ -1,0 +1,99 @@
+"""Trial fits of a search, one per task, for training sets small enough to broadcast.
+
+They follow MLlib's method (quantile bins, splits by variance, Poisson bootstrap, its log-loss steps), so that their
+scores hold for the MLlib model that is fitted in the end. No tree is kept: held-out rows have weight 0 and pick up
+their predictions on the way down.
+"""
+
+from collections.abc import Iterator, Sequence
+from itertools import islice
+
+import numpy as np
+
+from tillwatch.ml.learners import BINS, Boosting, Forest, Trees
+
+# A gain below this is rounding noise.
+_MIN_GAIN = 1e-10
+
+
+def to_bins(values: np.ndarray) -> np.ndarray:
+    """Each value's bin: one bin per distinct value if there are few, else per quantile."""
+    edges = np.unique(values)[:-1]
+    if len(edges) >= BINS:
+        edges = np.unique(np.quantile(values, np.arange(1, BINS) / BINS, method="closest_observation"))
+    return np.searchsorted(edges, values).astype(np.uint8)
+
+
+def forest_verdicts(
+    bins: np.ndarray, is_fraud: np.ndarray, is_train: np.ndarray, family: Sequence[Forest], random: np.random.Generator
+) -> list[np.ndarray]:
+    """Every row's verdict under settings that differ only in size: the smaller forests are parts of the largest."""
+    votes = np.zeros((len(family), len(is_fraud)))
+    deepest = max(setting.max_depth for setting in family)
+    for tree in range(max(setting.trees for setting in family)):
+        weight = is_train * random.poisson(size=len(is_train))
+        levels = list(islice(_grow(bins, is_fraud.astype(float), weight, family[0], random), deepest + 1))
+        for row, setting in enumerate(family):
+            if tree < setting.trees:
+                votes[row] += levels[min(setting.max_depth, len(levels) - 1)]
+    return [votes[row] > setting.trees / 2 for row, setting in enumerate(family)]
+
+
+def boosting_verdicts(
+    bins: np.ndarray,
+    is_fraud: np.ndarray,
+    is_train: np.ndarray,
+    family: Sequence[Boosting],
+    random: np.random.Generator,
+) -> list[np.ndarray]:
+    """Every row's verdict under settings that differ only in the number of trees."""
+    setting = max(family, key=lambda member: member.trees)
+    sign = np.where(is_fraud, 1.0, -1.0)
+    margin, target, step = np.zeros(len(sign)), sign, 1.0
+    verdicts = dict.fromkeys(member.trees for member in family)
+    for trees in range(1, setting.trees + 1):
+        weight = is_train & (random.random(len(sign)) < setting.subsample)
+        *_, leaves = islice(_grow(bins, target, weight, setting, random), setting.max_depth + 1)
+        margin += step * leaves
+        target, step = 2 * (sign - np.tanh(margin)), setting.learning_rate
+        if trees in verdicts:
+            verdicts[trees] = margin > 0
+    return [verdicts[member.trees] for member in family]
+
+
+def _grow(
+    bins: np.ndarray, target: np.ndarray, weight: np.ndarray, setting: Trees, random: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """Grow one regression tree over ``bins`` (features by rows), yielding every row's prediction at each depth."""
+    features, size = bins.shape
+    tried = int(setting.max_features)
+    flat_bins = bins.ravel()
+    weight = weight.astype(float)
+    weighted = weight * target
+    rows, node, nodes = np.arange(size), np.zeros(size, np.intp), 1
+    prediction = np.full(size, weighted.sum() / max(weight.sum(), 1))
+    while nodes:
+        yield prediction
+        chosen = np.sort(random.random((nodes, features)).argsort(axis=1)[:, :tried], axis=1)
+        cells = [node * BINS + flat_bins[(chosen[:, slot] * size)[node] + rows] for slot in range(tried)]
+        left_rows, left_sum = (
+            np.stack([np.bincount(cell, values, nodes * BINS).reshape(nodes, BINS) for cell in cells], axis=1)
+            .cumsum(axis=2)
+            .reshape(nodes, -1)
+            for values in (weight, weighted)
+        )
+        right_rows, right_sum = left_rows[:, -1:] - left_rows, left_sum[:, -1:] - left_sum
+        left_mean, right_mean = left_sum / np.maximum(left_rows, 1), right_sum / np.maximum(right_rows, 1)
+        is_allowed = np.minimum(left_rows, right_rows) >= setting.min_leaf
+        gain = is_allowed * left_rows * right_rows * (left_mean - right_mean) ** 2
+
+        best = (np.arange(nodes), gain.argmax(axis=1))
+        is_split = gain[best] > _MIN_GAIN
+        if not is_split.all():
+            goes_on = is_split[node]
+            rows, node, weight, weighted = rows[goes_on], node[goes_on], weight[goes_on], weighted[goes_on]
+        slot, last_left_bin = np.divmod(best[1], BINS)
+        goes_right = flat_bins[(chosen[best[0], slot] * size)[node] + rows] > last_left_bin[node]
+        prediction = prediction.copy()
+        prediction[rows] = np.stack([left_mean[best], right_mean[best]], axis=1).ravel()[2 * node + goes_right]
+        node, nodes = (2 * is_split.cumsum() - 2)[node] + goes_right, 2 * int(is_split.sum())
