@@ -57,16 +57,24 @@ def score_stream(
 
 
 def alert_destination(target: str) -> IncrementHandler:
-    """Where alerts go: ``console``, ``kafka://host:port`` or the folder of a table.
+    """Where alerts go: the folder of a table, ``kafka://host:port``, or ``console`` for watching a small stream.
 
     A table takes each alert exactly once. The other two see an increment again if the job fails right after it.
     """
+
+    def as_messages(alerts: DataFrame) -> DataFrame:
+        return alerts.select(user_key().alias("msg_key"), F.to_json(F.struct("*")).alias("msg_value"))
+
+    def to_console(alerts: DataFrame, _: int) -> None:
+        for alert in as_messages(alerts).toLocalIterator():
+            print(alert.msg_value)
+
+    def to_kafka(alerts: DataFrame, _: int) -> None:
+        send_to_kafka(as_messages(alerts), target, ALERT_TOPIC)
+
     if target == "console":
-        return lambda alerts, _: alerts.show(truncate=False)
-    if target.startswith(KAFKA_SCHEME):
-        columns = [user_key().alias("msg_key"), F.to_json(F.struct("*")).alias("msg_value")]
-        return lambda alerts, _: send_to_kafka(alerts.select(*columns), target, ALERT_TOPIC)
-    return Table(target).put_increment
+        return to_console
+    return to_kafka if target.startswith(KAFKA_SCHEME) else Table(target).put_increment
 
 
 def flag_on_arrival(payments: DataFrame, flags: Table, every: str | None = None) -> StreamingQuery:

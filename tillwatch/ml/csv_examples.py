@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import is_finite
+from tillwatch.ml.features import LABEL
 from tillwatch.operators.joins import attach
 
 EXTRACT_SCHEMA = "amount double, transaction_hour int, is_weekend int, fraud_score int, is_fraud int"
@@ -25,6 +26,13 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, schema=EXTRACT_SCHEMA, header=True, enforceSchema=False, mode="FAILFAST")
 
 
+def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files that share a header, every column as a number. True and false are 1 and 0; other text is null."""
+    texts = spark.read.csv(path, header=True, enforceSchema=False)
+    numbers = {name: F.coalesce(_decimal(F.trim(name)), _flag(F.trim(name))) for name in texts.columns}
+    return texts.withColumns(numbers | {LABEL: _flag(F.trim(LABEL))})
+
+
 def _decimal(text: Column) -> Column:
     number = text.try_cast("double")
     return F.when(text.rlike(_DECIMAL) & is_finite(number), number)

@@ -19,7 +19,12 @@ def landed_path(data_dir: str, name: str) -> str:
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table under its declared schema."""
-    return spark.read.schema(LANDED_TABLES[name]).parquet(landed_path(data_dir, name))
+    return read_files(spark, landed_path(data_dir, name), name)
+
+
+def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files from anywhere, under the declared schema of the landed table ``name``."""
+    return spark.read.schema(LANDED_TABLES[name]).parquet(path)
 
 
 def stream_landed(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
