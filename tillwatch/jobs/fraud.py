@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.bronze import user_key
-from tillwatch.operators.rules import ALL_RULES, SCORED_COLUMNS, Rule, alerts_of, score_payments, with_risk
+from tillwatch.operators.rules import ALL_RULES, PAYMENT_COLUMNS, SCORED_COLUMNS, Rule, alerts_of, score_payments, with_risk
 from tillwatch.operators.silver import EVENT_TIME
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.messages import KAFKA_SCHEME, send_to_kafka
-from tillwatch.sources.tables import Table
+from tillwatch.sources.tables import INCREMENT, Table
 from tillwatch.sources.workspace import cached
 from tillwatch.streaming.sinks import IncrementHandler, handle_increments
 from tillwatch.streaming.velocity import ArrivalHistory, EventHistory
@@ -49,11 +49,11 @@ def score_stream(
     send_alerts = send_alerts or lake.alerts.put_increment
 
     def score(increment: DataFrame, number: int) -> None:
-        with cached(increment), cached(_as_stored(with_risk(history.count(increment, number), rules))) as scored:
-            lake.scored.put_increment(scored, number)
-            send_alerts(alerts_of(scored), number)
+        with cached(increment):
+            lake.scored.put_increment(_as_stored(with_risk(history.count(increment, number), rules)), number)
+        send_alerts(alerts_of(lake.scored.read_partitions(increment.sparkSession, INCREMENT, [number])), number)
 
-    return handle_increments(payments, score, lake.scored, every)
+    return handle_increments(payments.select(*PAYMENT_COLUMNS), score, lake.scored, every)
 
 
 def alert_destination(target: str) -> IncrementHandler:

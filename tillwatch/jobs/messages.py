@@ -19,7 +19,7 @@ def publish_payments(payments: DataFrame, destination: str, topic: str = DEFAULT
     if destination.startswith(KAFKA_SCHEME):
         send_to_kafka(messages, destination, topic)
     else:
-        send_to_folder(messages, destination, topic, order_by="record_id")
+        send_to_folder(messages, destination, topic)
 
 
 def quarantine_messages(messages: DataFrame, valid: Table, quarantine: Table) -> None:

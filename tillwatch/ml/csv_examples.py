@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import is_finite
 from tillwatch.ml.features import LABEL
-from tillwatch.operators.joins import attach
+from tillwatch.operators.joins import attach_salted
 
 EXTRACT_SCHEMA = "amount double, transaction_hour int, is_weekend int, fraud_score int, is_fraud int"
 LINE_KEY = ("file_id", "line_no")
+# What is broadcast of a header is a few numbers.
+MAX_BROADCAST_FILES = 500_000
 
 # One field with the comma that ends it. A quoted field may hold commas and doubled quotes.
 _FIELD = r'\G *+("(?:[^"]++|"")*+"(?= *,)|[^,]*+) *,'
@@ -56,25 +58,13 @@ REQUIRED_COLUMNS = {
 }
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
     """Read the lines of many CSV files, each by its own header, which is its line 1.
 
     Gives one row per later line with the typed values and a ``reason``, which is null for a good line. A file
     whose header does not name each required column once has all its lines rejected, the header included.
     """
     fields = F.col("fields")
-    split = {"fields": _split_fields(F.col("line_text"))}
-
-    def is_named_once(name: str) -> Column:
-        return F.size(fields) - F.size(F.array_remove(fields, name)) == 1
-
-    header_fault = F.coalesce(*[F.when(~is_named_once(name), f"bad_header:{name}") for name in REQUIRED_COLUMNS])
-    places = F.struct(*[(F.array_position(fields, name) - 1).cast("int").alias(name) for name in REQUIRED_COLUMNS])
-    headers = (
-        lines.filter(F.col("line_no") == 1)
-        .withColumns(split)
-        .select("file_id", F.size(fields).alias("width"), places.alias("places"), header_fault.alias("header_fault"))
-    )
     values = [read(F.get(fields, F.col("places")[name])).alias(name) for name, read in REQUIRED_COLUMNS.items()]
     reason = F.coalesce(
         F.when(F.col("width").isNull(), "no_header"),
@@ -84,14 +74,34 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     # Filters are not pushed through a generator, so a line is split once however its rows are filtered later.
     return (
-        attach(lines, headers, ["file_id"])
+        _with_headers(lines, max_broadcast_files)
         .filter((F.col("line_no") > 1) | F.col("header_fault").isNotNull())
-        .withColumns(split)
+        .withColumn("fields", _split_fields(F.col("line_text")))
         .select("*", F.inline(F.array(F.struct(*values, F.size(fields).alias("field_count")))))
         .select(*LINE_KEY, "line_text", *REQUIRED_COLUMNS, reason.alias("reason"))
     )
 
 
+def _with_headers(lines: DataFrame, max_broadcast_files: int) -> DataFrame:
+    """Add what each line's header says: its ``width``, the ``places`` of the required columns, and its fault."""
+    fields = F.col("fields")
+
+    def is_named_once(name: str) -> Column:
+        return F.size(fields) - F.size(F.array_remove(fields, name)) == 1
+
+    fault = F.coalesce(*[F.when(~is_named_once(name), f"bad_header:{name}") for name in REQUIRED_COLUMNS])
+    places = F.struct(*[(F.array_position(fields, name) - 1).cast("int").alias(name) for name in REQUIRED_COLUMNS])
+    headers = (
+        lines.filter(F.col("line_no") == 1)
+        .withColumn("fields", _split_fields(F.col("line_text")))
+        .select("file_id", F.size(fields).alias("width"), places.alias("places"), fault.alias("header_fault"))
+    )
+    if headers.count() <= max_broadcast_files:
+        return lines.join(F.broadcast(headers), "file_id", "left")
+    sized = headers.join(lines.groupBy("file_id").count(), "file_id")
+    return attach_salted(lines, sized, "file_id", size="count", salt_by="line_no")
+
+
 def _split_fields(line: Column) -> Column:
     """A line's fields without their quotes and outer spaces."""
 

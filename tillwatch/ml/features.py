@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import all_of, is_finite
 from tillwatch.functions.times import SECONDS_PER_DAY
-from tillwatch.operators.joins import attach
+from tillwatch.operators.joins import attach, attach_salted
 from tillwatch.operators.ordering import aggregate_before
 from tillwatch.operators.rules import blind_score
 from tillwatch.operators.silver import keep_timed
-from tillwatch.operators.velocity import event_second, user_activity, with_velocity
+from tillwatch.operators.velocity import event_second, set_velocity, user_activity, with_frame_counts, with_velocity
 
 LABEL = "is_fraud"
 FEATURES = (
@@ -31,8 +31,8 @@ EXTRACT_FEATURES = ("amount", "transaction_hour", "is_weekend", "fraud_score")
 # A method's code is its place in this list. Every other method, or none, has the next code.
 PAYMENT_METHODS = ("credit_card", "debit_card", "crypto", "bank_transfer")
 
-# A user's running count is windowed over blocks of 2 ** 16 seconds, about 18 hours.
-_BLOCK_BITS = 16
+# A user's running count is windowed over blocks of 2 ** 14 seconds, a few hours.
+_BLOCK_BITS = 14
 
 
 def with_stateless_features(payments: DataFrame) -> DataFrame:
@@ -58,17 +58,19 @@ def history_examples(payments: DataFrame) -> DataFrame:
     ``user_tx_count`` counts the user's payments up to and including that second. ``device_age_days`` is the time
     since the device was first seen under any user. Payments that give no example still count in both.
     """
-    timed = keep_timed(payments)
+    timed = keep_timed(payments).withColumn("second", event_second())
     activity = user_activity(timed.filter(F.col("user_id").isNotNull()))
-    so_far = aggregate_before(activity, ["user_id"], "second", "payments", F.sum, _add, [_BLOCK_BITS]).select(
-        "user_id", "second", _add(F.col("before"), F.col("payments")).alias("user_tx_count")
+    seconds = aggregate_before(activity, ["user_id"], "second", "payments", F.sum, _add, [_BLOCK_BITS])
+    counts = with_frame_counts(seconds).select(
+        "user_id", "second", "tx_count_30min", _add(F.col("before"), F.col("payments")).alias("user_tx_count")
     )
-    devices = timed.groupBy("device_id").agg(F.min(event_second()).alias("first_second"))
+    devices = timed.groupBy("device_id").agg(F.min("second").alias("first_second"), F.count("*").alias("uses"))
 
-    examples = _as_examples(with_velocity(timed.dropna(subset=["user_id", "device_id"]), activity))
-    examples = attach(examples.withColumn("second", event_second()), so_far, ["user_id", "second"])
+    known = timed.dropna(subset=["user_id", "device_id", LABEL])
+    aged = attach_salted(known, devices, "device_id", size="uses", salt_by="record_id")
+    counted = set_velocity(attach(aged, counts, ["user_id", "second"]), F.col("tx_count_30min"))
     return (
-        attach(examples, devices, ["device_id"])
+        _as_examples(counted)
         .withColumn("device_age_days", (F.col("second") - F.col("first_second")) / SECONDS_PER_DAY)
         .select("record_id", "transaction_id", *FEATURES, LABEL)
     )

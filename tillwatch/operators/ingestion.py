@@ -15,8 +15,9 @@ PARTITION = ("topic", "msg_partition")
 # The waiting times of the metric streams, in minutes.
 STREAM_WAITS = (10, 15, 30, 60)
 
-# A block of this many bits holds about a million offsets, or the microseconds of about one second.
-_BLOCK_BITS = 20
+# Windows span blocks of 65,536 offsets, or of a second's microseconds and then of an hour's seconds.
+_OFFSET_BLOCK_BITS = 16
+_ARRIVAL_BLOCK_BITS = (20, 12)
 
 
 def lag_seconds() -> Column:
@@ -45,7 +46,7 @@ def minute_figures(tallies: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(messages: DataFrame, block_bits: int = _BLOCK_BITS) -> DataFrame:
+def offset_gaps(messages: DataFrame, block_bits: int = _OFFSET_BLOCK_BITS) -> DataFrame:
     """The ranges of offsets missing between a partition's messages, with the send times on either side.
 
     A busy partition is never sorted as a whole: neighbours are compared within blocks of offsets, and then
@@ -88,7 +89,7 @@ def with_lateness(payments: DataFrame) -> DataFrame:
         {"arrival": F.unix_micros("received_at"), "event": F.unix_micros(EVENT_TIME)}
     )
     instants = timed.groupBy("arrival").agg(F.max("event").alias("event"))
-    fronts = aggregate_before(instants, [], "arrival", "event", F.max, F.greatest, [_BLOCK_BITS, _BLOCK_BITS])
+    fronts = aggregate_before(instants, [], "arrival", "event", F.max, F.greatest, _ARRIVAL_BLOCK_BITS)
     return (
         attach(timed, fronts.select("arrival", "before"), ["arrival"])
         .withColumn("lateness_micros", F.greatest(F.col("before") - F.col("event"), F.lit(0)))

@@ -1,4 +1,4 @@
-"""Joins in which null is a key like any other."""
+"""Joins in which null is a key like any other, and in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import all_of
 
+# A key with more rows than this is cut into parts. Only the largest keys are, which bounds what is broadcast; any
+# other key then has at most a thousandth of the rows.
+ROWS_PER_PART = 10_000
+MAX_HOT_KEYS = 1_000
+MAX_PARTS = 4_096
+
 
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     """The condition that two aliased frames agree on all keys, null matching null."""
@@ -23,3 +29,16 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     added = [f"facts.{name}" for name in facts.columns if name not in keys]
     joined = rows.alias("rows").join(facts.alias("facts"), same_keys("rows", "facts", keys), "left")
     return joined.select("rows.*", *added)
+
+
+def attach_salted(rows: DataFrame, facts: DataFrame, key: str, size: str, salt_by: str) -> DataFrame:
+    """Like :func:`attach`, for facts that tell in ``size`` how many rows have their key.
+
+    The rows of a hot key are dealt into parts by their column ``salt_by``, and each part gets a copy of the fact.
+    """
+    hot = facts.filter(F.col(size) > ROWS_PER_PART).orderBy(F.desc(size), key).limit(MAX_HOT_KEYS)
+    cuts = F.broadcast(hot.select(key, F.least(F.ceil(F.col(size) / ROWS_PER_PART), F.lit(MAX_PARTS)).alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = attach(rows, cuts, [key]).withColumn("_part", F.pmod(F.xxhash64(salt_by), parts)).drop("_parts")
+    copied = attach(facts, cuts, [key]).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    return attach(dealt, copied, [key, "_part"]).drop("_part")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import attach
+from tillwatch.operators.joins import attach, attach_salted
 from tillwatch.sources.workspace import checkpointed
 
 # A link always points from a node to a smaller one.
@@ -31,13 +31,13 @@ def device_rings(payments: DataFrame) -> DataFrame:
     # A device links each of its users to the smallest of them, never all of them to each other.
     on_devices = uses.filter(F.col("device_id").isNotNull())
     devices = on_devices.groupBy("device_id").agg(F.min("user_id").alias("owner"), F.count("*").alias("users"))
-    owned = attach(on_devices, devices.filter(F.col("users") > 1), ["device_id"])
+    owned = attach_salted(on_devices, devices.filter(F.col("users") > 1), "device_id", size="users", salt_by="user_id")
     links = owned.filter(F.col("user_id") != F.col("owner")).select("user_id", "owner")
     roots = component_roots(links).withColumnRenamed("node", "user_id")
 
     counted_once = devices.select(F.col("owner").alias("user_id"), F.lit(1).alias("devices"))
     measures = ("devices", "transactions", "frauds")
-    users = (
+    users = checkpointed(
         uses.unionByName(counted_once, allowMissingColumns=True)
         .groupBy("user_id")
         .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures])
@@ -47,7 +47,7 @@ def device_rings(payments: DataFrame) -> DataFrame:
     rings = users.groupBy("ring_id").agg(
         F.count("*").alias("ring_users"), *[F.sum(name).alias(f"ring_{name}") for name in measures]
     )
-    return attach(users.select("user_id", "ring_id"), rings, ["ring_id"])
+    return attach_salted(users.select("user_id", "ring_id"), rings, "ring_id", size="ring_users", salt_by="user_id")
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ REVIEW_FROM = 50
 # The conditions of the quick score in order of precedence, each with its score.
 QUICK_SCORES = (("is_fraud", 1.0), ("amount > 1000", 0.7), ("payment_method = 'crypto'", 0.5), ("true", 0.1))
 
-SCORED_COLUMNS = (
+# What the scored table keeps of a payment, and what a rule may look at beside its velocity.
+PAYMENT_COLUMNS = (
     "transaction_id",
     "user_id",
     "amount",
@@ -69,12 +70,8 @@ SCORED_COLUMNS = (
     "transaction_hour",
     "is_weekend",
     "is_fraud",
-    "fraud_score",
-    "risk_level",
-    "requires_review",
-    "is_high_velocity",
-    "tx_count_30min",
 )
+SCORED_COLUMNS = (*PAYMENT_COLUMNS, "fraud_score", "risk_level", "requires_review", "is_high_velocity", "tx_count_30min")
 ALERT_COLUMNS = (
     "transaction_id",
     "user_id",
@@ -128,4 +125,5 @@ def score_payments(payments: DataFrame, rules: Sequence[Rule] = ALL_RULES) -> Da
 
 def alerts_of(scored: DataFrame) -> DataFrame:
     """One alert for each HIGH or CRITICAL payment."""
-    return scored.filter("requires_review").select(*ALERT_COLUMNS)
+    levels = [name for name, start in RISK_LEVELS if start >= REVIEW_FROM]
+    return scored.filter(F.col("risk_level").isin(levels)).select(*ALERT_COLUMNS)

@@ -70,8 +70,10 @@ def with_time_fields(payments: DataFrame) -> DataFrame:
 
 def with_location_fields(payments: DataFrame) -> DataFrame:
     """Add ``city`` and ``country``, the first two pieces of a location such as ``"Lagos, Nigeria"``, as written."""
-    pieces = F.split("location", ", ")
-    return payments.withColumns({"city": F.get(pieces, 0), "country": F.get(pieces, 1)})
+    country = F.substring_index(F.substring_index("location", ", ", 2), ", ", -1)
+    return payments.withColumns(
+        {"city": F.substring_index("location", ", ", 1), "country": F.when(F.col("location").contains(", "), country)}
+    )
 
 
 def with_amount_fields(payments: DataFrame) -> DataFrame:

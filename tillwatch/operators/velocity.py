@@ -50,24 +50,25 @@ def add_activity(activity: DataFrame, more: DataFrame) -> DataFrame:
     return activity.unionByName(more).groupBy("user_id", "second").agg(F.sum("payments").alias("payments"))
 
 
-def with_velocity(payments: DataFrame, activity: DataFrame | None = None) -> DataFrame:
-    """Add ``tx_count_30min``, the user's payments in the frame, and ``is_high_velocity``.
-
-    ``activity`` must cover the payments themselves. It is given where other payments count as well.
-    """
-    activity = user_activity(payments) if activity is None else activity
+def with_frame_counts(activity: DataFrame) -> DataFrame:
+    """Add ``tx_count_30min`` to each second of a user's activity."""
     in_block = Window.partitionBy("user_id", "block").orderBy("second")
 
     def total_until(offset: int) -> Column:
         return F.coalesce(F.sum("payments").over(in_block.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
+    counted = _in_own_and_next_block(activity).withColumn("tx_count_30min", total_until(0) - total_until(-BLOCK_SECONDS))
+    return counted.filter("is_own").drop("block", "is_own")
+
+
+def with_velocity(payments: DataFrame, activity: DataFrame | None = None) -> DataFrame:
+    """Add ``tx_count_30min``, the user's payments in the frame, and ``is_high_velocity``.
+
+    ``activity`` must cover the payments themselves. It is given where other payments count as well.
+    """
+    counts = with_frame_counts(user_activity(payments) if activity is None else activity)
     # Most payments are alone in their frame and need no row in the join.
-    crowded = (
-        _in_own_and_next_block(activity)
-        .withColumn("tx_count_30min", total_until(0) - total_until(-BLOCK_SECONDS))
-        .filter(F.col("is_own") & (F.col("tx_count_30min") > 1))
-        .select("user_id", "second", "tx_count_30min")
-    )
+    crowded = counts.filter(F.col("tx_count_30min") > 1).drop("payments")
     counted = attach(payments.withColumn("second", event_second()), crowded, ["user_id", "second"]).drop("second")
     return set_velocity(counted, F.coalesce("tx_count_30min", F.lit(1)))
 
@@ -148,14 +149,14 @@ def with_arrival_velocity(payments: DataFrame, earlier: DataFrame | None = None)
     if earlier is not None:
         coarse = coarse.unionByName(earlier.withColumn("arrival_second", F.lit(_NO_TIME)))
 
-    same_second = _count_arrived(fine, ["user_id", "arrival_second"], "arrival", until=0, name="same_second")
-    before = _count_arrived(coarse, ["user_id"], "arrival_second", until=-1, name="before")
-    counts = attach(same_second, before.filter(F.col("before") > 0), coarse_keys).select(
-        "user_id", "second", "arrival", (F.col("same_second") + F.coalesce("before", F.lit(0))).alias("known")
-    )
-    counted = attach(marked, counts.filter(F.col("known") > 1), ["user_id", "second", "arrival"])
-    count = F.when(F.col("in_time"), F.coalesce("known", F.lit(1)))
-    return set_velocity(counted, count).drop("second", "arrival", "arrival_second", "known")
+    # A payment that is alone in its second of arrival, as most are, counts only itself there.
+    company = F.sum("payments").over(Window.partitionBy("user_id", "arrival_second"))
+    crowded = fine.withColumn("company", company).filter(F.col("company") > 1).drop("company")
+    same_second = _count_arrived(crowded, ["user_id", "arrival_second"], "arrival", until=0, name="same_second")
+    before = _count_arrived(coarse, ["user_id"], "arrival_second", until=-1, name="before").filter(F.col("before") > 0)
+    counted = attach(attach(marked, before, coarse_keys), same_second, [*coarse_keys, "arrival"])
+    count = F.when(F.col("in_time"), F.coalesce("same_second", F.lit(1)) + F.coalesce("before", F.lit(0)))
+    return set_velocity(counted, count).drop("second", "arrival", "arrival_second", "same_second", "before")
 
 
 def _in_own_and_next_block(cells: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.jobs import metrics
 from tillwatch.operators import kpis, profiles, sketches
-from tillwatch.operators.silver import clean_payments, keep_valid
+from tillwatch.operators.silver import EVENT_TIME, keep_valid
 from tillwatch.plans.inputs import landed_payments, new_lake, payment_history, payment_stream
 from tillwatch.streaming.replay import daily_loads
 from tillwatch.streaming.sinks import finish
@@ -67,9 +67,9 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = new_lake(spark)
     inbox = lake.table("inbox")
-    for delivery in daily_loads(landed_payments(spark, data_dir)):
+    for delivery in daily_loads(payment_history(spark, data_dir).select(EVENT_TIME, "amount", "is_fraud", "received_at")):
         inbox.append(delivery)
-        finish(metrics.publish_metrics(clean_payments(inbox.stream(spark)), kpis.TOTALS, lake))
+        finish(metrics.publish_metrics(inbox.stream(spark), kpis.TOTALS, lake))
     return metrics.read_metrics(spark, kpis.TOTALS, lake)
 
 

@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder with its parents, unless it is there."""
     file_system, location = _locate(spark, path)

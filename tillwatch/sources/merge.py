@@ -1,12 +1,11 @@
 """Upserts into a date-partitioned table of plain files."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import same_keys
+from tillwatch.operators.joins import attach, same_keys
 from tillwatch.sources import files
 from tillwatch.sources.tables import Table
 from tillwatch.sources.workspace import checkpointed
@@ -18,33 +17,33 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
     """Merge rows, one per key, so that the table holds the highest version of each key. Null keys match.
 
-    Newer rows are appended first. Then only the partitions that hold an outdated row are rewritten, wherever the
-    newer row went. Both steps follow from what is stored, so a merge that was cut short can simply be run again,
-    and a finished one changes nothing the second time. One merge may run on a table at a time.
+    Of the stored rows only keys and versions are compared. Just the partitions that hold an outdated row are
+    rewritten; rows for all others are appended. Every step follows from what is stored, so a merge that was cut
+    short can simply be run again, and a finished one changes nothing. One merge may run on a table at a time.
     """
     spark = rows.sparkSession
     if not table.exists(spark):
         table.append(rows)
         return
+    table.reserve_for_batch(spark)
     _publish_staged(spark, table)
 
     (partition,) = table.partition_by
-    stored = table.read(spark).alias("stored")
-    offered = checkpointed(rows).alias("offered")
-    stored_version, offered_version = (
-        F.struct(*[F.col(f"{side}.{name}") for name in version]) for side in ("stored", "offered")
-    )
-    same_key = same_keys("stored", "offered", keys)
-    is_outdated = same_key & (stored_version < offered_version)
-
-    outdated_dates = stored.join(offered, is_outdated, "left_semi").select(partition).distinct()
-    dates = [day for (day,) in outdated_dates.collect()]
-    table.append(offered.join(stored, same_key & (stored_version >= offered_version), "left_anti"))
-    if dates:
-        in_dates = F.col(partition).isin(dates) | (F.col(partition).isNull() & F.lit(None in dates))
-        with_newer = table.read(spark).filter(in_dates).alias("stored")
-        _stage(table, with_newer.join(offered, is_outdated, "left_anti"), dates)
+    stored = table.read(spark)
+    folder = F.concat(F.lit(f"{partition}="), F.coalesce(F.col(partition).cast("string"), F.lit(_NULL_PARTITION)))
+    versions = stored.select(*keys, F.struct(*version).alias("_version"), folder.alias("_folder"))
+    is_newer = F.col("_version").isNull() | (F.struct(*version) > F.col("_version"))
+    changes = checkpointed(attach(rows, versions, keys).filter(is_newer).drop("_version"))
+    outdated = [name for (name,) in changes.select("_folder").dropna().distinct().collect()]
+
+    newer, is_rewritten = changes.drop("_folder").alias("newer"), folder.isin(outdated)
+    if outdated:
+        kept = stored.filter(is_rewritten).alias("stored").join(newer, same_keys("stored", "newer", keys), "left_anti")
+        # Once the new content is staged and noted, it survives whatever happens to the table.
+        _staging(table).overwrite(kept.unionByName(newer.filter(is_rewritten), allowMissingColumns=True))
+        files.write_json(spark, _journal(table), outdated)
         _publish_staged(spark, table)
+    table.append(newer.filter(~is_rewritten))
 
 
 def _staging(table: Table) -> Table:
@@ -55,13 +54,6 @@ def _journal(table: Table) -> str:
     return f"{table.path}/_merge/pending.json"
 
 
-def _stage(table: Table, content: DataFrame, dates: list[date | None]) -> None:
-    """Put the new content of the partitions aside. From here on it survives whatever happens to the table."""
-    _staging(table).overwrite(content.hint("rebalance", *table.partition_by))
-    folders = [f"{table.partition_by[0]}={day or _NULL_PARTITION}" for day in dates]
-    files.write_json(content.sparkSession, _journal(table), folders)
-
-
 def _publish_staged(spark: SparkSession, table: Table) -> None:
     """Copy staged partitions over the table's own, if this merge or an interrupted one has left any."""
     folders = files.read_json(spark, _journal(table))

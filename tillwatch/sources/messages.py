@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.ordering import number_rows
 from tillwatch.schemas import LANDED_TABLES
 from tillwatch.sources.landing import stream_files
 from tillwatch.sources.tables import Table
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_TOPIC = "payments"
+FOLDER_PARTITIONS = 8
 
 
 def stream_messages(
@@ -62,25 +62,19 @@ def send_to_kafka(messages: DataFrame, destination: str, topic: str) -> None:
     records.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
-def send_to_folder(messages: DataFrame, path: str, topic: str, order_by: str, partitions: int = 8) -> None:
-    """Append messages as a broker would: equal keys share a partition, and offsets continue without gaps.
+def send_to_folder(messages: DataFrame, path: str, topic: str, partitions: int = FOLDER_PARTITIONS) -> None:
+    """Append messages as a broker would: equal keys share a partition, and messages without a key go to any.
 
-    A partition is a folder that many tasks write to, so a busy key holds up no single task.
+    A partition is a folder that every task writes to, so nothing is shuffled and a busy key holds up no task. The
+    price is that offsets, though unique and rising, are not consecutive.
     """
-    log = folder_log(path)
-    next_offsets = [0] * partitions
-    if log.exists(messages.sparkSession):
-        sent = log.read(messages.sparkSession).filter((F.col("topic") == topic) & (F.col("msg_partition") < partitions))
-        for partition, last_offset in sent.groupBy("msg_partition").agg(F.max("msg_offset")).collect():
-            next_offsets[partition] = last_offset + 1
-
-    route = F.when(F.col("msg_key").isNull(), F.hash(order_by)).otherwise(F.hash("msg_key"))
-    routed = messages.withColumn("msg_partition", F.pmod(route, F.lit(partitions)))
-    numbered = number_rows(routed, ["msg_partition"], [order_by], "msg_offset")
+    spark, log = messages.sparkSession, folder_log(path)
+    last_offset = log.read(spark).agg(F.max("msg_offset")).first()[0] if log.exists(spark) else None
     envelope = {
-        "msg_offset": F.lit(next_offsets)[F.col("msg_partition")] + F.col("msg_offset") - 1,
+        "msg_offset": F.monotonically_increasing_id() + (0 if last_offset is None else last_offset + 1),
         "topic": F.lit(topic),
+        "msg_partition": F.pmod(F.hash(F.coalesce("msg_key", "msg_value")), F.lit(partitions)),
         "msg_timestamp": F.current_timestamp(),
         "fetched_at": F.current_timestamp(),
     }
-    log.append(numbered.withColumns(envelope))
+    log.append(messages.withColumns(envelope))

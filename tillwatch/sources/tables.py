@@ -1,5 +1,6 @@
 """Stored tables: a folder, a file format and a partitioning, written by batch jobs or by one stream."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -34,16 +35,17 @@ class Table:
         markers = ("_schema.json", "_SUCCESS", "_spark_metadata", "_delta_log")
         return any(files.exists(spark, f"{self.path}/{marker}") for marker in markers)
 
-    def is_streamed(self, spark: SparkSession) -> bool:
-        """Whether the table belongs to a stream. Readers of such a table miss files that others add."""
-        return files.exists(spark, self.checkpoint)
-
     def reserve_for_stream(self, spark: SparkSession) -> None:
         """Make a new table a stream's own. A stream must not take over a batch job's table: it would hide its rows."""
-        if self.exists(spark) and not self.is_streamed(spark):
+        if self.exists(spark) and not files.exists(spark, self.checkpoint):
             raise ValueError(f"{self.path} was written by a batch job and takes no rows from a stream")
         files.make_folder(spark, self.checkpoint)
 
+    def reserve_for_batch(self, spark: SparkSession) -> None:
+        """Refuse a stream's table. Its readers would miss added files, and replacing it would lose its checkpoint."""
+        if files.exists(spark, self.checkpoint):
+            raise ValueError(f"{self.path} is written by a stream and takes no rows from a batch job")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows. Those stored before a column was added have null in it."""
         reader = spark.read.format(self.format)
@@ -52,6 +54,16 @@ class Table:
             return reader.option("mergeSchema", True).load(self.path)
         return reader.schema(schema).load(self.path).select(*schema.names)
 
+    def read_partitions(self, spark: SparkSession, column: str, values: Sequence[int]) -> DataFrame:
+        """The rows with one of these values in a partition column. Other folders are not even listed."""
+        if self.format == "delta":
+            return self.read(spark).filter(F.col(column).isin(values))
+        parents = "*=*/" * (*self.partition_by, INCREMENT).index(column)
+        folders = files.matching(spark, f"{self.path}/{parents}{column}={{{','.join(map(str, values))}}}")
+        schema = self._noted_schema(spark)
+        reader = spark.read.format(self.format).schema(schema).option("basePath", self.path)
+        return reader.load(folders).select(*schema.names)
+
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """Present and future rows as a stream, at most ``max_files`` files at a time."""
         if self.format == "delta":
@@ -62,14 +74,14 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table's content and columns."""
+        self.reserve_for_batch(rows.sparkSession)
         writer = self._writer(rows).options(partitionOverwriteMode="static", overwriteSchema=True)
         writer.mode("overwrite").save(self.path)
         self._note_schema(rows.sparkSession, list(rows.schema))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, which may bring new columns."""
-        if self.is_streamed(rows.sparkSession):
-            raise ValueError(f"{self.path} is written by a stream and takes no rows from a batch job")
+        self.reserve_for_batch(rows.sparkSession)
         self.widen(rows)
         self._writer(rows).option("mergeSchema", True).mode("append").save(self.path)
 

@@ -11,7 +11,7 @@ from tillwatch.sources.workspace import new_folder
 
 
 def daily_loads(payments: DataFrame) -> Iterator[DataFrame]:
-    """The rows of each UTC date of ``received_at``, in date order.
+    """The rows of each UTC date of ``received_at``, in date order. An empty history is one empty load.
 
     The history is laid out by date first, so it is scanned once and not once per day.
     """
@@ -19,5 +19,5 @@ def daily_loads(payments: DataFrame) -> Iterator[DataFrame]:
     days = Table(new_folder(spark, "loads"), ("received_date",))
     days.overwrite(payments.withColumn("received_date", utc_date("received_at")))
     stored = days.read(spark)
-    for (day,) in sorted(stored.select("received_date").distinct().collect()):
+    for (day,) in sorted(stored.select("received_date").distinct().collect()) or [(None,)]:
         yield stored.filter(F.col("received_date") == day).drop("received_date")

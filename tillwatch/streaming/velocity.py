@@ -7,7 +7,7 @@ such an account. Every write is tied to its increment, so a replayed increment c
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import SECONDS_PER_DAY
@@ -36,23 +36,32 @@ class EventHistory:
     def count(self, payments: DataFrame, increment: int) -> DataFrame:
         """Remember the increment and add its velocity, which is null without an event time."""
         history = Table(self.path, ("day",))
-        activity = user_activity(keep_timed(payments))
-        history.put_increment(activity.withColumn("day", F.floor(F.col("second") / SECONDS_PER_DAY)), increment)
+        history.put_increment(user_activity(keep_timed(payments)).withColumn("day", _day()), increment)
+        activity = history.read_partitions(payments.sparkSession, INCREMENT, [increment]).drop("day", INCREMENT)
         if increment > 0:
-            earlier = history.read(payments.sparkSession).filter(F.col(INCREMENT) < increment)
-            activity = add_activity(activity, _within_reach(earlier, activity))
+            activity = add_activity(activity, _within_reach(history, activity, increment))
         count = F.when(F.col(EVENT_TIME).isNotNull(), F.col("tx_count_30min"))
         return set_velocity(with_velocity(payments, activity), count)
 
 
-def _within_reach(history: DataFrame, activity: DataFrame) -> DataFrame:
-    """The history of the users and blocks that the new frames touch. Other days are not even read."""
+def _day() -> Column:
+    return F.floor(F.col("second") / SECONDS_PER_DAY)
+
+
+def _within_reach(history: Table, activity: DataFrame, increment: int) -> DataFrame:
+    """The earlier activity of the users and blocks that the new frames touch. Other days are not read."""
     frame_ends = F.explode(F.array(F.col("second") - LOOKBACK_SECONDS, F.col("second")))
     reached = activity.select("user_id", frame_ends.alias("second"))
-    days = [day for (day,) in reached.select(F.floor(F.col("second") / SECONDS_PER_DAY)).distinct().collect()]
+    days = [day for (day,) in reached.select(_day()).distinct().collect()]
     blocks = reached.select("user_id", block_of("second").alias("block")).distinct().alias("reached")
-    known = history.filter(F.col("day").isin(days)).withColumn("block", block_of("second")).alias("known")
-    return known.join(blocks, same_keys("known", "reached", ["user_id", "block"]), "left_semi").select(*activity.columns)
+    return (
+        history.read_partitions(activity.sparkSession, "day", days)
+        .filter(F.col(INCREMENT) < increment)
+        .withColumn("block", block_of("second"))
+        .alias("known")
+        .join(blocks, same_keys("known", "reached", ["user_id", "block"]), "left_semi")
+        .select(*activity.columns)
+    )
 
 
 @dataclass(frozen=True)
