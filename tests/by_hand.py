@@ -50,7 +50,8 @@ def best_feature_auc(labels: pd.Series, features: pd.DataFrame) -> float:
 
 def best_threshold_f1(labels: pd.Series, features: pd.DataFrame) -> float:
     """The highest F1 that one cut of one feature reaches."""
-    sums = [labels.groupby(sign * features[name]).agg(["sum", "count"]).cumsum() for name in features for sign in (1, -1)]
+    scores = [sign * features[name] for name in features for sign in (1, -1)]
+    sums = [labels.groupby(score).agg(["sum", "count"]).cumsum() for score in scores]
     return max((2 * flagged["sum"] / (flagged["count"] + labels.sum())).max() for flagged in sums)
 
 

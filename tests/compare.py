@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -17,7 +18,8 @@ def run_statement(name: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in LANDED_TABLES:
             if table in statement(name):
-                connection.execute(f"CREATE VIEW {table} AS FROM '{landed_path(data_dir, table)}'")
+                path = Path(landed_path(data_dir, table))
+                connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement(name)).to_arrow_table()
 
 

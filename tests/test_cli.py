@@ -31,7 +31,7 @@ def test_payments_travel_from_the_producer_to_an_alert(spark, tmp_path, lake, ca
 
 def test_every_other_column_of_a_csv_file_is_a_feature(tmp_path, capsys):
     samples = tmp_path / "samples.csv"
-    samples.write_text("size,is_fraud,is_new\nn/a,0,True\n" + "".join(f"{i % 2},{bool(i % 2)},False\n" for i in range(50)))
+    samples.write_text("size,is_fraud,is_new\nn/a,0,True\n" + "0,False,False\n1,True,False\n" * 25)
     spaces = ["--forest-grid", '{"trees": [3]}', "--boosting-space", '{"trees": [2]}']
     main(["tune", str(samples), str(tmp_path / "models"), *spaces])
     assert '|{"trees": 2}|1.0  |50 ' in capsys.readouterr().out

@@ -17,7 +17,8 @@ from tillwatch.sources.landing import small_frame
 
 
 def check(spark, kind, expression, cases):
-    values = small_frame(spark, [{"id": number, "value": value} for number, (value, _) in enumerate(cases)], f"id int, value {kind}")
+    records = [{"id": number, "value": value} for number, (value, _) in enumerate(cases)]
+    values = small_frame(spark, records, f"id int, value {kind}")
     assert_rows(values.select("id", expression), [(number, result) for number, (_, result) in enumerate(cases)])
 
 

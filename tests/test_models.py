@@ -15,8 +15,9 @@ from tillwatch.jobs.serving import predict_stream
 from tillwatch.ml import search
 from tillwatch.ml.features import EXTRACT_FEATURES, FEATURES, STATELESS_FEATURES, with_stateless_features
 from tillwatch.ml.learners import Boosting, Forest, Logistic
-from tillwatch.ml.metrics import count_outcomes
+from tillwatch.ml.metrics import count_outcomes, with_quality
 from tillwatch.ml.models import FraudModel
+from tillwatch.ml.splits import with_folds
 from tillwatch.operators.silver import clean_payments
 from tillwatch.plans import serving, training
 from tillwatch.plans.inputs import payment_history, usable_samples
@@ -104,7 +105,8 @@ def test_training_saves_the_first_of_the_best_models_with_its_reports(spark, tmp
     _, test = jobs.split_usable(toy, TOY_FEATURES)
     reloaded = count_outcomes(FraudModel.load(spark, f"{tmp_path}/best").score(test), [])
     assert_same_table(reloaded, comparison.filter("is_best").select(*reloaded.columns))
-    assert [Table(f"{tmp_path}/{name}").read(spark).count() for name in ("confusion_matrix", "class_report")] == [12, 12]
+    for report in ("confusion_matrix", "class_report"):
+        assert Table(f"{tmp_path}/{report}").read(spark).count() == 4 * len(learners)
 
 
 def test_the_grid_ranks_all_its_settings_and_beats_every_single_threshold(spark, small_data, samples):
@@ -123,15 +125,25 @@ def test_random_settings_are_distinct_repeatable_and_from_the_space():
     assert len(search.random_settings(Boosting, {"trees": [1, 2]}, 50)) == 2
 
 
-def test_both_ways_of_spreading_a_search_give_the_same_scores(toy):
+def test_trials_in_shards_score_like_trials_on_all_rows(toy):
     noisy = (F.col("signal") + F.col("noise") + F.pmod(F.hash("sample_id", F.lit(1)), F.lit(30)) > 75).cast("int")
-    rows = toy.withColumn("is_fraud", noisy)
     settings = [Boosting(trees=trees, max_depth=2, learning_rate=0.2, min_leaf=6) for trees in (1, 6)]
     settings += [Forest(trees=40, max_depth=depth) for depth in (1, 4)]
-    in_tasks = [trial.mean_f1 for trial in search.run_trials(rows, settings, TOY_FEATURES)]
-    spread = [trial.mean_f1 for trial in search.run_trials(rows, settings, TOY_FEATURES, max_broadcast_values=0)]
-    assert in_tasks[:2] == pytest.approx(spread[:2]), "boosting without sampling draws no random numbers"
-    assert in_tasks[2:] == pytest.approx(spread[2:], abs=0.08)
+
+    def scores(shard_rows):
+        trials = search.run_trials(toy.withColumn("is_fraud", noisy), settings, TOY_FEATURES, shard_rows=shard_rows)
+        return [trial.mean_f1 for trial in trials]
+
+    on_all_rows, in_one_shard = scores(None), scores(600)
+    assert in_one_shard[:2] == pytest.approx(on_all_rows[:2]), "boosting without sampling draws no random numbers"
+    assert in_one_shard[2:] == pytest.approx(on_all_rows[2:], abs=0.08)
+
+
+def test_the_rows_of_every_shard_are_judged_once(toy):
+    rows = toy.withColumn("signal", F.when(F.col("noise") > 8, F.col("is_fraud")).otherwise(0))
+    (trial,) = search.run_trials(rows, [Boosting(trees=1, max_depth=1)], ["signal"], shard_rows=200)
+    by_signal = with_quality(count_outcomes(with_folds(rows).withColumn("probability", F.col("signal")), ["fold"]))
+    assert_rows(by_signal.agg(F.avg("f1_score"), F.stddev_pop("f1_score")), [(trial.mean_f1, trial.std_f1)])
 
 
 def test_tuning_records_every_trial_and_gives_a_tie_to_boosting(spark, tmp_path, toy):
@@ -180,7 +192,8 @@ def test_the_stream_is_scored_better_than_by_any_one_feature(spark, small_data):
     assert scored.record_id.equals(features.pop("record_id"))
     assert scored.probability.isna().equals(features.transaction_hour.isna())
     known = scored.dropna()
-    assert by_hand.roc_auc(known.is_fraud, known.probability) > by_hand.best_feature_auc(known.is_fraud, features.loc[known.index])
+    single = by_hand.best_feature_auc(known.is_fraud, features.loc[known.index])
+    assert by_hand.roc_auc(known.is_fraud, known.probability) > single
 
 
 def test_a_model_that_needs_history_cannot_score_a_stream(spark, tmp_path, toy, lake):

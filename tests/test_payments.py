@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from tests.builders import at, cleaned, instant, landed, payment
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows
 from tillwatch.jobs.fraud import rescore_history
 from tillwatch.jobs.warehouse import FACT_TABLE, STAGING_VIEW, build_warehouse
 from tillwatch.operators.ingestion import lateness_profile
@@ -23,11 +23,12 @@ def test_only_payments_with_an_id_and_a_positive_finite_amount_are_clean(spark):
     amounts = [0.01, 0.0, -1.0, None, math.nan, math.inf]
     records = [payment(i, amount=amount) for i, amount in enumerate(amounts)]
     records += [payment(7, transaction_id=None), payment(8, None, transaction_id="")]
-    assert_rows(cleaned(spark, records).select("record_id", "transaction_hour", "is_weekend"), [(0, 12, False), (8, None, False)])
+    payments = cleaned(spark, records).select("record_id", "transaction_hour", "is_weekend")
+    assert_rows(payments, [(0, 12, False), (8, None, False)])
 
 
 def test_amount_classes(spark):
-    cases = [(9.99, "micro"), (10.0, "small"), (100.0, "medium"), (1e3, "large"), (1000.01, "large"), (1e4, "enterprise")]
+    cases = {9.99: "micro", 10.0: "small", 100.0: "medium", 1e3: "large", 1000.01: "large", 1e4: "enterprise"}.items()
     payments = cleaned(spark, [payment(1, amount=amount) for amount, _ in cases])
     assert_rows(
         payments.select("amount", "amount_category", "is_high_value"),
@@ -156,7 +157,7 @@ def test_the_warehouse_keeps_bad_rows_reports_them_and_can_be_built_again(spark,
 
 def test_events_may_lag_their_arrival_by_six_hours(spark):
     def is_fresh(records):
-        return rows_of(check_landed_payments(landed(spark, records)).filter("rule = 'freshness'").select("passed"))[0][0]
+        return check_landed_payments(landed(spark, records)).filter("rule = 'freshness'").first().passed
 
     assert is_fresh([payment(1, 0, received=6 * HOUR)])
     assert not is_fresh([payment(1, 0, received=6 * HOUR + 0.001)])

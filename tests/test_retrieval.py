@@ -3,12 +3,14 @@
 import math
 import re
 from collections import Counter
+from heapq import nlargest
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import Inbox
 from tests.compare import assert_rows, assert_same_table
 from tillwatch.functions.text import words
 from tillwatch.jobs.serving import encoder_folder, index_documents
@@ -72,7 +74,7 @@ def test_word_search_finds_the_highest_cosines(spark, tiny_data):
     expected = [
         (request, rank, score)
         for request, query in queries.items()
-        for rank, score in enumerate(sorted((cosine(query, note) for note in notes.values()), reverse=True)[:3], start=1)
+        for rank, score in enumerate(nlargest(3, (cosine(query, note) for note in notes.values())), start=1)
     ]
     hits = retrieval.text_retrieval(spark, tiny_data)
     assert_rows(hits.drop("doc_id"), expected)
@@ -123,11 +125,22 @@ def test_the_second_half_of_a_document_finds_it_through_the_saved_encoder(spark,
     encoder = TermEncoder.load(encoder_folder(vectors))
     assert_same_table(encoder.encode(documents), vectors.read(spark))
 
-    halves = documents.filter(F.length("text") > 200).withColumn("text", F.right("text", (F.length("text") / 2).cast("int")))
-    searched = with_hits(encoder.encode(halves).toDF("request_id", "query"), vectors.read(spark).toDF("id", "item"), InnerProduct)
+    halves = documents.filter(F.length("text") > 200).withColumn("text", F.expr("right(text, length(text) DIV 2)"))
+    queries = encoder.encode(halves).toDF("request_id", "query")
+    searched = with_hits(queries, vectors.read(spark).toDF("id", "item"), InnerProduct)
     assert searched.agg(F.avg(F.array_contains("hits.id", F.col("request_id")).cast("int"))).first()[0] >= 0.95
 
 
+def test_embedded_requests_find_the_note_on_their_merchant(spark, tmp_path):
+    merchants = ["Harbour Books", "Night Owl Games", "Quick Cash"]
+    notes = [{"doc_id": i, "doc_text": f"Fraud at merchant {name} rose."} for i, name in enumerate(merchants)]
+    requests = [{"request_id": i, "amount": 5.0, "merchant": name} for i, name in enumerate([*merchants, None])]
+    Inbox(spark, tmp_path, "knowledge_docs").deliver([*notes, {"doc_id": 9, "doc_text": None}])
+    Inbox(spark, tmp_path, "explain_requests").deliver(requests)
+    hits = retrieval.embedded_note_retrieval(spark, str(tmp_path))
+    assert_rows(hits.filter("hit_rank = 1").select("request_id", "doc_id"), [(0, 0), (1, 1), (2, 2)])
+
+
 def test_a_pretrained_model_sees_every_passage_of_a_long_text(spark):
     def load_model():
         return lambda passages: np.array([["a" in passage, "z" in passage] for passage in passages], dtype=float)

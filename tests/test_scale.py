@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import landed, payment
 from tests.compare import assert_rows, assert_same_table
-from tillwatch.operators.joins import attach
+from tillwatch.operators.joins import attach, attach_salted
 from tillwatch.operators.ordering import aggregate_before, number_rows, rows_before
 from tillwatch.operators.rings import component_roots, device_rings
 from tillwatch.operators.velocity import with_arrival_velocity, with_device_velocity, with_velocity
@@ -58,6 +58,16 @@ def test_a_hot_key_is_split_when_its_group_totals_are_joined_back(spark, hot_key
         assert largest_task_share(attach(rows, rows.groupBy("key").count(), ["key"])) < 0.15
 
 
+def test_salting_splits_a_hot_key_without_adaptive_execution(spark):
+    rows = spark.range(3 * ROWS).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    sizes = rows.groupBy("key").count()
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        salted = attach_salted(rows, sizes, "key", size="count", salt_by="id")
+        assert largest_task_share(salted) < 0.25
+        totals = salted.groupBy("count").agg(F.count_distinct("id"), F.count("*"))
+        assert_rows(totals, [(ROWS, ROWS, ROWS), (1, 2 * ROWS, 2 * ROWS)])
+
+
 @pytest.mark.parametrize("operator", [with_velocity, with_device_velocity, with_arrival_velocity])
 def test_no_task_gets_a_hot_user_or_a_flood_of_copies(spark, operator):
     original = F.when(F.col("id") % 3 == 1, 1).otherwise(F.col("id"))
@@ -73,15 +83,16 @@ def test_no_task_gets_a_hot_user_or_a_flood_of_copies(spark, operator):
 
 
 def test_row_numbers_run_on_across_ranges(spark):
-    rows = spark.range(3_000).select("id", F.when(F.col("id") % 10 == 0, F.col("id") % 3).alias("key"), (F.col("id") % 4).alias("score"))
+    rows = spark.range(3_000).selectExpr("id", "IF(id % 10 = 0, id % 3, NULL) AS key", "id % 4 AS score")
     order = [F.desc("score"), "id"]
     with settings(spark, AS_IF_LARGE):
-        expected = rows.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy(*order)).cast("long"))
+        number = F.row_number().over(Window.partitionBy("key").orderBy(*order))
+        expected = rows.withColumn("number", number.cast("long"))
         assert_same_table(number_rows(rows, ["key"], order, "number"), expected)
 
 
 def test_running_aggregates_carry_across_blocks(spark):
-    cells = spark.range(-300, 300).select((F.col("id") % 2).alias("key"), (F.col("id") * 3).alias("place"), (F.hash("id") % 90 + F.col("id")).alias("value"))
+    cells = spark.range(-300, 300).selectExpr("id % 2 AS key", "id * 3 AS place", "hash(id) % 90 + id AS value")
     expected = cells.withColumn("before", F.max("value").over(rows_before(["key"], "place")))
     assert_same_table(aggregate_before(cells, ["key"], "place", "value", F.max, F.greatest, [3, 4]), expected)
 
@@ -98,7 +109,8 @@ def test_components_are_found_when_their_links_lie_in_different_tasks(spark):
 
 
 def test_rings_follow_chains_but_not_missing_devices(spark):
-    uses = [(3, "a"), (2, "a"), (2, "b"), (1, "b"), (1, None), (4, None), (4, ""), (5, ""), (5, "A"), (None, "A"), (None, "a")]
+    devices = {1: ["b", None], 2: ["a", "b"], 3: ["a"], 4: [None, ""], 5: ["", "A"], None: ["A", "a"]}
+    uses = [(user, device) for user in devices for device in devices[user]]
     records = [payment(1, user_id=user, device_id=device, is_fraud=user == 3) for user, device in uses]
     expected = [(user, 1, 3, 2, 5, 1) for user in (1, 2, 3)] + [(4, 4, 1, 0, 2, 0), (5, 5, 1, 1, 2, 0)]
     assert_rows(device_rings(landed(spark, records)), expected)

@@ -10,7 +10,7 @@ from tests.compare import assert_rows
 from tillwatch.jobs.serving import answer_explanation_requests, answer_scoring_requests, run_canary
 from tillwatch.operators.serving import canary_version, served_probability
 from tillwatch.plans.inputs import payment_history
-from tillwatch.plans.serving import canary_split
+from tillwatch.plans.serving import canary_split, canary_version_metrics
 
 
 def scoring_request(request_id, **changes):
@@ -35,7 +35,10 @@ def test_requests_are_answered_by_their_version_or_set_aside(spark, lake):
         (None, 500.1, "", ("v1", 0.5, True)),
         ("v9", -900.0, "SUSPICIOUS", ("v1", 0.0, False)),
     ]
-    requests = [scoring_request(i, version_header=case[0], amount=case[1], merchant=case[2]) for i, case in enumerate(cases)]
+    requests = [
+        scoring_request(i, version_header=header, amount=amount, merchant=merchant)
+        for i, (header, amount, merchant, _) in enumerate(cases)
+    ]
     requests.append(scoring_request(9, user_id=None, amount=math.inf, location=None))
     responses, rejects = lake.table("responses"), lake.table("rejects")
     answer_scoring_requests(landed(spark, requests * 2, "scoring_requests"), responses, rejects)
@@ -62,7 +65,8 @@ def test_canary_users_are_judged_by_their_own_version(spark, lake):
     records = [payment(user, user_id=user, amount=510.0, is_fraud=True) for user in range(40)]
     run_canary(landed(spark, [*records, payment(50, user_id=None), payment(51, is_fraud=None)]), users, versions, 0.5)
     assert_rows(users.read(spark).drop("user_id").distinct(), [("v1", 1, 1, 0, 0, 0), ("v2", 1, 0, 0, 1, 0)])
-    assert_rows(versions.read(spark).select("model_version", "flag_rate", "recall"), [("v1", 1.0, 1.0), ("v2", 0.0, 0.0)])
+    rates = versions.read(spark).select("model_version", "flag_rate", "recall")
+    assert_rows(rates, [("v1", 1.0, 1.0), ("v2", 0.0, 0.0)])
 
 
 def test_the_canary_covers_every_labelled_payment(spark, small_data):
@@ -73,6 +77,12 @@ def test_the_canary_covers_every_labelled_payment(spark, small_data):
         assert abs((group.model_version == "v2").mean() - 0.1) <= 1.2 / math.sqrt(len(group))
 
 
+def test_the_versions_of_a_canary_add_up_its_users(spark, tiny_data):
+    counts = ["transactions", "tp", "fp", "fn", "tn"]
+    expected = canary_split(spark, tiny_data).toPandas().groupby("model_version")[counts].sum()
+    assert_rows(canary_version_metrics(spark, tiny_data).select("model_version", *counts), expected.itertuples())
+
+
 def test_explanations_cite_the_texts_of_their_sources_in_rank_order(spark, lake):
     notes = [
         {"doc_id": 1, "doc_text": "weak", "doc_vector": axis(1)},

@@ -37,7 +37,8 @@ def assert_quantiles(estimated, values, keys, quantiles):
 def test_rolled_up_sketches_are_close_at_every_grain(spark, small_data):
     timed = payment_history(spark, small_data).dropna(subset="transaction_date")
     estimated = metrics.approx_distinct_rollup(spark, small_data)
-    grains = {"day_country": ["transaction_date", "country"], "day": ["transaction_date"], "country": ["country"], "total": []}
+    day, country = ["transaction_date"], ["country"]
+    grains = {"day_country": day + country, "day": day, "country": country, "total": []}
     for grain, keys in grains.items():
         exact = timed.groupBy(*keys).agg(F.count("*"), F.count_distinct("user_id"), F.count_distinct("device_id"))
         rows = estimated.filter(F.col("grain") == grain).select(*keys, "transactions", "approx_users", "approx_devices")
@@ -54,7 +55,8 @@ def test_streamed_hourly_estimates_are_close(spark, small_data):
     latest = payment_history(spark, small_data).agg(F.unix_seconds(F.max("timestamp_parsed"))).first()[0]
     closed = metrics.hourly_summary(spark, small_data).filter(F.unix_seconds("window_end") <= latest - 3_600)
     exact = closed.select("window_start", "total_transactions", "total_users", "total_merchants", "total_devices")
-    assert_estimates(metrics.stream_approx_hourly_summary(spark, small_data).drop("window_end", "total_volume"), exact, 3)
+    estimated = metrics.stream_approx_hourly_summary(spark, small_data)
+    assert_estimates(estimated.drop("window_end", "total_volume"), exact, 3)
 
 
 def test_amount_quantiles_are_amounts_of_nearly_the_right_rank(spark, small_data):

@@ -101,7 +101,7 @@ def test_scores_reach_across_restarts_and_a_failed_increment_repeats_nothing(spa
         raise OSError("made-up failure after both outputs were written")
 
     risky = {"user_id": None, "payment_method": "crypto"}
-    inbox.deliver([payment(5, midnight + 10, **risky), payment(6, midnight + 1_791, **risky), payment(7, None, **risky)])
+    inbox.deliver([payment(i, second, **risky) for i, second in [(5, midnight + 10), (6, midnight + 1_791), (7, None)]])
     with pytest.raises(StreamingQueryException):
         finish(fraud.score_stream(clean_payments(inbox.stream()), lake, send_alerts=send_and_fail))
     finish(fraud.score_stream(clean_payments(inbox.stream()), lake))

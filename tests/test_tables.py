@@ -90,7 +90,7 @@ def test_a_merge_cut_short_after_any_step_can_be_run_again(spark, lake, monkeypa
 
 
 def test_repaired_gold_equals_gold_from_all_payments(spark, lake):
-    late = [payment(900 + i, second, received=1_201 + second, merchant=None) for i, second in enumerate([5, 650, 3 * DAY])]
+    late = [payment(900, second, received=second + 1_201, merchant=None) for second in (5, 650, 3 * DAY)]
     payments = cleaned(spark, [*busy_payments(200, seed=3), *late, payment(999, -DAY)])
     gold = lake.metrics(GOLD.name)
     metrics.rebuild_metrics(payments.filter(~missed_its_window()), GOLD, lake)

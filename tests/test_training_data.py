@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 from tests.builders import cleaned, landed, payment
 from tests.compare import assert_rows, assert_same_table
 from tillwatch.jobs.training import export_examples, load_examples
+from tillwatch.ml.csv_examples import parse_lines
 from tillwatch.ml.features import FEATURES
 from tillwatch.ml.scaling import Scaler
 from tillwatch.ml.splits import with_folds, with_split
 from tillwatch.plans import training
+from tillwatch.sources.landing import read_landed
 
 HEADER = "amount,transaction_hour,is_weekend,fraud_score,is_fraud"
 
 
 def labelled(spark, honest, frauds):
-    return spark.range(honest + frauds).select(F.col("id").alias("sample_id"), (F.col("id") < frauds).cast("int").alias("is_fraud"))
+    return spark.range(honest + frauds).selectExpr("id AS sample_id", f"int(id < {frauds}) AS is_fraud")
 
 
 def test_csv_lines_are_read_by_their_header_or_set_aside_with_a_reason(spark, lake):
@@ -54,6 +56,11 @@ def test_csv_lines_are_read_by_their_header_or_set_aside_with_a_reason(spark, la
     )
 
 
+def test_headers_too_many_to_broadcast_are_joined_with_the_same_result(spark, tiny_data):
+    lines = read_landed(spark, tiny_data, "training_csv_lines")
+    assert_same_table(parse_lines(lines, max_broadcast_files=0), parse_lines(lines))
+
+
 def test_the_extract_replaces_the_former_one_and_keeps_every_digit(spark, tmp_path):
     amounts = [0.1 + 0.2, 1e-7, 12_000_020.78, 1.7976931348623157e308]
     export_examples(cleaned(spark, [payment(1)]), str(tmp_path))
@@ -65,7 +72,8 @@ def test_the_extract_replaces_the_former_one_and_keeps_every_digit(spark, tmp_pa
 @pytest.mark.parametrize(("honest", "frauds"), [(60_003, 1_208), (3, 1), (7, 0), (0, 0)])
 def test_a_fifth_of_each_class_is_held_out(spark, honest, frauds):
     held_out = with_split(labelled(spark, honest, frauds)).filter("split = 'test'")
-    assert_rows(held_out.agg(F.count_if(F.col("is_fraud") == 0), F.count_if(F.col("is_fraud") == 1)), [(round(honest / 5), round(frauds / 5))])
+    sizes = held_out.selectExpr("count_if(is_fraud = 0)", "count_if(is_fraud = 1)")
+    assert_rows(sizes, [(round(honest / 5), round(frauds / 5))])
 
 
 def test_folds_of_a_class_differ_by_at_most_one_row(spark):

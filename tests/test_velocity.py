@@ -38,7 +38,7 @@ def test_history_features_look_only_back(spark, records):
         (
             record["record_id"],
             sum(other["user_id"] == record["user_id"] and second(other) <= second(record) for other in timed),
-            max(second(record) - second(other) for other in timed if other["device_id"] == record["device_id"]) / 86_400,
+            (second(record) - min(second(use) for use in timed if use["device_id"] == record["device_id"])) / 86_400,
         )
         for record in timed
         if None not in (record["user_id"], record["device_id"], record["is_fraud"])

@@ -190,10 +190,11 @@ def tune(
     forest_grid: dict = search.FOREST_GRID,
     boosting_space: dict = search.BOOSTING_SPACE,
     trials: int = search.BOOSTING_TRIALS,
+    shard_rows: int = search.SHARD_ROWS,
 ) -> DataFrame:
-    """Search forest and boosting settings, given as JSON, and save the better winner."""
+    """Search forest and boosting settings, given as JSON, and save the better winner. Shards of 0 rows mean none."""
     rows, features = _samples(spark, samples)
-    return training.tune_all(rows, folder, features, forest_grid, boosting_space, trials)
+    return training.tune_all(rows, folder, features, forest_grid, boosting_space, trials, shard_rows or None)
 
 
 @command

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.bronze import user_key
-from tillwatch.operators.rules import ALL_RULES, PAYMENT_COLUMNS, SCORED_COLUMNS, Rule, alerts_of, score_payments, with_risk
+from tillwatch.operators.rules import (
+    ALL_RULES,
+    PAYMENT_COLUMNS,
+    SCORED_COLUMNS,
+    Rule,
+    alerts_of,
+    score_payments,
+    with_risk,
+)
 from tillwatch.operators.silver import EVENT_TIME
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.messages import KAFKA_SCHEME, send_to_kafka

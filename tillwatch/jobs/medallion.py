@@ -15,7 +15,14 @@ from tillwatch.operators.bronze import parse_messages
 from tillwatch.operators.kpis import GOLD, MetricTable
 from tillwatch.operators.ordering import last_per_key
 from tillwatch.operators.quality import is_fresh
-from tillwatch.operators.silver import ARRIVAL_ORDER, EVENT_TIME, SILVER_COLUMNS, clean_payments, keep_valid, stamp_processing
+from tillwatch.operators.silver import (
+    ARRIVAL_ORDER,
+    EVENT_TIME,
+    SILVER_COLUMNS,
+    clean_payments,
+    keep_valid,
+    stamp_processing,
+)
 from tillwatch.schemas import PAYMENT_FIELDS
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.landing import small_frame

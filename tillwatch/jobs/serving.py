@@ -48,16 +48,19 @@ def predict_stream(
     return append_stream(model.score(rows).select(*PREDICTION_COLUMNS), predictions, every)
 
 
-def index_documents(documents: DataFrame, vectors: Table, encoder: Encoder | None = None) -> None:
-    """Store a sentence vector for each ``doc_id`` and ``text``.
+def index_documents(documents: DataFrame, vectors: Table, encoder: Encoder | None = None) -> Encoder:
+    """Store a sentence vector for each ``doc_id`` and ``text``, and return the encoder for queries against them.
 
     Without a pretrained ``encoder``, one is learned from the documents and saved in :func:`encoder_folder`.
     """
+    if documents.isEmpty():
+        raise ValueError("there are no documents to index")
     texts = spread(documents.select("doc_id", "text"))
     if encoder is None:
         encoder = TermEncoder.fit(texts)
         encoder.save(encoder_folder(vectors))
     vectors.overwrite(encoder.encode(texts))
+    return encoder
 
 
 def encoder_folder(vectors: Table) -> str:

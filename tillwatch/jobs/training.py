@@ -4,9 +4,9 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.concurrency import run_side_by_side
@@ -20,6 +20,7 @@ from tillwatch.ml.search import (
     BOOSTING_SPACE,
     BOOSTING_TRIALS,
     FOREST_GRID,
+    SHARD_ROWS,
     Space,
     Trial,
     best_trial,
@@ -91,16 +92,20 @@ def train_all(
     usable_rows, _ = _report_size(samples, features)
     train, test = split_usable(samples, features)
     with cached(train):
-        models = run_side_by_side(train.sparkSession, lambda learner: FraudModel.fit(train, learner, features), learners)
+        models = run_side_by_side(train.sparkSession, partial(FraudModel.fit, train, features=features), learners)
     comparison = _keep_best({model.learner.name: model for model in models}, test, folder)
-    return comparison.select("model", F.lit(usable_rows).cast("bigint").alias("usable_rows"), *METRIC_COLUMNS, "is_best")
+    return comparison.select("model", _bigint(usable_rows).alias("usable_rows"), *METRIC_COLUMNS, "is_best")
 
 
 def tune(
-    train: DataFrame, settings: Sequence[Trees], folder: str, features: Sequence[str] = FEATURES
+    train: DataFrame,
+    settings: Sequence[Trees],
+    folder: str,
+    features: Sequence[str] = FEATURES,
+    shard_rows: int | None = SHARD_ROWS,
 ) -> tuple[Trial, FraudModel]:
     """Cross-validate the settings, record all in ``<folder>/trials``, and refit and save the best on all of train."""
-    trials = run_trials(train, settings, features)
+    trials = run_trials(train, settings, features, shard_rows=shard_rows)
     Table(f"{folder}/trials").overwrite(trial_table(train.sparkSession, trials))
     winner = best_trial(trials)
     return winner, train_model(train, winner.setting, f"{folder}/model", features)
@@ -113,6 +118,7 @@ def tune_all(
     forest_grid: Space = FOREST_GRID,
     boosting_space: Space = BOOSTING_SPACE,
     boosting_trials: int = BOOSTING_TRIALS,
+    shard_rows: int | None = SHARD_ROWS,
 ) -> DataFrame:
     """Tune a forest and boosted trees on the train rows, and save the winner on the test rows in ``<folder>/best``.
 
@@ -128,7 +134,7 @@ def tune_all(
 
     def search(name: str) -> tuple[dict, FraudModel]:
         space, settings = searches[name]
-        winner, model = tune(train, settings, f"{folder}/{name}", features)
+        winner, model = tune(train, settings, f"{folder}/{name}", features, shard_rows)
         chosen = json.dumps({setting: getattr(winner.setting, setting) for setting in space})
         return {"model": name, "settings": chosen, "cv_f1": winner.mean_f1, "usable_rows": usable_rows}, model
 
@@ -158,24 +164,24 @@ def retrain(
     train, test = split_usable(examples, EXTRACT_FEATURES)
     model = train_model(train, learner or Forest(), f"{run_folder}/model", EXTRACT_FEATURES, scale=False)
 
-    sizes = [F.lit(rows).cast("bigint").alias("examples"), F.lit(frauds).cast("bigint").alias("fraud_examples")]
+    sizes = [_bigint(rows).alias("examples"), _bigint(frauds).alias("fraud_examples")]
     metrics.overwrite(evaluate(model.score(test), []).select(*sizes, *METRIC_COLUMNS, gate.passes().alias("deploy")))
-    run = {
-        "run_id": F.lit(run_id).cast("bigint"),
-        "model_name": F.lit(model.learner.name),
-        "started_at": F.current_timestamp(),
-    }
+    run = {"run_id": _bigint(run_id), "model_name": F.lit(model.learner.name), "started_at": F.current_timestamp()}
     register(metrics.read(spark).filter("deploy").withColumns(run).select(*_REGISTERED_COLUMNS), registry)
     return metrics.read(spark)
 
 
 def release_runs(runs: DataFrame, scores: DataFrame, registry: Table, gate: Gate = DEFAULT_GATE) -> DataFrame:
-    """Judge the finished runs by their held-out scores, register those that pass, and return every verdict."""
+    """Put the finished runs through the gate, register those that pass, and return every verdict."""
     judged = checkpointed(finished_runs(runs, scores).withColumn("deploy", gate.passes()))
     register(judged.filter("deploy").select(*_REGISTERED_COLUMNS), registry)
     return with_versions(judged.select("run_id", "model_name", "precision", "recall", "f1_score", "deploy"), registry)
 
 
+def _bigint(value: int) -> Column:
+    return F.lit(value).cast("bigint")
+
+
 def _report_size(samples: DataFrame, features: Sequence[str]) -> tuple[int, int]:
     """Log the row count and fraud rate; return the numbers of usable rows and usable frauds."""
     labels = describe_labels(samples, features).first()

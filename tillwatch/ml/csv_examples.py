@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import is_finite
 from tillwatch.ml.features import LABEL
-from tillwatch.operators.joins import attach_salted
+from tillwatch.operators.joins import MAX_BROADCAST_ROWS, attach_salted
 
 EXTRACT_SCHEMA = "amount double, transaction_hour int, is_weekend int, fraud_score int, is_fraud int"
 LINE_KEY = ("file_id", "line_no")
-# What is broadcast of a header is a few numbers.
-MAX_BROADCAST_FILES = 500_000
 
 # One field with the comma that ends it. A quoted field may hold commas and doubled quotes.
 _FIELD = r'\G *+("(?:[^"]++|"")*+"(?= *,)|[^,]*+) *,'
@@ -58,7 +56,7 @@ REQUIRED_COLUMNS = {
 }
 
 
-def parse_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+def parse_lines(lines: DataFrame, max_broadcast_files: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Read the lines of many CSV files, each by its own header, which is its line 1.
 
     Gives one row per later line with the typed values and a ``reason``, which is null for a good line. A file

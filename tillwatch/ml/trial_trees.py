@@ -1,6 +1,6 @@
-"""Trial fits of a search, one per task, for training sets small enough to broadcast.
+"""What a task of a search does with its shard of the rows: fit trial models and predict the held-out fold.
 
-They follow MLlib's method (quantile bins, splits by variance, Poisson bootstrap, its log-loss steps), so that their
+The fits follow MLlib's method (quantile bins, splits by variance, Poisson bootstrap, its log-loss steps), so that their
 scores hold for the MLlib model that is fitted in the end. No tree is kept: held-out rows have weight 0 and pick up
 their predictions on the way down.
 """

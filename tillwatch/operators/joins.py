@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import all_of
 
+MAX_BROADCAST_ROWS = 500_000
 # A key with more rows than this is cut into parts. Only the largest keys are, which bounds what is broadcast; any
 # other key then has at most a thousandth of the rows.
 ROWS_PER_PART = 10_000
@@ -19,6 +20,11 @@ def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     return all_of(F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys)
 
 
+def broadcast_if_few(facts: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count narrow rows and mark them for broadcast if they are few, before the other side is shuffled in vain."""
+    return F.broadcast(facts) if facts.count() <= max_rows else facts
+
+
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to each row the columns of the one fact with its keys, or nulls if there is none.
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import attach
+from tillwatch.operators.joins import attach, broadcast_if_few
 from tillwatch.sources.workspace import checkpointed
 
 
@@ -15,20 +15,22 @@ def rows_before(keys: Sequence[Column | str], order: Column | str) -> WindowSpec
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Like ``row_number`` per group, from 1, but with each group spread over as many tasks as its size asks for.
+    """Like ``row_number`` per group, from 1, but with the rows cut into sorted ranges of even size."""
+    return number_in_place(rows.repartitionByRange(*keys, *order), keys, order, name)
 
-    The rows are cut into sorted ranges of even size. Only the sizes of a group's ranges meet in one task.
+
+def number_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number each group's rows from 1 without moving them: partition by partition, and by ``order`` within each.
+
+    Only the sizes of a group's pieces meet in one task.
     """
-    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = checkpointed(
-        ranges.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    sizes = placed.groupBy(*keys, "_range").agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
-    earlier = F.coalesce(F.sum("size").over(rows_before(keys, "_range")), F.lit(0))
-    shifts = sizes.select(*keys, "_range", (earlier + 1 - F.col("first_place")).alias("_shift"))
-    return attach(placed, shifts, [*keys, "_range"]).select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
-    )
+    places = {"_piece": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = checkpointed(rows.sortWithinPartitions(*keys, *order).withColumns(places))
+    sizes = placed.groupBy(*keys, "_piece").agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
+    earlier = F.coalesce(F.sum("size").over(rows_before(keys, "_piece")), F.lit(0))
+    shifts = checkpointed(sizes.select(*keys, "_piece", (earlier + 1 - F.col("first_place")).alias("_shift")))
+    numbered = attach(placed, broadcast_if_few(shifts), [*keys, "_piece"])
+    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
 def aggregate_before(

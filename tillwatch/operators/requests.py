@@ -24,7 +24,8 @@ class Service:
         soundness = self._soundness(requests)
         bad_fields = F.concat_ws(",", *[F.when(~is_sound, name) for name, is_sound in soundness.items()])
         return (
-            requests.select(F.lit(self.name).alias("service"), "request_id", "requested_at", bad_fields.alias("bad_fields"))
+            requests.withColumns({"service": F.lit(self.name), "bad_fields": bad_fields})
+            .select("service", "request_id", "requested_at", "bad_fields")
             .filter(F.col("bad_fields") != "")
             .distinct()
         )

@@ -1,7 +1,6 @@
 """Gold groups whose published values miss payments that came late."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MICROS_PER_SECOND, micros_between, period_start
 from tillwatch.operators.joins import same_keys

@@ -71,7 +71,14 @@ PAYMENT_COLUMNS = (
     "is_weekend",
     "is_fraud",
 )
-SCORED_COLUMNS = (*PAYMENT_COLUMNS, "fraud_score", "risk_level", "requires_review", "is_high_velocity", "tx_count_30min")
+SCORED_COLUMNS = (
+    *PAYMENT_COLUMNS,
+    "fraud_score",
+    "risk_level",
+    "requires_review",
+    "is_high_velocity",
+    "tx_count_30min",
+)
 ALERT_COLUMNS = (
     "transaction_id",
     "user_id",

@@ -57,7 +57,8 @@ def with_frame_counts(activity: DataFrame) -> DataFrame:
     def total_until(offset: int) -> Column:
         return F.coalesce(F.sum("payments").over(in_block.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
 
-    counted = _in_own_and_next_block(activity).withColumn("tx_count_30min", total_until(0) - total_until(-BLOCK_SECONDS))
+    in_frame = total_until(0) - total_until(-BLOCK_SECONDS)
+    counted = _in_own_and_next_block(activity).withColumn("tx_count_30min", in_frame)
     return counted.filter("is_own").drop("block", "is_own")
 
 
@@ -132,8 +133,7 @@ def with_arrival_velocity(payments: DataFrame, earlier: DataFrame | None = None)
     """Add ``in_time`` and the velocity as it was known when each payment was received.
 
     Only payments that came in time count or get a count. ``earlier`` is the activity of those received before
-    all of ``payments``. A count has two parts, so that no window holds more than one second of arrivals: what came
-    in the payment's own second of arrival, up to its instant, and what came in the seconds before.
+    all of ``payments``.
     """
     marked = payments.withColumns(
         {
@@ -143,20 +143,32 @@ def with_arrival_velocity(payments: DataFrame, earlier: DataFrame | None = None)
             "arrival_second": F.unix_seconds("received_at"),
         }
     )
-    coarse_keys = ["user_id", "second", "arrival_second"]
-    fine = marked.filter("in_time").groupBy(*coarse_keys, "arrival").agg(F.count("*").alias("payments"))
-    coarse = fine.groupBy(*coarse_keys).agg(F.sum("payments").alias("payments"))
+    cell = ["user_id", "second", "arrival_second", "arrival"]
+    arrivals = marked.filter("in_time").groupBy(*cell).agg(F.count("*").alias("payments"))
+    counted = attach(marked, _known_on_arrival(arrivals, earlier).filter(F.col("known") > 1), cell)
+    count = F.when(F.col("in_time"), F.coalesce("known", F.lit(1)))
+    return set_velocity(counted, count).drop("second", "arrival_second", "arrival", "known")
+
+
+def _known_on_arrival(arrivals: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The count ``known`` for each user, event second and instant of arrival.
+
+    It has two parts, so that no window holds more than one second of arrivals: what came in the seconds before, and
+    what came in the same second up to that instant.
+    """
+    cell = ["user_id", "second", "arrival_second"]
+    by_second = arrivals.groupBy(*cell).agg(F.sum("payments").alias("payments"))
     if earlier is not None:
-        coarse = coarse.unionByName(earlier.withColumn("arrival_second", F.lit(_NO_TIME)))
+        by_second = by_second.unionByName(earlier.withColumn("arrival_second", F.lit(_NO_TIME)))
+    before = _count_arrived(by_second, ["user_id"], "arrival_second", until=-1, name="before")
 
     # A payment that is alone in its second of arrival, as most are, counts only itself there.
-    company = F.sum("payments").over(Window.partitionBy("user_id", "arrival_second"))
-    crowded = fine.withColumn("company", company).filter(F.col("company") > 1).drop("company")
-    same_second = _count_arrived(crowded, ["user_id", "arrival_second"], "arrival", until=0, name="same_second")
-    before = _count_arrived(coarse, ["user_id"], "arrival_second", until=-1, name="before").filter(F.col("before") > 0)
-    counted = attach(attach(marked, before, coarse_keys), same_second, [*coarse_keys, "arrival"])
-    count = F.when(F.col("in_time"), F.coalesce("same_second", F.lit(1)) + F.coalesce("before", F.lit(0)))
-    return set_velocity(counted, count).drop("second", "arrival", "arrival_second", "same_second", "before")
+    same_second = ["user_id", "arrival_second"]
+    marked = arrivals.withColumn("is_alone", F.sum("payments").over(Window.partitionBy(*same_second)) == 1)
+    alone = marked.filter("is_alone").withColumnRenamed("payments", "within")
+    in_company = _count_arrived(marked.filter("NOT is_alone"), same_second, "arrival", until=0, name="within")
+    both = attach(alone.unionByName(in_company), before.filter(F.col("before") > 0), cell)
+    return both.select(*cell, "arrival", (F.col("within") + F.coalesce("before", F.lit(0))).alias("known"))
 
 
 def _in_own_and_next_block(cells: DataFrame) -> DataFrame:

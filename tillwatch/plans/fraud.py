@@ -32,8 +32,8 @@ def fraud_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each payment, how many devices its user had in the last 30 minutes, flagged above one."""
-    payments = payment_history(spark, data_dir).select("record_id", "transaction_id", "user_id", "device_id", EVENT_TIME)
-    return with_device_velocity(payments)
+    columns = ("record_id", "transaction_id", "user_id", "device_id", EVENT_TIME)
+    return with_device_velocity(payment_history(spark, data_dir).select(*columns))
 
 
 def stream_fraud_detection(spark: SparkSession, data_dir: str) -> DataFrame:

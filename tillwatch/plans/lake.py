@@ -11,6 +11,7 @@ from tillwatch.operators.bronze import BRONZE_COLUMNS, MESSAGE_KEY, parse_messag
 from tillwatch.operators.kpis import GOLD
 from tillwatch.operators.restatement import missed_its_window
 from tillwatch.operators.silver import EVENT_TIME, SILVER_COLUMNS
+from tillwatch.operators.warehouse import stage_payments
 from tillwatch.plans.inputs import landed_payments, new_lake, payment_history
 from tillwatch.schemas import NEWER_FIELDS, PAYMENT_FIELDS
 from tillwatch.sources.landing import read_landed, stream_landed
@@ -89,6 +90,16 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(FACT_TABLE).read(spark)
 
 
+def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's staging view: every landed payment that has an id, with its device and parsed time."""
+    return stage_payments(landed_payments(spark, data_dir))
+
+
+def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the warehouse, and return how its fact table does in the not-null, uniqueness and freshness tests."""
+    return build_warehouse(landed_payments(spark, data_dir), new_lake(spark))
+
+
 def lake_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lake from the message log, then reconcile payments and money between its four tables."""
     lake, messages = new_lake(spark), read_landed(spark, data_dir, "txn_messages")

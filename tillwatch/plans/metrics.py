@@ -67,7 +67,8 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = new_lake(spark)
     inbox = lake.table("inbox")
-    for delivery in daily_loads(payment_history(spark, data_dir).select(EVENT_TIME, "amount", "is_fraud", "received_at")):
+    payments = payment_history(spark, data_dir).select(EVENT_TIME, "amount", "is_fraud", "received_at")
+    for delivery in daily_loads(payments):
         inbox.append(delivery)
         finish(metrics.publish_metrics(inbox.stream(spark), kpis.TOTALS, lake))
     return metrics.read_metrics(spark, kpis.TOTALS, lake)
@@ -99,7 +100,8 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount percentiles per payment method and label, against which the rules' thresholds can be checked."""
     payments = keep_valid(landed_payments(spark, data_dir))
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    return sketches.approx_quantiles(payments, ["payment_method", "is_fraud"], F.col("amount"), quantiles, "transactions")
+    keys = ["payment_method", "is_fraud"]
+    return sketches.approx_quantiles(payments, keys, F.col("amount"), quantiles, "transactions")
 
 
 def _published(spark: SparkSession, data_dir: str, table: kpis.MetricTable) -> DataFrame:

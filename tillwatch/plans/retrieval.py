@@ -48,5 +48,16 @@ def embed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.read(spark)
 
 
+def embedded_note_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed the notes and each request's own words with one encoder, and find the three closest notes.
+
+    This serves requests and notes that come without vectors of their own.
+    """
+    requests, notes = _requests_and_notes(spark, data_dir)
+    vectors = new_lake(spark).table("note_vectors")
+    encoder = index_documents(notes.withColumnRenamed("doc_text", "text"), vectors)
+    return explanations.notes_by_encoder(requests, vectors.read(spark), encoder)
+
+
 def _requests_and_notes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_landed(spark, data_dir, "explain_requests"), read_landed(spark, data_dir, "knowledge_docs")

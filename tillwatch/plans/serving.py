@@ -7,7 +7,7 @@ from tillwatch.jobs.training import train_model
 from tillwatch.ml.features import STATELESS_FEATURES, history_examples
 from tillwatch.ml.learners import Forest, Logistic
 from tillwatch.ml.models import FraudModel
-from tillwatch.operators.serving import compare_versions, rollout_by_day
+from tillwatch.operators.serving import canary_outcomes, canary_summary, compare_versions, rollout_by_day
 from tillwatch.operators.silver import keep_valid
 from tillwatch.plans.inputs import landed_payments, new_lake, payment_history, payment_stream, usable_samples
 from tillwatch.sources.landing import read_landed
@@ -36,6 +36,11 @@ def canary_split(spark: SparkSession, data_dir: str, share: float = serving.CANA
     return users.read(spark)
 
 
+def canary_version_metrics(spark: SparkSession, data_dir: str, share: float = serving.CANARY_SHARE) -> DataFrame:
+    """Users, payments, flag rate and quality per version of a canary, on which its widening is decided."""
+    return canary_summary(canary_outcomes(keep_valid(landed_payments(spark, data_dir)), share))
+
+
 def ab_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of both model versions on the same labelled payments."""
     return compare_versions(keep_valid(landed_payments(spark, data_dir)))

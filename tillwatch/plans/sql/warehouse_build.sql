@@ -1,6 +1,5 @@
-SELECT * EXCLUDE (record_id, device_id, received_at, timestamp_parsed)
-        RENAME ("timestamp" AS transaction_timestamp),
-    ['low', 'medium', 'high'][1 + coalesce((amount > 100)::INTEGER + (amount > 500)::INTEGER, 0)] AS amount_category,
-    CAST(hour(timestamp_parsed) AS INTEGER) AS transaction_hour
-FROM (SELECT * REPLACE (timestamp_parsed AS "timestamp") FROM $timed_payments)
-WHERE transaction_id IS NOT NULL
+SELECT * EXCLUDE (device_id),
+    CASE WHEN amount IS NULL OR amount <= 100 THEN 'low' WHEN amount <= 500 THEN 'medium' ELSE 'high' END
+        AS amount_category,
+    hour(transaction_timestamp)::INTEGER AS transaction_hour
+FROM $stg_transactions

@@ -66,7 +66,11 @@ def nearest_others(
         )
     )
     found = search_cells(asked.join(parts, "cell"), placed.join(parts, "cell"), InnerProduct, k + 1)
-    return rank_hits(found.filter(F.col("id") != F.col("request_id")), k).select("request_id", "hit_rank", "id", "score")
+    return _rank_others(found, k).select("request_id", "hit_rank", "id", "score")
+
+
+def _rank_others(found: DataFrame, k: int) -> DataFrame:
+    return rank_hits(found.filter(F.col("id") != F.col("request_id")), k)
 
 
 def _cell_centres(corpus: DataFrame) -> np.ndarray | None:
@@ -114,19 +118,18 @@ def _cells_needed(corpus: DataFrame, centres: np.ndarray | None, k: int, target_
     if centres is None:
         return 1
     panel = corpus.orderBy(F.xxhash64("id")).limit(PANEL_SIZE).toArrow()
-    shared = corpus.sparkSession.sparkContext.broadcast((panel["id"].to_numpy(), panel["item"].combine_chunks(), centres))
+    panel_ids, queries = panel["id"].to_numpy(), panel["item"].combine_chunks()
+    shared = corpus.sparkSession.sparkContext.broadcast(centres)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        panel_ids, queries, cell_centres = shared.value
-        cell_ranks = _distances(as_matrix(queries), cell_centres).argsort().argsort() + 1
+        cell_ranks = _distances(as_matrix(queries), shared.value).argsort().argsort() + 1
         for batch in batches:
             hits = InnerProduct(pa.table(batch)).best(queries, k + 1)
             ids, scores = hits.flatten().flatten()
             rows = hits.value_parent_indices().to_numpy()
-            homes = _nearest_cells(as_matrix(batch["item"].take(pc.index_in(ids, batch["id"]))), cell_centres, 1)
+            homes = _nearest_cells(as_matrix(batch["item"].take(pc.index_in(ids, batch["id"]))), shared.value, 1)
             columns = {"request_id": panel_ids[rows], "id": ids, "score": scores}
             yield pa.record_batch({**columns, "cell_rank": cell_ranks[rows, homes[:, 0]]})
 
     found = corpus.mapInArrow(search, "request_id bigint, id bigint, score double, cell_rank bigint")
-    neighbours = rank_hits(found.filter(F.col("id") != F.col("request_id")), k)
-    return neighbours.agg(F.percentile_approx("cell_rank", target_recall)).first()[0]
+    return _rank_others(found, k).agg(F.percentile_approx("cell_rank", target_recall)).first()[0]

@@ -72,7 +72,8 @@ def search_cells(queries: DataFrame, corpus: DataFrame, scorer: type[Scorer], k:
             return pa.schema({"request_id": pa.int64(), "id": pa.int64(), "score": pa.float64()}).empty_table()
         hits = scorer(block).best(asked["query"].combine_chunks(), k)
         ids, scores = hits.flatten().flatten()
-        return pa.table({"request_id": asked["request_id"].take(hits.value_parent_indices()), "id": ids, "score": scores})
+        requests = asked["request_id"].take(hits.value_parent_indices())
+        return pa.table({"request_id": requests, "id": ids, "score": scores})
 
     query_tiles = queries.select(
         "cell",

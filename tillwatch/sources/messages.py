@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.ordering import number_in_place
 from tillwatch.schemas import LANDED_TABLES
 from tillwatch.sources.landing import stream_files
 from tillwatch.sources.tables import Table
@@ -62,19 +63,24 @@ def send_to_kafka(messages: DataFrame, destination: str, topic: str) -> None:
     records.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
-def send_to_folder(messages: DataFrame, path: str, topic: str, partitions: int = FOLDER_PARTITIONS) -> None:
-    """Append messages as a broker would: equal keys share a partition, and messages without a key go to any.
+def send_to_folder(messages: DataFrame, path: str, topic: str, order_by: str) -> None:
+    """Append messages as a broker would: equal keys share a partition, and offsets continue without gaps.
 
-    A partition is a folder that every task writes to, so nothing is shuffled and a busy key holds up no task. The
-    price is that offsets, though unique and rising, are not consecutive.
+    A partition is a folder that every task writes to, so no message is shuffled and a busy key holds up no task.
     """
     spark, log = messages.sparkSession, folder_log(path)
-    last_offset = log.read(spark).agg(F.max("msg_offset")).first()[0] if log.exists(spark) else None
+    last = {}
+    if log.exists(spark):
+        sent = log.read(spark).filter(F.col("topic") == topic)
+        last = dict(sent.groupBy("msg_partition").agg(F.max("msg_offset")).collect())
+    last_offsets = F.lit([last.get(partition, -1) for partition in range(FOLDER_PARTITIONS)])
+
+    route = F.pmod(F.hash(F.coalesce("msg_key", "msg_value")), F.lit(FOLDER_PARTITIONS))
+    numbered = number_in_place(messages.withColumn("msg_partition", route), ["msg_partition"], [order_by], "msg_offset")
     envelope = {
-        "msg_offset": F.monotonically_increasing_id() + (0 if last_offset is None else last_offset + 1),
+        "msg_offset": last_offsets[F.col("msg_partition")] + F.col("msg_offset"),
         "topic": F.lit(topic),
-        "msg_partition": F.pmod(F.hash(F.coalesce("msg_key", "msg_value")), F.lit(partitions)),
         "msg_timestamp": F.current_timestamp(),
         "fetched_at": F.current_timestamp(),
     }
-    log.append(messages.withColumns(envelope))
+    log.append(numbered.withColumns(envelope))
