@@ -117,6 +117,13 @@ def test_the_grid_ranks_all_its_settings_and_beats_every_single_threshold(spark,
     assert trials.mean_f1.max() > by_hand.best_threshold_f1(samples.is_fraud, samples[list(FEATURES)])
 
 
+def test_a_random_search_numbers_its_trials_and_beats_every_single_threshold(spark, small_data, samples):
+    few_trees = {**search.BOOSTING_SPACE, "trees": (3, 6)}
+    trials = training.random_search(spark, small_data, few_trees, trials=4).toPandas()
+    assert sorted(trials.trial) == [1, 2, 3, 4] and trials[trials.is_best].f1_rank.tolist() == [1]
+    assert trials.mean_f1.max() > by_hand.best_threshold_f1(samples.is_fraud, samples[list(FEATURES)])
+
+
 def test_random_settings_are_distinct_repeatable_and_from_the_space():
     settings = search.random_settings(Boosting, search.BOOSTING_SPACE, 50)
     assert len(set(settings)) == 50 and settings == search.random_settings(Boosting, search.BOOSTING_SPACE, 50)

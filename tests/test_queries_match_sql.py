@@ -4,10 +4,22 @@ from importlib.resources import files
 
 import pytest
 
+from tests.builders import Inbox, busy_payments
 from tests.compare import assert_same_table, run_statement
 from tillwatch.plans.catalog import named_queries
 
 STATED = sorted(name for name in named_queries() if files("tillwatch.plans.sql").joinpath(f"{name}.sql").is_file())
+SENSITIVE_TO_DENSITY = (
+    "country_metrics",
+    "gold_metrics",
+    "hourly_summary",
+    "late_arrival_profile",
+    "merchant_fraud_ranking",
+    "merchant_metrics",
+    "review_queue",
+    "rule_effectiveness",
+    "user_spending_profile",
+)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -15,3 +27,9 @@ def test_query_matches_its_statement(spark, small_data, name):
     expected = run_statement(name, small_data)
     assert expected.num_rows > 0
     assert_same_table(named_queries()[name](spark, small_data), expected)
+
+
+@pytest.mark.parametrize("name", SENSITIVE_TO_DENSITY)
+def test_query_matches_its_statement_on_dense_payments_full_of_nulls_and_ties(spark, tmp_path, name):
+    inbox = Inbox(spark, tmp_path).deliver(busy_payments(500, seed=8))
+    assert_same_table(named_queries()[name](spark, inbox.data_dir), run_statement(name, inbox.data_dir))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tests.builders import Inbox, busy_payments, cleaned, instant, landed, message, payment
 from tests.compare import assert_rows, assert_same_table
 from tillwatch.jobs import medallion, metrics
+from tillwatch.jobs.health import health_report
 from tillwatch.operators.kpis import GOLD, window_metrics
 from tillwatch.operators.restatement import missed_its_window
+from tillwatch.operators.silver import clean_payments
 from tillwatch.sources.tables import Table
 from tillwatch.sources.workspace import new_folder, shared_folder
 from tillwatch.streaming.sinks import append_stream, finish
@@ -105,11 +107,21 @@ def test_repaired_gold_equals_gold_from_all_payments(spark, lake):
     assert data_files(gold) == repaired
 
 
+def test_streamed_gold_is_repaired_for_the_payments_that_it_dropped(spark, tmp_path, lake):
+    inbox = Inbox(spark, tmp_path)
+    in_time = [payment(1, 0, merchant=None), payment(2, 1), payment(3, 1_200)]
+    late = [payment(4, 5, 1_300, merchant=None)]
+    for delivery in (in_time, late):
+        finish(metrics.publish_metrics(clean_payments(inbox.deliver(delivery).stream()), GOLD, lake))
+    metrics.restate_gold(cleaned(spark, in_time + late), lake)
+    assert_rows(metrics.read_metrics(spark, GOLD, lake).select("merchant", "total_amount"), [(None, 40), ("Shop", 20)])
+
+
 def test_the_health_report_shows_missing_and_stale_tables(spark, tmp_path, lake):
     records = [message(0, payment(1, -DAY)), message(1, payment(2, amount=-5.0))]
     finish(medallion.land_bronze(Inbox(spark, tmp_path, "txn_messages").deliver(records).stream(), lake))
     finish(medallion.refine_silver(lake.bronze.stream(spark), lake))
-    report = medallion.health_report(landed(spark, records, "txn_messages"), lake, now=instant(60))
+    report = health_report(landed(spark, records, "txn_messages"), lake, now=instant(60))
     assert_rows(
         report.select("table_name", "transactions", "dropped", "total_amount", "is_present", "is_fresh"),
         [

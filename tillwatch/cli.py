@@ -10,6 +10,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs import fraud, medallion, messages, metrics, serving, training, warehouse
+from tillwatch.jobs.health import health_report
 from tillwatch.ml import search
 from tillwatch.ml.csv_examples import read_labelled_csv
 from tillwatch.ml.features import LABEL, is_usable
@@ -141,7 +142,7 @@ def backfill(spark: SparkSession, log: str, lake: Lake) -> None:
 @command
 def health(spark: SparkSession, log: str, lake: Lake) -> DataFrame:
     """Report whether the lake's tables are there, fresh and in step with a stored message log."""
-    return medallion.health_report(read_files(spark, log, "txn_messages"), lake)
+    return health_report(read_files(spark, log, "txn_messages"), lake)
 
 
 @command

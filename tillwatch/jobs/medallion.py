@@ -1,11 +1,8 @@
-"""Jobs that take messages through Bronze and Silver to Gold, and that check the result."""
+"""Jobs that take messages through Bronze and Silver to Gold."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.concurrency import run_side_by_side
@@ -14,26 +11,13 @@ from tillwatch.jobs.metrics import publish_metrics, rebuild_metrics
 from tillwatch.operators.bronze import parse_messages
 from tillwatch.operators.kpis import GOLD, MetricTable
 from tillwatch.operators.ordering import last_per_key
-from tillwatch.operators.quality import is_fresh
-from tillwatch.operators.silver import (
-    ARRIVAL_ORDER,
-    EVENT_TIME,
-    SILVER_COLUMNS,
-    clean_payments,
-    keep_valid,
-    stamp_processing,
-)
+from tillwatch.operators.silver import ARRIVAL_ORDER, SILVER_COLUMNS, clean_payments, keep_valid, stamp_processing
 from tillwatch.schemas import PAYMENT_FIELDS
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.landing import small_frame
 from tillwatch.sources.merge import upsert
 from tillwatch.streaming.dedup import first_copies
 from tillwatch.streaming.sinks import append_stream, finish, handle_increments
 
-# The table from which each table of the lake is made.
-_PARENTS = {"bronze": "messages", "silver": "bronze", "gold": "silver", "fraud_detection": "silver"}
-_FIGURES = "row_count bigint, transactions bigint, total_amount double, latest_time timestamp"
-
 
 def land_bronze(
     messages: DataFrame, lake: Lake, every: str | None = None, extra_fields: Mapping[str, str] | None = None
@@ -104,46 +88,5 @@ def merge_load(payments: DataFrame, lake: Lake) -> None:
     upsert(lake.current_versions, _as_silver(latest, ARRIVAL_ORDER), ["transaction_id"], ARRIVAL_ORDER)
 
 
-def health_report(messages: DataFrame, lake: Lake, now: datetime | None = None) -> DataFrame:
-    """Per table of the lake, whether it is there and fresh, and how its payments and money compare with its source's.
-
-    ``dropped`` is the source's payments less the table's own. A missing table has a row without figures.
-    """
-    spark = messages.sparkSession
-    rows = F.count("*")
-    layers = {
-        "bronze": (lake.bronze, rows, "amount", "msg_timestamp"),
-        "silver": (lake.silver, rows, "amount", EVENT_TIME),
-        "gold": (lake.metrics(GOLD.name), F.zeroifnull(F.sum("transaction_count")), "total_amount", "window_end"),
-        "fraud_detection": (lake.scored, rows, "amount", EVENT_TIME),
-    }
-    figures = {"messages": messages.agg(rows.alias("transactions"))}
-    for name, (table, transactions, amount, time) in layers.items():
-        unknown = small_frame(spark, [{}], _FIGURES)
-        is_there = table.exists(spark)
-        measured = table.read(spark).agg(rows, transactions, F.sum(amount), F.max(time)) if is_there else unknown
-        figures[name] = measured.toDF(*unknown.columns)
-    named = [frame.withColumn("table_name", F.lit(name)) for name, frame in figures.items()]
-    report = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)
-
-    name, transactions = F.col("table_name"), F.col("transactions")
-    of_parent = F.coalesce(
-        *[
-            F.when(name == child, F.max(F.when(name == parent, transactions)).over(Window.partitionBy()))
-            for child, parent in _PARENTS.items()
-        ]
-    )
-    return report.select(
-        "table_name",
-        "row_count",
-        "transactions",
-        (of_parent - transactions).alias("dropped"),
-        "total_amount",
-        "latest_time",
-        F.col("row_count").isNotNull().alias("is_present"),
-        is_fresh(F.col("latest_time"), F.lit(now) if now else F.current_timestamp()).alias("is_fresh"),
-    ).filter(name.isin(*_PARENTS))
-
-
 def _as_silver(payments: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     return stamp_processing(clean_payments(payments).select(*SILVER_COLUMNS, *extra_columns))

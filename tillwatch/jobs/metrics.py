@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.times import utc_date
+from tillwatch.operators.joins import without_keys_of
 from tillwatch.operators.kpis import GOLD, KPI_TABLES, USER_SUSPICIONS, MetricTable, window_digest, window_metrics
-from tillwatch.operators.restatement import GOLD_KEY, restated_groups
+from tillwatch.operators.restatement import restated_groups
 from tillwatch.operators.sketches import daily_sketches
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.merge import upsert
@@ -40,8 +41,12 @@ def rebuild_metrics(payments: DataFrame, table: MetricTable, lake: Lake) -> None
 
 
 def read_metrics(spark: SparkSession, table: MetricTable, lake: Lake) -> DataFrame:
-    """A stored metric table without its bookkeeping columns."""
-    return lake.metrics(table.name).read(spark).select(*table.columns)
+    """A stored metric table with its repairs applied, and without its bookkeeping columns."""
+    rows = lake.metrics(table.name).read(spark)
+    if lake.repairs(table.name).exists(spark):
+        repairs = lake.repairs(table.name).read(spark)
+        rows = without_keys_of(rows, repairs, table.key).unionByName(repairs, allowMissingColumns=True)
+    return rows.select(*table.columns)
 
 
 def kpi_digest(spark: SparkSession, lake: Lake, tables: Sequence[MetricTable] = KPI_TABLES) -> DataFrame:
@@ -50,10 +55,16 @@ def kpi_digest(spark: SparkSession, lake: Lake, tables: Sequence[MetricTable] =
 
 
 def restate_gold(payments: DataFrame, lake: Lake) -> DataFrame:
-    """Repair the Gold groups that have late payments, and return them. Other groups stay as they are."""
+    """Repair the Gold groups that have late payments, and return them. Other groups stay as they are.
+
+    The files of a Gold table that a stream writes cannot be changed, so its repairs are kept beside it, and
+    :func:`read_metrics` applies them.
+    """
+    gold = lake.metrics(GOLD.name)
+    target = lake.repairs(GOLD.name) if gold.is_streamed(payments.sparkSession) else gold
     changes = checkpointed(restated_groups(payments))
     # A group only ever gains payments, so their number serves as its version.
-    upsert(lake.metrics(GOLD.name), _as_stored(changes.select(*GOLD.columns)), GOLD_KEY, ["transaction_count"])
+    upsert(target, _as_stored(changes.select(*GOLD.columns)), GOLD.key, ["transaction_count"])
     return changes
 
 

@@ -45,7 +45,7 @@ def export_examples(payments: DataFrame, path: str) -> DataFrame:
     """Replace the CSV extract of labelled examples from clean payments, and return it as read back."""
     write_extract(extract_examples(payments), path)
     examples = read_extract(payments.sparkSession, path)
-    _report_size(examples, EXTRACT_FEATURES)
+    _report_size(examples, EXTRACT_FEATURES, path)
     return examples
 
 
@@ -89,7 +89,7 @@ def train_all(
 
     The best has the highest F1; on a tie it is the first of ``learners``. Returns the comparison.
     """
-    usable_rows, _ = _report_size(samples, features)
+    usable_rows, _ = _report_size(samples, features, folder)
     train, test = split_usable(samples, features)
     with cached(train):
         models = run_side_by_side(train.sparkSession, partial(FraudModel.fit, train, features=features), learners)
@@ -125,7 +125,7 @@ def tune_all(
     Boosting wins a tie. Returns the comparison of the two.
     """
     spark = samples.sparkSession
-    usable_rows, _ = _report_size(samples, features)
+    usable_rows, _ = _report_size(samples, features, folder)
     train, test = split_usable(samples, features)
     searches = {
         "tuned_gradient_boosting": (boosting_space, random_settings(Boosting, boosting_space, boosting_trials)),
@@ -160,7 +160,7 @@ def retrain(
 
     write_extract(extract_examples(payments), f"{run_folder}/examples")
     examples = with_sample_ids(read_extract(spark, f"{run_folder}/examples"))
-    rows, frauds = _report_size(examples, EXTRACT_FEATURES)
+    rows, frauds = _report_size(examples, EXTRACT_FEATURES, run_folder)
     train, test = split_usable(examples, EXTRACT_FEATURES)
     model = train_model(train, learner or Forest(), f"{run_folder}/model", EXTRACT_FEATURES, scale=False)
 
@@ -182,10 +182,11 @@ def _bigint(value: int) -> Column:
     return F.lit(value).cast("bigint")
 
 
-def _report_size(samples: DataFrame, features: Sequence[str]) -> tuple[int, int]:
-    """Log the row count and fraud rate; return the numbers of usable rows and usable frauds."""
+def _report_size(samples: DataFrame, features: Sequence[str], folder: str) -> tuple[int, int]:
+    """Log the row count and fraud rate and record them in the folder; return the usable rows and usable frauds."""
     labels = describe_labels(samples, features).first()
     log.info("%d rows, %d usable, fraud rate %.4f", labels.total_rows, labels.usable_rows, labels.fraud_rate or 0)
+    files.write_json(samples.sparkSession, f"{folder}/_labels.json", labels.asDict())
     return labels.usable_rows, labels.usable_fraud_rows
 
 

@@ -1,18 +1,18 @@
 """Random splits of labelled rows that keep each class's share exactly.
 
 A class's rows are put in the order of a seeded hash of their unique ``sample_id`` and cut at the wanted ranks. Only
-the cut points are searched for; then a row's part follows from its own id and label. So the rows are never
-shuffled or sorted, and the split does not depend on how they are stored.
+the cut points are searched for; then a row's part follows from its own id and label. So the rows as a whole are
+never shuffled or sorted, and the split does not depend on how they are stored.
 """
 
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.ml.features import LABEL
+from tillwatch.operators.ordering import rows_before
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -20,15 +20,14 @@ FOLDS = 5
 TRAIN, TEST = "train", "test"
 
 # The leading bits of the hash that choose a row's bucket.
-_BUCKET_BITS = 14
+_BUCKET_BITS = 16
 
 
 def with_split(samples: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``: ``test`` for that share of each class, to the nearest row, and ``train`` for the rest."""
     if not 0 < test_share < 1:
         raise ValueError(f"the test share must lie between 0 and 1, not {test_share}")
-    draw = _draw("split", seed)
-    part = _part(samples, draw, _bucket_sizes(samples, draw), [Fraction(str(test_share))])
+    part, _ = _deal(samples, _draw("split", seed), [Fraction(test_share).limit_denominator()])
     return samples.withColumn("split", F.when(part == 0, TEST).otherwise(TRAIN))
 
 
@@ -36,13 +35,11 @@ def with_folds(samples: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Data
     """Add ``fold``, from 0. Within a class the folds differ by at most one row."""
     if folds < 2:
         raise ValueError(f"at least 2 folds are needed, not {folds}")
-    draw = _draw("fold", seed)
-    sizes = _bucket_sizes(samples, draw)
-    for label, buckets in sizes.items():
-        if (rows := sum(buckets.values())) < folds:
+    part, class_sizes = _deal(samples, _draw("fold", seed), [Fraction(fold, folds) for fold in range(1, folds)])
+    for label in (0, 1):
+        if (rows := class_sizes.get(label, 0)) < folds:
             raise ValueError(f"class {label} has {rows} usable rows, too few for {folds} folds")
-    cuts = [Fraction(fold, folds) for fold in range(1, folds)]
-    return samples.withColumn("fold", _part(samples, draw, sizes, cuts))
+    return samples.withColumn("fold", part)
 
 
 def _draw(purpose: str, seed: int) -> Column:
@@ -50,37 +47,33 @@ def _draw(purpose: str, seed: int) -> Column:
     return F.xxhash64(F.lit(f"{purpose} {seed}"), F.col("sample_id").cast("bigint"))
 
 
-def _bucket(draw: Column) -> Column:
-    return F.shiftright(draw, 64 - _BUCKET_BITS)
-
-
-def _bucket_sizes(samples: DataFrame, draw: Column) -> dict[int, dict[int, int]]:
-    """Per class, the sizes of its buckets in their order."""
-    sizes = {0: {}, 1: {}}
-    for label, bucket, rows in sorted(samples.groupBy(LABEL, _bucket(draw)).count().collect()):
-        sizes[label][bucket] = rows
-    return sizes
-
-
-def _part(samples: DataFrame, draw: Column, sizes: dict[int, dict[int, int]], cuts: Sequence[Fraction]) -> Column:
-    """The number of its class's cuts that lie before a row."""
-    # The first row after each cut, as its class, its bucket and its rank in that bucket.
-    firsts = []
-    for label, buckets in sizes.items():
-        ends = dict(zip(buckets, accumulate(buckets.values()), strict=True))
-        for cut in cuts:
-            before = int(cut * sum(buckets.values()) + Fraction(1, 2))
-            bucket = next((bucket for bucket, end in ends.items() if end > before), None)
-            if bucket is not None:
-                firsts.append((label, bucket, before - (ends[bucket] - buckets[bucket]) + 1))
-
-    rank = F.row_number().over(Window.partitionBy(LABEL, "bucket").orderBy("draw"))
-    candidates = (
-        samples.select(LABEL, _bucket(draw).alias("bucket"), draw.alias("draw"))
-        .filter(F.col("bucket").isin([bucket for _, bucket, _ in firsts]))
-        .withColumn("rank", rank)
-        .filter(F.col("rank").isin([place for _, _, place in firsts]))
+def _deal(samples: DataFrame, draw: Column, cuts: Sequence[Fraction]) -> tuple[Column, dict[int, int]]:
+    """A row's part, which is the number of its class's cuts that lie before it, and the sizes of the classes."""
+    drawn = samples.select(LABEL, F.shiftright(draw, 64 - _BUCKET_BITS).alias("bucket"), draw.alias("draw"))
+    places = _first_rows(drawn, [Fraction(0), *cuts]).collect()
+    ranked = (
+        drawn.filter(F.col("bucket").isin([place.bucket for place in places]))
+        .withColumn("rank", F.row_number().over(Window.partitionBy(LABEL, "bucket").orderBy("draw")))
+        .filter(F.col("rank").isin([place.rank for place in places]))
+    )
+    draws = {(row[LABEL], row.bucket, row.rank): row.draw for row in ranked.collect()}
+    passed = [
+        ((F.col(LABEL) == place[LABEL]) & (draw >= draws[place[LABEL], place.bucket, place.rank])).cast("int")
+        for place in places
+        if place.part > 0
+    ]
+    return sum(passed, F.lit(0)), {place[LABEL]: place.class_size for place in places}
+
+
+def _first_rows(drawn: DataFrame, starts: Sequence[Fraction]) -> DataFrame:
+    """Where each part of each class begins, as a bucket and a rank within it, from the buckets' sizes alone."""
+    size, before = F.col("class_size"), F.col("before")
+    nearest_rows = [F.floor(size * start.numerator / start.denominator + 0.5) for start in starts]
+    return (
+        drawn.groupBy(LABEL, "bucket")
+        .count()
+        .withColumn("class_size", F.sum("count").over(Window.partitionBy(LABEL)))
+        .withColumn("before", F.coalesce(F.sum("count").over(rows_before([LABEL], "bucket")), F.lit(0)))
+        .select("*", F.posexplode(F.array(*[row - before + 1 for row in nearest_rows])).alias("part", "rank"))
+        .filter(F.col("rank").between(1, F.col("count")))
     )
-    draws = {(label, bucket, place): value for label, bucket, value, place in candidates.collect()}
-    passed = [((F.col(LABEL) == first[0]) & (draw >= draws[first])).cast("int") for first in firsts]
-    return sum(passed, F.lit(0))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import all_of
@@ -15,9 +15,14 @@ MAX_HOT_KEYS = 1_000
 MAX_PARTS = 4_096
 
 
-def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
-    """The condition that two aliased frames agree on all keys, null matching null."""
-    return all_of(F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys)
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur among ``others``."""
+    return _join(rows, others, keys, "left_semi")
+
+
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur among ``others``."""
+    return _join(rows, others, keys, "left_anti")
 
 
 def broadcast_if_few(facts: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -33,8 +38,7 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     rows over many tasks. Spark broadcasts ``facts`` instead if it finds them small.
     """
     added = [f"facts.{name}" for name in facts.columns if name not in keys]
-    joined = rows.alias("rows").join(facts.alias("facts"), same_keys("rows", "facts", keys), "left")
-    return joined.select("rows.*", *added)
+    return _join(rows, facts, keys, "left").select("rows.*", *added)
 
 
 def attach_salted(rows: DataFrame, facts: DataFrame, key: str, size: str, salt_by: str) -> DataFrame:
@@ -48,3 +52,8 @@ def attach_salted(rows: DataFrame, facts: DataFrame, key: str, size: str, salt_b
     dealt = attach(rows, cuts, [key]).withColumn("_part", F.pmod(F.xxhash64(salt_by), parts)).drop("_parts")
     copied = attach(facts, cuts, [key]).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
     return attach(dealt, copied, [key, "_part"]).drop("_part")
+
+
+def _join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    same_keys = all_of(F.col(f"rows.{key}").eqNullSafe(F.col(f"facts.{key}")) for key in keys)
+    return rows.alias("rows").join(facts.alias("facts"), same_keys, how)

@@ -39,14 +39,19 @@ class MetricTable:
     name: str
     minutes: int
     wait_minutes: int
-    keys: tuple[str, ...]
+    group_by: tuple[str, ...]
     metrics: Mapping[str, Metric]
     slide_minutes: int | None = None
 
     @property
     def columns(self) -> list[str]:
         """The table's columns in order."""
-        return ["window_start", "window_end", *self.keys, *self.metrics]
+        return ["window_start", "window_end", *self.group_by, *self.metrics]
+
+    @property
+    def key(self) -> list[str]:
+        """The columns that identify a row."""
+        return ["window_start", *self.group_by]
 
     def of_kind(self, kind: type[Metric]) -> dict[str, Column]:
         """The expressions of one kind of metric, by name."""
@@ -70,7 +75,7 @@ def window_metrics(payments: DataFrame, table: MetricTable) -> DataFrame:
     """All windows of the table over stored, clean payments. Those without an event time count nowhere."""
     aggregates = [value.alias(name) for name, value in table.of_kind(Aggregate).items()]
     distinct_counts = [F.count_distinct(value).alias(name) for name, value in table.of_kind(Distinct).items()]
-    return table.finish(payments.groupBy(table.windows(), *table.keys).agg(*aggregates, *distinct_counts))
+    return table.finish(payments.groupBy(table.windows(), *table.group_by).agg(*aggregates, *distinct_counts))
 
 
 def _per(part: str, whole: str) -> Derived:
@@ -108,7 +113,7 @@ GOLD = MetricTable(
     name="gold",
     minutes=10,
     wait_minutes=10,
-    keys=("merchant", "payment_method", "country"),
+    group_by=("merchant", "payment_method", "country"),
     metrics={
         "transaction_count": PAYMENTS,
         "total_amount": REVENUE,
@@ -128,7 +133,7 @@ MERCHANT = MetricTable(
     minutes=15,
     slide_minutes=5,
     wait_minutes=15,
-    keys=("merchant", "payment_method"),
+    group_by=("merchant", "payment_method"),
     metrics={
         "total_transactions": PAYMENTS,
         "total_revenue": REVENUE,
@@ -150,7 +155,7 @@ USER = MetricTable(
     name="user",
     minutes=60,
     wait_minutes=60,
-    keys=("user_id", "country"),
+    group_by=("user_id", "country"),
     metrics={
         "transaction_count": PAYMENTS,
         "total_spent": REVENUE,
@@ -170,7 +175,7 @@ COUNTRY = MetricTable(
     name="country",
     minutes=30,
     wait_minutes=30,
-    keys=("country", "city"),
+    group_by=("country", "city"),
     metrics={
         "transaction_volume": PAYMENTS,
         "total_value": REVENUE,
@@ -189,7 +194,7 @@ HOURLY = MetricTable(
     name="hourly_summary",
     minutes=60,
     wait_minutes=60,
-    keys=(),
+    group_by=(),
     metrics={
         "total_transactions": PAYMENTS,
         "total_volume": REVENUE,
@@ -229,7 +234,7 @@ USER_SUSPICIONS = replace(
 TOTALS = replace(
     GOLD,
     name="totals",
-    keys=(),
+    group_by=(),
     metrics={"transaction_count": PAYMENTS, "total_amount": REVENUE, "fraud_count": FRAUDS},
 )
 
@@ -237,7 +242,7 @@ TOTALS = replace(
 def window_digest(rows: DataFrame, table: MetricTable) -> DataFrame:
     """Sum up a metric table per window, in columns that are the same for all tables, so that they can be compared."""
     column_of = {metric: name for name, metric in table.metrics.items()}
-    users = F.count("user_id") if "user_id" in table.keys else F.sum(column_of[USERS])
+    users = F.count("user_id") if "user_id" in table.group_by else F.sum(column_of[USERS])
     return rows.groupBy(F.lit(table.name).alias("kpi_table"), "window_start", "window_end").agg(
         F.count("*").alias("group_count"),
         F.sum(column_of[PAYMENTS]).alias("transactions"),

@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame
 
 from tillwatch.functions.times import MICROS_PER_SECOND, micros_between, period_start
-from tillwatch.operators.joins import same_keys
+from tillwatch.operators.joins import with_keys_of
 from tillwatch.operators.kpis import GOLD, Aggregate, Derived, window_metrics
 from tillwatch.operators.silver import EVENT_TIME
 
-GOLD_KEY = ("window_start", *GOLD.keys)
-
 _RESTATED = GOLD.with_metrics(
     late_count=Aggregate("count_if(is_late)"),
     action=Derived("CASE WHEN late_count = transaction_count THEN 'insert' ELSE 'update' END"),
@@ -27,9 +25,8 @@ def restated_groups(payments: DataFrame) -> DataFrame:
     ``action`` is ``insert`` for a group of late payments only, else ``update``.
     """
     marked = payments.withColumns({"window_start": _window_start(), "is_late": missed_its_window()})
-    late = marked.filter("is_late").select(*GOLD_KEY).distinct()
-    affected = marked.alias("payments").join(late.alias("late"), same_keys("payments", "late", GOLD_KEY), "left_semi")
-    return window_metrics(affected, _RESTATED)
+    late_groups = marked.filter("is_late").select(*GOLD.key).distinct()
+    return window_metrics(with_keys_of(marked, late_groups, GOLD.key), _RESTATED)
 
 
 def _window_start() -> Column:

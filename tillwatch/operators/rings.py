@@ -60,7 +60,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ends = [F.col(name).cast("bigint") for name in edges.columns]
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
-        links = checkpointed(links.distinct().mapInArrow(_shorten_links, _LINKS).distinct())
+        # Sorted, so that a task that is run again after an executor's loss gives the same links.
+        in_order = links.distinct().sortWithinPartitions("root", "node")
+        links = checkpointed(in_order.mapInArrow(_shorten_links, _LINKS).distinct())
         if _are_stars(links):
             return links
         links = _small_star(_large_star(links))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.jobs import medallion
+from tillwatch.jobs.health import health_report
 from tillwatch.jobs.messages import publish_payments
 from tillwatch.jobs.metrics import read_metrics, rebuild_metrics, restate_gold
 from tillwatch.jobs.warehouse import FACT_TABLE, build_warehouse
@@ -104,4 +105,4 @@ def lake_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lake from the message log, then reconcile payments and money between its four tables."""
     lake, messages = new_lake(spark), read_landed(spark, data_dir, "txn_messages")
     medallion.backfill_lake(messages, lake)
-    return medallion.health_report(messages, lake).drop("is_present", "is_fresh")
+    return health_report(messages, lake).drop("is_present", "is_fresh")

@@ -54,3 +54,7 @@ class Lake:
     def metrics(self, name: str) -> Table:
         """Gold or another windowed metric table."""
         return self.table(f"metrics/{name}", "window_date")
+
+    def repairs(self, name: str) -> Table:
+        """The rows that replace those of a streamed metric table."""
+        return self.metrics(f"{name}_repairs")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import attach, same_keys
+from tillwatch.operators.joins import attach, without_keys_of
 from tillwatch.sources import files
 from tillwatch.sources.tables import Table
 from tillwatch.sources.workspace import checkpointed
@@ -36,9 +36,9 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence
     changes = checkpointed(attach(rows, versions, keys).filter(is_newer).drop("_version"))
     outdated = [name for (name,) in changes.select("_folder").dropna().distinct().collect()]
 
-    newer, is_rewritten = changes.drop("_folder").alias("newer"), folder.isin(outdated)
+    newer, is_rewritten = changes.drop("_folder"), folder.isin(outdated)
     if outdated:
-        kept = stored.filter(is_rewritten).alias("stored").join(newer, same_keys("stored", "newer", keys), "left_anti")
+        kept = without_keys_of(stored.filter(is_rewritten), changes.dropna(subset="_folder"), keys)
         # Once the new content is staged and noted, it survives whatever happens to the table.
         _staging(table).overwrite(kept.unionByName(newer.filter(is_rewritten), allowMissingColumns=True))
         files.write_json(spark, _journal(table), outdated)

@@ -35,15 +35,19 @@ class Table:
         markers = ("_schema.json", "_SUCCESS", "_spark_metadata", "_delta_log")
         return any(files.exists(spark, f"{self.path}/{marker}") for marker in markers)
 
+    def is_streamed(self, spark: SparkSession) -> bool:
+        """Whether the table belongs to a stream."""
+        return files.exists(spark, self.checkpoint)
+
     def reserve_for_stream(self, spark: SparkSession) -> None:
         """Make a new table a stream's own. A stream must not take over a batch job's table: it would hide its rows."""
-        if self.exists(spark) and not files.exists(spark, self.checkpoint):
+        if self.exists(spark) and not self.is_streamed(spark):
             raise ValueError(f"{self.path} was written by a batch job and takes no rows from a stream")
         files.make_folder(spark, self.checkpoint)
 
     def reserve_for_batch(self, spark: SparkSession) -> None:
         """Refuse a stream's table. Its readers would miss added files, and replacing it would lose its checkpoint."""
-        if files.exists(spark, self.checkpoint):
+        if self.is_streamed(spark):
             raise ValueError(f"{self.path} is written by a stream and takes no rows from a batch job")
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import SECONDS_PER_DAY
-from tillwatch.operators.joins import same_keys
+from tillwatch.operators.joins import with_keys_of
 from tillwatch.operators.silver import EVENT_TIME, keep_timed
 from tillwatch.operators.velocity import (
     IN_TIME_SECONDS,
@@ -53,15 +53,10 @@ def _within_reach(history: Table, activity: DataFrame, increment: int) -> DataFr
     frame_ends = F.explode(F.array(F.col("second") - LOOKBACK_SECONDS, F.col("second")))
     reached = activity.select("user_id", frame_ends.alias("second"))
     days = [day for (day,) in reached.select(_day()).distinct().collect()]
-    blocks = reached.select("user_id", block_of("second").alias("block")).distinct().alias("reached")
-    return (
-        history.read_partitions(activity.sparkSession, "day", days)
-        .filter(F.col(INCREMENT) < increment)
-        .withColumn("block", block_of("second"))
-        .alias("known")
-        .join(blocks, same_keys("known", "reached", ["user_id", "block"]), "left_semi")
-        .select(*activity.columns)
-    )
+    blocks = reached.select("user_id", block_of("second").alias("block")).distinct()
+    earlier = history.read_partitions(activity.sparkSession, "day", days).filter(F.col(INCREMENT) < increment)
+    within = with_keys_of(earlier.withColumn("block", block_of("second")), blocks, ["user_id", "block"])
+    return within.select(*activity.columns)
 
 
 @dataclass(frozen=True)

@@ -21,17 +21,17 @@ def closed_windows(payments: DataFrame, table: MetricTable) -> DataFrame:
     aggregates, distinct = table.of_kind(Aggregate), table.of_kind(Distinct)
     measures = [value.alias(name) for name, value in aggregates.items()]
     if not distinct:
-        return table.finish(timed.groupBy(table.windows(), *table.keys).agg(*measures))
+        return table.finish(timed.groupBy(table.windows(), *table.group_by).agg(*measures))
 
     facet = F.col("facet")
     values = {name: F.when(facet == number, value) for number, (name, value) in enumerate(distinct.items(), start=1)}
     facets = (
         timed.withColumn("facet", F.explode(F.lit(list(range(len(distinct) + 1)))))
         .withColumns(values)
-        .groupBy(table.windows(), *table.keys, "facet", *distinct)
+        .groupBy(table.windows(), *table.group_by, "facet", *distinct)
         .agg(*measures)
     )
-    groups = facets.groupBy("window", *table.keys).agg(
+    groups = facets.groupBy("window", *table.group_by).agg(
         *[F.max(F.when(facet == 0, F.col(name))).alias(name) for name in aggregates],
         *[F.count(name).alias(name) for name in distinct],
     )
