@@ -40,6 +40,7 @@ NO_OBJECTS = [
     payment_json(is_fraud="nope"),
     payment_json(merchant='"a\nb"'),
     payment_json(merchant=r'"bad \x escape"'),
+    payment_json(merchant='"never closed\t'),
     payment_json(basket="[1, }"),
     payment_json().encode().replace(b"Shop", b"Sh\xffp"),
 ]

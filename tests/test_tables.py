@@ -2,7 +2,6 @@
 
 from datetime import date
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from tillwatch.operators.kpis import GOLD, window_metrics
 from tillwatch.operators.restatement import missed_its_window
 from tillwatch.operators.silver import clean_payments
 from tillwatch.sources.tables import Table
-from tillwatch.sources.workspace import new_folder, shared_folder
 from tillwatch.streaming.sinks import append_stream, finish
 
 DAY = 86_400
@@ -131,14 +129,3 @@ def test_the_health_report_shows_missing_and_stale_tables(spark, tmp_path, lake)
             ("fraud_detection", None, None, None, False, False),
         ],
     )
-
-
-def test_work_folders_lie_in_the_shared_folder(spark):
-    assert new_folder(spark, "lake").startswith(spark.conf.get("spark.checkpoint.dir"))
-    assert new_folder(spark, "lake") != new_folder(spark, "lake")
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)

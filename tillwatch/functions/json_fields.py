@@ -11,11 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-# Escaped backslashes and quotes are respelled first, so that each remaining quote opens or closes a string.
-# The space after a closing quote is insignificant.
-_MARKING = (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" '))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _MARKED_STRING = r'" ((?:[^"\\]++|\\.)*+")'
 
 
@@ -25,22 +21,19 @@ def object_tokens(payload: Column, names: Iterable[str]) -> Column:
     A field that is absent or JSON null has a null token. Of a repeated name, the last value counts.
     """
     names = list(names)
-    text = F.try_validate_utf8(payload.cast("string"))
-    for plain, marked in _MARKING:
-        text = F.replace(text, F.lit(plain), F.lit(marked))
+    text = _with_marked_strings(payload.cast("string"))
 
     # The closing element, whose unmarked name no payload can have, comes second only after exactly one value.
     fields = ", ".join(f"` {name}`: string" for name in names)
-    elements = F.from_json(
-        F.concat(F.lit("["), text, F.lit(',{"end":true}]')), f"array<struct<{fields}, end: boolean>>", _STRICT
-    )
+    schema = f"elements array<struct<{fields}, end: boolean>>, corrupt string"
+    wrapped = F.concat(F.lit('{"elements":['), text, F.lit(',{"end":true}]}'))
 
     def tokens_if_whole(parsed: Column) -> Column:
-        first = F.get(parsed, 0)
-        is_whole = first.isNotNull() & F.get(parsed, 1)["end"]
+        first, closing = (F.get(parsed["elements"], place) for place in (0, 1))
+        is_whole = parsed["corrupt"].isNull() & first.isNotNull() & closing["end"]
         return F.when(is_whole, F.struct(*[first[f" {name}"].alias(name) for name in names]))
 
-    return F.transform(F.array(elements), tokens_if_whole)[0]
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), tokens_if_whole)[0]
 
 
 def token_value(token: Column, kind: str) -> Column:
@@ -65,3 +58,11 @@ def has_wrong_type(token: Column, kind: str) -> Column:
     """True if the field holds a value other than null, and not of the JSON type that stands for ``kind``."""
     fits = token.startswith(" ") if kind == "string" else token_value(token, kind).isNotNull()
     return token.isNotNull() & ~fits
+
+
+def _with_marked_strings(text: Column) -> Column:
+    """Put a space after each quote that opens or closes a string; after a closing one it is insignificant."""
+    # Escaped quotes are respelled first, and so are escaped backslashes, which could be mistaken for their start.
+    respelled = F.replace(F.replace(text, F.lit(r"\\"), F.lit(r"\u005c")), F.lit(r"\""), F.lit(r"\u0022"))
+    bare_quotes = F.when(text.contains(r"\""), respelled).otherwise(text)
+    return F.when(F.is_valid_utf8(text), F.replace(bare_quotes, F.lit('"'), F.lit('" ')))

@@ -1,6 +1,7 @@
 """A Spark session set up for these jobs. The library also works in any session that the caller brings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,7 +29,30 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _set_defaults(spark, SQL_DEFAULTS | one_machine_defaults(spark))
     return spark
+
+
+def one_machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a shuffle partition per core. A stream would else commit 200 state stores at every increment."""
+    context = spark.sparkContext
+    is_local = context.master.startswith("local")
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local else {}
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, give values to the settings that have none."""
+    applied = _set_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import attach, without_keys_of
+from tillwatch.operators.joins import attach, broadcast_if_few, without_keys_of
 from tillwatch.sources import files
 from tillwatch.sources.tables import Table
 from tillwatch.sources.workspace import checkpointed
@@ -34,11 +34,12 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence
     versions = stored.select(*keys, F.struct(*version).alias("_version"), folder.alias("_folder"))
     is_newer = F.col("_version").isNull() | (F.struct(*version) > F.col("_version"))
     changes = checkpointed(attach(rows, versions, keys).filter(is_newer).drop("_version"))
-    outdated = [name for (name,) in changes.select("_folder").dropna().distinct().collect()]
+    replacements = changes.filter(F.col("_folder").isNotNull())
+    outdated = [name for (name,) in replacements.select("_folder").distinct().collect()]
 
     newer, is_rewritten = changes.drop("_folder"), folder.isin(outdated)
     if outdated:
-        kept = without_keys_of(stored.filter(is_rewritten), changes.dropna(subset="_folder"), keys)
+        kept = without_keys_of(stored.filter(is_rewritten), broadcast_if_few(replacements.select(*keys)), keys)
         # Once the new content is staged and noted, it survives whatever happens to the table.
         _staging(table).overwrite(kept.unionByName(newer.filter(is_rewritten), allowMissingColumns=True))
         files.write_json(spark, _journal(table), outdated)

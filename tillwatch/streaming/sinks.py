@@ -6,9 +6,10 @@ off what is waiting and stops. Either way it resumes from its checkpoint without
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwatch.session import one_machine_defaults, temporary_defaults
 from tillwatch.sources.tables import Table
 
 # Receives the rows and number of an increment. After a failure it may receive the same increment again.
@@ -17,16 +18,18 @@ IncrementHandler = Callable[[DataFrame, int], None]
 
 def append_stream(rows: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Append a stream to a table, exactly once. The rows may have columns that the table still lacks."""
-    writer = _writer(rows, table, every)
+    table.reserve_for_stream(rows.sparkSession)
     table.widen(rows)
-    return writer.format(table.format).option("mergeSchema", True).partitionBy(*table.partition_by).start(table.path)
+    writer = rows.writeStream.format(table.format).partitionBy(*table.partition_by)
+    return _start(rows.sparkSession, writer.options(path=table.path, mergeSchema=True), table, every)
 
 
 def handle_increments(
     rows: DataFrame, handler: IncrementHandler, table: Table, every: str | None = None, output_mode: str = "append"
 ) -> StreamingQuery:
     """Pass each increment to a handler that writes ``table``, beside which the checkpoint is kept."""
-    return _writer(rows, table, every).outputMode(output_mode).foreachBatch(handler).start()
+    table.reserve_for_stream(rows.sparkSession)
+    return _start(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(handler), table, every)
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -41,7 +44,8 @@ def finish(*queries: StreamingQuery) -> None:
                 query.stop()
 
 
-def _writer(rows: DataFrame, table: Table, every: str | None) -> DataStreamWriter:
-    table.reserve_for_stream(rows.sparkSession)
-    writer = rows.writeStream.option("checkpointLocation", table.checkpoint)
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def _start(spark: SparkSession, writer: DataStreamWriter, table: Table, every: str | None) -> StreamingQuery:
+    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    # A stream copies the session's settings as it starts, so the caller's session can be left as it was.
+    with temporary_defaults(spark, one_machine_defaults(spark)):
+        return timed.option("checkpointLocation", table.checkpoint).start()
