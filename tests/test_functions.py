@@ -81,4 +81,5 @@ def test_words_are_runs_of_letters_and_digits(spark):
 
 def test_a_usable_vector_has_the_right_length_and_finite_numbers(spark):
     cases = [([0, 0], True), ([1], False), ([], False), (None, False), ([1, None], False), ([1, math.nan], False)]
+    cases += [([1, math.inf], False), ([-math.inf, 1], False), ([3e38, -3e38], True)]
     check(spark, "array<float>", is_usable_vector("value", 2), cases)

@@ -53,6 +53,23 @@ def test_an_empty_partitioned_table_can_be_read(spark, lake):
     assert_same_table(lake.silver.read(spark), cleaned(spark, []))
 
 
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(FileExistsError):
+        Table(str(tmp_path / "theirs")).overwrite(spark.range(1))
+    assert spark.read.parquet(str(tmp_path / "theirs")).count() == 3
+
+
+def test_a_failed_overwrite_can_be_run_again(spark, tmp_path):
+    table = Table(str(tmp_path / "table"))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.overwrite(spark.range(1).select(F.raise_error("made-up failure").cast("int").alias("id")))
+    Path(table.path, "part-left-behind.parquet").touch()
+    table.overwrite(spark.range(1))
+    assert_rows(table.read(spark), [(0,)])
+    assert [path.name for path in tmp_path.iterdir()] == ["table"]
+
+
 def test_streams_and_batch_jobs_do_not_hide_each_others_rows(spark, tmp_path, lake):
     inbox, streamed, batched = Inbox(spark, tmp_path).deliver([payment(1)]), lake.table("a"), lake.table("b")
     finish(append_stream(inbox.stream(), streamed))

@@ -1,13 +1,18 @@
 """Checks on vectors held in array columns."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import holds, is_finite
+from tillwatch.functions.numbers import holds
 
 DIMENSIONS = 64
 
 
 def is_usable_vector(vector: Column | str, dimensions: int = DIMENSIONS) -> Column:
     """True for an array of exactly ``dimensions`` finite numbers, false for everything else."""
-    return holds((F.size(vector) == dimensions) & F.forall(vector, is_finite))
+    # The search for NaN gives null if it passes a null element, and so rules out both.
+    has_only_numbers = ~F.array_contains(vector, F.lit(math.nan).cast("float"))
+    is_bounded = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
+    return holds((F.size(vector) == dimensions) & has_only_numbers & is_bounded)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import is_finite
 from tillwatch.ml.features import LABEL
 from tillwatch.operators.joins import MAX_BROADCAST_ROWS, attach_salted
+from tillwatch.sources import files
+from tillwatch.sources.tables import SCHEMA_FILE
 
 EXTRACT_SCHEMA = "amount double, transaction_hour int, is_weekend int, fraud_score int, is_fraud int"
 LINE_KEY = ("file_id", "line_no")
@@ -18,7 +20,9 @@ _HOUR = r"\A0*(?:1?\d|2[0-3])\z"
 
 def write_extract(examples: DataFrame, path: str) -> None:
     """Replace the extract. Every file has a header."""
-    examples.write.mode("overwrite").csv(path, header=True)
+    with files.replacing(examples.sparkSession, path, SCHEMA_FILE):
+        examples.write.mode("overwrite").csv(path, header=True)
+        files.write_json(examples.sparkSession, f"{path}/{SCHEMA_FILE}", examples.schema.jsonValue())
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:

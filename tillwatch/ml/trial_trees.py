@@ -66,34 +66,45 @@ def _grow(
 ) -> Iterator[np.ndarray]:
     """Grow one regression tree over ``bins`` (features by rows), yielding every row's prediction at each depth."""
     features, size = bins.shape
-    tried = int(setting.max_features)
-    flat_bins = bins.ravel()
-    weight = weight.astype(float)
-    weighted = weight * target
-    rows, node, nodes = np.arange(size), np.zeros(size, np.intp), 1
+    # The rows with a weight come first, so that histograms need only look at those.
+    rows = np.argsort(weight == 0, kind="stable")
+    weight = weight[weight > 0].astype(float)
+    weighted = weight * target[rows[: len(weight)]]
+    node, nodes = np.zeros(size, np.intp), 1
     prediction = np.full(size, weighted.sum() / max(weight.sum(), 1))
+
+    def bin_in(feature_of_node: np.ndarray, count: int | None = None) -> np.ndarray:
+        return bins.take((feature_of_node * size).take(node[:count]) + rows[:count])
+
     while nodes:
         yield prediction
-        chosen = np.sort(random.random((nodes, features)).argsort(axis=1)[:, :tried], axis=1)
-        cells = [node * BINS + flat_bins[(chosen[:, slot] * size)[node] + rows] for slot in range(tried)]
-        left_rows, left_sum = (
-            np.stack([np.bincount(cell, values, nodes * BINS).reshape(nodes, BINS) for cell in cells], axis=1)
-            .cumsum(axis=2)
-            .reshape(nodes, -1)
-            for values in (weight, weighted)
-        )
-        right_rows, right_sum = left_rows[:, -1:] - left_rows, left_sum[:, -1:] - left_sum
-        left_mean, right_mean = left_sum / np.maximum(left_rows, 1), right_sum / np.maximum(right_rows, 1)
-        is_allowed = np.minimum(left_rows, right_rows) >= setting.min_leaf
-        gain = is_allowed * left_rows * right_rows * (left_mean - right_mean) ** 2
-
-        best = (np.arange(nodes), gain.argmax(axis=1))
-        is_split = gain[best] > _MIN_GAIN
+        tried = np.sort(random.random((nodes, features)).argsort(axis=1)[:, : int(setting.max_features)], axis=1)
+        first_cell = node[: len(weight)] * BINS
+        cells = [first_cell + bin_in(feature, len(weight)) for feature in tried.T]
+        sums = [_histograms(cells, values, nodes) for values in (weight, weighted)]
+        is_split, slot, last_left_bin, child_means = _best_splits(*sums, setting.min_leaf)
         if not is_split.all():
-            goes_on = is_split[node]
-            rows, node, weight, weighted = rows[goes_on], node[goes_on], weight[goes_on], weighted[goes_on]
-        slot, last_left_bin = np.divmod(best[1], BINS)
-        goes_right = flat_bins[(chosen[best[0], slot] * size)[node] + rows] > last_left_bin[node]
+            goes_on = is_split.take(node)
+            rows, node, weight, weighted = (each[goes_on[: len(each)]] for each in (rows, node, weight, weighted))
+        child = 2 * node + (bin_in(tried[np.arange(nodes), slot]) > last_left_bin.take(node))
         prediction = prediction.copy()
-        prediction[rows] = np.stack([left_mean[best], right_mean[best]], axis=1).ravel()[2 * node + goes_right]
-        node, nodes = (2 * is_split.cumsum() - 2)[node] + goes_right, 2 * int(is_split.sum())
+        prediction[rows] = child_means.take(child)
+        node, nodes = (is_split.repeat(2).cumsum() - 1).take(child), 2 * int(is_split.sum())
+
+
+def _histograms(cells: Sequence[np.ndarray], values: np.ndarray, nodes: int) -> np.ndarray:
+    """The sum of the values per node, tried feature and bin."""
+    return np.stack([np.bincount(cell, values, nodes * BINS).reshape(nodes, BINS) for cell in cells], axis=1)
+
+
+def _best_splits(rows: np.ndarray, targets: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
+    """Per node: whether it splits, on which of its tried features, after which bin, and the means on both sides."""
+    left_rows, left_sum = (sums.cumsum(axis=2).reshape(len(sums), -1) for sums in (rows, targets))
+    right_rows, right_sum = left_rows[:, -1:] - left_rows, left_sum[:, -1:] - left_sum
+    left_mean, right_mean = left_sum / np.maximum(left_rows, 1), right_sum / np.maximum(right_rows, 1)
+    is_allowed = np.minimum(left_rows, right_rows) >= min_leaf
+    gain = is_allowed * left_rows * right_rows * (left_mean - right_mean) ** 2
+    best = (np.arange(len(gain)), gain.argmax(axis=1))
+    slot, last_left_bin = np.divmod(best[1], BINS)
+    child_means = np.stack([left_mean[best], right_mean[best]], axis=1)
+    return gain[best] > _MIN_GAIN, slot, last_left_bin.astype(np.uint8), child_means

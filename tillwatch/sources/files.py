@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -56,3 +58,20 @@ def read_json(spark: SparkSession, path: str) -> Any:
     finally:
         stream.close()
     return json.loads(content) if content else None
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, marker: str) -> Iterator[None]:
+    """Guard a block that overwrites a folder and then leaves the file ``marker`` in it.
+
+    Only the former output of such a block may be replaced, so a mistyped path destroys nothing. While the block
+    runs, a note beside the folder stands in for the marker; if it fails, the note lets the next attempt through.
+    """
+    file_system, location = _locate(spark, folder)
+    note = f"{location.getParent().toString() or '.'}/.{location.getName()}.replacing"
+    is_own = exists(spark, f"{folder}/{marker}") or exists(spark, note)
+    if not is_own and file_system.exists(location) and len(file_system.listStatus(location)):
+        raise FileExistsError(f"{folder} holds files that this library did not write, and is not replaced")
+    write_json(spark, note, folder)
+    yield
+    file_system.delete(_locate(spark, note)[1], False)

@@ -11,6 +11,7 @@ from tillwatch.sources import files
 from tillwatch.sources.landing import stream_files
 
 INCREMENT = "increment"
+SCHEMA_FILE = "_schema.json"
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ class Table:
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether a job has written here."""
-        markers = ("_schema.json", "_SUCCESS", "_spark_metadata", "_delta_log")
+        markers = (SCHEMA_FILE, "_SUCCESS", "_spark_metadata", "_delta_log")
         return any(files.exists(spark, f"{self.path}/{marker}") for marker in markers)
 
     def is_streamed(self, spark: SparkSession) -> bool:
@@ -63,7 +64,8 @@ class Table:
         if self.format == "delta":
             return self.read(spark).filter(F.col(column).isin(values))
         parents = "*=*/" * (*self.partition_by, INCREMENT).index(column)
-        folders = files.matching(spark, f"{self.path}/{parents}{column}={{{','.join(map(str, values))}}}")
+        patterns = [f"{self.path}/{parents}{column}={value}" for value in values]
+        folders = [folder for pattern in patterns for folder in files.matching(spark, pattern)]
         schema = self._noted_schema(spark)
         reader = spark.read.format(self.format).schema(schema).option("basePath", self.path)
         return reader.load(folders).select(*schema.names)
@@ -77,11 +79,12 @@ class Table:
         return stream_files(spark, self.path, StructType(fields), self.format, max_files)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table's content and columns."""
+        """Replace the table's content and columns. A folder that holds anything else is refused."""
         self.reserve_for_batch(rows.sparkSession)
         writer = self._writer(rows).options(partitionOverwriteMode="static", overwriteSchema=True)
-        writer.mode("overwrite").save(self.path)
-        self._note_schema(rows.sparkSession, list(rows.schema))
+        with files.replacing(rows.sparkSession, self.path, SCHEMA_FILE):
+            writer.mode("overwrite").save(self.path)
+            self._note_schema(rows.sparkSession, list(rows.schema))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, which may bring new columns."""
@@ -115,8 +118,8 @@ class Table:
 
     def _note_schema(self, spark: SparkSession, fields: list[StructField]) -> None:
         schema = StructType([StructField(field.name, field.dataType) for field in fields])
-        files.write_json(spark, f"{self.path}/_schema.json", schema.jsonValue())
+        files.write_json(spark, f"{self.path}/{SCHEMA_FILE}", schema.jsonValue())
 
     def _noted_schema(self, spark: SparkSession) -> StructType | None:
-        document = files.read_json(spark, f"{self.path}/_schema.json")
+        document = files.read_json(spark, f"{self.path}/{SCHEMA_FILE}")
         return StructType.fromJson(document) if document else None
