@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import per_mille, plain_decimal
+from tillwatch.functions.numbers import all_of, per_mille, plain_decimal
 
 # The opening sentences, each with the probability that must be exceeded for it, and the one for all others.
 RISK_SENTENCES = (
@@ -12,24 +12,21 @@ RISK_SENTENCES = (
 )
 LOW_RISK_SENTENCE = "LOW FRAUD RISK: Transaction appears normal."
 HIGH_RISK_ABOVE = RISK_SENTENCES[0][0]
+# The explanation, from its opening, the amount, the merchant and the percentage; and the query for its sources.
+EXPLANATION_FORMAT = "%s Amount of $%s from merchant '%s' has %.1f%% fraud probability."
+QUERY_FORMAT = "fraud prediction amount %s merchant %s"
 
 
 def explanation_text() -> Column:
     """The explanation for ``fraud_probability``, ``amount`` and ``merchant``; null if one of them is."""
     probability = F.col("fraud_probability")
-    opening = [F.when(probability > above, sentence) for above, sentence in RISK_SENTENCES]
-    return F.concat(
-        F.coalesce(*opening, F.lit(LOW_RISK_SENTENCE)),
-        F.lit(" Amount of $"),
-        plain_decimal("amount"),
-        F.lit(" from merchant '"),
-        F.col("merchant"),
-        F.lit("' has "),
-        F.when(probability.isNotNull(), F.format_string("%.1f", per_mille(probability) / 10)),
-        F.lit("% fraud probability."),
-    )
+    openings = [F.when(probability > above, sentence) for above, sentence in RISK_SENTENCES]
+    opening = F.coalesce(*openings, F.lit(LOW_RISK_SENTENCE))
+    parts = (opening, plain_decimal("amount"), "merchant", per_mille(probability) / 10)
+    is_complete = all_of(F.col(name).isNotNull() for name in ("fraud_probability", "amount", "merchant"))
+    return F.when(is_complete, F.format_string(EXPLANATION_FORMAT, *parts))
 
 
 def query_text() -> Column:
-    """The words with which the knowledge base is searched for a request."""
-    return F.concat(F.lit("fraud prediction amount "), plain_decimal("amount"), F.lit(" merchant "), F.col("merchant"))
+    """The words with which the knowledge base is searched for a request that has an amount and a merchant."""
+    return F.format_string(QUERY_FORMAT, plain_decimal("amount"), "merchant")

@@ -28,11 +28,12 @@ class Rule:
         return F.when(F.expr(self.condition), self.points).otherwise(0)
 
 
+# The scoring rules with their points.
 KNOWN_FRAUD = Rule("known_fraud", 50, "is_fraud")
 HIGH_AMOUNT = Rule("high_amount", 30, "amount > 5000")
 CRYPTO = Rule("crypto", 20, "payment_method = 'crypto'")
 RISKY_COUNTRY = Rule("risky_country", 15, "country IN ('Nigeria', 'Russia', 'China')")
-LATE_NIGHT = Rule("late_night", 10, "transaction_hour NOT BETWEEN 6 AND 22")
+LATE_NIGHT = Rule("late_night", 10, "transaction_hour >= 23 OR transaction_hour <= 5")
 WEEKEND = Rule("weekend", 5, "is_weekend")
 HIGH_VELOCITY = Rule("high_velocity", 25, "is_high_velocity")
 

@@ -65,7 +65,8 @@ class InnerProduct(Scorer):
         rough = matrix @ self.vectors.T
         slack = 1e-12 * self.longest * np.linalg.norm(matrix, axis=1, keepdims=True)
         rows, items = np.nonzero(rough >= _kth_highest(rough, k) - slack)
-        return rows, items, (matrix[rows] * self.vectors[items]).sum(axis=1)
+        terms = (left[rows] * right[items] for left, right in zip(matrix.T, self.vectors.T, strict=True))
+        return rows, items, sum(terms)
 
 
 class WordCosine(Scorer):
