@@ -15,7 +15,7 @@ from tillwatch.operators.joins import attach, attach_salted
 from tillwatch.operators.ordering import aggregate_before, number_rows, rows_before
 from tillwatch.operators.rings import component_roots, device_rings
 from tillwatch.operators.velocity import with_arrival_velocity, with_device_velocity, with_velocity
-from tillwatch.plans import fraud, metrics
+from tillwatch.plans import fraud, metrics, quality, training
 from tillwatch.sources.landing import small_frame
 
 # Small inputs behave like large ones when nothing is broadcast or merged and a few kilobytes count as skew.
@@ -128,3 +128,11 @@ def test_event_times_are_parsed_once_and_in_the_jvm(spark, tiny_data, capsys, qu
     plan = plan_of(query(spark, tiny_data), capsys)
     assert plan.count("T00:00:00Z") == 1
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [fraud.device_velocity, metrics.user_spending_profile, quality.offset_gap_audit, training.training_features],
+)
+def test_row_level_results_need_neither_a_cross_join_nor_a_single_partition(spark, tiny_data, capsys, query):
+    assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(query(spark, tiny_data), capsys))

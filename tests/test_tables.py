@@ -48,6 +48,12 @@ def test_a_table_gains_columns_without_touching_its_files(spark, tmp_path, file_
         table.append(spark.range(1).withColumn("currency", F.lit(5)))
 
 
+def test_a_table_from_another_writer_keeps_its_columns(spark, tmp_path):
+    spark.range(1).withColumn("currency", F.lit("NOK")).write.mode("append").parquet(str(tmp_path))
+    Table(str(tmp_path)).append(spark.range(1, 2))
+    assert_rows(Table(str(tmp_path)).read(spark), [(0, "NOK"), (1, None)])
+
+
 def test_an_empty_partitioned_table_can_be_read(spark, lake):
     lake.silver.overwrite(cleaned(spark, []))
     assert_same_table(lake.silver.read(spark), cleaned(spark, []))

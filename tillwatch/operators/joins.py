@@ -25,9 +25,9 @@ def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return _join(rows, others, keys, "left_anti")
 
 
-def broadcast_if_few(facts: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_few(facts: DataFrame) -> DataFrame:
     """Count narrow rows and mark them for broadcast if they are few, before the other side is shuffled in vain."""
-    return F.broadcast(facts) if facts.count() <= max_rows else facts
+    return F.broadcast(facts) if facts.count() <= MAX_BROADCAST_ROWS else facts
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -46,6 +46,7 @@ def nearest_others(
     Gives ``request_id``, ``hit_rank``, ``id`` and ``score``. About ``target_recall`` of the rows are true top hits.
     """
     # Of equal vectors, only the first few ids can be anyone's neighbour. All of them still get their own hits.
+    # Spark applies the limit in each task before the shuffle, so a flood of copies never meets in one place.
     copy = F.row_number().over(Window.partitionBy(F.xxhash64("item"), "item").orderBy("id"))
     corpus = checkpointed(vectors.withColumn("copy", copy).filter(F.col("copy") <= k + 1).drop("copy"))
     centres = _cell_centres(corpus)

@@ -104,14 +104,16 @@ class Table:
 
     def widen(self, rows: DataFrame) -> None:
         """Add the columns of ``rows`` that the table lacks. A stored column cannot change its type."""
-        stored = {field.name: field for field in self._noted_schema(rows.sparkSession) or []}
+        spark = rows.sparkSession
+        schema = self._noted_schema(spark) or (self.read(spark).schema if self.exists(spark) else [])
+        stored = {field.name: field for field in schema}
         for field in rows.schema:
             kind = stored.get(field.name, field).dataType.simpleString()
             if kind != field.dataType.simpleString():
                 raise ValueError(f"column {field.name} of {self.path} is {kind}, not {field.dataType.simpleString()}")
         added = [field for field in rows.schema if field.name not in stored]
         if added:
-            self._note_schema(rows.sparkSession, [*stored.values(), *added])
+            self._note_schema(spark, [*stored.values(), *added])
 
     def _writer(self, rows: DataFrame, *further_partitions: str) -> DataFrameWriter:
         return rows.write.format(self.format).partitionBy(*self.partition_by, *further_partitions)
