@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import landed, payment
 from tests.compare import assert_rows, assert_same_table
+from tillwatch.operators.components import component_roots
 from tillwatch.operators.joins import attach, attach_salted
 from tillwatch.operators.ordering import aggregate_before, number_rows, rows_before
-from tillwatch.operators.rings import component_roots, device_rings
+from tillwatch.operators.rings import device_rings
 from tillwatch.operators.velocity import with_arrival_velocity, with_device_velocity, with_velocity
 from tillwatch.plans import fraud, metrics, quality, training
 from tillwatch.sources.landing import small_frame
