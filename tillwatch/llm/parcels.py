@@ -1,0 +1,177 @@
+"""Tables of numbers that are too many for one Spark row each.
+
+A row here is a *parcel*: compressed columns of numbers for one ``part`` of a table, from a ``sender``. Spark still
+partitions, shuffles and stores everything, but an n-gram costs it about five bytes instead of fifty. A stored table is
+bucketed by part, so that a lookup shuffles only the questions.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+
+from tillwatch.llm.arrays import is_run_start
+from tillwatch.llm.staging import Staging
+
+SCHEMA = "part bigint, sender bigint, columns array<binary>"
+_ARROW_SCHEMA = pa.schema({"part": pa.int64(), "sender": pa.int64(), "columns": pa.list_(pa.binary())})
+_MAX_BUCKETS = 100_000
+_PARTS_PER_BUCKET = 3
+_FLOATS, _GAPS, _INTEGERS = range(3)
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+Columns = Sequence[np.ndarray]
+
+
+def parcels(sender: int, contents: Iterable[tuple[int, Columns]]) -> pa.Table:
+    """One parcel for each pair of a part and its columns, which hold doubles or 64-bit integers."""
+    compressor = zstandard.ZstdCompressor(1)
+    rows = [
+        {"part": part, "sender": sender, "columns": [_compress(column, compressor) for column in columns]}
+        for part, columns in contents
+    ]
+    return pa.Table.from_pylist(rows, _ARROW_SCHEMA)
+
+
+def opened(rows: pa.Table) -> dict[int, Columns]:
+    """The columns of each parcel, by sender and in the senders' order."""
+    decompressor = zstandard.ZstdDecompressor()
+    received = sorted(zip(rows["sender"].to_pylist(), rows["columns"].to_pylist()))
+    return {sender: [_decompress(column, decompressor) for column in columns] for sender, columns in received}
+
+
+def joined(contents: Iterable[Columns]) -> list[np.ndarray]:
+    """The rows of several parcels, one parcel after the other."""
+    return [np.concatenate(pieces) for pieces in zip(*contents)]
+
+
+def store(rows: DataFrame, parts: int, staging: Staging) -> DataFrame:
+    """Write parcels for about so many parts as a table."""
+    buckets = max(-(-parts // _PARTS_PER_BUCKET), rows.sparkSession.sparkContext.defaultParallelism)
+    return staging.store_bucketed(rows, "part", min(buckets, _MAX_BUCKETS))
+
+
+def each_part(rows: DataFrame, work: Callable[[int, dict[int, Columns]], pa.Table], schema: str = SCHEMA) -> DataFrame:
+    """Apply ``work`` to every part and its opened parcels."""
+
+    def apply(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
+        return work(key[0].as_py(), opened(received))
+
+    return rows.groupBy("part").applyInArrow(apply, schema)
+
+
+def each_meeting(
+    table: DataFrame,
+    incoming: DataFrame,
+    work: Callable[[int, Columns, dict[int, Columns]], pa.Table],
+    schema: str = SCHEMA,
+) -> DataFrame:
+    """Apply ``work`` to every part, its columns in the table (none if it is not there) and the parcels sent to it."""
+
+    def apply(key: tuple[pa.Scalar, ...], held: pa.Table, received: pa.Table) -> pa.Table:
+        return work(key[0].as_py(), joined(opened(held).values()), opened(received))
+
+    return table.groupBy("part").cogroup(incoming.groupBy("part")).applyInArrow(apply, schema)
+
+
+def part_of(keys: Columns, parts: int) -> np.ndarray:
+    """A part for each row, by a hash of its keys."""
+    mixed = np.zeros(len(keys[0]), np.uint64)
+    for key in keys:
+        mixed = (mixed + key.view(np.uint64)) * _MIXER
+    return ((mixed >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).view(np.int64)
+
+
+def dealt(parts: np.ndarray, columns: Columns) -> Iterator[tuple[int, Columns]]:
+    """The rows of each part, in their order."""
+    order = sort_order([parts])
+    bounds = np.append(np.flatnonzero(is_run_start([parts[order]])), len(order)).tolist()
+    for start, stop in zip(bounds, bounds[1:]):
+        yield int(parts[order[start]]), [column[order[start:stop]] for column in columns]
+
+
+def replies(questions: dict[int, Columns], answers: Columns) -> Iterator[tuple[int, Columns]]:
+    """Split the answers to :func:`joined` questions among those who asked."""
+    start = 0
+    for sender, asked in questions.items():
+        yield sender, [answer[start : start + len(asked[0])] for answer in answers]
+        start += len(asked[0])
+
+
+def undealt(parts: np.ndarray, answers: dict[int, Columns]) -> list[np.ndarray]:
+    """Put the replies to :func:`dealt` rows back into the order of those rows."""
+    place = np.empty(len(parts), np.int64)
+    place[sort_order([parts])] = np.arange(len(parts))
+    return [answer[place] for answer in joined(answers.values())]
+
+
+def distinct(keys: Columns) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows in sorted order, and each row's place among them."""
+    order = sort_order(keys)
+    ordered = [key[order] for key in keys]
+    is_first = is_run_start(ordered)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(is_first) - 1
+    return [key[is_first] for key in ordered], place
+
+
+def summed(keys: Columns, values: Columns) -> list[np.ndarray]:
+    """The distinct rows of the keys in sorted order, followed by the sums of the values."""
+    order = sort_order(keys)
+    return summed_runs([key[order] for key in keys], [value[order] for value in values])
+
+
+def summed_runs(keys: Columns, values: Columns) -> list[np.ndarray]:
+    """Like :func:`summed`, for keys that are sorted already."""
+    starts = np.flatnonzero(is_run_start(keys))
+    return [*(key[starts] for key in keys), *(np.add.reduceat(value, starts) for value in values)]
+
+
+def looked_up(keys: Columns, table: Columns) -> np.ndarray:
+    """For each row of keys, the last column of the table's row that begins with them; 0 if there is none."""
+    if not table:
+        return np.zeros(len(keys[0]), np.int64)
+    both = joined([table[:-1], keys])
+    order = sort_order(both)
+    # The sort is stable, so a table row leads the rows that ask for it.
+    is_first = np.logical_or.reduce([is_run_start([key[order]]) for key in both])
+    values = np.append(table[-1], np.zeros(len(keys[0]), table[-1].dtype))
+    values[order] = values[order[is_first]][np.cumsum(is_first) - 1]
+    return values[len(table[-1]) :]
+
+
+def sort_order(keys: Columns) -> np.ndarray:
+    """The stable order of rows of non-negative keys. Plain sorts of keys with their places appended are the fastest."""
+    order = places = np.arange(len(keys[0]))
+    bits = len(places).bit_length()
+    for key in reversed(keys):
+        if int(key.max(initial=0)) >> (63 - bits):
+            order = order[np.argsort(key[order], kind="stable")]
+        else:
+            order = order[np.sort(key[order] << bits | places) & (1 << bits) - 1]
+    return order
+
+
+def _compress(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """Sorted integers are stored as gaps, and each byte position by itself, because they differ in how they vary."""
+    if column.dtype.kind == "f":
+        return bytes([_FLOATS, 8]) + compressor.compress(column.astype("<f8").tobytes())
+    kind = _GAPS if (column[1:] >= column[:-1]).all() else _INTEGERS
+    values = np.ascontiguousarray(np.diff(column, prepend=0) if kind == _GAPS else column, "<i8")
+    width = max(1, -(-int(values.view("<u8").max(initial=0)).bit_length() // 8))
+    stream = compressor.compressobj(width * len(values))
+    planes = values.view(np.uint8).reshape(-1, 8).T[:width]
+    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([bytes([kind, width]), *blocks, stream.flush()])
+
+
+def _decompress(data: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
+    kind, width, content = data[0], data[1], decompressor.decompress(data[2:])
+    if kind == _FLOATS:
+        return np.frombuffer(content, "<f8")
+    values = np.zeros(len(content) // width, "<i8")
+    for position, plane in enumerate(np.frombuffer(content, np.uint8).reshape(width, len(values))):
+        values.view(np.uint8)[position::8] = plane
+    return np.cumsum(values) if kind == _GAPS else values
