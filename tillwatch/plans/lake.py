@@ -9,15 +9,17 @@ from tillwatch.jobs.messages import publish_payments
 from tillwatch.jobs.metrics import read_metrics, rebuild_metrics, restate_gold
 from tillwatch.jobs.warehouse import FACT_TABLE, build_warehouse
 from tillwatch.operators.bronze import BRONZE_COLUMNS, MESSAGE_KEY, parse_messages
+from tillwatch.operators.joins import attach
 from tillwatch.operators.kpis import GOLD
 from tillwatch.operators.restatement import missed_its_window
 from tillwatch.operators.silver import EVENT_TIME, SILVER_COLUMNS
 from tillwatch.operators.warehouse import stage_payments
 from tillwatch.plans.inputs import landed_payments, new_lake, payment_history
 from tillwatch.schemas import NEWER_FIELDS, PAYMENT_FIELDS
+from tillwatch.sources.compaction import compact, files_in_use
 from tillwatch.sources.landing import read_landed, stream_landed
 from tillwatch.sources.messages import folder_log
-from tillwatch.sources.workspace import cached, new_folder
+from tillwatch.sources.workspace import cached, checkpointed, new_folder
 from tillwatch.streaming.replay import daily_loads
 from tillwatch.streaming.sinks import finish
 
@@ -74,6 +76,33 @@ def gold_late_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     return restate_gold(payments, lake)
 
 
+def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream daily deliveries into Silver, compact it before the last, and report each date's rows and files."""
+    lake = new_lake(spark)
+    inbox, day = lake.table("inbox"), lake.silver.partition_by
+
+    def deliver(payments: DataFrame) -> None:
+        inbox.append(payments)
+        finish(medallion.refine_silver(inbox.stream(spark), lake))
+
+    *earlier, last = daily_loads(landed_payments(spark, data_dir))
+    for delivery in earlier or [last.limit(0)]:
+        deliver(delivery)
+    sizes = {"rows_before": F.sum("rows"), "files_before": F.count("*"), "bytes_before": F.sum("bytes")}
+    before = files_in_use(spark, lake.silver).groupBy(*day).agg(*[size.alias(name) for name, size in sizes.items()])
+    compact(spark, lake.silver)
+    after = files_in_use(spark, lake.silver).groupBy(*day).agg(F.count("*").alias("files_after"))
+    effect = checkpointed(attach(before, after, day))
+    deliver(last)
+
+    content = lake.silver.read(spark).groupBy(*day).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("transaction_id").alias("unique_transactions"),
+        F.sum("amount").alias("total_amount"),
+    )
+    return attach(content, effect, day).fillna(0, subset=[*sizes, "files_after"])
+
+
 def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the older senders' payments, append the newer ones' with their added columns, and read all as one table."""
     table = new_lake(spark).table("payments")

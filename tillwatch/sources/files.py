@@ -1,9 +1,10 @@
 """Small file operations on any file system that Spark can reach."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same to every later job."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
     file_system, location = _locate(spark, path)
@@ -48,7 +55,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """The document at the path; ``None`` if it is absent, or empty because its writer was cut short."""
+    """The document at the path; ``None`` if it is absent, or incomplete because its writer was cut short."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
@@ -57,7 +64,33 @@ def read_json(spark: SparkSession, path: str) -> Any:
         content = stream.readAllBytes()
     finally:
         stream.close()
-    return json.loads(content) if content else None
+    try:
+        return json.loads(content)
+    except json.JSONDecodeError:
+        return None
+
+
+def write_note(spark: SparkSession, path: str, document: Any) -> None:
+    """Store a document as the next numbered version of a note. No file is rewritten, so a crash loses no version."""
+    versions = _note_versions(spark, path)
+    write_json(spark, f"{path}.{len(versions):09}" if versions else path, document)
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The newest complete version of a note; ``None`` if there is none."""
+    documents = (read_json(spark, version) for version in reversed(_note_versions(spark, path)))
+    return next((document for document in documents if document is not None), None)
+
+
+def _note_versions(spark: SparkSession, path: str) -> list[str]:
+    return sorted(matching(spark, f"{path}*"))
+
+
+def relative_paths(spark: SparkSession, folder: str, uris: Iterable[str]) -> list[str]:
+    """The paths within a folder of the files that Spark reports by their URIs."""
+    file_system, location = _locate(spark, folder)
+    base = file_system.makeQualified(location).toUri().getPath()
+    return [unquote(urlparse(uri).path).removeprefix(f"{base}/") for uri in uris]
 
 
 @contextmanager

@@ -12,9 +12,9 @@ class Lake:
     base: str
     format: str = "parquet"
 
-    def table(self, name: str, *partition_by: str) -> Table:
+    def table(self, name: str, *partition_by: str, clustered: bool = False) -> Table:
         """Any table of the lake."""
-        return Table(f"{self.base}/{name}", partition_by, self.format)
+        return Table(f"{self.base}/{name}", partition_by, self.format, clustered)
 
     @property
     def bronze(self) -> Table:
@@ -24,17 +24,17 @@ class Lake:
     @property
     def silver(self) -> Table:
         """Every clean payment, repeats included."""
-        return self.table("silver", "transaction_date")
+        return self.table("silver", "transaction_date", clustered=True)
 
     @property
     def first_copies(self) -> Table:
         """The first copy of every clean payment."""
-        return self.table("silver_first", "transaction_date")
+        return self.table("silver_first", "transaction_date", clustered=True)
 
     @property
     def current_versions(self) -> Table:
         """The latest copy of every clean payment."""
-        return self.table("silver_current", "transaction_date")
+        return self.table("silver_current", "transaction_date", clustered=True)
 
     @property
     def scored(self) -> Table:
@@ -46,6 +46,11 @@ class Lake:
         """The scored payments that need review."""
         return self.table("alerts")
 
+    @property
+    def sessions(self) -> Table:
+        """Every user's finished runs of payments."""
+        return self.table("sessions", "session_date", clustered=True)
+
     @property
     def sketches(self) -> Table:
         """Sketches of users and devices per day and country."""

@@ -1,9 +1,9 @@
 """Stored tables: a folder, a file format and a partitioning, written by batch jobs or by one stream."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -12,6 +12,8 @@ from tillwatch.sources.landing import stream_files
 
 INCREMENT = "increment"
 SCHEMA_FILE = "_schema.json"
+MERGES_FILE = "_compactions.json"
+MERGED_FOLDER = "_compacted"
 
 
 @dataclass(frozen=True)
@@ -20,11 +22,15 @@ class Table:
 
     Every write notes the table's columns in ``_schema.json``. So a table can gain columns while older files stay
     as they are, an empty table can be read, and no read has to merge the footers of all files.
+
+    The rows of a ``clustered`` table are gathered by partition before they are written, so that its files do not
+    number tasks times partitions.
     """
 
     path: str
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    clustered: bool = False
 
     @property
     def checkpoint(self) -> str:
@@ -33,8 +39,7 @@ class Table:
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether a job has written here."""
-        markers = (SCHEMA_FILE, "_SUCCESS", "_spark_metadata", "_delta_log")
-        return any(files.exists(spark, f"{self.path}/{marker}") for marker in markers)
+        return files.exists(spark, f"{self.path}/{SCHEMA_FILE}") or self._has_commits(spark)
 
     def is_streamed(self, spark: SparkSession) -> bool:
         """Whether the table belongs to a stream."""
@@ -51,31 +56,38 @@ class Table:
         if self.is_streamed(spark):
             raise ValueError(f"{self.path} is written by a stream and takes no rows from a batch job")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows. Those stored before a column was added have null in it."""
-        reader = spark.read.format(self.format)
-        schema = self._noted_schema(spark)
-        if schema is None or self.format == "delta":
-            return reader.option("mergeSchema", True).load(self.path)
-        return reader.schema(schema).load(self.path).select(*schema.names)
+    def read(self, spark: SparkSession, *file_facts: Column) -> DataFrame:
+        """All rows. Those stored before a column was added have null in it.
 
-    def read_partitions(self, spark: SparkSession, column: str, values: Sequence[int]) -> DataFrame:
-        """The rows with one of these values in a partition column. Other folders are not even listed."""
-        if self.format == "delta":
-            return self.read(spark).filter(F.col(column).isin(values))
-        parents = "*=*/" * (*self.partition_by, INCREMENT).index(column)
-        patterns = [f"{self.path}/{parents}{column}={value}" for value in values]
-        folders = [folder for pattern in patterns for folder in files.matching(spark, pattern)]
-        schema = self._noted_schema(spark)
-        reader = spark.read.format(self.format).schema(schema).option("basePath", self.path)
-        return reader.load(folders).select(*schema.names)
+        ``file_facts`` are further columns made from Spark's ``_metadata``.
+        """
+        written = self._read_written(spark)
+        if not (merges := self.compactions(spark)):
+            return written.select("*", *file_facts)
+
+        def scan(base: str, names: Iterable[str]) -> DataFrame:
+            reader = spark.read.format(self.format).schema(written.schema).option("basePath", base)
+            return reader.load([f"{base}/{name}" for name in sorted(names)]).select(*written.columns, *file_facts)
+
+        merged = scan(f"{self.path}/{MERGED_FOLDER}", (name for merge in merges.values() for name in merge["files"]))
+        others = self._written_files(spark).difference(*(merge["replaces"] for merge in merges.values()))
+        return merged.union(scan(self.path, others)) if others else merged
+
+    def compactions(self, spark: SparkSession) -> dict[str, dict[str, list[str]]]:
+        """Per compacted partition, the merged ``files`` that readers use, and the written ones that it ``replaces``.
+
+        A compaction lapses as soon as one of the files that it replaces has been overwritten.
+        """
+        merges = files.read_note(spark, f"{self.path}/{MERGES_FILE}") or {}
+        written = self._written_files(spark) if merges else set()
+        return {partition: merge for partition, merge in merges.items() if written.issuperset(merge["replaces"])}
 
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """Present and future rows as a stream, at most ``max_files`` files at a time."""
         if self.format == "delta":
             return spark.readStream.format("delta").load(self.path, maxFilesPerTrigger=max_files or 2**31 - 1)
         # Spark puts partition columns last once there are files, and a stream's column order must not change.
-        fields = sorted(self.read(spark).schema, key=lambda field: field.name in self.partition_by)
+        fields = sorted(self._read_written(spark).schema, key=lambda field: field.name in self.partition_by)
         return stream_files(spark, self.path, StructType(fields), self.format, max_files)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -105,7 +117,7 @@ class Table:
     def widen(self, rows: DataFrame) -> None:
         """Add the columns of ``rows`` that the table lacks. A stored column cannot change its type."""
         spark = rows.sparkSession
-        schema = self._noted_schema(spark) or (self.read(spark).schema if self.exists(spark) else [])
+        schema = self._noted_schema(spark) or (self.read(spark).schema if self._has_commits(spark) else [])
         stored = {field.name: field for field in schema}
         for field in rows.schema:
             kind = stored.get(field.name, field).dataType.simpleString()
@@ -115,13 +127,31 @@ class Table:
         if added:
             self._note_schema(spark, [*stored.values(), *added])
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are to be written. Adaptive execution splits the large partitions of a clustered table."""
+        return rows.hint("rebalance", *self.partition_by) if self.clustered else rows
+
+    def _has_commits(self, spark: SparkSession) -> bool:
+        markers = ("_SUCCESS", "_spark_metadata", "_delta_log")
+        return any(files.exists(spark, f"{self.path}/{marker}") for marker in markers)
+
+    def _read_written(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.format(self.format)
+        schema = self._noted_schema(spark)
+        if schema is None or self.format == "delta":
+            return reader.option("mergeSchema", True).load(self.path)
+        return reader.schema(schema).load(self.path).select(*schema.names)
+
+    def _written_files(self, spark: SparkSession) -> set[str]:
+        return set(files.relative_paths(spark, self.path, self._read_written(spark).inputFiles()))
+
     def _writer(self, rows: DataFrame, *further_partitions: str) -> DataFrameWriter:
-        return rows.write.format(self.format).partitionBy(*self.partition_by, *further_partitions)
+        return self.arranged(rows).write.format(self.format).partitionBy(*self.partition_by, *further_partitions)
 
     def _note_schema(self, spark: SparkSession, fields: list[StructField]) -> None:
         schema = StructType([StructField(field.name, field.dataType) for field in fields])
-        files.write_json(spark, f"{self.path}/{SCHEMA_FILE}", schema.jsonValue())
+        files.write_note(spark, f"{self.path}/{SCHEMA_FILE}", schema.jsonValue())
 
     def _noted_schema(self, spark: SparkSession) -> StructType | None:
-        document = files.read_json(spark, f"{self.path}/{SCHEMA_FILE}")
+        document = files.read_note(spark, f"{self.path}/{SCHEMA_FILE}")
         return StructType.fromJson(document) if document else None
