@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import landed, payment
 from tests.compare import assert_rows, assert_same_table
 from tillwatch.operators.components import component_roots
-from tillwatch.operators.joins import attach, attach_salted
+from tillwatch.operators.joins import attach, attach_salted, probably_with_keys_of
 from tillwatch.operators.ordering import aggregate_before, number_rows, rows_before
 from tillwatch.operators.rings import device_rings
 from tillwatch.operators.velocity import with_arrival_velocity, with_device_velocity, with_velocity
@@ -83,6 +83,13 @@ def test_no_task_gets_a_hot_user_or_a_flood_of_copies(spark, operator):
         assert largest_task_share(operator(payments)) < 0.2
 
 
+def test_a_filter_of_keys_keeps_every_match_and_few_others_without_shuffling_the_rows(spark, capsys):
+    rows = spark.range(ROWS).select(F.nullif(F.col("id"), F.lit(0)).alias("key"))
+    passed = probably_with_keys_of(rows, rows.filter("key IS NULL OR key % 10 = 0"), ["key"])
+    assert passed.filter("key IS NULL OR key % 10 = 0").count() == ROWS // 10
+    assert passed.count() < 1.01 * ROWS / 10 and "SortMergeJoin" not in plan_of(passed, capsys)
+
+
 def test_row_numbers_run_on_across_ranges(spark):
     rows = spark.range(3_000).selectExpr("id", "IF(id % 10 = 0, id % 3, NULL) AS key", "id % 4 AS score")
     order = [F.desc("score"), "id"]

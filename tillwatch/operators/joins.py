@@ -13,6 +13,7 @@ MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_PART = 10_000
 MAX_HOT_KEYS = 1_000
 MAX_PARTS = 4_096
+_FILTER_WORD_BITS = 21
 
 
 def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,6 +26,22 @@ def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return _join(rows, others, keys, "left_anti")
 
 
+def probably_with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur among ``others``, and a few more, without shuffling the rows.
+
+    What is broadcast is a Bloom filter of fixed greatest size: each key sets three bits in one of its words. With
+    twenty million keys, about one stranger in sixteen still gets through.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(digest, 64 - _FILTER_WORD_BITS)
+    one = F.lit(1).cast("bigint")
+    first, second, third = (F.call_function("shiftleft", one, F.shiftright(digest, 6 * n) % 64) for n in range(3))
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def broadcast_if_few(facts: DataFrame) -> DataFrame:
     """Count narrow rows and mark them for broadcast if they are few, before the other side is shuffled in vain."""
     return F.broadcast(facts) if facts.count() <= MAX_BROADCAST_ROWS else facts
@@ -35,7 +52,7 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     This takes the place of a window wherever a key may be hot. Null-safe keys give both sides a shuffle of their
     own, even if ``facts`` was just grouped by them, and that is what lets adaptive execution split a hot key's
-    rows over many tasks. Spark broadcasts ``facts`` instead if it finds them small.
+    rows over many tasks, with Spark's default settings. It broadcasts ``facts`` instead if it finds them small.
     """
     added = [f"facts.{name}" for name in facts.columns if name not in keys]
     return _join(rows, facts, keys, "left").select("rows.*", *added)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import attach, broadcast_if_few
+from tillwatch.operators.joins import MAX_BROADCAST_ROWS, attach, broadcast_if_few
 from tillwatch.sources.workspace import checkpointed
 
 
@@ -33,6 +33,33 @@ def number_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
+def number_by_rereading(rows: DataFrame, key: str, order: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Number the rows of each of a few keys from 0, without moving or storing them. Also gives the rows per key.
+
+    The keys alone are read first and counted per partition. That needs rows that fall into the same partitions at
+    every reading, as those of files do; for any others the second reading fails.
+    """
+    # Without the sort, the optimizer would take all rows of a local table to be in partition 0.
+    keys = rows.select(key).sortWithinPartitions(key).withColumn("_piece", F.spark_partition_id())
+    size, sizes = F.col("count"), checkpointed(keys.groupBy(key, "_piece").count())
+    shifts = sizes.select(
+        key,
+        "_piece",
+        size.alias("_size"),
+        F.coalesce(F.sum(size).over(rows_before(["_piece"], key)), F.lit(0)).alias("_ahead_in_piece"),
+        F.coalesce(F.sum(size).over(rows_before([key], "_piece")), F.lit(0)).alias("_ahead_in_key"),
+    )
+    places = {"_piece": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % 2**33}
+    placed = rows.sortWithinPartitions(key, order).withColumns(places)
+    within = F.col("_place") - F.col("_ahead_in_piece")
+    number = F.when(within.between(0, F.col("_size") - 1), F.col("_ahead_in_key") + within).otherwise(
+        F.raise_error("the rows changed partitions between two readings; store them first")
+    )
+    shifts = F.broadcast(shifts) if sizes.count() <= MAX_BROADCAST_ROWS else shifts
+    numbered = attach(placed, shifts, [key, "_piece"]).select(*rows.columns, number.alias(name))
+    return numbered, sizes.groupBy(key).sum("count")
+
+
 def aggregate_before(
     cells: DataFrame,
     keys: Sequence[str],

@@ -1,11 +1,12 @@
 """Upserts into a date-partitioned table of plain files."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import attach, broadcast_if_few, without_keys_of
+from tillwatch.operators.joins import attach, broadcast_if_few, probably_with_keys_of, without_keys_of
 from tillwatch.sources import files
 from tillwatch.sources.tables import Table
 from tillwatch.sources.workspace import checkpointed
@@ -14,12 +15,15 @@ from tillwatch.sources.workspace import checkpointed
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence[str], rows_move: bool = True) -> None:
     """Merge rows, one per key, so that the table holds the highest version of each key. Null keys match.
 
-    Of the stored rows only keys and versions are compared. Just the partitions that hold an outdated row are
-    rewritten; rows for all others are appended. Every step follows from what is stored, so a merge that was cut
-    short can simply be run again, and a finished one changes nothing. One merge may run on a table at a time.
+    Of the stored rows only keys and versions are read, and only those that pass a filter of the new keys are shuffled.
+    Unless ``rows_move`` between partitions, other partitions than those of the new rows are not read at all. Just the
+    partitions that hold an outdated row are rewritten; rows for all others are appended.
+
+    Every step follows from what is stored, so a merge that was cut short can simply be run again, and a finished one
+    changes nothing. One merge may run on a table at a time.
     """
     spark = rows.sparkSession
     if not table.exists(spark):
@@ -31,7 +35,10 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence
     (partition,) = table.partition_by
     stored = table.read(spark)
     folder = F.concat(F.lit(f"{partition}="), F.coalesce(F.col(partition).cast("string"), F.lit(_NULL_PARTITION)))
-    versions = stored.select(*keys, F.struct(*version).alias("_version"), folder.alias("_folder"))
+    if not rows_move:
+        stored = stored.filter(folder.isin([name for (name,) in rows.select(folder).distinct().collect()]))
+    rivals = probably_with_keys_of(stored, rows, keys)
+    versions = rivals.select(*keys, F.struct(*version).alias("_version"), folder.alias("_folder"))
     is_newer = F.col("_version").isNull() | (F.struct(*version) > F.col("_version"))
     changes = checkpointed(attach(rows, versions, keys).filter(is_newer).drop("_version"))
     replacements = changes.filter(F.col("_folder").isNotNull())
@@ -48,7 +55,7 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence
 
 
 def _staging(table: Table) -> Table:
-    return Table(f"{table.path}/_merge/rows", table.partition_by, table.format)
+    return replace(table, path=f"{table.path}/_merge/rows")
 
 
 def _journal(table: Table) -> str:
@@ -62,7 +69,8 @@ def _publish_staged(spark: SparkSession, table: Table) -> None:
         return
     staging = _staging(table)
     content = staging.read(spark)
-    table.overwrite_partitions(content)
+    # The staged files are gathered by partition already.
+    replace(table, clustered=False).overwrite_partitions(content)
     for folder in folders:
         if not files.exists(spark, f"{staging.path}/{folder}"):
             no_rows = content.drop(*table.partition_by).filter(F.lit(False))

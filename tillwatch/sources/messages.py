@@ -1,10 +1,13 @@
 """The message log: Kafka (``kafka://host:port``), or a folder of Parquet files with the same envelope."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.ordering import number_in_place
+from tillwatch.operators.ordering import number_by_rereading
 from tillwatch.schemas import LANDED_TABLES
+from tillwatch.sources import files
 from tillwatch.sources.landing import stream_files
 from tillwatch.sources.tables import Table
 
@@ -67,20 +70,31 @@ def send_to_folder(messages: DataFrame, path: str, topic: str, order_by: str) ->
     """Append messages as a broker would: equal keys share a partition, and offsets continue without gaps.
 
     A partition is a folder that every task writes to, so no message is shuffled and a busy key holds up no task.
+    Messages without a key are spread by ``order_by``. The payloads are computed and written once.
     """
     spark, log = messages.sparkSession, folder_log(path)
-    last = {}
-    if log.exists(spark):
-        sent = log.read(spark).filter(F.col("topic") == topic)
-        last = dict(sent.groupBy("msg_partition").agg(F.max("msg_offset")).collect())
-    last_offsets = F.lit([last.get(partition, -1) for partition in range(FOLDER_PARTITIONS)])
+    note = f"{path}/_offsets/{quote(topic, safe='')}.json"
+    starts = files.read_json(spark, note) or _next_offsets(spark, log, topic)
 
-    route = F.pmod(F.hash(F.coalesce("msg_key", "msg_value")), F.lit(FOLDER_PARTITIONS))
-    numbered = number_in_place(messages.withColumn("msg_partition", route), ["msg_partition"], [order_by], "msg_offset")
+    route = F.pmod(F.hash(F.coalesce("msg_key", F.col(order_by).cast("string").cast("binary"))), FOLDER_PARTITIONS)
+    routed = messages.withColumn("msg_partition", route)
+    numbered, counts = number_by_rereading(routed, "msg_partition", order_by, "msg_offset")
     envelope = {
-        "msg_offset": last_offsets[F.col("msg_partition")] + F.col("msg_offset"),
+        "msg_offset": F.lit(starts)[F.col("msg_partition")] + F.col("msg_offset"),
         "topic": F.lit(topic),
         "msg_timestamp": F.current_timestamp(),
         "fetched_at": F.current_timestamp(),
     }
+    # The note is blank while the log grows, so that after a crash the log itself is asked.
+    files.write_json(spark, note, None)
     log.append(numbered.withColumns(envelope))
+    sent = dict(counts.collect())
+    files.write_json(spark, note, [start + sent.get(partition, 0) for partition, start in enumerate(starts)])
+
+
+def _next_offsets(spark: SparkSession, log: Table, topic: str) -> list[int]:
+    last = {}
+    if log.exists(spark):
+        sent = log.read(spark).filter(F.col("topic") == topic)
+        last = dict(sent.groupBy("msg_partition").agg(F.max("msg_offset")).collect())
+    return [last.get(partition, -1) + 1 for partition in range(FOLDER_PARTITIONS)]
