@@ -18,6 +18,7 @@ SENSITIVE_TO_DENSITY = (
     "merchant_metrics",
     "review_queue",
     "rule_effectiveness",
+    "stream_user_sessions",
     "user_spending_profile",
 )
 

@@ -1,5 +1,8 @@
 """Streams across increments, restarts, failures and late arrivals."""
 
+import random
+from dataclasses import replace
+from datetime import datetime
 from itertools import groupby
 
 import pytest
@@ -12,8 +15,11 @@ from tests.compare import assert_rows, assert_same_table, rows_of
 from tillwatch.jobs import fraud, medallion, metrics
 from tillwatch.operators import kpis
 from tillwatch.operators.silver import clean_payments
-from tillwatch.streaming.sinks import finish
+from tillwatch.sources.lake import Lake
+from tillwatch.streaming.memory import Archive
+from tillwatch.streaming.sinks import append_stream, finish
 from tillwatch.streaming.velocity import ArrivalHistory
+from tillwatch.streaming.windows import closed_windows
 
 DAY = 86_400
 
@@ -68,6 +74,57 @@ def test_windows_fed_in_pieces_equal_the_closed_windows_of_the_batch(spark, tmp_
     assert_same_table(metrics.read_metrics(spark, table, lake), expected)
 
 
+@pytest.mark.parametrize("table", [kpis.GOLD, kpis.HOURLY], ids=lambda table: table.name)
+def test_the_state_of_a_group_does_not_gain_rows_with_its_distinct_values(spark, tmp_path, lake, table):
+    inbox, target, buckets = Inbox(spark, tmp_path), lake.table("metrics"), 3
+    records = [payment(i, i % 60, user_id=i % 1_500, device_id=f"d{i}") for i in range(2_000)]
+    finish(append_stream(closed_windows(clean_payments(inbox.deliver(records).stream()), table, buckets), target))
+    assert spark.read.format("statestore").load(target.checkpoint, operatorId=1).count() == buckets
+    inbox.deliver([payment(-1, DAY)])
+    finish(append_stream(closed_windows(clean_payments(inbox.stream()), table, buckets), target))
+    assert_same_table(target.read(spark), kpis.window_metrics(cleaned(spark, records), table))
+
+
+def test_windows_before_1970_are_published_from_state_on_disk(spark, tmp_path, lake):
+    times = ["1969-12-31T23:59:59.5", "1700-01-01T00:01:00", "1970-01-01T00:20:00"]
+    inbox = Inbox(spark, tmp_path).deliver([payment(i, timestamp=time) for i, time in enumerate(times)])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    finish(query := metrics.publish_metrics(clean_payments(inbox.stream()), kpis.GOLD, lake))
+    starts = metrics.read_metrics(spark, kpis.GOLD, lake).select("window_start")
+    assert_rows(starts, [(datetime(1969, 12, 31, 23, 50),), (datetime(1700, 1, 1),)])
+    assert "rocksdb" in query.lastProgress.json
+
+
+def test_a_new_aggregate_is_refused_before_the_table_changes_and_fills_a_new_one(spark, tmp_path, lake):
+    inbox = Inbox(spark, tmp_path).deliver([payment(1, 0), payment(2, 1_200)])
+    finish(metrics.publish_metrics(clean_payments(inbox.stream()), kpis.GOLD, lake))
+    wider = kpis.GOLD.with_metrics(weekend_count=kpis.Aggregate("count_if(is_weekend)"))
+    with pytest.raises(ValueError, match="new name"):
+        metrics.publish_metrics(clean_payments(inbox.stream()), wider, lake)
+    assert "weekend_count" not in lake.metrics("gold").read(spark).columns
+    finish(metrics.publish_metrics(clean_payments(inbox.stream()), replace(wider, name="gold_2"), lake))
+    assert_rows(lake.metrics("gold_2").read(spark).select("window_start", "weekend_count"), [(at(0), 0)])
+
+
+def test_sessions_grow_and_merge_across_restarts_and_are_published_once(spark, tmp_path, lake):
+    deliveries = [
+        [payment(1, 0, merchant=None), payment(2, 2_000, device_id="d2"), payment(3, 0, user_id=2)],
+        [payment(4, 1_800), payment(5, 1_800.000001, user_id=2), payment(6, 3_800, merchant="Last", is_fraud=True)],
+        [payment(7, 10, user_id=2), payment(8, 6_200, user_id=None)],
+    ]
+    inbox = Inbox(spark, tmp_path)
+    for delivery in deliveries:
+        finish(*metrics.publish_sessions(clean_payments(inbox.deliver(delivery).stream()), lake))
+    assert_rows(
+        lake.sessions.read(spark).drop("session_date", "increment"),
+        [
+            (1, at(0), at(3_800), 4, 80.0, 1, 2, 2, None, "Last"),
+            (2, at(0), at(0), 1, 20.0, 0, 1, 1, "Shop", "Shop"),
+            (2, at(1_800.000001), at(1_800.000001), 1, 20.0, 0, 1, 1, "Shop", "Shop"),
+        ],
+    )
+
+
 def test_stragglers_count_only_while_their_window_is_open(spark, tmp_path, lake):
     inbox = Inbox(spark, tmp_path)
     for seconds in ([1_800, 0], [5, 700, 1_250, 2_400]):
@@ -91,10 +148,66 @@ def test_only_the_first_valid_copy_gets_in_however_late_the_others_come(spark, t
     assert_rows(lake.first_copies.read(spark).select("record_id", "merchant"), [(3, None), (5, "Shop"), (7, "Shop")])
 
 
+def test_files_out_of_arrival_order_fail_clearly_and_the_state_holds_no_payment(spark, tmp_path, lake):
+    later, earlier = payment(2, 9, transaction_id="a"), payment(1, 0, transaction_id="a")
+    inbox = Inbox(spark, tmp_path).deliver([later]).deliver([earlier])
+    with pytest.raises(StreamingQueryException, match="payment a is out of order"):
+        finish(medallion.admit_first_copies(inbox.stream(max_files=1), lake))
+    with pytest.raises(StreamingQueryException, match="increment 1 is out of order"):
+        finish(fraud.flag_on_arrival(clean_payments(inbox.stream(max_files=1)), lake.table("flags")))
+    finish(medallion.admit_first_copies(inbox.stream(), lake, check_order=False))
+    assert_rows(lake.first_copies.read(spark).select("record_id"), [(2,)])
+    state = spark.read.format("statestore").load(lake.first_copies.checkpoint)
+    assert_rows(state.select("key.*", "value.*"), [("a", 2, at(0))])
+
+
+def test_a_shuffled_backlog_in_bounded_increments_scores_as_a_whole_despite_a_failure(spark, tmp_path, lake):
+    records = busy_payments(300, seed=4)
+    random.Random(0).shuffle(records)
+    inbox, whole = Inbox(spark, tmp_path), Lake(str(tmp_path / "whole"))
+    for first in range(10):
+        inbox.deliver(records[first::10])
+    finish(*fraud.score_stream(clean_payments(inbox.stream()), whole))
+
+    fails_midway = F.assert_true(~F.input_file_name().endswith("0005.parquet"), "made-up failure").isNull()
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        fraud.score_stream(clean_payments(inbox.stream(max_files=1).filter(fails_midway)), lake)
+    finish(*fraud.score_stream(clean_payments(inbox.stream(max_files=1)), lake))
+    assert_same_table(*(each.scored.read(spark).drop("processing_time") for each in (lake, whole)))
+    assert_same_table(lake.alerts.read(spark), whole.alerts.read(spark))
+    assert lake.alerts.read(spark).select("alert_id").distinct().count() == lake.alerts.read(spark).count() > 0
+
+
+def test_a_running_stream_holds_scores_back_for_stragglers(spark, tmp_path, lake):
+    inbox = Inbox(spark, tmp_path).deliver([payment(9, 9, amount=6_000.0)])
+    queries = fraud.score_stream(clean_payments(inbox.stream()), lake, every="100 milliseconds")
+    try:
+        for delivery in ([payment(second, second) for second in range(5)], [payment(10, 609)]):
+            queries[-1].processAllAvailable()
+            assert lake.scored.read(spark).count() == 0
+            inbox.deliver(delivery)
+            queries[0].processAllAvailable()
+        queries[-1].processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert_rows(lake.alerts.read(spark).select("transaction_id", "tx_count_30min"), [("t9", 6)])
+    finish(*fraud.score_stream(clean_payments(inbox.deliver([payment(11, 610)]).stream()), lake))
+    assert_rows(lake.scored.read(spark).select("tx_count_30min"), [(count,) for count in range(1, 9)])
+
+
+def test_the_files_of_a_history_grow_with_the_logarithm_of_its_increments(spark, tmp_path):
+    archive = Archive(str(tmp_path))
+    for increment in [*range(12), 11]:
+        archive.add(spark.range(increment, increment + 1, numPartitions=1), increment, "id", keep=F.col("id") != 2)
+        assert len(archive.before(spark, increment + 1).inputFiles()) == (increment + 1).bit_count()
+    assert_rows(archive.before(spark, 12), [(increment,) for increment in range(12) if increment != 2])
+
+
 def test_scores_reach_across_restarts_and_a_failed_increment_repeats_nothing(spark, tmp_path, lake):
     midnight = DAY // 2
     inbox = Inbox(spark, tmp_path).deliver([payment(i, midnight - 10, user_id=None) for i in range(5)])
-    finish(fraud.score_stream(clean_payments(inbox.stream()), lake))
+    finish(*fraud.score_stream(clean_payments(inbox.stream()), lake))
 
     def send_and_fail(alerts, increment):
         lake.alerts.put_increment(alerts, increment)
@@ -103,8 +216,10 @@ def test_scores_reach_across_restarts_and_a_failed_increment_repeats_nothing(spa
     risky = {"user_id": None, "payment_method": "crypto"}
     inbox.deliver([payment(i, second, **risky) for i, second in [(5, midnight + 10), (6, midnight + 1_791), (7, None)]])
     with pytest.raises(StreamingQueryException):
-        finish(fraud.score_stream(clean_payments(inbox.stream()), lake, send_alerts=send_and_fail))
-    finish(fraud.score_stream(clean_payments(inbox.stream()), lake))
+        finish(*fraud.score_stream(clean_payments(inbox.stream()), lake, send_alerts=send_and_fail))
+    first_attempt = rows_of(lake.alerts.read(spark))
+    finish(*fraud.score_stream(clean_payments(inbox.stream()), lake))
+    assert rows_of(lake.alerts.read(spark)) == first_attempt
 
     counts = lake.scored.read(spark).select("transaction_id", "tx_count_30min")
     assert_rows(counts, [*[(f"t{i}", 5) for i in range(5)], ("t5", 6), ("t6", 2), ("t7", None)])

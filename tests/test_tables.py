@@ -13,6 +13,10 @@ from tillwatch.jobs.health import health_report
 from tillwatch.operators.kpis import GOLD, window_metrics
 from tillwatch.operators.restatement import missed_its_window
 from tillwatch.operators.silver import clean_payments
+from tillwatch.plans import lake as lake_plans
+from tillwatch.plans.inputs import payment_history
+from tillwatch.sources import files
+from tillwatch.sources.compaction import compact, files_in_use
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.sinks import append_stream, finish
 
@@ -48,6 +52,74 @@ def test_a_table_gains_columns_without_touching_its_files(spark, tmp_path, file_
         table.append(spark.range(1).withColumn("currency", F.lit(5)))
 
 
+@pytest.mark.parametrize("left_behind", ["", '{"fields": [{"na'], ids=["empty", "half"])
+def test_a_schema_note_that_was_cut_off_is_passed_over(spark, tmp_path, left_behind):
+    table = Table(str(tmp_path))
+    table.put_increment(spark.range(1), 0)
+    (tmp_path / "_schema.json.000000001").write_text(left_behind)
+    table.put_increment(spark.range(1, 2).withColumn("currency", F.lit("NOK")), 1)
+    assert_rows(table.read(spark), [(0, 0, None), (1, 1, "NOK")])
+
+
+def test_mixed_input_files_give_one_silver_file_per_date(spark, tmp_path, lake):
+    inbox = Inbox(spark, tmp_path)
+    for file in range(8):
+        inbox.deliver([payment(file, day * DAY) for day in range(3)])
+    finish(medallion.refine_silver(inbox.stream(), lake))
+    assert len(data_files(lake.silver)) == 3
+
+
+def test_compaction_changes_no_row_and_disturbs_neither_writer_nor_reader(spark, tmp_path, lake, monkeypatch):
+    inbox, copy = Inbox(spark, tmp_path), lake.table("copy")
+
+    def deliver(*records):
+        finish(medallion.refine_silver(inbox.deliver(records).stream(), lake))
+        finish(append_stream(lake.silver.stream(spark), copy))
+
+    def files_per_date():
+        return files_in_use(spark, lake.silver).groupBy(F.day("transaction_date")).count()
+
+    def fail(*_):
+        raise OSError("made-up failure after the merged files were written")
+
+    deliver(payment(1), payment(2, None), payment(3, DAY))
+    deliver(payment(4), payment(5, None))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(files, "write_note", fail)
+        compact(spark, lake.silver)
+    assert_rows(files_per_date(), [(28, 2), (29, 1), (None, 2)])
+    compact(spark, lake.silver)
+    deliver(payment(6))
+    assert_rows(files_per_date(), [(28, 2), (29, 1), (None, 1)])
+
+    before = data_files(lake.silver)
+    compact(spark, lake.silver)
+    assert before.items() < data_files(lake.silver).items() and len(data_files(lake.silver)) == len(before) + 1
+    assert_rows(files_per_date(), [(28, 1), (29, 1), (None, 1)])
+    assert_same_table(lake.silver.read(spark), copy.read(spark).select(*lake.silver.read(spark).columns))
+    assert copy.read(spark).count() == 6
+
+
+def test_a_compaction_keeps_to_its_target_and_lapses_when_the_partition_is_rewritten(spark, tmp_path):
+    table = Table(str(tmp_path), ("shop",))
+    table.append(spark.range(6_000, numPartitions=6).withColumn("shop", F.lit("a b:é")))
+    size = files_in_use(spark, table).agg(F.sum("bytes")).first()[0]
+    compact(spark, table, target_bytes=size // 2 + 1)
+    assert files_in_use(spark, table).count() == 2 and table.read(spark).count() == 6_000
+    table.overwrite_partitions(spark.range(1).withColumn("shop", F.lit("a b:é")))
+    assert_rows(table.read(spark), [(0, "a b:é")])
+
+
+def test_the_compaction_report_covers_all_clean_payments(spark, tiny_data):
+    report = lake_plans.lake_compaction(spark, tiny_data)
+    expected = payment_history(spark, tiny_data).groupBy("transaction_date")
+    expected = expected.agg(F.count("*"), F.count_distinct("transaction_id"), F.sum("amount"))
+    assert_rows(report.select(*report.columns[:4]), expected.collect())
+    days = report.collect()
+    assert all(day.files_after == min(day.files_before, day.rows_before, 1) for day in days)
+    assert max(day.files_before for day in days) > 1
+
+
 def test_a_table_from_another_writer_keeps_its_columns(spark, tmp_path):
     spark.range(1).withColumn("currency", F.lit("NOK")).write.mode("append").parquet(str(tmp_path))
     Table(str(tmp_path)).append(spark.range(1, 2))
@@ -119,7 +191,11 @@ def test_repaired_gold_equals_gold_from_all_payments(spark, lake):
     metrics.rebuild_metrics(payments.filter(~missed_its_window()), GOLD, lake)
     untouched = {path for path in data_files(gold) if "2024-02-27" in str(path)}
 
+    # A repair that read the other dates would stumble over this deliberately broken file.
+    broken = next(iter(untouched)).with_name("part-broken.parquet")
+    broken.write_text("not Parquet")
     changes = metrics.restate_gold(payments, lake)
+    broken.unlink()
     assert_rows(changes.select("action").distinct(), [("insert",), ("update",)])
     assert_same_table(metrics.read_metrics(spark, GOLD, lake), window_metrics(payments, GOLD))
     repaired = data_files(gold)

@@ -17,11 +17,13 @@ from tillwatch.operators.rules import (
     with_risk,
 )
 from tillwatch.operators.silver import EVENT_TIME
+from tillwatch.operators.velocity import IN_TIME_SECONDS
+from tillwatch.sources import files
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.messages import KAFKA_SCHEME, send_to_kafka
-from tillwatch.sources.tables import INCREMENT, Table
+from tillwatch.sources.tables import Table
 from tillwatch.sources.workspace import cached
-from tillwatch.streaming.sinks import IncrementHandler, handle_increments
+from tillwatch.streaming.sinks import IncrementHandler, handle_backlogs, handle_increments
 from tillwatch.streaming.velocity import ArrivalHistory, EventHistory
 
 ALERT_TOPIC = "payment-alerts"
@@ -47,26 +49,38 @@ def score_stream(
     every: str | None = None,
     send_alerts: IncrementHandler | None = None,
     rules: Sequence[Rule] = ALL_RULES,
-) -> StreamingQuery:
-    """Score each increment as it arrives, append it by risk level, and send on the HIGH and CRITICAL payments.
+    wait_seconds: int = IN_TIME_SECONDS,
+) -> list[StreamingQuery]:
+    """Score a stream of clean payments, append them by risk level, and send on the HIGH and CRITICAL ones.
 
-    Velocity counts the payment's own increment and all earlier ones, so a backlog taken as one increment scores as
-    in :func:`rescore_history`. Alerts go to the lake's alert table unless ``send_alerts`` is given.
+    A backlog scores as in :func:`rescore_history`, in whatever order and increments it is read. A stream that keeps
+    running holds each payment back until event time has passed it by ``wait_seconds``, so that stragglers still count
+    for it. Alerts go to the lake's alert table unless ``send_alerts`` is given.
     """
-    history = EventHistory(f"{lake.scored.checkpoint}/activity")
+    checkpoint = lake.scored.checkpoint
+    history = EventHistory(f"{checkpoint}/velocity", wait_seconds if every else None)
     send_alerts = send_alerts or lake.alerts.put_increment
 
     def score(increment: DataFrame, number: int) -> None:
-        lake.scored.put_increment(_as_stored(with_risk(history.count(increment, number), rules)), number)
-        send_alerts(alerts_of(lake.scored.read_partitions(increment.sparkSession, INCREMENT, [number])), number)
+        spark = increment.sparkSession
+
+        def publish(counted: DataFrame) -> None:
+            with cached(_as_stored(with_risk(counted, rules))) as scored:
+                lake.scored.put_increment(scored, number)
+                if files.read_json(spark, f"{checkpoint}/alerted.json") != [number]:
+                    send_alerts(_with_alert_ids(alerts_of(scored), number), number)
+                    files.write_json(spark, f"{checkpoint}/alerted.json", [number])
 
-    return handle_increments(payments.select(*PAYMENT_COLUMNS), score, lake.scored, every)
+        history.advance(increment, number, publish)
+
+    return handle_backlogs(payments.select(*PAYMENT_COLUMNS), score, lake.scored, every)
 
 
 def alert_destination(target: str) -> IncrementHandler:
     """Where alerts go: the folder of a table, ``kafka://host:port``, or ``console`` for watching a small stream.
 
-    A table takes each alert exactly once. The other two see an increment again if the job fails right after it.
+    A table takes each alert exactly once. The other two see alerts again only if the job fails while it sends them,
+    and then under the same ``alert_id``.
     """
 
     def as_messages(alerts: DataFrame) -> DataFrame:
@@ -84,9 +98,14 @@ def alert_destination(target: str) -> IncrementHandler:
     return to_kafka if target.startswith(KAFKA_SCHEME) else Table(target).put_increment
 
 
-def flag_on_arrival(payments: DataFrame, flags: Table, every: str | None = None) -> StreamingQuery:
-    """Append each payment's velocity as it was known on arrival. Nothing that comes later changes a row."""
-    history = ArrivalHistory(f"{flags.checkpoint}/activity")
+def flag_on_arrival(
+    payments: DataFrame, flags: Table, every: str | None = None, check_order: bool = True
+) -> StreamingQuery:
+    """Append each payment's velocity as it was known on arrival. Nothing that comes later changes a row.
+
+    The stream fails if its increments are not in the order of ``received_at``, unless ``check_order`` is off.
+    """
+    history = ArrivalHistory(f"{flags.checkpoint}/activity", check_order)
 
     def flag(increment: DataFrame, number: int) -> None:
         with cached(increment):
@@ -96,5 +115,12 @@ def flag_on_arrival(payments: DataFrame, flags: Table, every: str | None = None)
     return handle_increments(arrivals, flag, flags, every)
 
 
+def _with_alert_ids(alerts: DataFrame, increment: int) -> DataFrame:
+    """An id that a replay gives again, and that differs between the alerts of a payment that was really sent twice."""
+    copies = alerts.groupBy(*alerts.columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    identity = F.struct(F.lit(increment), "copy", F.unix_micros(EVENT_TIME), *alerts.drop(EVENT_TIME).columns)
+    return copies.select(F.md5(F.to_json(identity)).alias("alert_id"), *alerts.columns)
+
+
 def _as_stored(scored: DataFrame) -> DataFrame:
     return scored.select(*SCORED_COLUMNS, F.current_timestamp().alias("processing_time"))

@@ -15,7 +15,8 @@ from tillwatch.operators.silver import ARRIVAL_ORDER, SILVER_COLUMNS, clean_paym
 from tillwatch.schemas import PAYMENT_FIELDS
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.merge import upsert
-from tillwatch.streaming.dedup import first_copies
+from tillwatch.sources.workspace import cached
+from tillwatch.streaming.dedup import earliest_copies, refuse_earlier_copies, with_tallies
 from tillwatch.streaming.sinks import append_stream, finish, handle_increments
 
 
@@ -44,7 +45,8 @@ def run_medallion(
     """Start the Bronze, Silver and Gold streams, each reading what the one before has stored.
 
     Without ``every``, each layer works off its whole backlog before the next starts. On a later start,
-    ``extra_fields`` widen Bronze and Silver, and derived metrics added to ``gold`` widen Gold.
+    ``extra_fields`` widen Bronze and Silver, and derived metrics added to ``gold`` widen Gold. A new aggregate needs
+    a ``gold`` of another name, which is then filled from all of Silver.
     """
     spark = messages.sparkSession
     layers = (
@@ -70,13 +72,22 @@ def backfill_lake(messages: DataFrame, lake: Lake) -> None:
     run_side_by_side(spark, lambda step: step(), steps)
 
 
-def admit_first_copies(payments: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append the first valid copy of each payment on a stream of landed payments, and drop all later ones."""
+def admit_first_copies(
+    payments: DataFrame, lake: Lake, every: str | None = None, check_order: bool = True
+) -> StreamingQuery:
+    """Append the first valid copy of each payment on a stream of landed payments, and drop all later ones.
+
+    If a copy turns up that was received before the admitted one, the stream fails. Without ``check_order`` that copy
+    is dropped like the others.
+    """
 
-    def store(copies: DataFrame, increment: int) -> None:
-        lake.first_copies.put_increment(_as_silver(copies, ARRIVAL_ORDER), increment)
+    def store(tallied: DataFrame, increment: int) -> None:
+        with cached(earliest_copies(tallied)) as copies:
+            if check_order and increment > 0:
+                refuse_earlier_copies(copies.filter("is_rival"), lambda: lake.first_copies.read(tallied.sparkSession))
+            lake.first_copies.put_increment(_as_silver(copies.filter("is_new"), ARRIVAL_ORDER), increment)
 
-    return handle_increments(first_copies(keep_valid(payments)), store, lake.first_copies, every, output_mode="update")
+    return handle_increments(with_tallies(keep_valid(payments)), store, lake.first_copies, every, output_mode="update")
 
 
 def merge_load(payments: DataFrame, lake: Lake) -> None:

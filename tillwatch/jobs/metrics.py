@@ -11,17 +11,22 @@ from tillwatch.functions.times import utc_date
 from tillwatch.operators.joins import without_keys_of
 from tillwatch.operators.kpis import GOLD, KPI_TABLES, USER_SUSPICIONS, MetricTable, window_digest, window_metrics
 from tillwatch.operators.restatement import restated_groups
+from tillwatch.operators.silver import keep_timed
 from tillwatch.operators.sketches import daily_sketches
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.merge import upsert
 from tillwatch.sources.workspace import checkpointed
-from tillwatch.streaming.sinks import append_stream
-from tillwatch.streaming.windows import closed_windows
+from tillwatch.streaming.memory import Carryover
+from tillwatch.streaming.sessions import SESSION_INPUTS, closed_sessions
+from tillwatch.streaming.sinks import append_stream, handle_backlogs
+from tillwatch.streaming.windows import closed_windows, settle_state
 
 
 def publish_metrics(payments: DataFrame, table: MetricTable, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each window of a metric table once, as it closes on a stream of clean payments."""
-    return append_stream(_as_stored(closed_windows(payments, table)), lake.metrics(table.name), every)
+    target = lake.metrics(table.name)
+    windows = closed_windows(payments, table, settle_state(payments.sparkSession, table, target))
+    return append_stream(_as_stored(windows), target, every)
 
 
 def publish_kpis(payments: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
@@ -31,8 +36,20 @@ def publish_kpis(payments: DataFrame, lake: Lake, every: str | None = None) -> l
 
 def publish_suspicious_users(payments: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each user's suspicious hours, with the grounds, as they close."""
-    findings = closed_windows(payments, USER_SUSPICIONS).filter("is_suspicious")
-    return append_stream(_as_stored(findings), lake.metrics(USER_SUSPICIONS.name), every)
+    target = lake.metrics(USER_SUSPICIONS.name)
+    hours = closed_windows(payments, USER_SUSPICIONS, settle_state(payments.sparkSession, USER_SUSPICIONS, target))
+    return append_stream(_as_stored(hours.filter("is_suspicious")), target, every)
+
+
+def publish_sessions(payments: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
+    """Append each user's sessions once, as they close on a stream of clean payments that have a ``record_id``."""
+    memory = Carryover(f"{lake.sessions.checkpoint}/open")
+
+    def publish(increment: DataFrame, number: int) -> None:
+        sessions = closed_sessions(increment, number, memory)
+        lake.sessions.put_increment(sessions.withColumn("session_date", utc_date("session_end")), number)
+
+    return handle_backlogs(keep_timed(payments).select(*SESSION_INPUTS), publish, lake.sessions, every)
 
 
 def rebuild_metrics(payments: DataFrame, table: MetricTable, lake: Lake) -> None:
@@ -64,7 +81,7 @@ def restate_gold(payments: DataFrame, lake: Lake) -> DataFrame:
     target = lake.repairs(GOLD.name) if gold.is_streamed(payments.sparkSession) else gold
     changes = checkpointed(restated_groups(payments))
     # A group only ever gains payments, so their number serves as its version.
-    upsert(target, _as_stored(changes.select(*GOLD.columns)), GOLD.key, ["transaction_count"])
+    upsert(target, _as_stored(changes.select(*GOLD.columns)), GOLD.key, ["transaction_count"], rows_move=False)
     return changes
 
 

@@ -39,14 +39,14 @@ def device_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fraud_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the payment stream by rules and velocity, and return the stored scored payments."""
     lake = new_lake(spark)
-    finish(fraud.score_stream(payment_stream(spark, data_dir), lake))
+    finish(*fraud.score_stream(payment_stream(spark, data_dir), lake))
     return lake.scored.read(spark).select(*rules.SCORED_COLUMNS)
 
 
 def high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the payment stream, and return the alerts that it raised for HIGH and CRITICAL payments."""
     lake = new_lake(spark)
-    finish(fraud.score_stream(payment_stream(spark, data_dir), lake))
+    finish(*fraud.score_stream(payment_stream(spark, data_dir), lake))
     return lake.alerts.read(spark).select(*rules.ALERT_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from tillwatch.jobs import metrics
 from tillwatch.operators import kpis, profiles, sketches
 from tillwatch.operators.silver import EVENT_TIME, keep_valid
 from tillwatch.plans.inputs import landed_payments, new_lake, payment_history, payment_stream
+from tillwatch.sources.tables import INCREMENT
 from tillwatch.streaming.replay import daily_loads
 from tillwatch.streaming.sinks import finish
 
@@ -74,6 +75,13 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.read_metrics(spark, kpis.TOTALS, lake)
 
 
+def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut each user's payments into sessions at pauses of over half an hour, and return those that are over."""
+    lake = new_lake(spark)
+    finish(*metrics.publish_sessions(payment_stream(spark, data_dir), lake))
+    return lake.sessions.read(spark).drop(*lake.sessions.partition_by, INCREMENT)
+
+
 def merchant_fraud_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten merchants with the most fraudulent payments."""
     return profiles.most_defrauded_merchants(payment_history(spark, data_dir))

@@ -8,10 +8,11 @@ from pyspark.sql import SparkSession
 # Applied only where neither the cluster nor the caller has chosen a value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs the next stage a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this type has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+# Applied in the same way to every stream, whichever session starts it.
+STREAM_DEFAULTS = {
     # Stream state grows with the number of open keys and belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,25 +1,50 @@
-"""Dropping repeated payments from a stream."""
+"""Dropping repeated payments from a stream.
+
+``dropDuplicates`` would keep any one of the copies in an increment, and send all copies of an id to one task. Here the
+state holds no payment, only each id with two numbers, and each increment picks its earliest copies as a batch does.
+Ids are never forgotten, because a repeat may come at any time.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import probably_with_keys_of
 from tillwatch.operators.silver import ARRIVAL_ORDER
 
+_ID = "transaction_id"
+
+
+def with_tallies(payments: DataFrame) -> DataFrame:
+    """A stream, to run in update mode, of the payments and of what is known so far about each of their ids."""
+    tallies = payments.groupBy(_ID).agg(F.count("*").alias("copies"), F.min("received_at").alias("first_received"))
+    return payments.select(_ID, F.struct("*").alias("payment")).unionByName(tallies, allowMissingColumns=True)
 
-def first_copies(payments: DataFrame) -> DataFrame:
-    """Each payment's first copy, in the increment in which it arrives. The stream must run in update mode.
 
-    ``dropDuplicates`` would keep any one of the copies in an increment. Here the state holds each id's earliest
-    copy with the time of its increment, and a copy passes only while that increment is the current one. Ids are
-    never forgotten, because a repeat may come at any time.
+def earliest_copies(tallied: DataFrame) -> DataFrame:
+    """From an increment of :func:`with_tallies`, each id's earliest copy in it.
+
+    It ``is_new`` if the increment holds all copies so far, and else ``is_rival`` if none was received before it.
     """
-    others = [name for name in payments.columns if name not in ("transaction_id", *ARRIVAL_ORDER)]
-    copy = F.struct(F.current_timestamp().alias("increment_time"), *ARRIVAL_ORDER, *others)
-    return (
-        payments.select("transaction_id", copy.alias("copy"))
-        .groupBy("transaction_id")
-        .agg(F.min("copy").alias("first"))
-        .filter(F.col("first.increment_time") == F.current_timestamp())
-        .select("transaction_id", "first.*")
-        .select(*payments.columns)
+    arrival = F.when(F.col("payment").isNotNull(), F.struct(*[F.col("payment")[name] for name in ARRIVAL_ORDER]))
+    copies = tallied.groupBy(_ID).agg(
+        F.min_by("payment", arrival).alias("payment"),
+        (F.count("payment") == F.max("copies")).alias("is_new"),
+        F.max("first_received").alias("first_received"),
     )
+    is_rival = ~F.col("is_new") & (F.col("payment.received_at") == F.col("first_received"))
+    return copies.select("payment.*", "is_new", is_rival.alias("is_rival"))
+
+
+def refuse_earlier_copies(rivals: DataFrame, read_admitted: Callable[[], DataFrame]) -> None:
+    """Fail if a rival comes before the admitted copy, instead of being that copy sent again."""
+    if rivals.isEmpty():
+        return
+    arrival = F.struct(*ARRIVAL_ORDER)
+    admitted = probably_with_keys_of(read_admitted(), rivals, [_ID]).select(_ID, arrival.alias("admitted"))
+    if earlier := rivals.join(admitted, _ID).filter(arrival < F.col("admitted")).select(_ID).first():
+        raise ValueError(
+            f"payment {earlier[_ID]} is out of order: a later copy of it has been admitted already. "
+            "Deliver files in the order of received_at, or read a backlog without a bound on files."
+        )

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwatch.session import one_machine_defaults, temporary_defaults
+from tillwatch.session import STREAM_DEFAULTS, one_machine_defaults, temporary_defaults
 from tillwatch.sources.tables import Table
 
 # Receives the rows and number of an increment. After a failure it may receive the same increment again.
@@ -20,7 +20,7 @@ def append_stream(rows: DataFrame, table: Table, every: str | None = None) -> St
     """Append a stream to a table, exactly once. The rows may have columns that the table still lacks."""
     table.reserve_for_stream(rows.sparkSession)
     table.widen(rows)
-    writer = rows.writeStream.format(table.format).partitionBy(*table.partition_by)
+    writer = table.arranged(rows).writeStream.format(table.format).partitionBy(*table.partition_by)
     return _start(rows.sparkSession, writer.options(path=table.path, mergeSchema=True), table, every)
 
 
@@ -32,6 +32,26 @@ def handle_increments(
     return _start(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(handler), table, every)
 
 
+def handle_backlogs(
+    rows: DataFrame, handler: IncrementHandler, table: Table, every: str | None = None
+) -> list[StreamingQuery]:
+    """Like :func:`handle_increments`, but all that is waiting reaches the handler at once, however the source cuts it.
+
+    One stream copies the source into an intake table, and has caught up before a second one reads from there.
+    """
+    spark, intake = rows.sparkSession, Table(f"{table.checkpoint}/intake")
+    table.reserve_for_stream(spark)
+    finish(append_stream(rows, intake))
+    feeders = [append_stream(rows, intake, every)] if every else []
+    return [*feeders, handle_increments(intake.stream(spark), handler, table, every)]
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a stream that starts now divides its state."""
+    with temporary_defaults(spark, one_machine_defaults(spark)):
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     try:
@@ -47,5 +67,5 @@ def finish(*queries: StreamingQuery) -> None:
 def _start(spark: SparkSession, writer: DataStreamWriter, table: Table, every: str | None) -> StreamingQuery:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A stream copies the session's settings as it starts, so the caller's session can be left as it was.
-    with temporary_defaults(spark, one_machine_defaults(spark)):
+    with temporary_defaults(spark, STREAM_DEFAULTS | one_machine_defaults(spark)):
         return timed.option("checkpointLocation", table.checkpoint).start()

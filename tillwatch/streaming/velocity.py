@@ -1,86 +1,127 @@
-"""Velocity across the increments of a stream.
-
-Keyed state would send all payments of a busy account through one task. Instead, counts per user and second are
-kept in tables beside the stream's checkpoint, and each increment is counted by the batch operators, which split
-such an account. Every write is tied to its increment, so a replayed increment counts nothing twice.
-"""
+"""Velocity across the increments of a stream, from remembered counts per user and second."""
 
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import SECONDS_PER_DAY
-from tillwatch.operators.joins import with_keys_of
+from tillwatch.concurrency import run_side_by_side
+from tillwatch.functions.times import MICROS_PER_SECOND
+from tillwatch.operators.joins import probably_with_keys_of
 from tillwatch.operators.silver import EVENT_TIME, keep_timed
 from tillwatch.operators.velocity import (
+    BLOCK_SECONDS,
     IN_TIME_SECONDS,
     LOOKBACK_SECONDS,
     add_activity,
     block_of,
+    event_second,
     is_in_time,
     set_velocity,
     user_activity,
     with_arrival_velocity,
     with_velocity,
 )
-from tillwatch.sources.tables import INCREMENT, Table
+from tillwatch.streaming.memory import Archive, Carryover
+
+# A payment counts for those that arrive up to at least so many days after it.
+RETENTION_DAYS = 90
+# Payments that are scattered over more blocks of time than this would leave little to skip.
+_MAX_LISTED_BLOCKS = 2_000
 
 
 @dataclass(frozen=True)
 class EventHistory:
-    """Counts each payment against its own increment and all earlier ones, however late it is."""
+    """Counts each payment against all that have arrived when its turn comes, however late it is.
 
-    path: str
+    Its turn comes when the latest event time has passed it by ``wait_seconds``, or at once without a wait. Event
+    times ahead of the clock count as the present, so that one sender's fast clock cannot end the wait for all.
+    """
 
-    def count(self, payments: DataFrame, increment: int) -> DataFrame:
-        """Remember the increment and add its velocity, which is null without an event time."""
-        history = Table(self.path, ("day",))
-        history.put_increment(user_activity(keep_timed(payments)).withColumn("day", _day()), increment)
-        activity = history.read_partitions(payments.sparkSession, INCREMENT, [increment]).drop("day", INCREMENT)
+    path: str
+    wait_seconds: int | None = None
+
+    def advance(self, payments: DataFrame, increment: int, publish: Callable[[DataFrame], None]) -> None:
+        """Remember the increment, and publish the payments that are due with their velocity, null without a time."""
+        spark, waiting = payments.sparkSession, Carryover(f"{self.path}/waiting")
+        before = waiting.facts_before(spark, increment)
+        held = payments.unionByName(waiting.after(increment - 1).read(spark)) if before.get("waits") else payments
+        turn = self._turn(payments, increment, waiting)
+        is_due = event_second() <= turn["due_until"] if turn["waits"] else F.lit(True)
+        activity = user_activity(keep_timed(payments))
+        steps = [
+            lambda: publish(self._counted(held.filter(is_due), activity, increment)),
+            lambda: self._remember(activity, increment),
+        ]
+        if turn["waits"]:
+            steps.append(lambda: waiting.after(increment).overwrite(held.filter(~is_due).hint("rebalance")))
+        run_side_by_side(spark, lambda step: step(), steps)
+
+    @property
+    def _archive(self) -> Archive:
+        return Archive(f"{self.path}/activity")
+
+    def _turn(self, payments: DataFrame, increment: int, waiting: Carryover) -> dict:
+        """Which payments are due. That depends on the clock, so a replay keeps to what was decided at first."""
+        spark = payments.sparkSession
+        if (decided := waiting.facts_before(spark, increment + 1)) and decided["number"] == increment:
+            return decided
+        limits = [waiting.facts_before(spark, increment).get("due_until")]
+        if self.wait_seconds and (latest := payments.agg(F.max(F.unix_seconds(EVENT_TIME))).first()[0]) is not None:
+            limits.append(min(latest, int(time.time())) - self.wait_seconds)
+        due_until = max((limit for limit in limits if limit is not None), default=None)
+        turn = {"number": increment, "due_until": due_until, "waits": bool(self.wait_seconds) and due_until is not None}
+        waiting.note(spark, increment, **turn)
+        return turn
+
+    def _remember(self, activity: DataFrame, increment: int) -> None:
+        dated = activity.withColumns({"block": block_of("second"), "recorded": F.current_date()})
+        self._archive.add(dated, increment, "block", keep=F.col("recorded") >= F.current_date() - RETENTION_DAYS)
+
+    def _counted(self, due: DataFrame, activity: DataFrame, increment: int) -> DataFrame:
         if increment > 0:
-            activity = add_activity(activity, _within_reach(history, activity, increment))
+            activity = add_activity(activity, self._within_reach(due, increment).select(*activity.columns))
         count = F.when(F.col(EVENT_TIME).isNotNull(), F.col("tx_count_30min"))
-        return set_velocity(with_velocity(payments, activity), count)
+        return set_velocity(with_velocity(due, activity), count)
 
-
-def _day() -> Column:
-    return F.floor(F.col("second") / SECONDS_PER_DAY)
-
-
-def _within_reach(history: Table, activity: DataFrame, increment: int) -> DataFrame:
-    """The earlier activity of the users and blocks that the new frames touch. Other days are not read."""
-    frame_ends = F.explode(F.array(F.col("second") - LOOKBACK_SECONDS, F.col("second")))
-    reached = activity.select("user_id", frame_ends.alias("second"))
-    days = [day for (day,) in reached.select(_day()).distinct().collect()]
-    blocks = reached.select("user_id", block_of("second").alias("block")).distinct()
-    earlier = history.read_partitions(activity.sparkSession, "day", days).filter(F.col(INCREMENT) < increment)
-    within = with_keys_of(earlier.withColumn("block", block_of("second")), blocks, ["user_id", "block"])
-    return within.select(*activity.columns)
+    def _within_reach(self, due: DataFrame, increment: int) -> DataFrame:
+        """The earlier activity of the due payments' users. The scan skips the blocks that no frame touches."""
+        earlier = self._archive.before(due.sparkSession, increment)
+        blocks = keep_timed(due).select(block_of(event_second())).distinct().take(_MAX_LISTED_BLOCKS + 1)
+        if len(blocks) <= _MAX_LISTED_BLOCKS:
+            touched = {block - back for (block,) in blocks for back in (0, BLOCK_SECONDS)}
+            earlier = earlier.filter(F.col("block").isin(touched))
+        return probably_with_keys_of(earlier, due, ["user_id"])
 
 
 @dataclass(frozen=True)
-class ArrivalHistory:
+class ArrivalHistory(Carryover):
     """Counts each payment that came in time against those received no later. Increments must come in that order.
 
     A payment in time is at most ten minutes old, so nothing more than forty minutes before the latest arrival can
     matter again, and it is forgotten.
     """
 
-    path: str
-
-    def after(self, increment: int) -> Table:
-        """What is remembered after an increment. Two tables take turns, so a replay finds its input intact."""
-        return Table(f"{self.path}/{increment % 2}")
+    check_order: bool = True
 
     def count(self, payments: DataFrame, increment: int) -> DataFrame:
         """Remember the increment and add ``in_time`` and its velocity."""
-        earlier = self.after(increment - 1).read(payments.sparkSession) if increment > 0 else None
-        known = user_activity(payments.filter(is_in_time()))
-        if earlier is not None:
-            known = add_activity(known, earlier)
-        latest_arrival = payments.agg(F.max(F.unix_seconds("received_at"))).first()[0]
-        if latest_arrival is not None:
-            known = known.filter(F.col("second") >= latest_arrival - IN_TIME_SECONDS - LOOKBACK_SECONDS)
+        spark, timely, arrival = payments.sparkSession, payments.filter(is_in_time()), F.unix_micros("received_at")
+        first, last = timely.agg(F.min(arrival), F.max(arrival)).first()
+        latest = self.facts_before(spark, increment).get("latest_arrival")
+        if self.check_order and None not in (first, latest) and first <= latest:
+            raise ValueError(
+                f"increment {increment} is out of order: it holds a payment that was not received after all earlier "
+                "ones. Deliver files in the order of received_at, or read a backlog without a bound on files."
+            )
+        latest = max((micros for micros in (latest, last) if micros is not None), default=None)
+
+        earlier = self.after(increment - 1).read(spark) if increment > 0 else None
+        known = user_activity(timely) if earlier is None else add_activity(user_activity(timely), earlier)
+        if latest is not None:
+            known = known.filter(F.col("second") >= latest // MICROS_PER_SECOND - IN_TIME_SECONDS - LOOKBACK_SECONDS)
         self.after(increment).overwrite(known)
+        self.note(spark, increment, latest_arrival=latest)
         return with_arrival_velocity(payments, earlier)

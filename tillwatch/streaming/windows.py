@@ -1,38 +1,82 @@
 """Metric tables on a stream, with exact distinct counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.kpis import Aggregate, Distinct, MetricTable
+from tillwatch.functions.times import MICROS_PER_SECOND
+from tillwatch.operators.kpis import Aggregate, Derived, Distinct, MetricTable
 from tillwatch.operators.silver import EVENT_TIME, keep_timed
+from tillwatch.sources import files
+from tillwatch.sources.tables import Table
+from tillwatch.streaming.sinks import state_partitions
 
+# Spark takes every window before 1970 as closed. So time is moved on by two thousand years while it is windowed.
+_SHIFT_MINUTES = 2_000 * 366 * 24 * 60
+# A table with groups spreads over the cluster by them. Its busiest group may then hold the share of a few partitions.
+_PARTITIONS_PER_BUCKET = 8
 
-def closed_windows(payments: DataFrame, table: MetricTable) -> DataFrame:
+
+def closed_windows(payments: DataFrame, table: MetricTable, buckets: int) -> DataFrame:
     """Each window's rows once, when the latest event time has passed its end by the table's waiting time.
 
     Payments for a window that has closed are ignored.
 
-    Streams have no distinct aggregate, and a set per group would put all users of an hour into one row of state.
-    So two aggregations are chained. The first keeps a small row per group and distinct value, spread over the
-    cluster by that value, and one more per group for the ordinary aggregates. When the window closes, the second
-    counts the former and passes on the latter.
+    Streams have no distinct aggregate, and one set per group would put all users of an hour into one row of state.
+    So the values are dealt by their hash into ``buckets`` sets, whose sizes are added when the window closes. A group
+    never has more rows of state than that. Bucket 0 sees every payment, and gives the ordinary aggregates.
     """
-    timed = keep_timed(payments).withWatermark(EVENT_TIME, f"{table.wait_minutes} minutes")
+    step = table.slide_minutes or table.minutes
+    shift = _SHIFT_MINUTES // step * step * 60 * MICROS_PER_SECOND
+    timed = keep_timed(payments).withColumn(EVENT_TIME, _later(EVENT_TIME, shift))
+    timed = timed.withWatermark(EVENT_TIME, f"{table.wait_minutes} minutes")
     aggregates, distinct = table.of_kind(Aggregate), table.of_kind(Distinct)
     measures = [value.alias(name) for name, value in aggregates.items()]
-    if not distinct:
-        return table.finish(timed.groupBy(table.windows(), *table.group_by).agg(*measures))
-
-    facet = F.col("facet")
-    values = {name: F.when(facet == number, value) for number, (name, value) in enumerate(distinct.items(), start=1)}
-    facets = (
-        timed.withColumn("facet", F.explode(F.lit(list(range(len(distinct) + 1)))))
-        .withColumns(values)
-        .groupBy(table.windows(), *table.group_by, "facet", *distinct)
-        .agg(*measures)
-    )
-    groups = facets.groupBy("window", *table.group_by).agg(
-        *[F.max(F.when(facet == 0, F.col(name))).alias(name) for name in aggregates],
-        *[F.count(name).alias(name) for name in distinct],
-    )
-    return table.finish(groups)
+
+    if buckets == 1 or not distinct:
+        sizes = [_set_size(value).alias(name) for name, value in distinct.items()]
+        groups = timed.groupBy(table.windows(), *table.group_by).agg(*measures, *sizes)
+    else:
+        bucket, homes = F.col("bucket"), {name: F.pmod(F.hash(value), buckets) for name, value in distinct.items()}
+        sizes = [_set_size(F.when(bucket == homes[name], value)).alias(name) for name, value in distinct.items()]
+        groups = (
+            timed.withColumn("bucket", F.explode(F.array_distinct(F.array(F.lit(0), *homes.values()))))
+            .groupBy(table.windows(), *table.group_by, "bucket")
+            .agg(*measures, *sizes)
+            .groupBy("window", *table.group_by)
+            .agg(
+                *[F.max(F.when(bucket == 0, F.col(name))).alias(name) for name in aggregates],
+                *[F.sum(name).alias(name) for name in distinct],
+            )
+        )
+    bounds = [_later(f"window.{bound}", -shift).alias(bound) for bound in ("start", "end")]
+    return table.finish(groups.withColumn("window", F.struct(*bounds)))
+
+
+def settle_state(spark: SparkSession, table: MetricTable, target: Table) -> int:
+    """The number of buckets for the stream that writes ``target``: chosen at its first start, and then kept.
+
+    Open windows have not seen their earlier payments under a new aggregate, so a change to anything but the derived
+    metrics is refused here, before the table is touched.
+    """
+    target.reserve_for_stream(spark)
+    kept = [f"{name} = {metric}" for name, metric in table.metrics.items() if not isinstance(metric, Derived)]
+    layout = [table.minutes, table.slide_minutes, list(table.group_by), kept]
+    note = f"{target.checkpoint}/layout.json"
+    if settled := files.read_note(spark, note):
+        if settled["layout"] != layout:
+            raise ValueError(
+                f"the stream into {target.path} can only gain derived metrics. For other windows, groups or "
+                "aggregates, publish the table under a new name; it is then filled from the start of the stream."
+            )
+        return settled["buckets"]
+    buckets = max(1, state_partitions(spark) // (_PARTITIONS_PER_BUCKET if table.group_by else 1))
+    files.write_note(spark, note, {"layout": layout, "buckets": buckets})
+    return buckets
+
+
+def _later(instant: str, micros: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(instant) + micros)
+
+
+def _set_size(value: Column) -> Column:
+    return F.size(F.collect_set(value)).cast("bigint")
