@@ -5,7 +5,7 @@ A text without words gets a vector of zeros, which scores 0 against every query.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.text import words
 
 SENTENCE_DIMENSIONS = 384
-# Words are hashed into this many terms, which bounds the table of their weights.
-_TERMS = 2**18
+# Words are hashed into this many terms by default, which bounds the table of their weights.
+TERMS = 2**18
 # Each term adds to this many dimensions, so that two terms hardly ever share all of theirs.
 _PLACES_PER_TERM = 4
 
@@ -40,14 +40,14 @@ class TermEncoder:
     weights: PipelineModel
 
     @classmethod
-    def fit(cls, texts: DataFrame) -> "TermEncoder":
-        """Learn how rare each word is in a corpus."""
-        terms = HashingTF(inputCol="words", outputCol="present", numFeatures=_TERMS, binary=True)
+    def fit(cls, texts: DataFrame, terms: int = TERMS) -> Self:
+        """Learn how rare each word is in a corpus. ``terms`` should be well above the number of its distinct words."""
+        hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=terms, binary=True)
         rarity = IDF(inputCol="present", outputCol="weighted")
-        return cls(Pipeline(stages=[terms, rarity]).fit(texts.select(words("text").alias("words"))))
+        return cls(Pipeline(stages=[hashing, rarity]).fit(texts.select(words("text").alias("words"))))
 
     @classmethod
-    def load(cls, folder: str) -> "TermEncoder":
+    def load(cls, folder: str) -> Self:
         """The encoder saved in a folder."""
         return cls(PipelineModel.load(folder))
 
@@ -57,10 +57,29 @@ class TermEncoder:
 
     def encode(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``vector``."""
-        kept = texts.drop("text").columns
-        weighted = self.weights.transform(texts.withColumn("words", words("text")))
+        count = self.weights.stages[0].getNumFeatures()
+        return _vectorize(self._weighted(texts), texts.drop("text").columns, F.col("terms"), lambda: _projection(count))
+
+    def _weighted(self, texts: DataFrame) -> DataFrame:
         terms = F.unwrap_udt("weighted")
-        return _vectorize(weighted, kept, F.struct(terms["indices"], terms["values"]), _term_projection)
+        weighted = self.weights.transform(texts.withColumn("words", words("text")))
+        return weighted.withColumn("terms", F.struct(*[terms[part].alias(part) for part in ("indices", "values")]))
+
+
+class SparseTermEncoder(TermEncoder):
+    """The same weights without the projection and its noise. A vector is a list of ``term`` and ``weight``."""
+
+    def encode(self, texts: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``vector``."""
+        weights = F.transform("terms.values", lambda rarity: rarity + 1)
+        units = F.aggregate(
+            weights,
+            F.lit(0.0),
+            lambda squares, weight: squares + weight * weight,
+            lambda squares: F.transform(weights, lambda weight: weight / F.sqrt(squares)),
+        )
+        vector = F.arrays_zip(F.col("terms.indices").alias("term"), units.alias("weight"))
+        return self._weighted(texts).select(*texts.drop("text").columns, vector.alias("vector"))
 
 
 @dataclass(frozen=True)
@@ -92,9 +111,9 @@ def sentence_transformer(name: str) -> PassageEncoder:
     return PassageEncoder(load_model)
 
 
-def _term_projection() -> Callable[[pa.Array], np.ndarray]:
+def _projection(term_count: int) -> Callable[[pa.Array], np.ndarray]:
     # The legacy generator is frozen, so stored vectors and later queries agree across NumPy versions.
-    draws = np.random.RandomState(0).randint(0, 2 * SENTENCE_DIMENSIONS, (_PLACES_PER_TERM, _TERMS))
+    draws = np.random.RandomState(0).randint(0, 2 * SENTENCE_DIMENSIONS, (_PLACES_PER_TERM, term_count))
     places, signs = draws // 2, draws % 2 * 2 - 1
 
     def project(sparse: pa.Array) -> np.ndarray:

@@ -100,8 +100,9 @@ def rank_hits(found: DataFrame, k: int) -> DataFrame:
 
 
 def _item_bytes(corpus: DataFrame) -> Column:
-    is_words = dict(corpus.dtypes)["item"] == "array<string>"
-    return 8 * (F.size("item") + 1) + (F.octet_length(F.array_join("item", "")) if is_words else 0)
+    kind = dict(corpus.dtypes)["item"]
+    spelling = F.octet_length(F.array_join("item", "")) if kind == "array<string>" else 0
+    return (16 if "struct" in kind else 8) * (F.size("item") + 1) + spelling
 
 
 def _search_broadcast(queries: DataFrame, corpus: DataFrame, scorer: type[Scorer], k: int) -> DataFrame:

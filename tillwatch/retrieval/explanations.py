@@ -1,16 +1,18 @@
 """Answers to explanation requests, backed by the notes of the knowledge base."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import is_finite
 from tillwatch.functions.text import words
 from tillwatch.functions.vectors import DIMENSIONS, is_usable_vector
 from tillwatch.functions.wording import HIGH_RISK_ABOVE, explanation_text, query_text
+from tillwatch.operators.joins import attach_salted
 from tillwatch.operators.requests import EXPLAIN
-from tillwatch.retrieval.encoders import Encoder
-from tillwatch.retrieval.exact import TOP_K, hit_rows, with_hits
-from tillwatch.retrieval.scorers import InnerProduct, WordCosine
+from tillwatch.retrieval.encoders import Encoder, SparseTermEncoder
+from tillwatch.retrieval.exact import MAX_BLOCK_BYTES, TOP_K, hit_rows, with_hits
+from tillwatch.retrieval.scorers import InnerProduct, SparseProduct, WordCosine
+from tillwatch.sources.workspace import checkpointed
 
 SOURCES = tuple(f"source_{rank}" for rank in range(1, TOP_K + 1))
 RESPONSE_COLUMNS = ("request_id", "transaction_id", "explanation", *SOURCES, "confidence")
@@ -32,30 +34,33 @@ def notes_by_words(requests: DataFrame, notes: DataFrame, k: int = TOP_K) -> Dat
 
 def notes_by_encoder(requests: DataFrame, vectors: DataFrame, encoder: Encoder, k: int = TOP_K) -> DataFrame:
     """For each request with an amount and a merchant, the ``k`` closest of the documents that ``encoder`` embedded."""
-    queries = encoder.encode(_query_texts(requests)).withColumnRenamed("vector", "query")
-    corpus = vectors.select(F.col("doc_id").alias("id"), F.col("vector").alias("item"))
-    return hit_rows(with_hits(queries, corpus, InnerProduct, k), "doc_id")
+    return hit_rows(_with_encoded_hits(_query_texts(requests), vectors, encoder, k), "doc_id")
 
 
 def explain(requests: DataFrame, notes: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """The response to each valid request: a risk sentence, the closest notes, and a confidence from their scores."""
-    valid = EXPLAIN.accepted(requests).select(
-        "request_id", "transaction_id", explanation_text().alias("explanation"), "query_vector"
-    )
-    scores = F.col("hits.score")
-    mean = F.try_divide(F.aggregate(scores, F.lit(0.0), lambda total, score: total + score), F.size(scores))
-    confidence = F.when(F.size(scores) > 0, F.least(mean / FULL_CONFIDENCE_SCORE, F.lit(1.0)))
-    sources = {name: F.get("hits", place)["id"] for place, name in enumerate(SOURCES)}
-    searched = _with_note_hits(valid, notes, TOP_K, dimensions)
-    return searched.withColumns({**sources, "confidence": confidence}).select(*RESPONSE_COLUMNS)
+    return _responses(_with_note_hits(_worded(requests, F.col("query_vector")), notes, TOP_K, dimensions))
+
+
+def explain_by_words(requests: DataFrame, vectors: DataFrame, encoder: Encoder) -> DataFrame:
+    """Like :func:`explain`, with the notes that are closest to the request's own words under ``encoder``."""
+    return _responses(_with_encoded_hits(_worded(requests, query_text().alias("text")), vectors, encoder, TOP_K))
 
 
-def with_source_texts(responses: DataFrame, notes: DataFrame) -> DataFrame:
-    """Add ``sources``, the texts of the cited notes in rank order."""
-    cited = responses
+def with_source_texts(responses: DataFrame, notes: DataFrame, max_broadcast_bytes: int = MAX_BLOCK_BYTES) -> DataFrame:
+    """Add ``sources``, the texts of the cited notes in rank order.
+
+    A few notes are cited by most responses. So the texts are broadcast if they measure small, and else salted.
+    """
+    size = notes.agg(F.sum(F.coalesce(F.octet_length("doc_text"), F.lit(0)) + 16)).first()[0] or 0
+    cited = responses = responses if size <= max_broadcast_bytes else checkpointed(responses)
     for source in SOURCES:
         texts = notes.select(F.col("doc_id").alias(source), F.col("doc_text").alias(f"{source}_text"))
-        cited = cited.join(texts, source, "left")
+        if size <= max_broadcast_bytes:
+            cited = cited.join(F.broadcast(texts), source, "left")
+        else:
+            counted = texts.join(responses.groupBy(source).count(), source)
+            cited = attach_salted(cited, counted, source, size="count", salt_by="request_id").drop("count")
     texts = F.slice(F.array(*[f"{source}_text" for source in SOURCES]), 1, F.size(F.array_compact(F.array(*SOURCES))))
     return cited.select(*responses.columns, texts.alias("sources"))
 
@@ -78,6 +83,25 @@ def source_usage(requests: DataFrame, notes: DataFrame, dimensions: int = DIMENS
     return catalogue.join(usage, "doc_id", "left").fillna(0, subset=list(counts))
 
 
+def _worded(requests: DataFrame, query: Column) -> DataFrame:
+    explanation = explanation_text().alias("explanation")
+    return EXPLAIN.accepted(requests).select("request_id", "transaction_id", explanation, query)
+
+
+def _responses(searched: DataFrame) -> DataFrame:
+    scores = F.col("hits.score")
+    mean = F.try_divide(F.aggregate(scores, F.lit(0.0), lambda total, score: total + score), F.size(scores))
+    confidence = F.when(F.size(scores) > 0, F.least(mean / FULL_CONFIDENCE_SCORE, F.lit(1.0)))
+    sources = {name: F.get("hits", place)["id"] for place, name in enumerate(SOURCES)}
+    return searched.withColumns({**sources, "confidence": confidence}).select(*RESPONSE_COLUMNS)
+
+
+def _with_encoded_hits(texts: DataFrame, vectors: DataFrame, encoder: Encoder, k: int) -> DataFrame:
+    queries = encoder.encode(texts).withColumnRenamed("vector", "query")
+    corpus = vectors.select(F.col("doc_id").alias("id"), F.col("vector").alias("item"))
+    return with_hits(queries, corpus, SparseProduct if isinstance(encoder, SparseTermEncoder) else InnerProduct, k)
+
+
 def _query_texts(requests: DataFrame) -> DataFrame:
     worded = requests.filter(is_finite("amount") & F.col("merchant").isNotNull())
     return worded.select("request_id", query_text().alias("text"))

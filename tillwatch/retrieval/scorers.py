@@ -1,6 +1,6 @@
 """What a task does with one bounded block of a corpus: score queries against it and keep the best.
 
-A block is an Arrow table of ``id`` and ``item``, where an item is a vector or a list of words.
+A block is an Arrow table of ``id`` and ``item``, where an item is a vector, a list of words or a sparse vector.
 """
 
 from abc import ABC, abstractmethod
@@ -81,18 +81,51 @@ class WordCosine(Scorer):
         vocabulary, words, rows, counts, squares = _count_words(queries)
         # Unknown words share one more code, under which no item is listed.
         words = pc.index_in(vocabulary, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()[words]
-        starts, sizes = self.starts[words], np.diff(self.starts)[words]
-        listings = np.arange(sizes.sum()) + np.repeat(starts - (sizes.cumsum() - sizes), sizes)
-        products = np.bincount(
-            np.repeat(rows * len(self.ids), sizes) + self.items[listings],
-            np.repeat(counts, sizes) * self.counts[listings],
-            len(queries) * len(self.ids),
-        ).reshape(len(queries), -1)
+        asked = (rows, self.starts[words], np.diff(self.starts)[words], counts)
+        products = _sparse_products(*asked, self.items, self.counts, (len(queries), len(self.ids)))
         cosines = products / np.sqrt(np.maximum(np.outer(squares, self.squares), 1))
         rows, items = np.nonzero((cosines >= _kth_highest(cosines, k)) & (products > 0))
         return rows, items, cosines[rows, items]
 
 
+class SparseProduct(Scorer):
+    """The inner product of lists of ``term`` and ``weight``."""
+
+    def __init__(self, block: pa.Table) -> None:
+        super().__init__(block)
+        items, terms, weights = _entries(block["item"].combine_chunks())
+        order = np.argsort(terms, kind="stable")
+        self.items, self.terms, self.weights = items[order], terms[order], weights[order]
+
+    def _shortlist(self, queries: pa.Array, k: int) -> Pairs:
+        rows, terms, weights = _entries(queries)
+        starts, stops = (np.searchsorted(self.terms, terms, side) for side in ("left", "right"))
+        asked = (rows, starts, stops - starts, weights)
+        products = _sparse_products(*asked, self.items, self.weights, (len(queries), len(self.ids)))
+        rows, items = np.nonzero(products >= _kth_highest(products, k))
+        return rows, items, products[rows, items]
+
+
+def _entries(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    terms, weights = vectors.flatten().flatten()
+    return np.repeat(np.arange(len(vectors)), vectors.value_lengths()), terms.to_numpy(), weights.to_numpy()
+
+
+def _sparse_products(
+    rows: np.ndarray,
+    starts: np.ndarray,
+    sizes: np.ndarray,
+    weights: np.ndarray,
+    listed_items: np.ndarray,
+    listed_weights: np.ndarray,
+    shape: tuple[int, int],
+) -> np.ndarray:
+    """Queries by items. Each term of a query comes with its row, its stretch of the block's listings and its weight."""
+    listings = np.arange(sizes.sum()) + np.repeat(starts - (sizes.cumsum() - sizes), sizes)
+    cells = np.repeat(rows * shape[1], sizes) + listed_items[listings]
+    return np.bincount(cells, np.repeat(weights, sizes) * listed_weights[listings], shape[0] * shape[1]).reshape(shape)
+
+
 def _kth_highest(scores: np.ndarray, k: int) -> np.ndarray:
     return np.partition(scores, -k, axis=1)[:, [-k]]
 
