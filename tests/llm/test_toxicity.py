@@ -51,7 +51,8 @@ def test_without_both_classes_the_lexicon_stays(spark, labels):
 
 
 def test_labels_on_texts_without_words_teach_no_term(spark):
-    lexicon = learn_lexicon(frame(spark, numbered(ODD_TEXTS)), frame(spark, [(0, 0), (1, 1)], LABELS), start=Lexicon({}))
+    docs, labels = frame(spark, numbered(ODD_TEXTS)), frame(spark, [(0, 0), (1, 1)], LABELS)
+    lexicon = learn_lexicon(docs, labels, start=Lexicon({}))
     assert not lexicon.weights and score_toxicity(frame(spark, [(0, "a")]), lexicon).first().terms == []
 
 
