@@ -2,6 +2,7 @@
 
 import json
 import math
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -11,15 +12,18 @@ from tests import by_hand
 from tests.builders import Inbox, cleaned, payment
 from tests.compare import assert_rows, assert_same_table
 from tillwatch.jobs import training as jobs
-from tillwatch.jobs.serving import predict_stream
+from tillwatch.jobs.serving import predict_stream, predict_with_registry
 from tillwatch.ml import search
 from tillwatch.ml.features import EXTRACT_FEATURES, FEATURES, STATELESS_FEATURES, with_stateless_features
+from tillwatch.ml.history import RunHistory, RunLog
 from tillwatch.ml.learners import Boosting, Forest, Logistic
 from tillwatch.ml.metrics import count_outcomes, with_quality
-from tillwatch.ml.models import FraudModel
+from tillwatch.ml.models import FraudModel, as_examples
+from tillwatch.ml.registry import load_version
+from tillwatch.ml.scaling import Scaler
 from tillwatch.ml.splits import with_folds
 from tillwatch.operators.silver import clean_payments
-from tillwatch.plans import serving, training
+from tillwatch.plans import evaluation, serving, training
 from tillwatch.plans.inputs import payment_history, usable_samples
 from tillwatch.sources.landing import small_frame
 from tillwatch.sources.tables import Table
@@ -132,27 +136,105 @@ def test_random_settings_are_distinct_repeatable_and_from_the_space():
     assert len(search.random_settings(Boosting, {"trees": [1, 2]}, 50)) == 2
 
 
-def test_trials_in_shards_score_like_trials_on_all_rows(toy):
+def test_boosting_trials_on_a_sample_score_like_mllib_on_the_same_rows(toy):
     noisy = (F.col("signal") + F.col("noise") + F.pmod(F.hash("sample_id", F.lit(1)), F.lit(30)) > 75).cast("int")
     settings = [Boosting(trees=trees, max_depth=2, learning_rate=0.2, min_leaf=6) for trees in (1, 6)]
-    settings += [Forest(trees=40, max_depth=depth) for depth in (1, 4)]
 
-    def scores(shard_rows):
-        trials = search.run_trials(toy.withColumn("is_fraud", noisy), settings, TOY_FEATURES, shard_rows=shard_rows)
+    def scores(rows):
+        trials = search.run_trials(toy.withColumn("is_fraud", noisy), settings, TOY_FEATURES, boosting_rows=rows)
         return [trial.mean_f1 for trial in trials]
 
-    on_all_rows, in_one_shard = scores(None), scores(600)
-    assert in_one_shard[:2] == pytest.approx(on_all_rows[:2]), "boosting without sampling draws no random numbers"
-    assert in_one_shard[2:] == pytest.approx(on_all_rows[2:], abs=0.08)
+    on_all_rows = scores(None)
+    assert scores(600) == pytest.approx(on_all_rows), "boosting without sampling draws no random numbers"
+    assert scores(400) == pytest.approx(on_all_rows, abs=0.15)
 
 
-def test_the_rows_of_every_shard_are_judged_once(toy):
+@pytest.mark.parametrize("setting", [Boosting(trees=1, max_depth=1), Forest(trees=3)], ids=lambda setting: setting.name)
+def test_every_row_is_judged_once_in_a_trial(toy, setting):
     rows = toy.withColumn("signal", F.when(F.col("noise") > 8, F.col("is_fraud")).otherwise(0))
-    (trial,) = search.run_trials(rows, [Boosting(trees=1, max_depth=1)], ["signal"], shard_rows=200)
+    (trial,) = search.run_trials(rows, [setting], ["signal"])
     by_signal = with_quality(count_outcomes(with_folds(rows).withColumn("probability", F.col("signal")), ["fold"]))
     assert_rows(by_signal.agg(F.avg("f1_score"), F.stddev_pop("f1_score")), [(trial.mean_f1, trial.std_f1)])
 
 
+def test_the_first_trees_of_a_forest_vote_among_themselves(toy):
+    forest = FraudModel.fit(toy, Forest(trees=7, max_depth=1, max_features="1"), TOY_FEATURES).fitted
+    for row in search._first_trees(forest, 3).transform(as_examples(toy, 600, Scaler.identity(TOY_FEATURES))).take(5):
+        assert row.prediction == pytest.approx(np.mean([tree.predict(row.features) for tree in forest.trees[:3]]))
+
+
+def test_a_forest_depends_neither_on_partitions_nor_on_test_rows(spark, small_data):
+    rows = usable_samples(spark, small_data)
+    train, test = jobs.split_usable(rows)
+    other_train, _ = jobs.split_usable(train.union(test.withColumn("amount", F.lit(1e9))).drop("split").repartition(7))
+    models = [FraudModel.fit(each, Forest(trees=5)) for each in (train, other_train)]
+    assert_same_table(*(model.score(rows) for model in models))
+
+
+def test_two_frauds_can_have_a_leaf_and_the_applied_settings_are_recorded(spark, tmp_path, toy):
+    rows = toy.withColumns({name: (F.col("sample_id") < 2).cast("int") for name in ("signal", "is_fraud")})
+    model = jobs.train_model(rows, Boosting(trees=1, min_split=5), str(tmp_path), ["signal"])
+    assert model.score(rows).filter("prediction = 1").count() == 2
+    card = json.loads((tmp_path / "model.json").read_text())
+    assert [(card[kind]["min_split"], card[kind]["min_leaf"]) for kind in ("settings", "applied")] == [(5, 1), (2, 1)]
+
+
+@pytest.mark.parametrize(
+    "query, models, columns",
+    [
+        (training.train_all_models, [Logistic.name, Forest.name, Boosting.name], []),
+        (training.tune_all_models, ["tuned_gradient_boosting", "tuned_random_forest"], ["settings", "cv_f1"]),
+    ],
+    ids=["trained", "tuned"],
+)
+def test_every_compared_model_beats_every_single_feature(spark, small_data, query, models, columns):
+    comparison = query(spark, small_data).toPandas().set_index("model").loc[models]
+    test = jobs.split_usable(usable_samples(spark, small_data))[1].toPandas()
+    assert list(comparison.columns) == [*columns, "usable_rows", *jobs.METRIC_COLUMNS, "is_best"]
+    assert (comparison.tp + comparison.fn == test.is_fraud.sum()).all()
+    assert (comparison.roc_auc > by_hand.best_feature_auc(test.is_fraud, test[list(FEATURES)])).all()
+    assert list(comparison.index[comparison.is_best]) == [comparison.f1_score.idxmax()]
+
+
+def test_the_feature_with_the_best_single_cut_ranks_high_in_both_models(spark, small_data, samples):
+    def impurity_left(name):
+        below = samples.is_fraud.groupby(samples[name]).agg(["sum", "count"]).cumsum()
+        sides = (below, below.iloc[-1] - below)
+        return sum((side["sum"] * (1 - side["sum"] / side["count"])).fillna(0) for side in sides).min()
+
+    ranking = training.feature_importance(spark, small_data).toPandas()
+    assert ranking.groupby("model").importance.sum().to_dict() == pytest.approx({Forest.name: 1, Boosting.name: 1})
+    assert sorted(ranking.importance_rank) == sorted([*range(1, 9)] * 2)
+    assert ranking[ranking.feature == min(FEATURES, key=impurity_left)].importance_rank.max() <= 3
+
+
+def test_the_history_keeps_every_date_logs_failures_and_takes_a_retry_once(spark, tmp_path, toy):
+    history, good, broken = RunHistory(str(tmp_path / "history")), Forest(trees=2, max_features="all"), Logistic(c=0)
+
+    def train(day, *learners):
+        jobs.train_all(toy, str(tmp_path / "job"), TOY_FEATURES, learners, RunLog(history, date(2024, 3, day)))
+
+    with pytest.raises(ZeroDivisionError):
+        train(4, broken, good)
+    train(4, good)
+    train(11, good)
+    review = jobs.review_history(spark, history).select("run_id", "run_status", "f1_score", "is_best", "model_version")
+    assert_rows(review, [(1, "FAILED", None, False, None), *[(run, "FINISHED", 1.0, True, run - 1) for run in (2, 3)]])
+    assert_rows(history.scores.read(spark).groupBy("run_id").count(), [(2, 120), (3, 120)])
+    assert load_version(spark, history.registry, 1).learner == good
+
+
+def test_new_runs_follow_the_old_ones_which_keep_their_versions(spark, tiny_data):
+    runs = training.training_run_history(spark, tiny_data).toPandas().set_index("run_id").sort_index()
+    old = evaluation.deployment_gate(spark, tiny_data).toPandas().set_index("run_id")[["f1_score", "model_version"]]
+    assert runs.loc[old.index, list(old.columns)].equals(old)
+    earlier, new = runs.iloc[:-3], runs.iloc[-3:]
+    assert set(earlier.index[earlier.is_best]) == set(evaluation.best_model(spark, tiny_data).toPandas().run_id)
+    assert list(new.model_name) == [Logistic.name, Forest.name, Boosting.name] and new.is_best.sum() == 1
+    assert set(new.round_date) == {earlier.round_date.max() + timedelta(days=7)}
+    assert set(new.tp + new.fp + new.fn + new.tn) == {jobs.split_usable(usable_samples(spark, tiny_data))[1].count()}
+
+
 def test_tuning_records_every_trial_and_gives_a_tie_to_boosting(spark, tmp_path, toy):
     grid, space = {"trees": [5], "max_depth": [2, None], "max_features": ["all"]}, {"trees": [1, 2, 3]}
     comparison = jobs.tune_all(toy, str(tmp_path), TOY_FEATURES, grid, space, boosting_trials=3)
@@ -179,7 +261,26 @@ def test_retraining_registers_a_passing_run_once_and_a_failing_run_never(spark,
     runs = [(telling, 1), (telling, 1), (alike, 2)]
     verdicts = [jobs.retrain(rows, str(tmp_path), run, learner=Forest(trees=5)).first().deploy for rows, run in runs]
     assert verdicts == [True, True, False]
-    assert_rows(Table(f"{tmp_path}/registry").read(spark).select("run_id", "model_version"), [(1, 1)])
+    registry, predictions = jobs.weekly_registry(str(tmp_path)), Table(f"{tmp_path}/predictions")
+    assert_rows(registry.read(spark).select("run_id", "model_version"), [(1, 1)])
+
+    unlabelled = cleaned(spark, [payment(1, amount=11.0, is_fraud=None), payment(2, None)])
+    for source, expected in [(registry, [(1, 1), (1, None)]), (Table(f"{tmp_path}/empty"), [(None, None)] * 2)]:
+        predict_with_registry(unlabelled, source, predictions)
+        assert_rows(predictions.read(spark).select("model_version", "prediction"), expected)
+    with pytest.raises(LookupError, match="no version 2"):
+        predict_with_registry(unlabelled, registry, predictions, version=2)
+
+
+def test_every_payment_is_scored_exactly_if_the_weekly_model_is_deployed(spark, small_data):
+    scored = serving.registered_model_scoring(spark, small_data).toPandas()
+    deploy = training.weekly_retrain(spark, small_data).first().deploy
+    assert len(scored) == payment_history(spark, small_data).count()
+    assert (scored.model_version.notna() == deploy).all()
+    assert scored.probability.notna().equals(scored.transaction_hour.notna() & deploy)
+    if len(known := scored.dropna()):
+        single = by_hand.best_feature_auc(known.is_fraud, known[list(EXTRACT_FEATURES)])
+        assert by_hand.roc_auc(known.is_fraud, known.probability) > single
 
 
 def test_the_history_is_scored_with_the_training_figures(spark, tiny_data):

@@ -10,14 +10,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import Inbox
+from tests.builders import Inbox, landed
 from tests.compare import assert_rows, assert_same_table
 from tillwatch.functions.text import words
-from tillwatch.jobs.serving import encoder_folder, index_documents
+from tillwatch.functions.wording import query_text
+from tillwatch.jobs.serving import encoder_folder, index_documents, index_notes
 from tillwatch.plans import retrieval
 from tillwatch.retrieval.approximate import nearest_others
 from tillwatch.retrieval.encoders import SENTENCE_DIMENSIONS, PassageEncoder, TermEncoder
 from tillwatch.retrieval.exact import MAX_BLOCK_BYTES, hit_rows, with_hits
+from tillwatch.retrieval.explanations import explain, with_source_texts
 from tillwatch.retrieval.scorers import InnerProduct, WordCosine
 from tillwatch.sources.landing import read_landed, small_frame
 
@@ -141,6 +143,51 @@ def test_embedded_requests_find_the_note_on_their_merchant(spark, tmp_path):
     assert_rows(hits.filter("hit_rank = 1").select("request_id", "doc_id"), [(0, 0), (1, 1), (2, 2)])
 
 
+def words_in(text):
+    return set(re.findall(r"[^\W_]+", text.lower()))
+
+
+def test_embedded_hits_are_the_true_top_three_under_unhashed_word_weights(spark, small_data):
+    notes = pd.read_parquet(f"{small_data}/knowledge_docs.parquet").set_index("doc_id").doc_text.dropna().map(words_in)
+    present = pd.crosstab(notes.explode().index, notes.explode().to_numpy())
+    rarity = np.log((len(present) + 1) / (present.sum() + 1)) + 1
+    vectors = (present * rarity).div(np.linalg.norm(present * rarity, axis=1), axis=0) * rarity
+    queries = dict(read_landed(spark, small_data, "explain_requests").select("request_id", query_text()).collect())
+
+    def is_true_hit(hit):
+        scores = vectors[vectors.columns.intersection(words_in(queries[hit.request_id]))].sum(axis=1)
+        return scores[hit.doc_id] >= scores.nlargest(3).iloc[-1] - 1e-9
+
+    assert np.mean(list(map(is_true_hit, retrieval.embedded_note_retrieval(spark, small_data).collect()))) >= 0.98
+
+
+def test_requests_without_vectors_cite_notes_on_their_merchant(spark, small_data):
+    notes = pd.read_parquet(f"{small_data}/knowledge_docs.parquet").set_index("doc_id").doc_text
+    merchants = pd.read_parquet(f"{small_data}/explain_requests.parquet").set_index("request_id").merchant
+    answers = retrieval.explain_from_text(spark, small_data).toPandas().set_index("request_id")
+    hits = retrieval.embedded_note_retrieval(spark, small_data).toPandas().pivot(index="request_id", columns="hit_rank")
+    sources = answers[["source_1", "source_2", "source_3"]]
+    assert np.array_equal(sources, hits.doc_id.loc[answers.index])
+    assert np.allclose(answers.confidence, hits.score.loc[answers.index].mean(axis=1) / 10)
+    assert list(answers.source_text_2) == list(notes[answers.source_2])
+
+    note_words = notes.dropna().map(words_in)
+    names = {request: words for request, words in merchants[answers.index].map(words_in).items() if words}
+    naming = {request: set(note_words.index[note_words.map(words.issubset)]) for request, words in names.items()}
+    assert np.mean([bool(ids & set(sources.loc[request])) for request, ids in naming.items() if ids]) >= 0.85
+
+
+def test_notes_without_words_are_refused(spark, lake):
+    with pytest.raises(ValueError, match="any words"):
+        index_notes(landed(spark, [{"doc_id": 1, "doc_text": " - "}], "knowledge_docs"), lake.table("vectors"))
+
+
+def test_texts_too_large_to_broadcast_are_attached_all_the_same(spark, tiny_data):
+    requests, notes = (read_landed(spark, tiny_data, name) for name in ("explain_requests", "knowledge_docs"))
+    responses = explain(requests, notes)
+    assert_same_table(with_source_texts(responses, notes, max_broadcast_bytes=0), with_source_texts(responses, notes))
+
+
 def test_a_pretrained_model_sees_every_passage_of_a_long_text(spark):
     def load_model():
         return lambda passages: np.array([["a" in passage, "z" in passage] for passage in passages], dtype=float)

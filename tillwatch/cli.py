@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +14,19 @@ from tillwatch.jobs import fraud, medallion, messages, metrics, serving, trainin
 from tillwatch.jobs.health import health_report
 from tillwatch.ml import search
 from tillwatch.ml.csv_examples import read_labelled_csv
-from tillwatch.ml.features import LABEL, is_usable
+from tillwatch.ml.drift import weekly_drift
+from tillwatch.ml.features import LABEL, history_examples, is_usable
+from tillwatch.ml.history import RunHistory, RunLog
 from tillwatch.ml.learners import LEARNERS, Logistic
 from tillwatch.ml.registry import DEFAULT_GATE, Gate
 from tillwatch.ml.validation import fold_report
 from tillwatch.operators.silver import clean_payments, keep_valid
+from tillwatch.operators.velocity import IN_TIME_SECONDS
 from tillwatch.plans.catalog import named_queries
 from tillwatch.retrieval.encoders import sentence_transformer
 from tillwatch.schemas import LANDED_TABLES
 from tillwatch.session import build_session
+from tillwatch.sources import compaction
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.landing import read_files, stream_files
 from tillwatch.sources.messages import DEFAULT_TOPIC, stream_messages
@@ -96,10 +101,24 @@ def stream_suspicious_users(spark: SparkSession, lake: Lake, every: str | None =
 
 
 @command
-def stream_fraud(spark: SparkSession, lake: Lake, every: str | None = None, alerts: str | None = None) -> None:
+def stream_sessions(
+    spark: SparkSession, payments: str, lake: Lake, every: str | None = None, max_files: int | None = None
+) -> None:
+    """Cut landed payments into each user's sessions, and store a session once it is over."""
+    finish(*metrics.publish_sessions(clean_payments(_payment_stream(spark, payments, max_files)), lake, every))
+
+
+@command
+def stream_fraud(
+    spark: SparkSession,
+    lake: Lake,
+    every: str | None = None,
+    alerts: str | None = None,
+    wait_seconds: int = IN_TIME_SECONDS,
+) -> None:
     """Score Silver as a stream. Alerts go to the lake, or to console, kafka://host:port or a folder."""
     destination = fraud.alert_destination(alerts) if alerts else None
-    finish(fraud.score_stream(lake.silver.stream(spark), lake, every, destination))
+    finish(*fraud.score_stream(lake.silver.stream(spark), lake, every, destination, wait_seconds=wait_seconds))
 
 
 @command
@@ -151,6 +170,14 @@ def merge(spark: SparkSession, payments: str, lake: Lake) -> None:
     medallion.merge_load(_payments(spark, payments), lake)
 
 
+@command
+def compact(
+    spark: SparkSession, table: str, partition_by: str = "", target_mib: int = compaction.TARGET_FILE_BYTES >> 20
+) -> None:
+    """Merge the small files of a Parquet table within each of its partitions, given as comma-separated columns."""
+    compaction.compact(spark, Table(table, tuple(filter(None, partition_by.split(",")))), target_mib << 20)
+
+
 @command
 def restate(spark: SparkSession, payments: str, lake: Lake) -> DataFrame:
     """Repair Gold for landed payments that came after their window was published."""
@@ -170,10 +197,10 @@ def build_warehouse(spark: SparkSession, payments: str, lake: Lake, jdbc_url: st
 
 
 @command
-def train(spark: SparkSession, samples: str, folder: str) -> DataFrame:
+def train(spark: SparkSession, samples: str, folder: str, history: str | None = None) -> DataFrame:
     """Fit the three kinds of model on a Parquet or .csv table of labelled rows, and save the best."""
     rows, features = _samples(spark, samples)
-    return training.train_all(rows, folder, features)
+    return training.train_all(rows, folder, features, run_log=_run_log(history))
 
 
 @command
@@ -191,17 +218,38 @@ def tune(
     forest_grid: dict = search.FOREST_GRID,
     boosting_space: dict = search.BOOSTING_SPACE,
     trials: int = search.BOOSTING_TRIALS,
-    shard_rows: int = search.SHARD_ROWS,
+    boosting_rows: int = search.BOOSTING_ROWS,
+    history: str | None = None,
 ) -> DataFrame:
-    """Search forest and boosting settings, given as JSON, and save the better winner. Shards of 0 rows mean none."""
+    """Search forest and boosting settings, given as JSON, and save the better winner. 0 boosting rows mean all."""
     rows, features = _samples(spark, samples)
-    return training.tune_all(rows, folder, features, forest_grid, boosting_space, trials, shard_rows or None)
+    spaces = (forest_grid, boosting_space, trials, boosting_rows or None)
+    return training.tune_all(rows, folder, features, *spaces, run_log=_run_log(history))
 
 
 @command
-def retrain(spark: SparkSession, payments: str, folder: str, run_id: int) -> DataFrame:
+def retrain(spark: SparkSession, payments: str, folder: str, run_id: int, history: str | None = None) -> DataFrame:
     """Fit a forest on landed payments, and register it if it passes the deployment gate."""
-    return training.retrain(clean_payments(_payments(spark, payments)), folder, run_id)
+    return training.retrain(clean_payments(_payments(spark, payments)), folder, run_id, run_log=_run_log(history))
+
+
+@command
+def predict(spark: SparkSession, payments: str, registry: str, output: str, version: int | None = None) -> None:
+    """Score landed payments with the registry's current model, or with the version named."""
+    serving.predict_with_registry(clean_payments(_payments(spark, payments)), Table(registry), Table(output), version)
+
+
+@command
+def review_runs(spark: SparkSession, history: str) -> DataFrame:
+    """Compare the runs that train, tune and retrain have logged with --history, and register those that pass."""
+    return training.review_history(spark, RunHistory(history))
+
+
+@command
+def drift(spark: SparkSession, samples: str, payments: str) -> DataFrame:
+    """Report per week how far the features of landed payments have drifted from the training samples."""
+    live = history_examples(clean_payments(_payments(spark, payments)), labelled_only=False, kept=["transaction_date"])
+    return weekly_drift(read_files(spark, samples, "training_samples").filter(is_usable()), live)
 
 
 @command
@@ -241,6 +289,14 @@ def explain(spark: SparkSession, requests: str, notes: str, lake: Lake) -> None:
     serving.answer_explanation_requests(*inputs, lake.table("explanations"), lake.table("explanation_rejects"))
 
 
+@command
+def explain_text(spark: SparkSession, requests: str, notes: str, lake: Lake, model: str | None = None) -> None:
+    """Answer explanation requests that have no vectors, by a sentence-transformers model if one is named."""
+    inputs = read_files(spark, requests, "explain_requests"), read_files(spark, notes, "knowledge_docs")
+    encoder = sentence_transformer(model) if model else None
+    serving.answer_from_text(*inputs, lake.table("explanations"), lake.table("explanation_rejects"), encoder)
+
+
 @command
 def embed(spark: SparkSession, documents: str, lake: Lake, model: str | None = None) -> None:
     """Store a vector for each document, by a sentence-transformers model if one is named."""
@@ -285,6 +341,10 @@ def _payment_stream(spark: SparkSession, path: str, max_files: int | None = None
     return stream_files(spark, path, LANDED_TABLES["raw_transactions"], max_files=max_files)
 
 
+def _run_log(history: str | None) -> RunLog | None:
+    return RunLog(RunHistory(history), datetime.now(UTC).date()) if history else None
+
+
 def _samples(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """Labelled rows with ids, and their features: every column but the label and the id."""
     rows = read_labelled_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)

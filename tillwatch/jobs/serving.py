@@ -1,21 +1,29 @@
 """Jobs that answer logged requests in bulk, score streams with saved models and build the knowledge index."""
 
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.ml.features import with_stateless_features
+from tillwatch.functions.text import words
+from tillwatch.ml.features import EXTRACT_FEATURES, with_extract_features, with_stateless_features
 from tillwatch.ml.models import FraudModel
+from tillwatch.ml.registry import current_version, load_version
 from tillwatch.operators.ordering import spread
 from tillwatch.operators.requests import EXPLAIN, PREDICT
 from tillwatch.operators.serving import answer_requests, canary_outcomes, canary_summary
-from tillwatch.retrieval.encoders import Encoder, TermEncoder
-from tillwatch.retrieval.explanations import explain, with_source_texts
+from tillwatch.retrieval.encoders import Encoder, SparseTermEncoder, TermEncoder
+from tillwatch.retrieval.explanations import explain, explain_by_words, with_source_texts
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.sinks import append_stream
 
 CANARY_SHARE = 0.1
 PREDICTION_COLUMNS = ("record_id", "transaction_id", "is_fraud", "probability", "prediction")
 
+log = logging.getLogger(__name__)
+
 
 def answer_scoring_requests(requests: DataFrame, responses: Table, rejects: Table) -> None:
     """Write the response to each valid request, and set the others aside with their fields at fault."""
@@ -31,6 +39,19 @@ def answer_explanation_requests(requests: DataFrame, notes: DataFrame, responses
     responses.overwrite(with_source_texts(explain(requests, notes), notes))
 
 
+def answer_from_text(
+    requests: DataFrame, notes: DataFrame, responses: Table, rejects: Table, encoder: Encoder | None = None
+) -> None:
+    """Like :func:`answer_explanation_requests`, for requests and notes without vectors: their words are matched.
+
+    The notes' vectors are stored beside the responses.
+    """
+    vectors = replace(responses, path=f"{responses.path}_note_vectors")
+    encoder = index_notes(notes, vectors, encoder)
+    rejects.overwrite(EXPLAIN.rejected(requests))
+    responses.overwrite(with_source_texts(explain_by_words(requests, vectors.read(notes.sparkSession), encoder), notes))
+
+
 def run_canary(payments: DataFrame, users: Table, versions: Table, share: float = CANARY_SHARE) -> None:
     """Replay valid payments with a share of the users on the new version; write the outcome per user and version."""
     users.overwrite(canary_outcomes(payments, share))
@@ -48,6 +69,35 @@ def predict_stream(
     return append_stream(model.score(rows).select(*PREDICTION_COLUMNS), predictions, every)
 
 
+def predict_with_registry(payments: DataFrame, registry: Table, predictions: Table, version: int | None = None) -> None:
+    """Write a registered model's prediction for every clean payment, by default the current version's.
+
+    If nothing is registered yet, that is logged, and the payments are written without version or prediction.
+    """
+    spark, rows = payments.sparkSession, with_extract_features(payments)
+    if version is None and not (version := current_version(spark, registry) or None):
+        log.warning("%s holds no model, so no payment is scored", registry.path)
+        scored = rows.withColumns({"probability": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")})
+    else:
+        model = load_version(spark, registry, version)
+        if missing := [name for name in model.scaler.features if name not in rows.columns]:
+            raise ValueError(f"version {version} needs {', '.join(missing)}, which the weekly features do not include")
+        scored = model.score(rows)
+    used = F.lit(version).cast("int").alias("model_version")
+    predictions.overwrite(scored.select(*PREDICTION_COLUMNS[:3], *EXTRACT_FEATURES, used, *PREDICTION_COLUMNS[3:]))
+
+
+def index_notes(notes: DataFrame, vectors: Table, encoder: Encoder | None = None) -> Encoder:
+    """Store a vector for each knowledge note that has words. By default it is their exact weights, unprojected."""
+    worded = notes.select("doc_id", F.col("doc_text").alias("text")).filter(F.size(words("text")) > 0)
+    if worded.isEmpty():
+        raise ValueError("no note of the knowledge base has any words")
+    if encoder is None:
+        encoder = SparseTermEncoder.fit(worded)
+        encoder.save(encoder_folder(vectors))
+    return index_documents(worded, vectors, encoder)
+
+
 def index_documents(documents: DataFrame, vectors: Table, encoder: Encoder | None = None) -> Encoder:
     """Store a sentence vector for each ``doc_id`` and ``text``, and return the encoder for queries against them.
 

@@ -2,25 +2,26 @@
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.concurrency import run_side_by_side
 from tillwatch.ml.csv_examples import LINE_KEY, REQUIRED_COLUMNS, parse_lines, read_extract, write_extract
 from tillwatch.ml.features import EXTRACT_FEATURES, FEATURES, LABEL, describe_labels, extract_examples, is_usable
+from tillwatch.ml.history import RunHistory, RunLog
 from tillwatch.ml.learners import Boosting, Forest, Learner, Logistic, Trees
-from tillwatch.ml.metrics import COUNTS, QUALITY, class_report, confusion_cells, evaluate
+from tillwatch.ml.metrics import COUNTS, QUALITY, class_report, confusion_cells, evaluate, usable_scores
 from tillwatch.ml.models import FraudModel
-from tillwatch.ml.registry import DEFAULT_GATE, Gate, finished_runs, register, with_versions
+from tillwatch.ml.registry import DEFAULT_GATE, Gate, best_per_date, finished_runs, register, with_versions
 from tillwatch.ml.search import (
+    BOOSTING_ROWS,
     BOOSTING_SPACE,
     BOOSTING_TRIALS,
     FOREST_GRID,
-    SHARD_ROWS,
     Space,
     Trial,
     best_trial,
@@ -30,6 +31,7 @@ from tillwatch.ml.search import (
     trial_table,
 )
 from tillwatch.ml.splits import TEST, TRAIN, with_split
+from tillwatch.operators.ordering import number_rows
 from tillwatch.sources import files
 from tillwatch.sources.landing import small_frame
 from tillwatch.sources.tables import Table
@@ -57,8 +59,11 @@ def load_examples(lines: DataFrame, examples: Table, rejects: Table) -> None:
 
 
 def with_sample_ids(examples: DataFrame) -> DataFrame:
-    """Give rows without a key the ``sample_id`` that splitting needs. The checkpoint keeps it from changing."""
-    return checkpointed(examples.withColumn("sample_id", F.monotonically_increasing_id()))
+    """Give rows without a key the ``sample_id`` that splitting needs. It follows from their values alone."""
+    # The last column lets a flood of equal rows be cut into ranges; which of them gets which id does not matter.
+    told_apart = examples.withColumn("sample_id", F.monotonically_increasing_id())
+    numbered = number_rows(told_apart, [], told_apart.columns, "_number")
+    return numbered.drop("sample_id").withColumnRenamed("_number", "sample_id")
 
 
 def split_usable(samples: DataFrame, features: Sequence[str] = FEATURES) -> tuple[DataFrame, DataFrame]:
@@ -84,16 +89,19 @@ def train_all(
     folder: str,
     features: Sequence[str] = FEATURES,
     learners: Sequence[Learner] = (Logistic(), Forest(), Boosting()),
+    run_log: RunLog | None = None,
 ) -> DataFrame:
     """Fit each kind of model, compare them on the same held-out rows, and save the best in ``<folder>/best``.
 
-    The best has the highest F1; on a tie it is the first of ``learners``. Returns the comparison.
+    The best has the highest F1; on a tie it is the first of ``learners``. Returns the comparison. With a ``run_log``,
+    each model also enters the history of runs, as those of the other training jobs do.
     """
     usable_rows, _ = _report_size(samples, features, folder)
     train, test = split_usable(samples, features)
+    fits = {learner.name: partial(FraudModel.fit, train, learner, features) for learner in learners}
     with cached(train):
-        models = run_side_by_side(train.sparkSession, partial(FraudModel.fit, train, features=features), learners)
-    comparison = _keep_best({model.learner.name: model for model in models}, test, folder)
+        models = _run_fits(fits, test, run_log)
+    comparison = _keep_best(models, test, folder)
     return comparison.select("model", _bigint(usable_rows).alias("usable_rows"), *METRIC_COLUMNS, "is_best")
 
 
@@ -102,10 +110,10 @@ def tune(
     settings: Sequence[Trees],
     folder: str,
     features: Sequence[str] = FEATURES,
-    shard_rows: int | None = SHARD_ROWS,
+    boosting_rows: int | None = BOOSTING_ROWS,
 ) -> tuple[Trial, FraudModel]:
     """Cross-validate the settings, record all in ``<folder>/trials``, and refit and save the best on all of train."""
-    trials = run_trials(train, settings, features, shard_rows=shard_rows)
+    trials = run_trials(train, settings, features, boosting_rows=boosting_rows)
     Table(f"{folder}/trials").overwrite(trial_table(train.sparkSession, trials))
     winner = best_trial(trials)
     return winner, train_model(train, winner.setting, f"{folder}/model", features)
@@ -118,7 +126,8 @@ def tune_all(
     forest_grid: Space = FOREST_GRID,
     boosting_space: Space = BOOSTING_SPACE,
     boosting_trials: int = BOOSTING_TRIALS,
-    shard_rows: int | None = SHARD_ROWS,
+    boosting_rows: int | None = BOOSTING_ROWS,
+    run_log: RunLog | None = None,
 ) -> DataFrame:
     """Tune a forest and boosted trees on the train rows, and save the winner on the test rows in ``<folder>/best``.
 
@@ -132,20 +141,26 @@ def tune_all(
         "tuned_random_forest": (forest_grid, grid_settings(Forest, forest_grid)),
     }
 
-    def search(name: str) -> tuple[dict, FraudModel]:
+    def search(name: str) -> FraudModel:
         space, settings = searches[name]
-        winner, model = tune(train, settings, f"{folder}/{name}", features, shard_rows)
+        winner, model = tune(train, settings, f"{folder}/{name}", features, boosting_rows)
         chosen = json.dumps({setting: getattr(winner.setting, setting) for setting in space})
-        return {"model": name, "settings": chosen, "cv_f1": winner.mean_f1, "usable_rows": usable_rows}, model
+        winners.append({"model": name, "settings": chosen, "cv_f1": winner.mean_f1, "usable_rows": usable_rows})
+        return model
 
-    winners, models = zip(*run_side_by_side(spark, search, searches), strict=True)
-    comparison = _keep_best(dict(zip(searches, models, strict=True)), test, folder)
+    winners = []
+    comparison = _keep_best(_run_fits({name: partial(search, name) for name in searches}, test, run_log), test, folder)
     summary = small_frame(spark, winners, "model string, settings string, cv_f1 double, usable_rows bigint")
     return summary.join(comparison, "model")
 
 
 def retrain(
-    payments: DataFrame, folder: str, run_id: int, gate: Gate = DEFAULT_GATE, learner: Trees | None = None
+    payments: DataFrame,
+    folder: str,
+    run_id: int,
+    gate: Gate = DEFAULT_GATE,
+    learner: Trees = Forest(),
+    run_log: RunLog | None = None,
 ) -> DataFrame:
     """The weekly job: extract examples from clean payments, fit a forest, and register it if it passes the gate.
 
@@ -153,7 +168,7 @@ def retrain(
     metrics. A retry of a registered run leaves the released model as it is.
     """
     spark = payments.sparkSession
-    run_folder, registry = f"{folder}/runs/{run_id}", Table(f"{folder}/registry")
+    run_folder, registry = f"{folder}/runs/{run_id}", weekly_registry(folder)
     metrics = Table(f"{run_folder}/metrics")
     if registry.exists(spark) and not registry.read(spark).filter(F.col("run_id") == run_id).isEmpty():
         return metrics.read(spark)
@@ -162,22 +177,74 @@ def retrain(
     examples = with_sample_ids(read_extract(spark, f"{run_folder}/examples"))
     rows, frauds = _report_size(examples, EXTRACT_FEATURES, run_folder)
     train, test = split_usable(examples, EXTRACT_FEATURES)
-    model = train_model(train, learner or Forest(), f"{run_folder}/model", EXTRACT_FEATURES, scale=False)
+    fit = partial(train_model, train, learner, f"{run_folder}/model", EXTRACT_FEATURES, scale=False)
+    (model,) = _run_fits({f"weekly_{learner.name}": fit}, test, run_log).values()
 
     sizes = [_bigint(rows).alias("examples"), _bigint(frauds).alias("fraud_examples")]
     metrics.overwrite(evaluate(model.score(test), []).select(*sizes, *METRIC_COLUMNS, gate.passes().alias("deploy")))
-    run = {"run_id": _bigint(run_id), "model_name": F.lit(model.learner.name), "started_at": F.current_timestamp()}
-    register(metrics.read(spark).filter("deploy").withColumns(run).select(*_REGISTERED_COLUMNS), registry)
+    run = {
+        "run_id": _bigint(run_id),
+        "model_name": F.lit(learner.name),
+        "started_at": F.current_timestamp(),
+        "model_path": F.lit(files.absolute(spark, f"{run_folder}/model")),
+        "features": F.lit(list(EXTRACT_FEATURES)),
+    }
+    register(_as_entries(metrics.read(spark).withColumns(run)), registry)
     return metrics.read(spark)
 
 
+def weekly_registry(folder: str) -> Table:
+    """The registry that :func:`retrain` keeps in its folder."""
+    return Table(f"{folder}/registry")
+
+
 def release_runs(runs: DataFrame, scores: DataFrame, registry: Table, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """Put the finished runs through the gate, register those that pass, and return every verdict."""
     judged = checkpointed(finished_runs(runs, scores).withColumn("deploy", gate.passes()))
-    register(judged.filter("deploy").select(*_REGISTERED_COLUMNS), registry)
+    register(_as_entries(judged), registry)
     return with_versions(judged.select("run_id", "model_name", "precision", "recall", "f1_score", "deploy"), registry)
 
 
+def review_history(spark: SparkSession, history: RunHistory, gate: Gate = DEFAULT_GATE) -> DataFrame:
+    """Register the stored runs that pass the gate, and list all with their quality, version and who won their date."""
+    runs, scores = history.runs.read(spark), history.scores.read(spark)
+    versions = release_runs(runs, scores, history.registry, gate).select("run_id", "model_version")
+    judged = checkpointed(runs.join(evaluate(usable_scores(scores), ["run_id"]), "run_id", "left"))
+    winners = best_per_date(judged.filter("run_status = 'FINISHED' AND f1_score IS NOT NULL"))
+    return (
+        judged.select("run_id", "round_date", "model_name", "run_status", *COUNTS, "f1_score", "roc_auc")
+        .join(winners.select("run_id", F.lit(True).alias("is_best")), "run_id", "left")
+        .fillna({"is_best": False})
+        .join(versions, "run_id", "left")
+    )
+
+
+def _as_entries(judged: DataFrame) -> DataFrame:
+    """The runs to deploy, as registry rows. A run that another system trained has no saved model here."""
+    saved = [name for name in ("model_path", "features") if name in judged.columns]
+    return judged.filter("deploy").select(*_REGISTERED_COLUMNS, *saved)
+
+
+def _run_fits(
+    fits: Mapping[str, Callable[[], FraudModel]], test: DataFrame, run_log: RunLog | None
+) -> dict[str, FraudModel]:
+    """Run the fits side by side and log each in order. A failure is raised once all have been logged."""
+
+    def attempt(name: str) -> FraudModel | Exception:
+        try:
+            return fits[name]()
+        except Exception as error:
+            return error
+
+    outcomes = dict(zip(fits, run_side_by_side(test.sparkSession, attempt, fits), strict=True))
+    for name, outcome in outcomes.items() if run_log else ():
+        run_log.record(name, None if isinstance(outcome, Exception) else outcome, test)
+    for outcome in outcomes.values():
+        if isinstance(outcome, Exception):
+            raise outcome
+    return outcomes
+
+
 def _bigint(value: int) -> Column:
     return F.lit(value).cast("bigint")
 

@@ -1,8 +1,8 @@
-"""What a task of a search does with its shard of the rows: fit trial models and predict the held-out fold.
+"""What a task of a boosting search does with the sample: fit a trial model and predict the held-out fold.
 
-The fits follow MLlib's method (quantile bins, splits by variance, Poisson bootstrap, its log-loss steps), so that their
-scores hold for the MLlib model that is fitted in the end. No tree is kept: held-out rows have weight 0 and pick up
-their predictions on the way down.
+The fits follow MLlib's method (quantile bins, splits by variance, its log-loss steps), so that their scores hold for
+the MLlib model that is fitted in the end. No tree is kept: held-out rows have weight 0 and pick up their predictions
+on the way down.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,7 +10,7 @@ from itertools import islice
 
 import numpy as np
 
-from tillwatch.ml.learners import BINS, Boosting, Forest, Trees
+from tillwatch.ml.learners import BINS, Boosting, Trees
 
 # A gain below this is rounding noise.
 _MIN_GAIN = 1e-10
@@ -24,21 +24,6 @@ def to_bins(values: np.ndarray) -> np.ndarray:
     return np.searchsorted(edges, values).astype(np.uint8)
 
 
-def forest_verdicts(
-    bins: np.ndarray, is_fraud: np.ndarray, is_train: np.ndarray, family: Sequence[Forest], random: np.random.Generator
-) -> list[np.ndarray]:
-    """Every row's verdict under settings that differ only in size: the smaller forests are parts of the largest."""
-    votes = np.zeros((len(family), len(is_fraud)))
-    deepest = max(setting.max_depth for setting in family)
-    for tree in range(max(setting.trees for setting in family)):
-        weight = is_train * random.poisson(size=len(is_train))
-        levels = list(islice(_grow(bins, is_fraud.astype(float), weight, family[0], random), deepest + 1))
-        for row, setting in enumerate(family):
-            if tree < setting.trees:
-                votes[row] += levels[min(setting.max_depth, len(levels) - 1)]
-    return [votes[row] > setting.trees / 2 for row, setting in enumerate(family)]
-
-
 def boosting_verdicts(
     bins: np.ndarray,
     is_fraud: np.ndarray,

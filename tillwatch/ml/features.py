@@ -49,14 +49,20 @@ def with_stateless_features(payments: DataFrame) -> DataFrame:
 
 def extract_examples(payments: DataFrame) -> DataFrame:
     """The weekly extract: four features and the label of each clean payment that has a time and a label."""
-    return _as_examples(with_velocity(keep_timed(payments))).select(*EXTRACT_FEATURES, LABEL)
+    return _as_examples(with_velocity(keep_timed(payments)).dropna(subset=LABEL)).select(*EXTRACT_FEATURES, LABEL)
 
 
-def history_examples(payments: DataFrame) -> DataFrame:
-    """All eight features and the label of each clean payment that has a time, user, device and label.
+def with_extract_features(payments: DataFrame) -> DataFrame:
+    """Every clean payment with the features of the weekly extract, for scoring."""
+    return with_stateless_features(with_velocity(payments).withColumn("fraud_score", blind_score()))
+
+
+def history_examples(payments: DataFrame, labelled_only: bool = True, kept: Sequence[str] = ()) -> DataFrame:
+    """All eight features and the label of each clean payment that has a time, user and device, and by default a label.
 
     ``user_tx_count`` counts the user's payments up to and including that second. ``device_age_days`` is the time
-    since the device was first seen under any user. Payments that give no example still count in both.
+    since the device was first seen under any user. Payments that give no example still count in both. ``kept``
+    names further columns of the payments to return.
     """
     timed = keep_timed(payments).withColumn("second", event_second())
     activity = user_activity(timed.filter(F.col("user_id").isNotNull()))
@@ -66,13 +72,13 @@ def history_examples(payments: DataFrame) -> DataFrame:
     )
     devices = timed.groupBy("device_id").agg(F.min("second").alias("first_second"), F.count("*").alias("uses"))
 
-    known = timed.dropna(subset=["user_id", "device_id", LABEL])
+    known = timed.dropna(subset=["user_id", "device_id", *([LABEL] if labelled_only else [])])
     aged = attach_salted(known, devices, "device_id", size="uses", salt_by="record_id")
     counted = set_velocity(attach(aged, counts, ["user_id", "second"]), F.col("tx_count_30min"))
     return (
         _as_examples(counted)
         .withColumn("device_age_days", (F.col("second") - F.col("first_second")) / SECONDS_PER_DAY)
-        .select("record_id", "transaction_id", *FEATURES, LABEL)
+        .select("record_id", "transaction_id", *FEATURES, LABEL, *kept)
     )
 
 
@@ -81,8 +87,8 @@ def _add(left: Column, right: Column) -> Column:
 
 
 def _as_examples(payments: DataFrame) -> DataFrame:
-    labelled = payments.filter(F.col(LABEL).isNotNull()).withColumn("fraud_score", blind_score())
-    return with_stateless_features(labelled).withColumn(LABEL, F.col(LABEL).cast("int"))
+    scored = payments.withColumn("fraud_score", blind_score())
+    return with_stateless_features(scored).withColumn(LABEL, F.col(LABEL).cast("int"))
 
 
 def is_usable(features: Sequence[str] = FEATURES) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import all_of, holds
 from tillwatch.ml.metrics import count_outcomes, quality_fractions, usable_scores, with_quality
+from tillwatch.ml.models import FraudModel
 from tillwatch.operators.ordering import number_rows
 from tillwatch.sources.tables import Table
 
@@ -59,6 +60,16 @@ def current_version(spark: SparkSession, registry: Table) -> int:
     return registry.read(spark).agg(F.max("model_version")).first()[0] or 0
 
 
+def load_version(spark: SparkSession, registry: Table, version: int) -> FraudModel:
+    """The saved model of a registered version."""
+    entry = registry.exists(spark) and registry.read(spark).filter(F.col("model_version") == version).first()
+    if not entry:
+        raise LookupError(f"{registry.path} has no version {version}")
+    if not entry.asDict().get("model_path"):
+        raise LookupError(f"version {version} was registered from its scores alone, without a saved model")
+    return FraudModel.load(spark, entry.model_path)
+
+
 def register(runs: DataFrame, registry: Table) -> None:
     """Enter runs as the next versions, in the order in which they started. A registered run keeps its version."""
     spark = runs.sparkSession

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.vectors import is_usable_vector
-from tillwatch.jobs.serving import answer_explanation_requests, index_documents
+from tillwatch.jobs.serving import answer_explanation_requests, answer_from_text, index_documents, index_notes
 from tillwatch.plans.inputs import new_lake
 from tillwatch.retrieval import explanations
 from tillwatch.retrieval.approximate import nearest_others
@@ -19,6 +19,15 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.read(spark).select(*explanations.RESPONSE_COLUMNS)
 
 
+def explain_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every valid explanation request without using any given vector, and quote the three notes cited."""
+    lake, (requests, notes) = new_lake(spark), _requests_and_notes(spark, data_dir)
+    responses = lake.table("responses")
+    answer_from_text(requests, notes, responses, lake.table("rejected_requests"))
+    texts = [F.get("sources", place).alias(f"source_text_{place + 1}") for place in range(len(explanations.SOURCES))]
+    return responses.read(spark).select(*explanations.RESPONSE_COLUMNS[:-1], *texts, "confidence")
+
+
 def vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, exactly the three notes whose vectors have the greatest inner product with its own."""
     return explanations.notes_by_vector(*_requests_and_notes(spark, data_dir))
@@ -55,7 +64,7 @@ def embedded_note_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests, notes = _requests_and_notes(spark, data_dir)
     vectors = new_lake(spark).table("note_vectors")
-    encoder = index_documents(notes.withColumnRenamed("doc_text", "text"), vectors)
+    encoder = index_notes(notes, vectors)
     return explanations.notes_by_encoder(requests, vectors.read(spark), encoder)
 
 

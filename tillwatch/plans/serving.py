@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs import serving
-from tillwatch.jobs.training import train_model
+from tillwatch.jobs.training import retrain, train_model, weekly_registry
 from tillwatch.ml.features import STATELESS_FEATURES, history_examples
 from tillwatch.ml.learners import Forest, Logistic
 from tillwatch.ml.models import FraudModel
@@ -54,6 +54,14 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return FraudModel.load(spark, folder).score(examples).select(*serving.PREDICTION_COLUMNS)
 
 
+def registered_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the weekly training, then score every payment with whichever model the registry holds as current."""
+    folder, predictions = new_folder(spark, "retraining"), new_lake(spark).table("predictions")
+    retrain(payment_history(spark, data_dir), folder, run_id=1)
+    serving.predict_with_registry(payment_history(spark, data_dir), weekly_registry(folder), predictions)
+    return predictions.read(spark)
+
+
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a forest that needs no payment history, and score the payment stream with it."""
     folder, predictions = new_folder(spark, "model"), new_lake(spark).table("predictions")

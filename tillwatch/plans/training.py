@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.concurrency import run_side_by_side
+from tillwatch.functions.times import utc_date
 from tillwatch.jobs import training
 from tillwatch.ml import search
+from tillwatch.ml.drift import weekly_drift
 from tillwatch.ml.features import FEATURES, LABEL, describe_labels, history_examples
+from tillwatch.ml.history import RunHistory, RunLog
 from tillwatch.ml.learners import LEARNERS, Boosting, Forest, Logistic, Trees
 from tillwatch.ml.scaling import Scaler
 from tillwatch.ml.splits import TRAIN, with_folds, with_split
@@ -124,6 +127,23 @@ def weekly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.retrain(payment_history(spark, data_dir), new_folder(spark, "retraining"), run_id)
 
 
+def training_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add next week's three training runs to the stored history, then compare, pick and gate all runs from there."""
+    history = RunHistory(new_folder(spark, "history"))
+    history.runs.append(read_landed(spark, data_dir, "training_runs"))
+    history.scores.append(read_landed(spark, data_dir, "holdout_scores"))
+    next_week = F.coalesce(F.max("round_date") + 7, utc_date(F.current_timestamp()))
+    run_log = RunLog(history, history.runs.read(spark).agg(next_week).first()[0])
+    training.train_all(read_landed(spark, data_dir, "training_samples"), new_folder(spark, "training"), run_log=run_log)
+    return training.review_history(spark, history)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week and feature, how far the live payments have drifted from the training samples. No label is needed."""
+    live = history_examples(payment_history(spark, data_dir), labelled_only=False, kept=["transaction_date"])
+    return weekly_drift(usable_samples(spark, data_dir), live)
+
+
 def _train_rows(samples: DataFrame) -> DataFrame:
     return samples.filter(F.col("split") == TRAIN)
 
