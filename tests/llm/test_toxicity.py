@@ -10,7 +10,9 @@ from tillwatch.llm import queries
 from tillwatch.llm.toxicity import ENGLISH_INSULTS, Lexicon, learn_lexicon, score_toxicity
 
 LABELS = "doc_id bigint, toxic int"
-LEXICON = Lexicon({"idiot": 3.0, "silly goose": 1.0, "jerk": 2.0}, ["jerk chicken", "knee jerk"], bias=-2.0)
+LEXICON = Lexicon(
+    {"idiot": 3.0, "silly goose": 1.0, "jerk": 2.0, "dumb*": 1.0}, ["jerk chicken", "knee jerk", "dumbbell"], bias=-2.0
+)
 
 
 def test_terms_are_found_through_disguises_but_not_inside_exceptions(spark):
@@ -18,7 +20,8 @@ def test_terms_are_found_through_disguises_but_not_inside_exceptions(spark):
     expected = {
         **dict.fromkeys(disguised, ["idiot"]),
         **dict.fromkeys(["$1lly\n g00se", "si11y-goose"], ["silly goose"]),
-        **dict.fromkeys(["idiotic", "jerk chicken", "a Knee-Jerk chicken", *ODD_TEXTS], []),
+        **dict.fromkeys(["idiotic", "dumbbell", "jerk chicken", "a Knee-Jerk chicken", *ODD_TEXTS], []),
+        **dict.fromkeys(["dumb", "the dumbest"], ["dumb*"]),
         "jerk jerk chicken idiot": ["idiot", "jerk"],
     }
     rows = [*numbered(list(expected)), (None, "1d10t"), (0, "IDIOT!")]

@@ -55,6 +55,8 @@ DAMPING_WORDS = 50
 _MIN_LIFT = 0.25
 _CONFIDENCE_Z = 1.64
 _MIN_EXCEPTION_DOCUMENTS = 3
+# Beginnings of these lengths may become stems, which cover the inflections that the labels do not show.
+_STEM_LETTERS = (4, 5, 6)
 _FIT_STEPS = 600
 
 
@@ -62,7 +64,8 @@ _FIT_STEPS = 600
 class Lexicon:
     """Terms with their weights, and phrases inside which a term is harmless. Both may be several words long.
 
-    The log-odds of toxicity are ``bias`` plus the weight of the matched terms per hundred words.
+    A term that ends in ``*`` is a stem and matches any ending. The log-odds of toxicity are ``bias`` plus the weight
+    of the matched terms per hundred words.
     """
 
     weights: Mapping[str, float]
@@ -111,9 +114,9 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend a lexicon to the corpus and its languages, from at most ``max_labelled`` labelled documents.
 
-    Up to ``max_terms`` words that mark toxic documents become terms. A term and its neighbour become an exception
-    if only harmless documents hold them. A logistic fit then weighs the terms, and drops those that merely keep bad
-    company. Unusable labels are ignored, and unless both classes remain, ``start`` is returned.
+    Up to ``max_terms`` words and stems that mark toxic documents become terms. A term and its neighbour become an
+    exception if only harmless documents hold them. A logistic fit then weighs the terms, and drops those that merely
+    keep bad company. Unusable labels are ignored, and unless both classes remain, ``start`` is returned.
     """
 
     @F.arrow_udf("string")
@@ -157,15 +160,17 @@ class _Matcher:
             # The digit 1 folds to i, but also stands for l.
             choices = ["li" if letter == "l" else letter for letter in folding.fold(phrase)]
             for letters in islice(product(*choices), _MAX_SPELLINGS if choices else 0):
-                self._automaton.add_word(f" {''.join(letters)} ", (len(letters), term))
+                pattern = " " + "".join(letters) + ("" if phrase.endswith("*") else " ")
+                self._automaton.add_word(pattern, (len(pattern), term))
         self._automaton.make_automaton()
 
     def hits(self, text: str) -> Iterator[tuple[str, int, int]]:
         """Each term in a folded text that lies inside no exception, with its start and stop."""
-        matches = self._automaton.iter(f" {text} ") if len(self._automaton) else ()
-        found = [(term, last - 1 - length, last - 1) for last, (length, term) in matches]
+        padded = f" {text} "
+        matches = self._automaton.iter(padded) if len(self._automaton) else ()
+        found = [(term, last + 1 - length, padded.find(" ", last) - 1) for last, (length, term) in matches]
         excused_until = 0
-        for term, start, stop in sorted(found, key=lambda match: (match[1], -match[2])):
+        for term, start, stop in sorted(found, key=lambda match: (match[1], -match[2], match[0] is not None)):
             if term is None:
                 excused_until = max(excused_until, stop)
             elif stop > excused_until:
@@ -183,10 +188,12 @@ def _document_counts(sample: DataFrame, phrases: Column) -> DataFrame:
 
 
 def _telling_words(sample: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The words whose documents are most surely toxic, by the lower end of Wilson's interval."""
+    """The words and stems whose documents are most surely toxic, by the lower end of Wilson's interval."""
     documents, toxic, z = F.col("documents"), F.col("toxic"), _CONFIDENCE_Z
     surely = (toxic + z**2 / 2 - z * F.sqrt(toxic * (1 - toxic / documents) + z**2 / 4)) / (documents + z**2)
-    words = _document_counts(sample, F.split("text", " "))
+    stems = [F.regexp_extract_all("text", F.lit(rf"(?:^| )(\S{{{letters}}})")) for letters in _STEM_LETTERS]
+    starred = F.transform(F.array_distinct(F.concat(*stems)), lambda stem: F.concat(stem, F.lit("*")))
+    words = _document_counts(sample, F.concat(F.split("text", " "), starred))
     telling = words.filter((toxic > 1) & (surely >= toxic_share + _MIN_LIFT * (1 - toxic_share)))
     return [row.phrase for row in telling.orderBy(surely.desc(), "phrase").take(limit)]
 
@@ -236,7 +243,7 @@ def _fit_weights(examples: pa.Table, terms: Sequence[str], start: Lexicon) -> tu
     term = pc.index_in(hits.flatten().field("term"), pa.array(terms, pa.string())).to_numpy()
     labels, copies = examples["label"].to_numpy(), examples["count"].to_numpy()
     prior = np.array([*(start.weights.get(name, 0.0) for name in terms), start.bias])
-    firmness = 1 / (1 + np.bincount(term, labels[row], len(prior))) ** 2
+    firmness = 0.25 / (1 + np.bincount(term, labels[row], len(prior))) ** 2
     fitted, squares = prior.copy(), np.ones(len(prior))
     for _ in range(_FIT_STEPS):
         errors = copies * (sigmoid(fitted[-1] + np.bincount(row, fitted[term] * density, len(labels))) - labels)
