@@ -8,7 +8,7 @@ from itertools import groupby
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose, with_clashes
-from tillwatch.llm import queries, repeated_spans
+from tillwatch.llm import difference_cover, queries, repeated_spans
 from tillwatch.llm.difference_cover import suffix_ranks
 from tillwatch.llm.repeated_spans import remove_repeated_spans
 from tillwatch.llm.staging import Staging
@@ -59,6 +59,16 @@ def test_suffixes_come_out_in_order_and_evenly_dealt(spark):
     assert max(sizes) < 2 * len(ranked) / spark.sparkContext.defaultParallelism
 
 
+def test_a_sample_too_large_for_one_task_is_sorted_on_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr(difference_cover, "SUFFIXES_PER_RANGE", 30)
+    monkeypatch.setattr(difference_cover, "_SAMPLES_PER_RANGE", 3)
+    symbols = random.Random(4).choices([1, 2, 3], k=600)
+    with Staging(spark, "test") as staging:
+        rows = frame(spark, [(0, symbols)], "sequence bigint, symbols array<bigint>")
+        places = [row.place for row in suffix_ranks(rows, 3, staging).orderBy("rank").collect()]
+    assert [symbols[place : place + 3] for place in places] == sorted(symbols[at : at + 3] for at in range(600))
+
+
 @pytest.mark.parametrize("size", [40, 400])
 def test_exactly_the_repeated_bytes_go(spark, monkeypatch, size):
     monkeypatch.setattr(repeated_spans, "_WINDOWS_PER_PART", 3000)

@@ -26,18 +26,23 @@ _SAMPLES_PER_RANGE = 32
 _RANGE_SHIFT = 32
 _TRIPLE = ("symbol_0", "symbol_1", "symbol_2")
 _POSITION = ("sequence", "place")
+_COMPARED = (*_POSITION, *_TRIPLE, "rank_0", "rank_1", "rank_2")
+_RANKS = "sequence bigint, place int, rank bigint"
 
 Suffixes = Mapping[str, np.ndarray]
+# Given some suffixes, tells for any others how many of them come before each.
+Order = Callable[[Suffixes], Callable[[Suffixes], np.ndarray]]
 
 
 def suffix_ranks(sequences: DataFrame, depth: int, staging: Staging) -> DataFrame:
     """Per ``sequence`` and ``place``, a positive ``rank`` that orders the suffixes by their first ``depth`` symbols."""
 
     def rank(suffixes: Suffixes, _: Suffixes) -> Suffixes:
-        return {"rank": (suffixes["range"] << _RANGE_SHIFT) + _suffixes_before(suffixes, suffixes) + 1}
+        within = _suffix_order(suffixes)(suffixes) + 1
+        return _positions(suffixes) | {"rank": (suffixes["range"] << _RANGE_SHIFT) + within}
 
     suffixes = _ranked_suffixes(sequences, depth, staging, _symbols_ahead(2))
-    return _sort(suffixes, _total_length(sequences), _suffixes_before, rank, "rank bigint")
+    return _sort(suffixes, _total_length(sequences), _suffix_order, rank, _RANKS)
 
 
 def adjacent_prefixes(sequences: DataFrame, depth: int, staging: Staging) -> DataFrame:
@@ -49,7 +54,7 @@ def adjacent_prefixes(sequences: DataFrame, depth: int, staging: Staging) -> Dat
     """
 
     def compare(suffixes: Suffixes, _: Suffixes) -> Suffixes:
-        order = np.lexsort((suffixes["place"], suffixes["sequence"], _suffixes_before(suffixes, suffixes)))
+        order = np.lexsort((suffixes["place"], suffixes["sequence"], _suffix_order(suffixes)(suffixes)))
 
         def agrees(name: str) -> np.ndarray:
             return suffixes[name][order[1:]] == suffixes[name][order[:-1]]
@@ -57,7 +62,7 @@ def adjacent_prefixes(sequences: DataFrame, depth: int, staging: Staging) -> Dat
         common = np.logical_and.accumulate([agrees(f"symbol_{step}") for step in range(depth)]).sum(axis=0)
         common, extends = np.pad(common, 1, constant_values=depth).astype(np.int32), np.pad(agrees("in_front"), 1)
         rank = np.argsort(order)
-        return {
+        return _positions(suffixes) | {
             "common_below": common[rank],
             "common_above": common[rank + 1],
             "extends_below": extends[rank],
@@ -66,7 +71,7 @@ def adjacent_prefixes(sequences: DataFrame, depth: int, staging: Staging) -> Dat
 
     suffixes = _ranked_suffixes(sequences, depth, staging, [*_symbols_ahead(max(depth, 2)), _symbol(-1, "in_front")])
     results = "common_below int, common_above int, extends_below boolean, extends_above boolean"
-    return _sort(suffixes, _total_length(sequences), _suffixes_before, compare, results)
+    return _sort(suffixes, _total_length(sequences), _suffix_order, compare, f"sequence bigint, place int, {results}")
 
 
 def _ranked_suffixes(sequences: DataFrame, depth: int, staging: Staging, symbols: list[Column]) -> DataFrame:
@@ -91,55 +96,73 @@ def _triple_names(sequences: DataFrame) -> DataFrame:
         first, last = np.searchsorted(borders, distinct, "left"), np.searchsorted(borders, distinct, "right")
         # Only a splitter's triple can reach several ranges. All of them give it the last name of the first one.
         within = np.where(first == last, np.arange(1, len(distinct) + 1), (1 << _RANGE_SHIFT) - 1)
-        return {"rank": ((first << _RANGE_SHIFT) + within)[which]}
+        return _positions(triples) | {"rank": ((first << _RANGE_SHIFT) + within)[which]}
 
     triples = _suffixes(sequences).filter(F.col("place") % 3 != 0).select(*_POSITION, *_symbols_ahead(3))
-    return _sort(triples, 2 * _total_length(sequences) // 3, _triples_before, name, "rank bigint")
+    return _sort(triples, 2 * _total_length(sequences) // 3, _triple_order, name, _RANKS)
 
 
 def _sort(
-    rows: DataFrame,
-    size: int,
-    count_before: Callable[[Suffixes, Suffixes], np.ndarray],
-    finish: Callable[[Suffixes, Suffixes], Suffixes],
-    results: str,
+    rows: DataFrame, size: int, order: Order, finish: Callable[[Suffixes, Suffixes], Suffixes], schema: str
 ) -> DataFrame:
     """Deal about ``size`` rows into ordered ranges, and let ``finish`` work on each range and the splitters."""
     ranges = task_count(rows.sparkSession, size, SUFFIXES_PER_RANGE)
-    is_drawn = F.xxhash64(*_POSITION) % max(1, size // (ranges * _SAMPLES_PER_RANGE)) == 0
-    sample = _columns(rows.filter(is_drawn).toArrow())
-    order = np.argsort(count_before(sample, sample))
-    chosen = [part[0] for part in np.array_split(order, ranges)[1:] if len(part)]
-    splitters = {name: values[chosen] for name, values in sample.items()}
+    splitters = _splitters(rows.select(*[name for name in _COMPARED if name in rows.columns]), size, ranges, order)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitters_before = order(splitters)
         for batch in batches:
-            yield batch.append_column("range", pa.array(count_before(_columns(batch), splitters)))
+            yield batch.append_column("range", pa.array(splitters_before(_columns(batch))))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if received := list(batches):
-            held = _columns(pa.Table.from_batches(received))
-            yield pa.record_batch({**{name: held[name] for name in _POSITION}, **finish(held, splitters)})
+            yield pa.record_batch(finish(_columns(pa.Table.from_batches(received)), splitters))
 
     dealt = rows.mapInArrow(deal, f"{rows.schema.toDDL()}, range bigint")
-    in_ranges = dealt.repartitionById(ranges, F.col("range").cast("int"))
-    return in_ranges.mapInArrow(work, f"sequence bigint, place int, {results}")
+    return dealt.repartitionById(len(splitters["place"]) + 1, F.col("range").cast("int")).mapInArrow(work, schema)
 
 
-def _triples_before(triples: Suffixes, others: Suffixes) -> np.ndarray:
+def _splitters(rows: DataFrame, size: int, ranges: int, order: Order) -> Suffixes:
+    """Evenly spaced rows of a sorted sample. A sample that is itself too large for one task is sorted like the rows."""
+
+    def thinned(sample: Suffixes, _: Suffixes | None = None) -> Suffixes:
+        chosen = np.argsort(order(sample)(sample))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+        return {name: sample[name][chosen] for name in names}
+
+    names, wanted = rows.columns, ranges * _SAMPLES_PER_RANGE
+    drawn = rows.filter(F.xxhash64(F.lit(size), *_POSITION) % max(1, size // wanted) == 0)
+    if wanted <= SUFFIXES_PER_RANGE or 2 * wanted > size:
+        return thinned(_columns(drawn.toArrow()))
+    return _columns(_sort(drawn, wanted, order, thinned, rows.schema.toDDL()).toArrow())
+
+
+def _triple_order(others: Suffixes) -> Callable[[Suffixes], np.ndarray]:
     names = (*_TRIPLE, *_POSITION)
-    return np.searchsorted(np.sort(_keys(others, names)), _keys(triples, names))
+    ordered = np.sort(_keys(others, names))
+    return lambda triples: np.searchsorted(ordered, _keys(triples, names))
 
 
-def _suffixes_before(suffixes: Suffixes, others: Suffixes) -> np.ndarray:
-    """The merge: how many of ``others`` come before each suffix, added up over their three remainders."""
-    before = np.zeros(len(suffixes["place"]), np.int64)
+def _suffix_order(others: Suffixes) -> Callable[[Suffixes], np.ndarray]:
+    """The merge: the number of ``others`` before a suffix is added up over their three remainders."""
+    keys, ordered = {}, {}
     for own, other in product(range(3), repeat=2):
         shift = next(step for step in range(3) if (own + step) % 3 and (other + step) % 3)
-        names = (*_TRIPLE[:shift], f"rank_{shift}", *_POSITION)
-        asking, asked = suffixes["place"] % 3 == own, others["place"] % 3 == other
-        before[asking] += np.searchsorted(np.sort(_keys(others, names, asked)), _keys(suffixes, names, asking))
-    return before
+        names = keys[own, other] = (*_TRIPLE[:shift], f"rank_{shift}", *_POSITION)
+        if (other, names) not in ordered:
+            ordered[other, names] = np.sort(_keys(others, names, others["place"] % 3 == other))
+
+    def count_before(suffixes: Suffixes) -> np.ndarray:
+        before = np.zeros(len(suffixes["place"]), np.int64)
+        for (own, other), names in keys.items():
+            asking = suffixes["place"] % 3 == own
+            before[asking] += np.searchsorted(ordered[other, names], _keys(suffixes, names, asking))
+        return before
+
+    return count_before
+
+
+def _positions(suffixes: Suffixes) -> dict[str, np.ndarray]:
+    return {name: suffixes[name] for name in _POSITION}
 
 
 def _keys(suffixes: Suffixes, names: tuple[str, ...], chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
