@@ -61,12 +61,13 @@ def test_discounts_follow_the_formula_and_survive_irregular_counts():
     assert list(good_turing([0] * 7)) == list(good_turing([0, 1, 9, 0, 0, 0, 0])) == [1 - RESERVE] * 7
 
 
-def test_scores_match_over_many_parts(spark):
+@pytest.mark.parametrize("fanout", [512, 3], ids=["directly", "over relays"])
+def test_scores_match_over_many_parts(spark, fanout):
     chance = random.Random(4)
     texts = [prose(chance, chance.randrange(80)) + " of the" * chance.randrange(9) for _ in range(200)]
     rows = numbered([*ODD_TEXTS, *ODD_TEXTS, *texts, prose(chance, 20_000)])
     rows += [rows[20], (None, "no id")]
-    model = fit_katz(with_clashes(frame(spark, rows)), F.col("doc_id") % 4 == 1, block_bytes=3000)
+    model = fit_katz(with_clashes(frame(spark, rows)), F.col("doc_id") % 4 == 1, block_bytes=3000, fanout=fanout)
     result = model.score_corpus().collect()
     assert Counter(row.doc_id for row in result) == Counter(doc_id for doc_id, _ in rows)
     assert_scores(result, dict(rows), [text for doc_id, text in rows if (doc_id or 0) % 4 != 1])
@@ -98,7 +99,7 @@ def test_without_training_text_everything_is_unknown(spark, texts):
 @given(st.lists(st.integers(-(2**63), 2**63 - 1), max_size=30), st.booleans())
 def test_parcels_give_back_what_went_in(values, is_sorted):
     column = np.array(sorted(values) if is_sorted else values, np.int64)
-    integers, doubles = parcels.opened(parcels.parcels(7, [(0, [column, column / 3])]))[7]
+    integers, doubles = parcels.opened(parcels.kept(7, [column, column / 3])).columns
     assert np.array_equal(integers, column) and np.array_equal(doubles, column / 3)
 
 

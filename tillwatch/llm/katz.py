@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm import parcels
 from tillwatch.llm.arrays import is_run_start
-from tillwatch.llm.parcels import Columns
+from tillwatch.llm.parcels import Columns, Exchange, Mail
 from tillwatch.llm.staging import Staging, stored
 from tillwatch.llm.vocabulary import (
     BLOCK_BYTES,
@@ -45,7 +45,6 @@ _COMMON_WORDS = 512
 class Estimates:
     """What every task knows of the model. ``discounts`` has per order the share that is kept of each count."""
 
-    parts: int
     words: WordCounts
     documents: int
     common_pairs: np.ndarray
@@ -93,17 +92,22 @@ class KatzModel:
             return _scores(self, parcels.store(self.vocabulary.encode(blocks), blocks.count(), scratch))
 
 
-def fit_katz(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> KatzModel:
-    """Learn from all documents for which ``held_out`` is not true. A task handles about ``block_bytes`` of text."""
+def fit_katz(
+    docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES, fanout: int = Exchange.fanout
+) -> KatzModel:
+    """Learn from all documents for which ``held_out`` is not true.
+
+    A task handles about ``block_bytes`` of text and sends to about ``fanout`` others. Neither changes the model.
+    """
     tables = Staging(docs.sparkSession, "katz-model")
     with Staging(docs.sparkSession, "words") as scratch:
         blocks = word_blocks(docs, held_out, block_bytes, scratch)
-        parts = max(1, blocks.count())
-        vocabulary = count_words(blocks, parts, tables)
-        corpus = parcels.store(vocabulary.encode(blocks), parts, tables)
-    trigrams = parcels.store(_count_trigrams(corpus, parts), parts, tables)
-    estimates = _estimates(trigrams, vocabulary)
-    backoffs = parcels.store(_backoff_weights(trigrams, estimates), parts, tables)
+        exchange = Exchange(max(1, blocks.count()), fanout)
+        vocabulary = count_words(blocks, exchange, tables)
+        corpus = parcels.store(vocabulary.encode(blocks), exchange.parts, tables)
+    trigrams = parcels.store(_count_trigrams(corpus, exchange), exchange.parts, tables)
+    estimates = _estimates(trigrams, vocabulary.counts)
+    backoffs = parcels.store(_backoff_weights(trigrams, estimates, exchange), exchange.parts, tables)
     return KatzModel(vocabulary, trigrams, backoffs, estimates, corpus)
 
 
@@ -136,16 +140,16 @@ def _is_common(word: np.ndarray, previous: np.ndarray) -> np.ndarray:
     return np.maximum(word, previous) < _COMMON_WORDS
 
 
-def _trigram_part(keys: Columns, parts: int) -> np.ndarray:
+def _trigram_part(keys: Columns, exchange: Exchange) -> np.ndarray:
     word, previous, earlier = keys[:3]
-    return parcels.part_of([word, previous, np.where(_is_common(word, previous), earlier, NO_WORD)], parts)
+    return exchange.home([word, previous, np.where(_is_common(word, previous), earlier, NO_WORD)])
 
 
-def _count_trigrams(corpus: DataFrame, parts: int) -> DataFrame:
+def _count_trigrams(corpus: DataFrame, exchange: Exchange) -> DataFrame:
     """Three words and a count. A common pair has one more row for its own count, with no third word."""
 
-    def count(block: int, held: dict[int, Columns]) -> pa.Table:
-        documents = Block(*held[block])
+    def count(block: int, held: Columns) -> pa.Table:
+        documents = Block(*held)
         is_training = documents.is_training_token()
         keys = [key[is_training] for key in _trigram_keys(documents)]
         word, previous, _, counts = rows = parcels.summed(keys, [np.ones_like(keys[0])])
@@ -154,13 +158,12 @@ def _count_trigrams(corpus: DataFrame, parts: int) -> DataFrame:
         rows = parcels.joined([[*pairs, np.full_like(pair_counts, NO_WORD), pair_counts], rows])
         order = parcels.sort_order(rows[:1])
         rows = [column[order] for column in rows]
-        return parcels.parcels(block, parcels.dealt(_trigram_part(rows, parts), rows))
+        return exchange.send(block, _trigram_part(rows, exchange), rows)
 
-    def add_up(part: int, received: dict[int, Columns]) -> pa.Table:
-        *keys, counts = parcels.joined(received.values())
-        return parcels.parcels(part, [(part, parcels.summed(keys, [counts]))])
+    def add_up(part: int, received: Columns) -> pa.Table:
+        return parcels.kept(part, parcels.summed(received[:-1], received[-1:]))
 
-    return parcels.each_part(parcels.each_part(corpus, count), add_up)
+    return parcels.each_part(exchange.delivered(parcels.each_part(corpus, count)), add_up)
 
 
 def _bigrams(rows: Columns) -> list[np.ndarray]:
@@ -176,18 +179,18 @@ def _with_common_pairs(counts: np.ndarray, word: np.ndarray, previous: np.ndarra
     return counts
 
 
-def _estimates(trigrams: DataFrame, vocabulary: Vocabulary) -> Estimates:
+def _estimates(trigrams: DataFrame, words: WordCounts) -> Estimates:
     """Add up the figures of fixed size: counts of counts per order, the documents, and the common pairs."""
     width = MAX_DISCOUNTED_COUNT + 3
 
     def histogram(counts: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(np.minimum(counts, width - 1), weights, width)
 
-    def figures(part: int, held: dict[int, Columns]) -> pa.Table:
-        word, previous, counts = _bigrams(held[part])
+    def figures(part: int, held: Columns) -> pa.Table:
+        word, previous, counts = _bigrams(held)
         common, pairs = _is_common(word, previous), np.zeros((_COMMON_WORDS, _COMMON_WORDS), np.int64)
         pairs[word[common], previous[common]] = counts[common]
-        trigram_counts, documents = held[part][3][held[part][2] != NO_WORD], counts[previous == START].sum()
+        trigram_counts, documents = held[3][held[2] != NO_WORD], counts[previous == START].sum()
         values = np.hstack([histogram(counts), histogram(trigram_counts), documents, pairs.ravel()])
         return pa.table({"place": np.flatnonzero(values), "value": values[values != 0]})
 
@@ -195,34 +198,33 @@ def _estimates(trigrams: DataFrame, vocabulary: Vocabulary) -> Estimates:
     values = np.zeros(2 * width + 1 + _COMMON_WORDS**2, np.int64)
     values[sums[0].to_numpy()] = sums[1].to_numpy()
     bigrams_with, trigrams_with, (documents,), pairs = np.split(values, [width, 2 * width, 2 * width + 1])
-    words = vocabulary.counts
     discounts = [good_turing(each) for each in (histogram(words.counts, words.words), bigrams_with, trigrams_with)]
-    return Estimates(vocabulary.parts, words, int(documents), pairs.reshape(_COMMON_WORDS, -1), np.array(discounts))
+    return Estimates(words, int(documents), pairs.reshape(_COMMON_WORDS, -1), np.array(discounts))
 
 
-def _backoff_weights(trigrams: DataFrame, estimates: Estimates) -> DataFrame:
+def _backoff_weights(trigrams: DataFrame, estimates: Estimates, exchange: Exchange) -> DataFrame:
     """The two words of every context, of which the older may be lacking, and the log10 of its weight.
 
     A context needs three sums over the words seen after it: their counts, what is kept of those, and what is kept of
     their counts in the shorter context. Discounts depend on the count alone, so only counts need to be sent.
     """
 
-    def followers(part: int, held: dict[int, Columns]) -> pa.Table:
-        word, previous, earlier, counts = held[part]
+    def followers(part: int, held: Columns) -> pa.Table:
+        word, previous, earlier, counts = held
         starts = np.flatnonzero(is_run_start([word, previous]))
         shorter = np.repeat(np.add.reduceat(counts, starts), np.diff(starts, append=len(counts)))
         shorter = _with_common_pairs(shorter, word, previous, estimates)
         of_trigrams = [column[earlier != NO_WORD] for column in (previous, earlier, counts, shorter)]
-        word, previous, counts = _bigrams(held[part])
+        word, previous, counts = _bigrams(held)
         rows = parcels.joined([of_trigrams, [previous, np.full_like(word, NO_WORD), counts, estimates.words.of(word)]])
         # Followers with equal counts share a row, and so do all whose counts are too large to be discounted.
         kinds = np.minimum(rows[2], MAX_DISCOUNTED_COUNT + 1) * 8 + np.minimum(rows[3], MAX_DISCOUNTED_COUNT + 1)
         newer, older, *sums = parcels.summed([rows[0], rows[1] * 64 + kinds], [np.ones_like(kinds), *rows[2:]])
         contexts = [newer, older // 64]
-        return parcels.parcels(part, parcels.dealt(parcels.part_of(contexts, estimates.parts), [*contexts, *sums]))
+        return exchange.send(part, exchange.home(contexts), [*contexts, *sums])
 
-    def weigh(part: int, received: dict[int, Columns]) -> pa.Table:
-        newer, older, words, counts, shorter = parcels.joined(received.values())
+    def weigh(part: int, received: Columns) -> pa.Table:
+        newer, older, words, counts, shorter = received
         is_long = older != NO_WORD
 
         def kept(order: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -231,60 +233,56 @@ def _backoff_weights(trigrams: DataFrame, estimates: Estimates) -> DataFrame:
         masses = [counts, counts - kept(2 + is_long, counts), kept(1 + is_long, shorter)]
         newer, older, total, freed, taken = parcels.summed([newer, older], masses)
         shorter_total = np.where(older == NO_WORD, estimates.words.tokens, estimates.as_context(newer))
-        return parcels.parcels(part, [(part, [newer, older, np.log10(freed / total / (1 - taken / shorter_total))])])
+        return parcels.kept(part, [newer, older, np.log10(freed / total / (1 - taken / shorter_total))])
 
-    return parcels.each_part(parcels.each_part(trigrams, followers), weigh)
+    return parcels.each_part(exchange.delivered(parcels.each_part(trigrams, followers)), weigh)
 
 
 def _scores(model: KatzModel, corpus: DataFrame) -> DataFrame:
     """Look up the counts of all n-grams, then the weights of the contexts that are backed off from, and evaluate."""
-    estimates = model.estimates
+    estimates, exchange = model.estimates, model.vocabulary.exchange
 
-    def ask_counts(block: int, held: dict[int, Columns]) -> pa.Table:
-        keys, _ = parcels.distinct(_trigram_keys(Block(*held[block])))
-        return parcels.parcels(block, parcels.dealt(_trigram_part(keys, estimates.parts), keys))
+    def ask_counts(block: int, held: Columns) -> pa.Table:
+        keys, _ = parcels.distinct(_trigram_keys(Block(*held)))
+        return exchange.send(block, _trigram_part(keys, exchange), keys)
 
-    def answer_counts(part: int, rows: Columns, questions: dict[int, Columns]) -> pa.Table:
-        if not questions:
-            return parcels.parcels(part, [])
-        keys = parcels.joined(questions.values())
+    def counts_of(keys: Columns, rows: Columns) -> Columns:
         pair_counts = _with_common_pairs(parcels.looked_up(keys[:2], rows and _bigrams(rows)), *keys[:2], estimates)
-        return parcels.parcels(part, parcels.replies(questions, [pair_counts, parcels.looked_up(keys, rows)]))
+        return [pair_counts, parcels.looked_up(keys, rows)]
+
+    def ask_weights(block: int, held: Columns, counts: Mail) -> pa.Table:
+        contexts, _ = _Evidence(Block(*held), counts, estimates, exchange).backed_off_contexts()
+        return exchange.send(block, exchange.home(contexts), contexts)
 
-    def ask_weights(block: int, held: Columns, answers: dict[int, Columns]) -> pa.Table:
-        contexts, _ = _Evidence(Block(*held), answers, estimates).backed_off_contexts()
-        return parcels.parcels(block, parcels.dealt(parcels.part_of(contexts, estimates.parts), contexts))
+    def weights_of(contexts: Columns, rows: Columns) -> Columns:
+        return [parcels.looked_up(contexts, rows).astype(float)]
 
-    def answer_weights(part: int, rows: Columns, questions: dict[int, Columns]) -> pa.Table:
-        weights = [parcels.looked_up(parcels.joined(questions.values()), rows)] if questions else []
-        # The parts of this table sign with higher numbers, so that a block can tell the two kinds of answers apart.
-        return parcels.parcels(estimates.parts + part, parcels.replies(questions, weights))
+    def evaluate(_: int, held: Columns, counts: Mail, weights: Mail) -> pa.Table:
+        return _Evidence(Block(*held), counts, estimates, exchange).document_scores(weights)
 
-    def evaluate(_: int, held: Columns, answers: dict[int, Columns]) -> pa.Table:
-        counts = {sender: columns for sender, columns in answers.items() if sender < estimates.parts}
-        weights = {sender: columns for sender, columns in answers.items() if sender >= estimates.parts}
-        return _Evidence(Block(*held), counts, estimates).document_scores(weights)
+    def look_up(table: DataFrame, asked: DataFrame, find: Callable[[Columns, Columns], Columns]) -> DataFrame:
+        def answer(part: int, rows: Columns, questions: Mail) -> pa.Table:
+            return exchange.send(part, questions.senders, find(questions.columns, rows) if questions.columns else [])
 
-    def look_up(table: DataFrame, questions: DataFrame, answer: Callable) -> DataFrame:
-        return scratch.store(parcels.each_meeting(table, questions, answer))
+        return scratch.store(exchange.delivered(parcels.each_meeting(table, [exchange.delivered(asked)], answer)))
 
     with Staging(corpus.sparkSession, "lookups") as scratch:
-        counts = look_up(model.trigrams, parcels.each_part(corpus, ask_counts), answer_counts)
-        weights = look_up(model.backoffs, parcels.each_meeting(corpus, counts, ask_weights), answer_weights)
+        counts = look_up(model.trigrams, parcels.each_part(corpus, ask_counts), counts_of)
+        weights = look_up(model.backoffs, parcels.each_meeting(corpus, [counts], ask_weights), weights_of)
         schema = (
             "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
             "base_score double, score double"
         )
-        return stored(parcels.each_meeting(corpus, counts.union(weights), evaluate, schema), "katz-scores")
+        return stored(parcels.each_meeting(corpus, [counts, weights], evaluate, schema), "katz-scores")
 
 
 class _Evidence:
     """For each token of a block and each order, the count of its n-gram and of its context."""
 
-    def __init__(self, block: Block, answers: dict[int, Columns], estimates: Estimates):
-        self._block, self._estimates, self._keys = block, estimates, _trigram_keys(block)
+    def __init__(self, block: Block, answers: Mail, estimates: Estimates, exchange: Exchange):
+        self._block, self._estimates, self._exchange, self._keys = block, estimates, exchange, _trigram_keys(block)
         trigrams, place = parcels.distinct(self._keys)
-        pair_counts, counts = parcels.undealt(_trigram_part(trigrams, estimates.parts), answers)
+        pair_counts, counts = parcels.in_asked_order(_trigram_part(trigrams, exchange), answers)
         self._counts = {1: estimates.words.of(trigrams[0])[place], 2: pair_counts[place], 3: counts[place]}
 
     def backed_off_contexts(self) -> tuple[list[np.ndarray], np.ndarray]:
@@ -294,13 +292,13 @@ class _Evidence:
         older = np.append(np.full(short.sum(), NO_WORD), earlier[long])
         return parcels.distinct([np.append(previous[short], previous[long]), older])
 
-    def document_scores(self, answers: dict[int, Columns]) -> pa.Table:
+    def document_scores(self, answers: Mail) -> pa.Table:
         """The result rows, given the weights of the contexts that are backed off from."""
         block, words = self._block, self._estimates.words
         weights = np.zeros((2, len(block.tokens)))
-        if answers:
+        if answers.columns:
             contexts, place = self.backed_off_contexts()
-            (found,) = parcels.undealt(parcels.part_of(contexts, self._estimates.parts), answers)
+            (found,) = parcels.in_asked_order(self._exchange.home(contexts), answers)
             weights[np.array([self._backs_off(2), self._backs_off(3)])] = found[place]
         starts = np.cumsum(block.lengths) - block.lengths
         add_one = np.log10((self._counts[1] + 1) / (words.tokens + words.words.sum() + 1))

@@ -5,12 +5,18 @@ partitions, shuffles and stores everything, but an n-gram costs it about five by
 bucketed by part, so that a lookup shuffles only the questions.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import is_run_start
 from tillwatch.llm.staging import Staging
@@ -25,26 +31,79 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 Columns = Sequence[np.ndarray]
 
 
-def parcels(sender: int, contents: Iterable[tuple[int, Columns]]) -> pa.Table:
-    """One parcel for each pair of a part and its columns, which hold doubles or 64-bit integers."""
-    compressor = zstandard.ZstdCompressor(1)
-    rows = [
-        {"part": part, "sender": sender, "columns": [_compress(column, compressor) for column in columns]}
-        for part, columns in contents
-    ]
-    return pa.Table.from_pylist(rows, _ARROW_SCHEMA)
+class Mail(NamedTuple):
+    """The rows that a part has received, by sender, and each sender's in the order in which they were sent."""
 
+    senders: np.ndarray
+    columns: Columns
 
-def opened(rows: pa.Table) -> dict[int, Columns]:
-    """The columns of each parcel, by sender and in the senders' order."""
-    decompressor = zstandard.ZstdDecompressor()
-    received = sorted(zip(rows["sender"].to_pylist(), rows["columns"].to_pylist()))
-    return {sender: [_decompress(column, decompressor) for column in columns] for sender, columns in received}
+
+@dataclass(frozen=True)
+class Exchange:
+    """The way between about so many ``parts``, each of which may have rows for all others.
+
+    With very many parts, direct parcels would shrink to a row each. So rows then travel over relays, which each gather
+    from several senders and narrow the targets down. No task ever makes many more than ``fanout`` parcels.
+    """
+
+    parts: int
+    fanout: int = 512
+
+    @property
+    def hops(self) -> int:
+        """The shuffles that a row goes through."""
+        return next(hops for hops in count(1) if self.fanout**hops >= self.parts)
+
+    def home(self, keys: Columns) -> np.ndarray:
+        """The part in which each row belongs."""
+        return _part_of(keys, self.parts)
+
+    def send(self, sender: int, targets: np.ndarray, columns: Columns) -> pa.Table:
+        """Parcels that take each row to its target, once they are :meth:`delivered`."""
+        if self.hops == 1:
+            return _parcels(sender, _dealt(targets, columns))
+        return self._forward(1, [targets, np.full(len(targets), sender), *columns])
+
+    def delivered(self, sent: DataFrame) -> DataFrame:
+        """Pass the parcels through the relays, if there are any."""
+
+        def relay(hop: int) -> Callable[[pa.Table], pa.Table]:
+            return lambda received: self._forward(hop, joined(_contents(received)))
+
+        for hop in range(2, self.hops + 1):
+            sent = sent.groupBy("part").applyInArrow(relay(hop), SCHEMA)
+        return sent
+
+    def _forward(self, hop: int, rows: Columns) -> pa.Table:
+        targets, senders = rows[:2]
+        if hop == self.hops:
+            return _parcels(None, _dealt(targets, rows[1:]))
+        width = math.ceil(self.parts ** (1 / self.hops))
+        sender_groups = width ** (self.hops - hop)
+        relays = _part_of([targets], width**hop) * sender_groups + _part_of([senders], sender_groups)
+        return _parcels(None, _dealt(relays, rows))
+
+
+def kept(part: int, columns: Columns) -> pa.Table:
+    """The parcel that is one part of a table. Columns hold doubles or 64-bit integers."""
+    return _parcels(part, [(part, columns)])
+
+
+def opened(rows: pa.Table) -> Mail:
+    """The rows of a part's parcels. Those from a relay name their senders in their first column."""
+    if rows["sender"].null_count:
+        columns = joined(_contents(rows))
+        order = sort_order(columns[:1])
+        return Mail(columns[0][order], [column[order] for column in columns[1:]])
+    rows = rows.sort_by("sender")
+    contents = _contents(rows)
+    sizes = np.array([len(columns[0]) for columns in contents], np.int64)
+    return Mail(np.repeat(rows["sender"].to_numpy(), sizes), joined(contents))
 
 
 def joined(contents: Iterable[Columns]) -> list[np.ndarray]:
     """The rows of several parcels, one parcel after the other."""
-    return [np.concatenate(pieces) for pieces in zip(*contents)]
+    return [np.concatenate(pieces) if len(pieces) > 1 else pieces[0] for pieces in zip(*contents)]
 
 
 def store(rows: DataFrame, parts: int, staging: Staging) -> DataFrame:
@@ -53,58 +112,34 @@ def store(rows: DataFrame, parts: int, staging: Staging) -> DataFrame:
     return staging.store_bucketed(rows, "part", min(buckets, _MAX_BUCKETS))
 
 
-def each_part(rows: DataFrame, work: Callable[[int, dict[int, Columns]], pa.Table], schema: str = SCHEMA) -> DataFrame:
-    """Apply ``work`` to every part and its opened parcels."""
+def each_part(rows: DataFrame, work: Callable[[int, Columns], pa.Table], schema: str = SCHEMA) -> DataFrame:
+    """Apply ``work`` to every part and its rows."""
 
     def apply(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
-        return work(key[0].as_py(), opened(received))
+        return work(key[0].as_py(), opened(received).columns)
 
     return rows.groupBy("part").applyInArrow(apply, schema)
 
 
 def each_meeting(
-    table: DataFrame,
-    incoming: DataFrame,
-    work: Callable[[int, Columns, dict[int, Columns]], pa.Table],
-    schema: str = SCHEMA,
+    table: DataFrame, deliveries: Sequence[DataFrame], work: Callable[..., pa.Table], schema: str = SCHEMA
 ) -> DataFrame:
-    """Apply ``work`` to every part, its columns in the table (none if it is not there) and the parcels sent to it."""
+    """Apply ``work`` to every part, its columns in the table, if it has any, and its mail of each delivery."""
+    kinds = len(deliveries)
 
     def apply(key: tuple[pa.Scalar, ...], held: pa.Table, received: pa.Table) -> pa.Table:
-        return work(key[0].as_py(), joined(opened(held).values()), opened(received))
+        mails = [opened(received.filter(received["kind"].to_numpy() == kind)) for kind in range(kinds)]
+        return work(key[0].as_py(), opened(held).columns, *mails)
 
+    incoming = reduce(DataFrame.union, [rows.withColumn("kind", F.lit(kind)) for kind, rows in enumerate(deliveries)])
     return table.groupBy("part").cogroup(incoming.groupBy("part")).applyInArrow(apply, schema)
 
 
-def part_of(keys: Columns, parts: int) -> np.ndarray:
-    """A part for each row, by a hash of its keys."""
-    mixed = np.zeros(len(keys[0]), np.uint64)
-    for key in keys:
-        mixed = (mixed + key.view(np.uint64)) * _MIXER
-    return ((mixed >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).view(np.int64)
-
-
-def dealt(parts: np.ndarray, columns: Columns) -> Iterator[tuple[int, Columns]]:
-    """The rows of each part, in their order."""
-    order = sort_order([parts])
-    bounds = np.append(np.flatnonzero(is_run_start([parts[order]])), len(order)).tolist()
-    for start, stop in zip(bounds, bounds[1:]):
-        yield int(parts[order[start]]), [column[order[start:stop]] for column in columns]
-
-
-def replies(questions: dict[int, Columns], answers: Columns) -> Iterator[tuple[int, Columns]]:
-    """Split the answers to :func:`joined` questions among those who asked."""
-    start = 0
-    for sender, asked in questions.items():
-        yield sender, [answer[start : start + len(asked[0])] for answer in answers]
-        start += len(asked[0])
-
-
-def undealt(parts: np.ndarray, answers: dict[int, Columns]) -> list[np.ndarray]:
-    """Put the replies to :func:`dealt` rows back into the order of those rows."""
-    place = np.empty(len(parts), np.int64)
-    place[sort_order([parts])] = np.arange(len(parts))
-    return [answer[place] for answer in joined(answers.values())]
+def in_asked_order(targets: np.ndarray, answers: Mail) -> list[np.ndarray]:
+    """Put the replies to rows that were sent to ``targets`` back into the order of those rows."""
+    place = np.empty(len(targets), np.int64)
+    place[sort_order([targets])] = np.arange(len(targets))
+    return [answer[place] for answer in answers.columns]
 
 
 def distinct(keys: Columns) -> tuple[list[np.ndarray], np.ndarray]:
@@ -154,6 +189,34 @@ def sort_order(keys: Columns) -> np.ndarray:
     return order
 
 
+def _part_of(keys: Columns, parts: int) -> np.ndarray:
+    mixed = np.zeros(len(keys[0]), np.uint64)
+    for key in keys:
+        mixed = (mixed + key.view(np.uint64)) * _MIXER
+    return ((mixed >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).view(np.int64)
+
+
+def _dealt(parts: np.ndarray, columns: Columns) -> Iterator[tuple[int, Columns]]:
+    order = sort_order([parts])
+    bounds = np.append(np.flatnonzero(is_run_start([parts[order]])), len(order)).tolist()
+    for start, stop in pairwise(bounds):
+        yield int(parts[order[start]]), [column[order[start:stop]] for column in columns]
+
+
+def _parcels(sender: int | None, contents: Iterable[tuple[int, Columns]]) -> pa.Table:
+    compressor = zstandard.ZstdCompressor(1)
+    rows = [
+        {"part": part, "sender": sender, "columns": [_compress(column, compressor) for column in columns]}
+        for part, columns in contents
+    ]
+    return pa.Table.from_pylist(rows, _ARROW_SCHEMA)
+
+
+def _contents(rows: pa.Table) -> list[Columns]:
+    decompressor = zstandard.ZstdDecompressor()
+    return [[_decompress(column, decompressor) for column in columns] for columns in rows["columns"].to_pylist()]
+
+
 def _compress(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Sorted integers are stored as gaps, and each byte position by itself, because they differ in how they vary."""
     if column.dtype.kind == "f":

@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from tillwatch.llm import parcels
 from tillwatch.llm.arrays import in_portions, ranges, split_words
-from tillwatch.llm.parcels import Columns
+from tillwatch.llm.parcels import Columns, Exchange, Mail
 from tillwatch.llm.rows import whole_text
 from tillwatch.llm.staging import Staging
 from tillwatch.operators.ordering import rows_before
@@ -66,31 +66,31 @@ class WordCounts:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A table of digests and ids in ``parts`` parts, and the counts that go with the ids."""
+    """A table of digests and ids over the parts of an exchange, and the counts that go with the ids."""
 
     table: DataFrame
-    parts: int
+    exchange: Exchange
     counts: WordCounts
 
     def encode(self, blocks: DataFrame) -> DataFrame:
         """Replace the words of :func:`word_blocks` by their ids. A block asks for each of its words once."""
-        parts = self.parts
+        exchange = self.exchange
 
-        def ask(block: int, held: dict[int, Columns]) -> pa.Table:
-            digests = held[block][-1:]
-            return parcels.parcels(block, parcels.dealt(parcels.part_of(digests, parts), digests))
+        def ask(block: int, held: Columns) -> pa.Table:
+            return exchange.send(block, exchange.home(held[-1:]), held[-1:])
 
-        def answer(part: int, words: Columns, questions: dict[int, Columns]) -> pa.Table:
-            ids = [parcels.looked_up(parcels.joined(questions.values()), words)] if questions else []
-            return parcels.parcels(part, parcels.replies(questions, ids))
+        def answer(part: int, words: Columns, questions: Mail) -> pa.Table:
+            ids = [parcels.looked_up(questions.columns, words)] if questions.columns else []
+            return exchange.send(part, questions.senders, ids)
 
-        def replace(block: int, held: Columns, answers: dict[int, Columns]) -> pa.Table:
+        def replace(block: int, held: Columns, answers: Mail) -> pa.Table:
             *documents, places, digests = held
-            (ids,) = parcels.undealt(parcels.part_of([digests], parts), answers)
-            return parcels.parcels(block, [(block, [*documents, ids[places]])])
+            (ids,) = parcels.in_asked_order(exchange.home([digests]), answers)
+            return parcels.kept(block, [*documents, ids[places]])
 
-        answers = parcels.each_meeting(self.table, parcels.each_part(blocks, ask), answer)
-        return parcels.each_meeting(blocks, answers, replace)
+        questions = exchange.delivered(parcels.each_part(blocks, ask))
+        answers = exchange.delivered(parcels.each_meeting(self.table, [questions], answer))
+        return parcels.each_meeting(blocks, [answers], replace)
 
 
 def word_blocks(docs: DataFrame, held_out: Column, block_bytes: int, staging: Staging) -> DataFrame:
@@ -105,47 +105,46 @@ def word_blocks(docs: DataFrame, held_out: Column, block_bytes: int, staging: St
             flags = (batch["doc_id"].fill_null(0), batch["doc_id"].is_null(), batch["held_out"].fill_null(False))
             tokens = np.insert(places, np.cumsum(counts), len(words))
             columns = Block(*(flag.cast(pa.int64()).to_numpy() for flag in flags), counts + 1, tokens)
-            yield from parcels.parcels(block, [(block, [*columns, digests])]).to_batches()
+            yield from parcels.kept(block, [*columns, digests]).to_batches()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), held_out.alias("held_out"), whole_text().alias("text"))
     return parcels.store(texts.mapInArrow(tokenize, parcels.SCHEMA), 4 * texts.rdd.getNumPartitions(), staging)
 
 
-def count_words(blocks: DataFrame, parts: int, staging: Staging) -> Vocabulary:
+def count_words(blocks: DataFrame, exchange: Exchange, staging: Staging) -> Vocabulary:
     """The vocabulary of the training documents among :func:`word_blocks`."""
 
-    def deal(block: int, held: dict[int, Columns]) -> pa.Table:
-        *columns, digests = held[block]
-        documents = Block(*columns)
+    def deal(block: int, held: Columns) -> pa.Table:
+        documents, digests = Block(*held[:-1]), held[-1]
         counts = np.bincount(documents.tokens[documents.is_training_token()], minlength=len(digests))
         seen = [digests[counts > 0], counts[counts > 0]]
-        return parcels.parcels(block, parcels.dealt(parcels.part_of(seen[:1], parts), seen))
+        return exchange.send(block, exchange.home(seen[:1]), seen)
 
-    def add_up(part: int, received: dict[int, Columns]) -> pa.Table:
-        digests, counts = parcels.joined(received.values())
-        return parcels.parcels(part, [(part, parcels.summed([digests], [counts]))])
+    def add_up(part: int, received: Columns) -> pa.Table:
+        return parcels.kept(part, parcels.summed(received[:1], received[1:]))
 
-    def tally(part: int, held: dict[int, Columns]) -> pa.Table:
-        counts, words = np.unique(held[part][1], return_counts=True)
+    def tally(part: int, held: Columns) -> pa.Table:
+        counts, words = np.unique(held[1], return_counts=True)
         return pa.table({"part": np.full(len(counts), part), "count": counts, "words": words})
 
     with Staging(blocks.sparkSession, "word-counts") as scratch:
-        counted = parcels.store(parcels.each_part(parcels.each_part(blocks, deal), add_up), parts, scratch)
+        dealt = exchange.delivered(parcels.each_part(blocks, deal))
+        counted = parcels.store(parcels.each_part(dealt, add_up), exchange.parts, scratch)
         tallies = scratch.store(parcels.each_part(counted, tally, "part bigint, count bigint, words bigint"))
         totals = tallies.groupBy("count").agg(F.sum("words")).toArrow().sort_by([("count", "descending")])
         counts = WordCounts(*(column.to_numpy() for column in totals.columns))
-        return Vocabulary(parcels.store(_numbered(counted, tallies, counts), parts, staging), parts, counts)
+        return Vocabulary(parcels.store(_numbered(counted, tallies, counts), exchange.parts, staging), exchange, counts)
 
 
 def _numbered(counted: DataFrame, tallies: DataFrame, counts: WordCounts) -> DataFrame:
     """Words of equal count take their ids part by part."""
 
     def number(held: pa.Table, tally: pa.Table) -> pa.Table:
-        ((part, (digests, own_counts)),) = parcels.opened(held).items()
+        digests, own_counts = parcels.opened(held).columns
         count, words, earlier = (tally.sort_by("count")[name].to_numpy() for name in ("count", "words", "earlier"))
         first_ids, ids = counts.first_ids[np.searchsorted(-counts.counts, -count)], np.empty_like(digests)
         ids[parcels.sort_order([own_counts])] = ranges(first_ids + earlier, words)
-        return parcels.parcels(part, [(part, [digests, ids])])
+        return parcels.kept(held["part"][0].as_py(), [digests, ids])
 
     offsets = tallies.withColumn("earlier", F.coalesce(F.sum("words").over(rows_before(["count"], "part")), F.lit(0)))
     return counted.groupBy("part").cogroup(offsets.groupBy("part")).applyInArrow(number, parcels.SCHEMA)
