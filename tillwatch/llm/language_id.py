@@ -162,7 +162,7 @@ def _corpus_rates(pages: DataFrame, languages: Sequence[str], smoothing: float)
     agreement = votes[1:] + smoothing * (_HINT_TRUST * np.eye(count) + (1 - _HINT_TRUST) / count)
     chances = np.vstack([np.ones(count), agreement / agreement.sum(axis=0)])
     overall = (votes.sum(axis=0) + 1) / (votes.sum() + count)
-    return overall.tolist(), F.slice(F.lit(chances.ravel()), declared * count + 1, count)
+    return overall.tolist(), F.array(*map(F.lit, chances))[declared]
 
 
 def _host_priors(
