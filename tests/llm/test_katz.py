@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, frame, numbered, prose, with_clashes, words_of
 from tillwatch.llm import parcels, queries
-from tillwatch.llm.katz import RESERVE, fit_katz, good_turing
+from tillwatch.llm.katz import RESERVE, KatzModel, fit_katz, good_turing
 
 
 def trigrams_of(text: str | None) -> list[tuple]:
@@ -73,14 +73,14 @@ def test_scores_match_over_many_parts(spark, fanout):
     assert_scores(result, dict(rows), [text for doc_id, text in rows if (doc_id or 0) % 4 != 1])
 
 
-def test_the_chances_of_all_next_words_add_up_to_one(spark):
+def test_in_a_saved_model_the_chances_of_all_next_words_add_up_to_one(spark, tmp_path):
     chance = random.Random(5)
     texts = [prose(chance, chance.randrange(12), vocabulary=60) for _ in range(150)]
-    model = fit_katz(frame(spark, numbered(texts)).coalesce(1), F.lit(False), block_bytes=1000)
+    fit_katz(frame(spark, numbered(texts)).coalesce(1), F.lit(False), block_bytes=1000).save(str(tmp_path))
+    model = KatzModel.load(spark, str(tmp_path))
     choices = [*{word for text in texts for word in words_of(text)}, "unseen"]
-    # Two unknown words wipe the context, so what follows them has the same chance after every beginning.
     beginnings = ["", "wee", "wee wei", "wma wln", "unseen wee"]
-    probes = [f"{beginning} {word} ? ?" for beginning in beginnings for word in choices]
+    probes = [f"{beginning} {word}" for beginning in beginnings for word in choices]
     result = model.score(frame(spark, numbered(probes)).coalesce(1)).collect()
     assert_scores(result, dict(numbered(probes)), texts)
     _, probability = plain_model(texts)

@@ -11,11 +11,11 @@ and their own counts are known everywhere.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import parcels
@@ -33,12 +33,14 @@ from tillwatch.llm.vocabulary import (
     count_words,
     word_blocks,
 )
+from tillwatch.sources import files
 
 MAX_DISCOUNTED_COUNT = 5
 # Every count also gives up this share, so that a context with only large counts still leaves other words a chance.
 RESERVE = 1e-4
 # A pair with a word beyond these holds at most one part in so many of all tokens.
 _COMMON_WORDS = 512
+_TABLES = ("words", "trigrams", "backoffs")
 
 
 @dataclass(frozen=True)
@@ -79,10 +81,38 @@ class KatzModel:
     trigrams: DataFrame
     backoffs: DataFrame
     estimates: Estimates
-    corpus: DataFrame
+    corpus: DataFrame | None = None
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
+        """The model saved in a folder. Its tables are bucketed anew, once for all later lookups."""
+        if (saved := files.read_json(spark, f"{folder}/estimates.json")) is None:
+            raise FileNotFoundError(f"no model is saved in {folder}")
+        exchange, staging = Exchange(*saved["exchange"]), Staging(spark, "katz-model")
+        words, trigrams, backoffs = (
+            parcels.store(spark.read.parquet(f"{folder}/{name}"), exchange.parts, staging) for name in _TABLES
+        )
+        counts = WordCounts(*np.array(saved["words"], np.int64))
+        estimates = Estimates(counts, saved["documents"], np.array(saved["common_pairs"]), np.array(saved["discounts"]))
+        return cls(Vocabulary(words, exchange, counts), trigrams, backoffs, estimates)
+
+    def save(self, folder: str) -> None:
+        """Write the model, without its corpus, into a new folder."""
+        for name, table in zip(_TABLES, (self.vocabulary.table, self.trigrams, self.backoffs), strict=True):
+            table.write.parquet(f"{folder}/{name}")
+        saved = {
+            "exchange": astuple(self.vocabulary.exchange),
+            "words": [column.tolist() for column in astuple(self.estimates.words)],
+            "documents": self.estimates.documents,
+            "common_pairs": self.estimates.common_pairs.tolist(),
+            "discounts": self.estimates.discounts.tolist(),
+        }
+        files.write_json(self.trigrams.sparkSession, f"{folder}/estimates.json", saved)
 
     def score_corpus(self) -> DataFrame:
         """Score the documents that the model was fitted on, the held-out ones included."""
+        if self.corpus is None:
+            raise ValueError("a loaded model has no corpus; pass documents to score()")
         return _scores(self, self.corpus)
 
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
