@@ -1,6 +1,7 @@
 """Targets against step-by-step resharing, and the mix against its targets."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -76,6 +77,8 @@ def test_repeated_rows_go_together_and_an_empty_table_gives_no_rows(spark):
     assert queries.mix(repeated.limit(0)).count() == 0
 
 
-def test_the_query_takes_one_and_a_half_times_the_corpus(spark, small_data):
-    rows = queries.source_mix(spark, small_data).collect()
+def test_the_query_takes_one_and_a_half_times_the_corpus_without_python_or_a_sort(spark, small_data):
+    mix = queries.source_mix(spark, small_data)
+    assert not re.search("Python|Arrow|Sort", mix._jdf.queryExecution().executedPlan().toString())
+    rows = mix.collect()
     assert sum(row.taken for row in rows) == pytest.approx(1.5 * sum(row.size for row in rows), rel=0.02)
