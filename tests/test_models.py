@@ -49,6 +49,23 @@ def toy(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def known_trials():
+    return {}
+
+
+@pytest.fixture
+def shared_trials(known_trials, monkeypatch):
+    """Tests that search the same settings on the same table run those trials once between them."""
+
+    def run_once(train, settings, *others, **options):
+        if tuple(settings) not in known_trials:
+            known_trials[tuple(settings)] = search.run_trials(train, settings, *others, **options)
+        return known_trials[tuple(settings)]
+
+    monkeypatch.setattr(jobs, "run_trials", run_once)
+
+
 def test_logistic_weights_are_the_exact_minimum(spark, small_data, samples):
     weights = dict(training.logistic_regression(spark, small_data).collect())
     assert list(weights) == [*FEATURES, "intercept"]
@@ -113,6 +130,7 @@ def test_training_saves_the_first_of_the_best_models_with_its_reports(spark, tmp
         assert Table(f"{tmp_path}/{report}").read(spark).count() == 4 * len(learners)
 
 
+@pytest.mark.usefixtures("shared_trials")
 def test_the_grid_ranks_all_its_settings_and_beats_every_single_threshold(spark, small_data, samples):
     trials = training.grid_search(spark, small_data).toPandas()
     assert len(trials.drop_duplicates(list(search.FOREST_GRID))) == len(trials) == 216
@@ -187,6 +205,7 @@ def test_two_frauds_can_have_a_leaf_and_the_applied_settings_are_recorded(spark,
     ],
     ids=["trained", "tuned"],
 )
+@pytest.mark.usefixtures("shared_trials")
 def test_every_compared_model_beats_every_single_feature(spark, small_data, query, models, columns):
     comparison = query(spark, small_data).toPandas().set_index("model").loc[models]
     test = jobs.split_usable(usable_samples(spark, small_data))[1].toPandas()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import landed, payment
 from tests.compare import assert_rows, assert_same_table
 from tillwatch.operators.components import component_roots
+from tillwatch.operators.ingestion import with_lateness
 from tillwatch.operators.joins import attach, attach_salted, probably_with_keys_of
 from tillwatch.operators.ordering import aggregate_before, number_rows, rows_before
 from tillwatch.operators.rings import device_rings
@@ -69,7 +70,7 @@ def test_salting_splits_a_hot_key_without_adaptive_execution(spark):
         assert_rows(totals, [(ROWS, ROWS, ROWS), (1, 2 * ROWS, 2 * ROWS)])
 
 
-@pytest.mark.parametrize("operator", [with_velocity, with_device_velocity, with_arrival_velocity])
+@pytest.mark.parametrize("operator", [with_velocity, with_device_velocity, with_arrival_velocity, with_lateness])
 def test_no_task_gets_a_hot_user_or_a_flood_of_copies(spark, operator):
     original = F.when(F.col("id") % 3 == 1, 1).otherwise(F.col("id"))
     payments = spark.range(ROWS, numPartitions=16).select(
