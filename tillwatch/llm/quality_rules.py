@@ -194,7 +194,7 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, rank: Column) -> Column:
-            return window["words"].isin(F.get(ordered, rank - 1)["words"], F.get(ordered, rank + 1)["words"])
+            return window["hash"].isin(F.get(ordered, rank - 1)["hash"], F.get(ordered, rank + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -203,13 +203,24 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
+        placed = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(_let(_let(F.sort_array(placed), repeated_starts), covered))
 
-    places = F.sequence(F.lit(1), F.size(words) - width + 1)
-    all_windows = F.transform(places, lambda place: F.concat_ws(" ", F.slice(words, place, width)))
-    return F.when(F.size(words) <= width, 0).otherwise(_let(all_windows, count))
+    return F.when(F.size(words) <= width, 0).otherwise(_let(_window_hashes(words, width), count))
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of every run of so many words, from the hashes of its two halves."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    step = width // 2
+
+    def combined(halves: Column) -> Column:
+        first, second = (F.slice(halves, start, F.size(halves) - step) for start in (1, 1 + step))
+        return F.zip_with(first, second, lambda left, right: left.bitwiseXOR(F.shiftrightunsigned(right, step)))
+
+    return _let(_window_hashes(words, width - step), combined)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
