@@ -5,6 +5,7 @@ pieces. Pieces are placed from the longest down, each into the sequence that it
 the smallest weighted norm of what remains.
 """
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -57,6 +58,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048
             shared.value["encoder"] = _Encoder(shared.value["definition"])
         for batch in in_portions(batches, _PORTION_BYTES):
             ids, ends = shared.value["encoder"].encode(batch["text"])
+            pa.default_memory_pool().release_unused()
             sizes = np.diff(ends, prepend=0) + 1
             counts = -(-sizes // max_tokens)
             owner, piece = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
@@ -130,6 +132,8 @@ class _Encoder:
     """A tokenizer that, if it ignores the white space between words, is asked about each distinct word only once."""
 
     def __init__(self, definition: str):
+        # A task has one core. Further threads would only add their own caches and heaps.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
