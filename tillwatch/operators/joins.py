@@ -32,6 +32,15 @@ def probably_with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str
     What is broadcast is a Bloom filter of fixed greatest size: each key sets three bits in one of its words. With
     twenty million keys, about one stranger in sixteen still gets through.
     """
+    return _filter_by_keys(rows, others, keys, "left_semi")
+
+
+def surely_without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows that :func:`probably_with_keys_of` leaves out."""
+    return _filter_by_keys(rows, others, keys, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     digest = F.xxhash64(*keys)
     word = F.shiftrightunsigned(digest, 64 - _FILTER_WORD_BITS)
     one = F.lit(1).cast("bigint")
@@ -39,7 +48,7 @@ def probably_with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, how)
 
 
 def broadcast_if_few(facts: DataFrame) -> DataFrame:
