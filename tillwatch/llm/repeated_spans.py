@@ -29,6 +29,7 @@ from tillwatch.llm.arrays import in_portions, is_run_start
 from tillwatch.llm.difference_cover import adjacent_prefixes
 from tillwatch.llm.rows import carry, fields_of, restore, whole_text
 from tillwatch.llm.staging import Staging, stored
+from tillwatch.operators.joins import probably_with_keys_of, surely_without_keys_of
 
 # Longer texts and regions are worked on in overlapping parts of this many windows.
 _WINDOWS_PER_PART = 1 << 17
@@ -59,9 +60,13 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         regions = staging.store(_regions(rows.select(*_KEY, text.alias("text")), windows))
         judged = staging.store(_judged(regions, adjacent_prefixes(regions, windows.depth, staging), windows))
         spans = stored(_spans(judged, windows), "repeated-spans")
-    spanned = rows.join(spans, list(_KEY), "left").withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+    # Most texts have nothing to cut. They are neither shuffled again nor handed to Python.
+    no_spans = F.array().cast(_SPANS)
+    whole = surely_without_keys_of(rows, spans, _KEY).select("carried", no_spans, text, text.cast("string"))
+    spanned = probably_with_keys_of(rows, spans, _KEY).join(spans, list(_KEY), "left")
     remainder = F.arrow_udf(_remainders, "kept_bytes binary, kept_text string")(text, "spans")
-    return restore(spanned.select("carried", "spans", fields_of(remainder)), "spans", "kept_bytes", "kept_text")
+    cut = spanned.select("carried", F.coalesce("spans", no_spans).alias("spans"), fields_of(remainder))
+    return restore(cut.union(whole), "spans", "kept_bytes", "kept_text")
 
 
 @dataclass(frozen=True)
