@@ -71,6 +71,21 @@ def test_the_mix_does_not_depend_on_partitions_and_skips_unweighted_sources(spar
     assert take_copies(mixed).count() == sum(row.copies for row in rows)
 
 
+def test_thousands_of_sources_with_very_unequal_weights_get_their_targets(spark):
+    chance = random.Random(16)
+    rows = [(at, "w " * int(300 ** chance.random()), f"site{at % 3000}") for at in range(5000)]
+    weights = {source: 10 ** chance.uniform(-4, 4) for _, _, source in rows[2:3000]}
+    unusable = [("site0", float("nan")), ("site1", float("inf"))]
+    given = frame(spark, [*weights.items(), *unusable], "source string, weight double")
+    assert_mix(mix_sources(frame(spark, rows, DOCS), given, [1.5]).collect(), weights, 1.5, -1)
+
+
+@pytest.mark.parametrize("budgets", [[], [-1], [1, float("nan")], [float("inf")]])
+def test_budgets_that_cannot_be_shared_are_refused(docs, budgets):
+    with pytest.raises(ValueError, match="budgets"):
+        mix_sources(docs, docs, budgets)
+
+
 def test_repeated_rows_go_together_and_an_empty_table_gives_no_rows(spark):
     repeated = frame(spark, [(1, "one two", "a")] * 4, DOCS)
     assert [row.copies for row in queries.mix(repeated).collect()] == [2] * 4

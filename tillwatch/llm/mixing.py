@@ -5,9 +5,10 @@ allows, and once more up to the draw at which the target is reached. That thresh
 per bucket of draws; only the bucket in which it lies is looked at more finely. Documents are never sorted or shuffled.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.rows import WORD, carry, restore, whole_text
@@ -38,12 +39,12 @@ def mix_sources(
     ``taken`` words; and ``copies_by_budget``, in which a smaller budget's mix is always part of a larger one's.
 
     The result depends on the rows and the seed only. A null text has size 0, and a null source is one like any other.
-    Sources without a positive weight or without words give nothing. Rows equal in id and text, null ids included,
-    have one draw and so are taken together. An empty table gives no rows. Other columns stay, unless a result has
-    their name.
+    Sources without a positive, finite weight or without words give nothing. Rows equal in id and text, null ids
+    included, have one draw and so are taken together, like one document. An empty table gives no rows. Other columns
+    stay, unless a result has their name.
     """
-    if not budgets or min(budgets) < 0 or max_copies < 1:
-        raise ValueError("there must be a budget, none may be negative, and max_copies must be at least 1")
+    if not budgets or not all(0 <= budget < math.inf for budget in budgets) or max_copies < 1:
+        raise ValueError("there must be budgets, all finite and not negative, and max_copies must be at least 1")
     rows = carry(
         docs,
         source=F.col("source"),
@@ -52,7 +53,7 @@ def mix_sources(
     )
     with Staging(docs.sparkSession, "mixing") as staging:
         sizes = staging.store(rows.drop("carried"))
-        targets = staging.store(_targets(sizes, weights, budgets, max_copies))
+        targets = _targets(staging.store(_sources(sizes, weights)), budgets, max_copies)
         quotas = attach(targets, _thresholds(sizes, targets, staging), ["source", "budget"])
         in_order = F.sort_array(F.collect_list(F.struct("budget", "target", "passes", "threshold")))
         plan = stored(quotas.groupBy("source", "source_size").agg(in_order.alias("quotas")), "mix")
@@ -77,30 +78,43 @@ def take_copies(mixed: DataFrame) -> DataFrame:
     return mixed.filter(F.col("copies") > 0).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
-def _targets(sizes: DataFrame, weights: DataFrame, budgets: Sequence[float], max_copies: int) -> DataFrame:
-    """Per source and budget, the ``target``, the whole ``passes`` over the source in it, and the words ``wanted`` more.
-
-    Sources fill up in the order of size per weight. For each of them, suppose that those before it are full and the
-    others share the rest: the highest of these rates per weight is the one at which resharing comes to an end.
-    """
-    weights = weights.groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
+def _sources(sizes: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each source's ``source_size`` and ``weight``. Weights are decimals, whose sums are the same in any order."""
+    weights = weights.groupBy("source").agg(F.sum(F.col("weight").try_cast("decimal(38, 18)")).alias("weight"))
     sources = attach(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, ["source"])
-    size, weight = F.col("source_size"), F.greatest("weight", F.lit(0.0))
-    in_turn = Window.partitionBy("budget").orderBy(F.try_divide(size, weight).asc_nulls_last(), "source")
-    backwards = Window.partitionBy("budget").orderBy(F.try_divide(size, weight).desc_nulls_first(), F.desc("source"))
-    rest = F.col("share") * F.sum(size).over(Window.partitionBy("budget")) - max_copies * (
-        F.sum(size).over(in_turn) - size
-    )
-    rate = F.coalesce(F.max("rate").over(Window.partitionBy("budget")), F.lit(0.0))
+    return sources.withColumn("weight", F.greatest("weight", F.lit(0)))
+
+
+def _targets(sources: DataFrame, budgets: Sequence[float], max_copies: int) -> DataFrame:
+    """Per source and budget, the ``target``, the whole ``passes`` over the source in it, and the words ``wanted``."""
+    size = F.col("source_size")
     return (
-        sources.select("*", F.posexplode(F.lit([float(share) for share in budgets])).alias("budget", "share"))
-        .withColumn("rate", F.try_divide(rest, F.sum(weight).over(backwards)))
-        .select("source", "budget", size, F.least(rate * weight, max_copies * size).alias("target"))
+        sources.select("*", F.posexplode(F.lit(_rates(sources, budgets, max_copies))).alias("budget", "rate"))
+        .select("source", "budget", size, F.least(F.col("rate") * F.col("weight"), max_copies * size).alias("target"))
         .withColumn("passes", F.floor(F.col("target") / F.greatest(size, F.lit(1))).cast("int"))
         .withColumn("wanted", F.greatest(F.col("target") - F.col("passes") * size, F.lit(0.0)))
     )
 
 
+def _rates(sources: DataFrame, budgets: Sequence[float], max_copies: int) -> list[float]:
+    """Per budget, the words that a source gives for each unit of its weight, unless it is full before.
+
+    Each pass shares what the full sources leave among the others, which may fill more of them. That is Newton's method
+    on a concave function, so few passes are needed, and each is an aggregate: the sources never meet in one task.
+    """
+    size, weight = F.col("source_size"), F.col("weight")
+
+    def reshared(budget: float, rate: float) -> Column:
+        is_full = (weight > 0) & (rate * weight >= max_copies * size)
+        rest = float(budget) * F.sum(size) - max_copies * F.sum(F.when(is_full, size).otherwise(0))
+        return F.greatest(F.try_divide(rest, F.sum(F.when(~is_full, weight))), F.lit(rate))
+
+    before, rates = None, [0.0] * len(budgets)
+    while rates != before:
+        before, rates = rates, list(sources.agg(*map(reshared, budgets, rates)).first())
+    return rates
+
+
 def _thresholds(sizes: DataFrame, targets: DataFrame, staging: Staging) -> DataFrame:
     """Per source and budget, the ``threshold`` below which the draws hold most nearly the words wanted."""
     boundaries = targets.select("source", "budget", "wanted", F.lit(0).cast("bigint").alias("bucket"))
