@@ -48,6 +48,17 @@ def test_terms_and_exceptions_are_learned_from_labels(spark):
     assert all((row.score >= 0.5) == examples[row.doc_id][1] for row in held_out)
 
 
+def test_a_stem_is_learned_from_several_endings_but_never_from_one_word(spark):
+    chance = random.Random(17)
+    insults = [*["worthless"] * 20, *[f"grumbol{ending}" for ending in ("a", "es", "ing", "o")] * 5]
+    texts = [f"{prose(chance, 30)} {word}" for word in (*insults, *[""] * 200)]
+    labels = frame(spark, [(at, int(at < len(insults))) for at in range(len(texts))], LABELS)
+    lexicon = learn_lexicon(frame(spark, numbered(texts)), labels)
+    expected = {"worthless": True, "a grumbolish lot": True, "a worthy cause, worth it": False, "do not grumble": False}
+    scored = score_toxicity(frame(spark, numbered(list(expected))), lexicon).collect()
+    assert {row.text: row.score >= 0.5 for row in scored} == expected
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0), (1, 0)]])
 def test_without_both_classes_the_lexicon_stays(spark, labels):
     assert learn_lexicon(frame(spark, numbered(ODD_TEXTS)), frame(spark, labels, LABELS)) == ENGLISH_INSULTS

@@ -11,7 +11,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import sigmoid
@@ -56,7 +56,7 @@ _MIN_LIFT = 0.25
 _CONFIDENCE_Z = 1.64
 _MIN_EXCEPTION_DOCUMENTS = 3
 # Beginnings of these lengths may become stems, which cover the inflections that the labels do not show.
-_STEM_LETTERS = (4, 5, 6)
+_STEM_LETTERS = (4, 5, 6, 7, 8)
 _FIT_STEPS = 600
 
 
@@ -195,7 +195,19 @@ def _telling_words(sample: DataFrame, toxic_share: float, limit: int) -> list[st
     starred = F.transform(F.array_distinct(F.concat(*stems)), lambda stem: F.concat(stem, F.lit("*")))
     words = _document_counts(sample, F.concat(F.split("text", " "), starred))
     telling = words.filter((toxic > 1) & (surely >= toxic_share + _MIN_LIFT * (1 - toxic_share)))
-    return [row.phrase for row in telling.orderBy(surely.desc(), "phrase").take(limit)]
+    return [row.phrase for row in _without_idle_stems(telling).orderBy(surely.desc(), "phrase").take(limit)]
+
+
+def _without_idle_stems(counts: DataFrame) -> DataFrame:
+    """Drop the stems that find no more documents than a narrower term does, as ``worth*`` beside ``worthless``.
+
+    The labels say nothing about the other words that such a stem matches. In alphabetical order, narrower terms follow
+    their stem directly.
+    """
+    phrase, letters = F.col("phrase"), F.rtrim("phrase", F.lit("*"))
+    alike = Window.partitionBy(F.substring("phrase", 1, min(_STEM_LETTERS)), "documents")
+    following = F.lead(phrase, default="").over(alike.orderBy(letters, phrase.desc()))
+    return counts.withColumn("is_idle", phrase.endswith("*") & following.startswith(letters)).filter("NOT is_idle")
 
 
 def _harmless_phrases(sample: DataFrame, terms: Sequence[str], limit: int) -> list[str]:
