@@ -132,6 +132,13 @@ def test_scans_read_only_what_is_needed_and_filter_at_the_source(spark, tiny_dat
     assert "GreaterThan(amount,0.0)" in re.search(r"PushedFilters: (.*)", plan)[1]
 
 
+def test_user_profiles_read_the_payments_twice_and_join_only_finished_users(spark, tiny_data, capsys):
+    plan = plan_of(metrics.user_spending_profile(spark, tiny_data), capsys)
+    assert plan.count("ReadSchema") == 2
+    (join_keys,) = re.findall(r"Left keys \[\d+\]: \[(.*)\]", plan)
+    assert re.fullmatch(r"user_id#\w+", join_keys)
+
+
 @pytest.mark.parametrize("query", [metrics.gold_metrics, metrics.merchant_metrics, fraud.fraud_score])
 def test_event_times_are_parsed_once_and_in_the_jvm(spark, tiny_data, capsys, query):
     plan = plan_of(query(spark, tiny_data), capsys)

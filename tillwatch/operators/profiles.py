@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import sum_if
-from tillwatch.operators.kpis import USER_SUSPICIONS, window_metrics
-from tillwatch.operators.rules import score_payments
+from tillwatch.functions.numbers import floor_to, sum_if
+from tillwatch.operators.kpis import USER_SUSPICIONS, Derived
+from tillwatch.operators.rules import HIGH_VELOCITY, ITEMIZED_RULES, total_points
 from tillwatch.operators.silver import EVENT_TIME, keep_timed
+from tillwatch.operators.velocity import event_second, set_velocity, with_frame_counts
 
 
 def most_defrauded_merchants(payments: DataFrame, top: int = 10) -> DataFrame:
@@ -50,51 +51,74 @@ def method_shares(payments: DataFrame) -> DataFrame:
 
 
 def user_profiles(payments: DataFrame) -> DataFrame:
-    """One row per known user on their spending, habits and risk. Each part is reduced to that before they meet."""
+    """One row per known user on their spending, habits and risk.
+
+    Payments are aggregated before any shuffle and never joined, so a busy account needs no skew handling.
+    """
     payments = payments.filter(F.col("user_id").isNotNull())
-    totals = (
-        score_payments(payments)
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("transactions"),
-            F.sum("amount").alias("total_spent"),
-            F.max("amount").alias("largest_transaction"),
-            F.count_distinct("merchant").alias("unique_merchants"),
-            F.count_distinct("device_id").alias("unique_devices"),
-            F.min(EVENT_TIME).alias("first_seen"),
-            F.max(EVENT_TIME).alias("last_seen"),
-            F.count_if("is_fraud").alias("fraud_transactions"),
-            F.max("fraud_score").alias("max_fraud_score"),
-        )
+    profiles = _spending_and_risk(payments).join(_habits(payments), "user_id")
+    return profiles.select(
+        "user_id",
+        "transactions",
+        "total_spent",
+        "largest_transaction",
+        "unique_merchants",
+        "unique_devices",
+        "top_payment_method",
+        "first_seen",
+        "last_seen",
+        "fraud_transactions",
+        "max_fraud_score",
+        "suspicious_hours",
     )
-    favourites = (
-        payments.filter(F.col("payment_method").isNotNull())
-        .groupBy("user_id", "payment_method")
-        .count()
-        .groupBy("user_id")
-        .agg(F.min(F.struct(-F.col("count"), "payment_method"))["payment_method"].alias("top_payment_method"))
+
+
+def _spending_and_risk(payments: DataFrame) -> DataFrame:
+    """Totals per user. The payments of one second share their velocity, so only the highest of their points matters."""
+    seconds = payments.groupBy("user_id", event_second().alias("second")).agg(
+        F.count("*").alias("payments"),
+        F.sum("amount").alias("spent"),
+        F.max("amount").alias("largest"),
+        F.min(EVENT_TIME).alias("earliest"),
+        F.max(EVENT_TIME).alias("latest"),
+        F.count_if("is_fraud").alias("frauds"),
+        F.max(total_points(list(ITEMIZED_RULES.values()))).alias("points"),
     )
-    suspicious = (
-        window_metrics(payments, USER_SUSPICIONS)
-        .filter("is_suspicious")
-        .groupBy("user_id")
-        .agg(F.count_distinct("window_start").alias("hours"))
+    counted = set_velocity(with_frame_counts(seconds), F.col("tx_count_30min"))
+    return counted.groupBy("user_id").agg(
+        F.sum("payments").alias("transactions"),
+        F.sum("spent").alias("total_spent"),
+        F.max("largest").alias("largest_transaction"),
+        F.min("earliest").alias("first_seen"),
+        F.max("latest").alias("last_seen"),
+        F.sum("frauds").alias("fraud_transactions"),
+        F.max(F.col("points") + HIGH_VELOCITY.awarded()).alias("max_fraud_score"),
     )
-    return (
-        totals.join(favourites, "user_id", "left")
-        .join(suspicious, "user_id", "left")
-        .select(
-            "user_id",
-            "transactions",
-            "total_spent",
-            "largest_transaction",
-            "unique_merchants",
-            "unique_devices",
-            "top_payment_method",
-            "first_seen",
-            "last_seen",
-            "fraud_transactions",
-            "max_fraud_score",
-            F.coalesce("hours", F.lit(0)).alias("suspicious_hours"),
+
+
+def _habits(payments: DataFrame) -> DataFrame:
+    """Variety, favourite method and suspicious hours per user. A group without an hour spans the user's history."""
+    hourly, lifelong = ["hour", "country"], ["merchant", "device_id", "payment_method"]
+    sets = [["user_id", *hourly, "device_id"], *[["user_id", name] for name in lifelong]]
+    groups = (
+        payments.withColumn("hour", floor_to(F.unix_seconds(EVENT_TIME), 60 * USER_SUSPICIONS.minutes))
+        .groupingSets(sets, "user_id", *hourly, *lifelong)
+        .agg(F.count("*").alias("uses"), F.count_if("is_fraud").alias("frauds"), F.grouping("hour").alias("lifelong"))
+        .filter("lifelong = 1 OR hour IS NOT NULL")
+        .groupBy("user_id", *hourly, "payment_method")
+        .agg(
+            F.sum("uses").alias("transaction_count"),
+            F.sum("frauds").alias("fraud_transactions"),
+            F.count("device_id").alias("unique_devices_used"),
+            F.count("merchant").alias("merchants"),
         )
     )
+    is_lifelong, method = F.col("hour").isNull(), F.col("payment_method")
+    by_popularity = F.when(method.isNotNull(), F.struct(-F.col("transaction_count"), method))
+    telling = groups.filter(is_lifelong | USER_SUSPICIONS.of_kind(Derived)["is_suspicious"])
+    return telling.groupBy("user_id").agg(
+        sum_if(is_lifelong, "merchants").alias("unique_merchants"),
+        sum_if(is_lifelong, "unique_devices_used").alias("unique_devices"),
+        F.min(by_popularity)["payment_method"].alias("top_payment_method"),
+        F.count_distinct("hour").alias("suspicious_hours"),
+    )
