@@ -226,6 +226,25 @@ def test_scores_reach_across_restarts_and_a_failed_increment_repeats_nothing(spa
     assert_rows(lake.alerts.read(spark).select("transaction_id", "fraud_score"), [("t5", 55)])
 
 
+def test_an_alert_is_sent_once_even_if_its_score_cannot_be_stored_at_first(spark, tmp_path, lake, monkeypatch):
+    inbox, sent = Inbox(spark, tmp_path).deliver([payment(1, is_fraud=True)]), []
+
+    def run():
+        payments = clean_payments(inbox.stream())
+        finish(*fraud.score_stream(payments, lake, send_alerts=lambda alerts, _: sent.extend(alerts.collect())))
+
+    def refuse(*_):
+        raise OSError("made-up failure of the storage")
+
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="made-up failure"):
+        broken.setattr(type(lake.scored), "put_increment", refuse)
+        run()
+    assert len(sent) == 1
+    run()
+    assert [alert.transaction_id for alert in sent] == ["t1"]
+    assert_rows(lake.scored.read(spark).select("transaction_id"), [("t1",)])
+
+
 def test_alerts_can_go_to_the_console_unshortened(spark, capsys):
     merchant = "A very long name " * 5
     fraud.alert_destination("console")(landed(spark, [payment(i, merchant=merchant) for i in range(30)]), 0)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.concurrency import run_side_by_side
 from tillwatch.operators.bronze import user_key
 from tillwatch.operators.rules import (
     ALL_RULES,
@@ -55,7 +56,8 @@ def score_stream(
 
     A backlog scores as in :func:`rescore_history`, in whatever order and increments it is read. A stream that keeps
     running holds each payment back until event time has passed it by ``wait_seconds``, so that stragglers still count
-    for it. Alerts go to the lake's alert table unless ``send_alerts`` is given.
+    for it. Alerts go to the lake's alert table unless ``send_alerts`` is given. They do not wait until the scores are
+    stored, so an alert may be seen just before its payment is.
     """
     checkpoint = lake.scored.checkpoint
     history = EventHistory(f"{checkpoint}/velocity", wait_seconds if every else None)
@@ -64,12 +66,17 @@ def score_stream(
     def score(increment: DataFrame, number: int) -> None:
         spark = increment.sparkSession
 
+        def store(scored: DataFrame) -> None:
+            lake.scored.put_increment(scored, number)
+
+        def alert(scored: DataFrame) -> None:
+            if files.read_json(spark, f"{checkpoint}/alerted.json") != [number]:
+                send_alerts(_with_alert_ids(alerts_of(scored), number), number)
+                files.write_json(spark, f"{checkpoint}/alerted.json", [number])
+
         def publish(counted: DataFrame) -> None:
             with cached(_as_stored(with_risk(counted, rules))) as scored:
-                lake.scored.put_increment(scored, number)
-                if files.read_json(spark, f"{checkpoint}/alerted.json") != [number]:
-                    send_alerts(_with_alert_ids(alerts_of(scored), number), number)
-                    files.write_json(spark, f"{checkpoint}/alerted.json", [number])
+                run_side_by_side(spark, lambda output: output(scored), [alert, store])
 
         history.advance(increment, number, publish)
 
