@@ -139,6 +139,14 @@ def test_user_profiles_read_the_payments_twice_and_join_only_finished_users(spar
     assert re.fullmatch(r"user_id#\w+", join_keys)
 
 
+@pytest.mark.parametrize("query", [fraud.device_velocity, training.training_features])
+def test_all_facts_about_a_payments_past_come_from_one_more_scan(spark, tiny_data, capsys, query):
+    rows = query(spark, tiny_data)
+    rows.toArrow()
+    rows.explain()
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("FileScan") == 2
+
+
 @pytest.mark.parametrize("query", [metrics.gold_metrics, metrics.merchant_metrics, fraud.fraud_score])
 def test_event_times_are_parsed_once_and_in_the_jvm(spark, tiny_data, capsys, query):
     plan = plan_of(query(spark, tiny_data), capsys)

@@ -11,7 +11,7 @@ from tillwatch.operators.joins import attach, attach_salted
 from tillwatch.operators.ordering import aggregate_before
 from tillwatch.operators.rules import blind_score
 from tillwatch.operators.silver import keep_timed
-from tillwatch.operators.velocity import event_second, set_velocity, user_activity, with_frame_counts, with_velocity
+from tillwatch.operators.velocity import event_second, set_velocity, with_frame_counts, with_velocity
 
 LABEL = "is_fraud"
 FEATURES = (
@@ -65,12 +65,11 @@ def history_examples(payments: DataFrame, labelled_only: bool = True, kept: Sequ
     names further columns of the payments to return.
     """
     timed = keep_timed(payments).withColumn("second", event_second())
-    activity = user_activity(timed.filter(F.col("user_id").isNotNull()))
+    activity, devices = _activity_and_devices(timed)
     seconds = aggregate_before(activity, ["user_id"], "second", "payments", F.sum, _add, [_BLOCK_BITS])
     counts = with_frame_counts(seconds).select(
         "user_id", "second", "tx_count_30min", _add(F.col("before"), F.col("payments")).alias("user_tx_count")
     )
-    devices = timed.groupBy("device_id").agg(F.min("second").alias("first_second"), F.count("*").alias("uses"))
 
     known = timed.dropna(subset=["user_id", "device_id", *([LABEL] if labelled_only else [])])
     aged = attach_salted(known, devices, "device_id", size="uses", salt_by="record_id")
@@ -82,6 +81,25 @@ def history_examples(payments: DataFrame, labelled_only: bool = True, kept: Sequ
     )
 
 
+def _activity_and_devices(timed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``payments`` per user and second, and each device's ``uses`` and ``first_second``, from one scan.
+
+    Both are rows of one aggregate, told apart by one of its results. No filter can then move below the aggregate, so
+    Spark computes its shuffle once for all readers.
+    """
+    of_device, first_second = F.col("of_device"), F.col("first_second")
+    applies = {"user_id": ~of_device, "second": ~of_device, "device_id": of_device}
+    tallies = (
+        timed.select(*applies, F.explode(F.lit([False, True])).alias("of_device"))
+        .groupBy(*[F.when(is_key, F.col(name)).alias(name) for name, is_key in applies.items()])
+        .agg(F.count("*").alias("payments"), F.min(F.when(of_device, F.col("second"))).alias("first_second"))
+    )
+    return (
+        tallies.filter(first_second.isNull()).select("user_id", "second", "payments"),
+        tallies.filter(first_second.isNotNull()).select("device_id", first_second, F.col("payments").alias("uses")),
+    )
+
+
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 

@@ -85,14 +85,20 @@ def with_device_velocity(payments: DataFrame, allowed_devices: int = 1) -> DataF
     No set of devices is ever built. Within a block, a device is in the frame until its last use of the block before
     expires, and again from its first use on. That makes at most three steps of one, and their running sum is the count.
     """
-    uses = payments.select("user_id", "device_id", event_second().alias("second"))
-    is_own, second = F.col("is_own"), F.col("second")
+    uses = payments.select("user_id", F.col("device_id").alias("used"), event_second().alias("second"))
+    second, start = F.col("second"), F.col("start")
+
+    def entry(device: Column, at: Column) -> Column:
+        return F.struct(device.alias("device_id"), at.alias("start"))
+
+    # A use matters to two blocks. An entry without a device asks for the count at its start.
+    in_blocks = [entry(F.col("used"), block_of(second) + ahead) for ahead in (0, BLOCK_SECONDS)]
     presence = (
-        _in_own_and_next_block(uses.filter(F.col("device_id").isNotNull()))
-        .groupBy("user_id", "device_id", "block")
+        uses.select("user_id", "second", F.inline(F.array(*in_blocks, entry(F.lit(None), second))))
+        .groupBy("user_id", "device_id", "start")
         .agg(
-            F.min(F.when(is_own, second)).alias("first_use"),
-            F.max(F.when(~is_own, second + BLOCK_SECONDS)).alias("expiry"),
+            F.min(F.when(second >= start, second)).alias("first_use"),
+            F.max(F.when(second < start, second + BLOCK_SECONDS)).alias("expiry"),
         )
     )
 
@@ -101,15 +107,15 @@ def with_device_velocity(payments: DataFrame, allowed_devices: int = 1) -> DataF
 
     is_carried = F.col("expiry").isNotNull()
     own_steps = F.array(
-        step(F.when(is_carried, F.col("block")), 1),
+        step(F.when(is_carried, start), 1),
         step(F.when(is_carried, F.least("expiry", "first_use")), -1),
         step(F.col("first_use"), 1),
     )
-    steps = presence.select("user_id", F.inline(own_steps)).filter(second.isNotNull())
-    readings = uses.select("user_id", "second", F.lit(0).alias("change"))
+    steps = F.when(F.col("device_id").isNull(), F.array(step(start, 0))).otherwise(own_steps)
     so_far = Window.partitionBy("user_id", block_of("second")).orderBy("second")
     counts = (
-        steps.unionByName(readings)
+        presence.select("user_id", F.inline(steps))
+        .filter(second.isNotNull())
         .groupBy("user_id", "second")
         .agg(F.sum("change").alias("change"), F.bool_or(F.col("change") == 0).alias("is_read"))
         .withColumn("devices_30min", F.sum("change").over(so_far))
