@@ -95,18 +95,20 @@ def test_texts_without_a_shared_word_are_no_hits(spark, max_block_bytes):
     assert_rows(hit_rows(searched, "id"), [(0, 1, 2, 0.6)])
 
 
-def test_similar_cases_are_nearly_all_true_neighbours(spark, small_data):
+def test_similar_cases_are_nearly_all_true_neighbours_without_the_exact_search(spark, small_data, monkeypatch):
+    monkeypatch.delattr("tillwatch.retrieval.approximate.with_hits")
     vectors = pd.read_parquet(f"{small_data}/explain_requests.parquet").set_index("request_id").query_vector.dropna()
     hits = retrieval.approx_vector_topk(spark, small_data).toPandas()
     assert share_of_true_hits(hits, vectors[vectors.map(len) == 64]) >= 0.95
 
 
-def test_similar_cases_hold_up_without_clusters_and_with_a_third_of_the_vectors_equal(spark):
+@pytest.mark.parametrize("options, recall", [({"max_probed_share": 1}, 0.95), ({}, 1)], ids=["by cells", "exactly"])
+def test_similar_cases_hold_up_without_clusters_and_with_a_third_of_the_vectors_equal(spark, options, recall):
     draw = np.random.default_rng(6)
     matrix = (draw.normal(size=(600, 16)) * draw.uniform(0.2, 3, size=(600, 1))).astype(np.float32)
     matrix[::3], matrix[1:40:3] = matrix[0], 0
-    hits = nearest_others(corpus_of(spark, matrix), items_per_tile=20, queries_per_tile=300).toPandas()
-    assert share_of_true_hits(hits, pd.Series(list(matrix))) >= 0.95
+    hits = nearest_others(corpus_of(spark, matrix), items_per_tile=20, queries_per_tile=300, **options).toPandas()
+    assert share_of_true_hits(hits, pd.Series(list(matrix))) >= recall
 
 
 @pytest.mark.parametrize("size", [0, 1, 3, 5])

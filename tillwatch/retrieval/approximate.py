@@ -3,6 +3,9 @@
 The vectors are clustered by direction into about as many cells as the square root of their number. Each is then
 compared only with those in its nearest few cells. How many cells that takes depends on the data, so it is measured:
 a small panel of vectors is searched exactly, and the cells of their true neighbours are looked up.
+
+Each searched cell costs a shuffled copy of the vector. Vectors that hardly cluster need most cells, and then the exact
+search, which copies them at most once per large block, is both cheaper and better.
 """
 
 import math
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.ordering import spread
-from tillwatch.retrieval.exact import QUERIES_PER_TILE, TOP_K, rank_hits, search_cells
+from tillwatch.retrieval.exact import QUERIES_PER_TILE, TOP_K, hit_rows, rank_hits, search_cells, with_hits
 from tillwatch.retrieval.scorers import InnerProduct, as_matrix
 from tillwatch.sources.workspace import checkpointed
 
@@ -27,6 +30,7 @@ TARGET_RECALL = 0.98
 MAX_CELLS = 65_536
 PANEL_SIZE = 500
 ITEMS_PER_TILE = 50_000
+MAX_PROBED_SHARE = 0.25
 
 _TRAINING_VECTORS_PER_CELL = 100
 _CLUSTERING_PASSES = 6
@@ -40,19 +44,38 @@ def nearest_others(
     target_recall: float = TARGET_RECALL,
     items_per_tile: int = ITEMS_PER_TILE,
     queries_per_tile: int = QUERIES_PER_TILE,
+    max_probed_share: float = MAX_PROBED_SHARE,
 ) -> DataFrame:
     """For each ``id`` and usable vector ``item``, ``k`` others with a high inner product, ranked by its true value.
 
     Gives ``request_id``, ``hit_rank``, ``id`` and ``score``. About ``target_recall`` of the rows are true top hits.
+    If that takes more than ``max_probed_share`` of the cells, the search is exact and all of them are.
     """
     # Of equal vectors, only the first few ids can be anyone's neighbour. All of them still get their own hits.
     # Spark applies the limit in each task before the shuffle, so a flood of copies never meets in one place.
     copy = F.row_number().over(Window.partitionBy(F.xxhash64("item"), "item").orderBy("id"))
     corpus = checkpointed(vectors.withColumn("copy", copy).filter(F.col("copy") <= k + 1).drop("copy"))
     centres = _cell_centres(corpus)
-    # No cell is empty, so this many of them are sure to hold k others.
-    probes = max(_cells_needed(corpus, centres, k, target_recall), k + 1)
+    needed = _cells_needed(corpus, centres, k, target_recall)
+    if centres is None or needed > max_probed_share * len(centres):
+        queries = vectors.select(F.col("id").alias("request_id"), F.col("item").alias("query"))
+        found = hit_rows(with_hits(queries, corpus, InnerProduct, k + 1), "id")
+    else:
+        # No cell is empty, so k + 1 of them are sure to hold k others.
+        found = _search_near(vectors, corpus, centres, max(needed, k + 1), k + 1, items_per_tile, queries_per_tile)
+    return _rank_others(found, k).select("request_id", "hit_rank", "id", "score")
 
+
+def _search_near(
+    vectors: DataFrame,
+    corpus: DataFrame,
+    centres: np.ndarray,
+    probes: int,
+    k: int,
+    items_per_tile: int,
+    queries_per_tile: int,
+) -> DataFrame:
+    """Each vector's ``k`` best items in each of its ``probes`` nearest cells."""
     placed = checkpointed(_with_cells(corpus, centres, 1)).select("id", "item", F.explode("cells").alias("cell"))
     asked = checkpointed(_with_cells(vectors, centres, probes)).select(
         F.col("id").alias("request_id"), F.col("item").alias("query"), F.explode("cells").alias("cell")
@@ -66,8 +89,7 @@ def nearest_others(
             (F.floor(F.count("request_id") / queries_per_tile) + 1).alias("query_parts"),
         )
     )
-    found = search_cells(asked.join(parts, "cell"), placed.join(parts, "cell"), InnerProduct, k + 1)
-    return _rank_others(found, k).select("request_id", "hit_rank", "id", "score")
+    return search_cells(asked.join(parts, "cell"), placed.join(parts, "cell"), InnerProduct, k)
 
 
 def _rank_others(found: DataFrame, k: int) -> DataFrame:
@@ -100,9 +122,7 @@ def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.n
     return np.concatenate([_distances(chunk, centres).argpartition(count - 1)[:, :count].copy() for chunk in chunks])
 
 
-def _with_cells(vectors: DataFrame, centres: np.ndarray | None, count: int) -> DataFrame:
-    if centres is None:
-        return vectors.withColumn("cells", F.array(F.lit(0)))
+def _with_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
