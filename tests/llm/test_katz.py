@@ -103,6 +103,17 @@ def test_parcels_give_back_what_went_in(values, is_sorted):
     assert np.array_equal(integers, column) and np.array_equal(doubles, column / 3)
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(0, 63), min_size=1, max_size=4), st.integers(0, 300), st.integers(0, 99))
+def test_rows_sort_stably_whatever_the_width_of_their_keys(widths, rows, seed):
+    draw = np.random.default_rng(seed)
+    # Values that differ in a single bit show whether any bit is lost where a key is cut.
+    keys = [(1 << width) - 1 & ~(1 << draw.integers(0, width + 1, rows)) for width in widths]
+    untouched = [key.copy() for key in keys]
+    assert np.array_equal(parcels.sort_order(keys), np.lexsort(untouched[::-1]))
+    assert np.array_equal(keys, untouched)
+
+
 def test_the_query_holds_out_a_seventh(spark, tiny_data):
     texts = dict(queries.read_documents(spark, tiny_data).select("doc_id", "text").collect())
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts}

@@ -145,17 +145,17 @@ def in_asked_order(targets: np.ndarray, answers: Mail) -> list[np.ndarray]:
 def distinct(keys: Columns) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct rows in sorted order, and each row's place among them."""
     order = sort_order(keys)
-    ordered = [key[order] for key in keys]
+    ordered = [key.take(order) for key in keys]
     is_first = is_run_start(ordered)
-    place = np.empty(len(order), np.int64)
+    place, starts = np.empty(len(order), np.int64), np.flatnonzero(is_first)
     place[order] = np.cumsum(is_first) - 1
-    return [key[is_first] for key in ordered], place
+    return [key.take(starts) for key in ordered], place
 
 
 def summed(keys: Columns, values: Columns) -> list[np.ndarray]:
     """The distinct rows of the keys in sorted order, followed by the sums of the values."""
     order = sort_order(keys)
-    return summed_runs([key[order] for key in keys], [value[order] for value in values])
+    return summed_runs([key.take(order) for key in keys], [value.take(order) for value in values])
 
 
 def summed_runs(keys: Columns, values: Columns) -> list[np.ndarray]:
@@ -168,39 +168,56 @@ def looked_up(keys: Columns, table: Columns) -> np.ndarray:
     """For each row of keys, the last column of the table's row that begins with them; 0 if there is none."""
     if not table:
         return np.zeros(len(keys[0]), np.int64)
-    both = joined([table[:-1], keys])
-    order = sort_order(both)
-    # The sort is stable, so a table row leads the rows that ask for it.
-    is_first = np.logical_or.reduce([is_run_start([key[order]]) for key in both])
-    values = np.append(table[-1], np.zeros(len(keys[0]), table[-1].dtype))
-    values[order] = values[order[is_first]][np.cumsum(is_first) - 1]
-    return values[len(table[-1]) :]
+    rows, place = distinct(joined([table[:-1], keys]))
+    values = np.zeros(len(rows[0]), table[-1].dtype)
+    values[place[: len(table[-1])]] = table[-1]
+    return values.take(place[len(table[-1]) :])
 
 
 def sort_order(keys: Columns) -> np.ndarray:
     """The stable order of rows of non-negative keys. Plain sorts of keys with their places appended are the fastest."""
     order = places = np.arange(len(keys[0]))
     bits = len(places).bit_length()
-    for key in reversed(keys):
-        if int(key.max(initial=0)) >> (63 - bits):
-            order = order[np.argsort(key[order], kind="stable")]
-        else:
-            order = order[np.sort(key[order] << bits | places) & (1 << bits) - 1]
+    for digit in _digits(keys, 63 - bits):
+        marked = digit if order is places else digit.take(order)
+        marked <<= bits
+        marked |= places
+        marked.sort()
+        marked &= (1 << bits) - 1
+        order = marked if order is places else order.take(marked)
     return order
 
 
+def _digits(keys: Columns, width: int) -> Iterator[np.ndarray]:
+    """The bits that the keys use, laid end to end and cut into new arrays of ``width`` bits, the lowest first."""
+    digit, room = np.zeros(len(keys[0]), np.int64), width
+    for key in reversed(keys):
+        bits = int(key.max(initial=0)).bit_length()
+        while bits > room:
+            digit |= (key & (1 << room) - 1) << width - room
+            yield digit
+            key, bits, digit, room = key >> room, bits - room, np.zeros_like(digit), width
+        digit |= key << width - room
+        room -= bits
+    yield digit
+
+
 def _part_of(keys: Columns, parts: int) -> np.ndarray:
     mixed = np.zeros(len(keys[0]), np.uint64)
     for key in keys:
-        mixed = (mixed + key.view(np.uint64)) * _MIXER
-    return ((mixed >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).view(np.int64)
+        mixed += key.view(np.uint64)
+        mixed *= _MIXER
+    mixed >>= 32
+    mixed *= np.uint64(parts)
+    mixed >>= 32
+    return mixed.view(np.int64)
 
 
 def _dealt(parts: np.ndarray, columns: Columns) -> Iterator[tuple[int, Columns]]:
     order = sort_order([parts])
-    bounds = np.append(np.flatnonzero(is_run_start([parts[order]])), len(order)).tolist()
+    bounds = np.append(np.flatnonzero(is_run_start([parts.take(order)])), len(order)).tolist()
     for start, stop in pairwise(bounds):
-        yield int(parts[order[start]]), [column[order[start:stop]] for column in columns]
+        yield int(parts[order[start]]), [column.take(order[start:stop]) for column in columns]
 
 
 def _parcels(sender: int | None, contents: Iterable[tuple[int, Columns]]) -> pa.Table:
@@ -226,7 +243,7 @@ def _compress(column: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes
     width = max(1, -(-int(values.view("<u8").max(initial=0)).bit_length() // 8))
     stream = compressor.compressobj(width * len(values))
     planes = values.view(np.uint8).reshape(-1, 8).T[:width]
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    blocks = [stream.compress(plane.copy()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([bytes([kind, width]), *blocks, stream.flush()])
 
 
