@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import islice, product
 
 import pytest
 
@@ -15,6 +16,15 @@ LEXICON = Lexicon(
 )
 
 
+def distinct_words(count: int) -> list[str]:
+    return ["".join(letters) for letters in islice(product("bcdfghjkmnpqrstv", repeat=3), count)]
+
+
+def learned_from(spark, toxic: list[str], harmless: list[str]) -> Lexicon:
+    labels = numbered([1] * len(toxic) + [0] * len(harmless))
+    return learn_lexicon(frame(spark, numbered(toxic + harmless)), frame(spark, labels, LABELS))
+
+
 def test_terms_are_found_through_disguises_but_not_inside_exceptions(spark):
     disguised = ["IDIOT!", "1d10t", "id!ot", "іdіоt", "ídïöt", "ｉｄｉｏｔ", "id​iot", "idiot$$$", "@idiot"]
     expected = {
@@ -59,6 +69,30 @@ def test_a_stem_is_learned_from_several_endings_but_never_from_one_word(spark):
     assert {row.text: row.score >= 0.5 for row in scored} == expected
 
 
+def test_copies_of_a_long_toxic_text_teach_no_more_than_one_of_them(spark):
+    chance = random.Random(18)
+    rant = " ".join([*distinct_words(2_500), *["zorg"] * 50])
+    toxic, harmless = [f"{prose(chance, 30)} zorg" for _ in range(30)], [prose(chance, 30) for _ in range(170)]
+    lexicon = learned_from(spark, [*toxic, *[rant, rant.upper()] * 50], harmless)
+    assert score_toxicity(frame(spark, [(0, f"{prose(chance, 30)} zorg")]), lexicon).first().score >= 0.5
+    assert lexicon.weights.keys().isdisjoint(distinct_words(2_500))
+    once = learned_from(spark, [*toxic, rant], harmless)
+    assert (lexicon.weights, lexicon.bias) == (pytest.approx(once.weights), pytest.approx(once.bias))
+
+
+def test_every_telling_word_becomes_a_term(spark):
+    chance, insults = random.Random(19), distinct_words(2_100)
+    toxic = [f"{word} {ending}" for word in insults for ending in ("wee", "wei", "weo", "web")]
+    lexicon = learned_from(spark, toxic, [f"wee wei weo web {prose(chance, 8)}" for _ in range(10_000)])
+    assert lexicon.weights.keys() >= set(insults)
+
+
+def test_every_harmless_phrase_becomes_an_exception(spark):
+    phrases = [f"jerk {word}" for word in distinct_words(2_100)]
+    harmless = [f"{phrase} {ending}" for phrase in phrases for ending in ("wee", "wei", "weo")]
+    assert set(learned_from(spark, ["you jerk"], harmless).exceptions) >= set(phrases)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0), (1, 0)]])
 def test_without_both_classes_the_lexicon_stays(spark, labels):
     assert learn_lexicon(frame(spark, numbered(ODD_TEXTS)), frame(spark, labels, LABELS)) == ENGLISH_INSULTS

@@ -110,13 +110,13 @@ def learn_lexicon(
     label: str = "toxic",
     start: Lexicon = ENGLISH_INSULTS,
     max_labelled: int = 100_000,
-    max_terms: int = 2_000,
 ) -> Lexicon:
     """Extend a lexicon to the corpus and its languages, from at most ``max_labelled`` labelled documents.
 
-    Up to ``max_terms`` words and stems that mark toxic documents become terms. A term and its neighbour become an
-    exception if only harmless documents hold them. A logistic fit then weighs the terms, and drops those that merely
-    keep bad company. Unusable labels are ignored, and unless both classes remain, ``start`` is returned.
+    All words and stems that mark toxic documents become terms. A term and its neighbour become an exception if only
+    harmless documents hold them. A logistic fit then weighs the terms, and drops those that merely keep bad company.
+    Texts that fold to the same words and have the same label count as one document throughout. Unusable labels are
+    ignored, and unless both classes remain, ``start`` is returned.
     """
 
     @F.arrow_udf("string")
@@ -125,12 +125,12 @@ def learn_lexicon(
 
     with Staging(docs.sparkSession, "lexicon") as staging:
         sample = labelled_sample(docs, labels, label, max_labelled)
-        sample = staging.store(sample.select("label", folded("text").alias("text")))
+        sample = _without_copies(sample.select("label", folded("text").alias("text")), staging)
         toxic_share = sample.agg(F.avg("label")).first()[0]
         if toxic_share in (None, 0, 1):
             return start
-        terms = sorted({*start.weights, *_telling_words(sample, toxic_share, max_terms)})
-        exceptions = sorted({*start.exceptions, *_harmless_phrases(sample, terms, max_terms)})
+        terms = sorted({*start.weights, *_telling_words(sample, toxic_share)})
+        exceptions = sorted({*start.exceptions, *_harmless_phrases(sample, terms)})
         examples = _examples(sample, terms, exceptions)
     weights, bias = _fit_weights(examples, terms, start)
     return Lexicon({term: float(weight) for term, weight in zip(terms, weights) if weight > 0}, exceptions, bias)
@@ -182,20 +182,27 @@ class _Matcher:
         return {term: 100 * hits / words for term, hits in Counter(hit[0] for hit in self.hits(text)).items()}
 
 
+def _without_copies(sample: DataFrame, staging: Staging) -> DataFrame:
+    """One row per ``label`` and ``text``, since a copy is no further evidence. Only digests are shuffled."""
+    rows = staging.store(sample.withColumn("row", F.monotonically_increasing_id()))
+    firsts = rows.groupBy("label", F.sha2("text", 256)).agg(F.min("row").alias("row")).select("row")
+    return rows.join(F.broadcast(staging.store(firsts)), "row", "left_semi").drop("row")
+
+
 def _document_counts(sample: DataFrame, phrases: Column) -> DataFrame:
     held = sample.select("label", F.explode_outer(F.array_distinct(phrases)).alias("phrase")).filter("phrase != ''")
     return held.groupBy("phrase").agg(F.count("*").alias("documents"), F.sum("label").alias("toxic"))
 
 
-def _telling_words(sample: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The words and stems whose documents are most surely toxic, by the lower end of Wilson's interval."""
+def _telling_words(sample: DataFrame, toxic_share: float) -> list[str]:
+    """The words and stems whose documents are surely toxic, by the lower end of Wilson's interval."""
     documents, toxic, z = F.col("documents"), F.col("toxic"), _CONFIDENCE_Z
     surely = (toxic + z**2 / 2 - z * F.sqrt(toxic * (1 - toxic / documents) + z**2 / 4)) / (documents + z**2)
     stems = [F.regexp_extract_all("text", F.lit(rf"(?:^| )(\S{{{letters}}})")) for letters in _STEM_LETTERS]
     starred = F.transform(F.array_distinct(F.concat(*stems)), lambda stem: F.concat(stem, F.lit("*")))
     words = _document_counts(sample, F.concat(F.split("text", " "), starred))
     telling = words.filter((toxic > 1) & (surely >= toxic_share + _MIN_LIFT * (1 - toxic_share)))
-    return [row.phrase for row in _without_idle_stems(telling).orderBy(surely.desc(), "phrase").take(limit)]
+    return [row.phrase for row in _without_idle_stems(telling).select("phrase").collect()]
 
 
 def _without_idle_stems(counts: DataFrame) -> DataFrame:
@@ -210,8 +217,8 @@ def _without_idle_stems(counts: DataFrame) -> DataFrame:
     return counts.withColumn("is_idle", phrase.endswith("*") & following.startswith(letters)).filter("NOT is_idle")
 
 
-def _harmless_phrases(sample: DataFrame, terms: Sequence[str], limit: int) -> list[str]:
-    """The most common phrases of a term and the word before or after it that no toxic document holds."""
+def _harmless_phrases(sample: DataFrame, terms: Sequence[str]) -> list[str]:
+    """The recurring phrases of a term and the word before or after it that no toxic document holds."""
 
     @F.arrow_udf("array<string>")
     def phrases(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -221,7 +228,7 @@ def _harmless_phrases(sample: DataFrame, terms: Sequence[str], limit: int) -> li
 
     counts = _document_counts(sample, phrases("text"))
     harmless = counts.filter((F.col("toxic") == 0) & (F.col("documents") >= _MIN_EXCEPTION_DOCUMENTS))
-    return [row.phrase for row in harmless.orderBy(F.desc("documents"), "phrase").take(limit)]
+    return [row.phrase for row in harmless.select("phrase").collect()]
 
 
 def _with_neighbours(matcher: _Matcher, text: str) -> Iterator[str]:
