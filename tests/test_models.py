@@ -175,6 +175,13 @@ def test_every_row_is_judged_once_in_a_trial(toy, setting):
     assert_rows(by_signal.agg(F.avg("f1_score"), F.stddev_pop("f1_score")), [(trial.mean_f1, trial.std_f1)])
 
 
+def test_a_bound_on_the_fitted_rows_still_judges_every_row(toy):
+    rows = toy.withColumn("signal", F.when(F.col("noise") > 8, F.col("is_fraud")).otherwise(0))
+    (trial,) = search.run_trials(rows, [Boosting(trees=1, max_depth=1)], ["signal"], boosting_rows=200)
+    by_signal = with_quality(count_outcomes(with_folds(rows).withColumn("probability", F.col("signal")), ["fold"]))
+    assert_rows(by_signal.agg(F.avg("f1_score"), F.stddev_pop("f1_score")), [(trial.mean_f1, trial.std_f1)])
+
+
 def test_the_first_trees_of_a_forest_vote_among_themselves(toy):
     forest = FraudModel.fit(toy, Forest(trees=7, max_depth=1, max_features="1"), TOY_FEATURES).fitted
     for row in search._first_trees(forest, 3).transform(as_examples(toy, 600, Scaler.identity(TOY_FEATURES))).take(5):

@@ -218,7 +218,7 @@ def tune(
     forest_grid: dict = search.FOREST_GRID,
     boosting_space: dict = search.BOOSTING_SPACE,
     trials: int = search.BOOSTING_TRIALS,
-    boosting_rows: int = search.BOOSTING_ROWS,
+    boosting_rows: int = 0,
     history: str | None = None,
 ) -> DataFrame:
     """Search forest and boosting settings, given as JSON, and save the better winner. 0 boosting rows mean all."""

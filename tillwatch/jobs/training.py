@@ -18,7 +18,6 @@ from tillwatch.ml.metrics import COUNTS, QUALITY, class_report, confusion_cells,
 from tillwatch.ml.models import FraudModel
 from tillwatch.ml.registry import DEFAULT_GATE, Gate, best_per_date, finished_runs, register, with_versions
 from tillwatch.ml.search import (
-    BOOSTING_ROWS,
     BOOSTING_SPACE,
     BOOSTING_TRIALS,
     FOREST_GRID,
@@ -110,7 +109,7 @@ def tune(
     settings: Sequence[Trees],
     folder: str,
     features: Sequence[str] = FEATURES,
-    boosting_rows: int | None = BOOSTING_ROWS,
+    boosting_rows: int | None = None,
 ) -> tuple[Trial, FraudModel]:
     """Cross-validate the settings, record all in ``<folder>/trials``, and refit and save the best on all of train."""
     trials = run_trials(train, settings, features, boosting_rows=boosting_rows)
@@ -126,7 +125,7 @@ def tune_all(
     forest_grid: Space = FOREST_GRID,
     boosting_space: Space = BOOSTING_SPACE,
     boosting_trials: int = BOOSTING_TRIALS,
-    boosting_rows: int | None = BOOSTING_ROWS,
+    boosting_rows: int | None = None,
     run_log: RunLog | None = None,
 ) -> DataFrame:
     """Tune a forest and boosted trees on the train rows, and save the winner on the test rows in ``<folder>/best``.
