@@ -38,6 +38,21 @@ def test_each_kind_of_evidence_counts(spark, model):
     assert result[0].text_lang is None and result[1].host == "www.seite.test"
 
 
+def test_custom_elements_and_unclosed_menus_hide_no_text(spark, model):
+    custom = [f"<{name}>x</{name}>" for name in ("nav-bar", "footer-links", "script-box", "style-guide")]
+    unclosed = ["<nav>", "<FOOTER class=a>", "<nav/>", "</nav>", "<nav>" * 100_000]
+    markups = [f"{beginning}<p>{GERMAN}" for beginning in (*custom, *unclosed)]
+    markups += [
+        f"<nav>{GERMAN}<nav>{ENGLISH * 3}</nav>",
+        f"<nav><nav>x</nav>{ENGLISH * 3}</NAV >{GERMAN}",
+        f"{GERMAN}<footer><nav>{ENGLISH * 3}</footer>",
+        *(f"{GERMAN}{opening}{ENGLISH * 3}" for opening in ("<script>", "<style media=all>", "<!--")),
+    ]
+    pages = frame(spark, [(at, None, markup) for at, markup in enumerate(markups)], PAGES)
+    result = identify_languages(pages, model).orderBy("page_id").collect()
+    assert [row.text_lang for row in result] == ["de"] * len(markups)
+
+
 def test_the_prior_is_smoothed_level_by_level(spark, model):
     rows = [("a.x.test", GERMAN)] * 2 + [("b.x.test", ENGLISH)] * 3 + [("y.test", GERMAN)] * 5 + [("a.x.test", "")]
     pages = frame(spark, [(at, *row) for at, row in enumerate(rows)], PAGES)

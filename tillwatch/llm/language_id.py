@@ -9,6 +9,7 @@ Every other page counts at one level of that hierarchy only, and no page counts
 """
 
 import html
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -43,8 +44,10 @@ _HINT_TRUST = 0.8
 _BUCKET_BITS = 16
 _PORTION_BYTES = 4 << 20
 
-# An element that is never closed runs to the end of the page, which keeps the search linear.
-_NOT_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<[a-z/!?][^<>]*+>"
+# As in a browser, a comment, script or style that is never closed runs to the end of the page.
+_CODE = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^<>]*+>|\z)"
+_MENU_TAG = re.compile(r"<(/?)(nav|footer)(?=[\s/>])[^<>]*+>", re.ASCII | re.IGNORECASE)
+_TAG = re.compile(r"<[A-Za-z/!?][^<>]*+>")
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
@@ -106,7 +109,7 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 10
         return pages.select(*shown, *[F.lit(None).cast(kind).alias(name) for name, kind in verdicts.items()])
 
     with Staging(pages.sparkSession, "languages") as staging:
-        likelihoods = _log_likelihoods(model, F.regexp_replace("html", _NOT_CONTENT, " "))
+        likelihoods = _log_likelihoods(model, F.regexp_replace("html", _CODE, " "))
         evidence = staging.store(pages.select(*shown, likelihoods.alias("from_text")))
         voting = evidence.withColumn("votes", _normalised(F.transform("from_text", lambda value: F.exp(value))))
         overall, from_markup = _corpus_rates(voting, model.languages, smoothing)
@@ -130,6 +133,22 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 10
         return stored(verdicts, "page-languages")
 
 
+def _page_text(markup: str) -> str:
+    """The text without tags, menus and footers, in linear time. One that is never closed keeps what follows it."""
+    pieces, opened, position = [], {"nav": [], "footer": []}, 0
+    for tag in _MENU_TAG.finditer(markup):
+        pieces.append((position, tag.start()))
+        starts, position = opened[tag[2].lower()], tag.end()
+        if not tag[1]:
+            starts.append(position)
+        elif starts:
+            start = starts.pop()
+            while pieces[-1][0] >= start:
+                pieces.pop()
+    kept = " ".join(markup[start:stop] for start, stop in (*pieces, (position, len(markup))))
+    return html.unescape(_TAG.sub(" ", kept))
+
+
 def _trigram_buckets(text: bytes) -> np.ndarray:
     codes = np.maximum(np.frombuffer(text, np.uint8), ord(" ")).astype(np.uint32)
     return (codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]) * np.uint32(0x9E3779B1) >> (32 - _BUCKET_BITS)
@@ -139,7 +158,7 @@ def _log_likelihoods(model: TextModel, text: Column) -> Column:
     """Per language, relative to the likeliest; null without text. Each byte is in three trigrams but counts once."""
 
     def of_text(content: str | None) -> np.ndarray | None:
-        if not (words := html.unescape(content or "").lower().split()):
+        if not (words := _page_text(content or "").lower().split()):
             return None
         buckets, counts = np.unique(_trigram_buckets(f" {' '.join(words)} ".encode()), return_counts=True)
         values = model.log_chances[:, buckets] @ counts / 3
