@@ -8,12 +8,10 @@ from functools import cache
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, frame, numbered, prose, with_clashes, words_of
-from tillwatch.llm import parcels, queries
+from tillwatch.llm import queries
 from tillwatch.llm.katz import RESERVE, KatzModel, fit_katz, good_turing
 
 
@@ -61,13 +59,13 @@ def test_discounts_follow_the_formula_and_survive_irregular_counts():
     assert list(good_turing([0] * 7)) == list(good_turing([0, 1, 9, 0, 0, 0, 0])) == [1 - RESERVE] * 7
 
 
-@pytest.mark.parametrize("fanout", [512, 3], ids=["directly", "over relays"])
-def test_scores_match_over_many_parts(spark, fanout):
+@pytest.mark.parametrize("block_bytes", [3000, 300])
+def test_scores_match_over_many_parts(spark, block_bytes):
     chance = random.Random(4)
     texts = [prose(chance, chance.randrange(80)) + " of the" * chance.randrange(9) for _ in range(200)]
     rows = numbered([*ODD_TEXTS, *ODD_TEXTS, *texts, prose(chance, 20_000)])
     rows += [rows[20], (None, "no id")]
-    model = fit_katz(with_clashes(frame(spark, rows)), F.col("doc_id") % 4 == 1, block_bytes=3000, fanout=fanout)
+    model = fit_katz(with_clashes(frame(spark, rows)), F.col("doc_id") % 4 == 1, block_bytes=block_bytes)
     result = model.score_corpus().collect()
     assert Counter(row.doc_id for row in result) == Counter(doc_id for doc_id, _ in rows)
     assert_scores(result, dict(rows), [text for doc_id, text in rows if (doc_id or 0) % 4 != 1])
@@ -95,23 +93,14 @@ def test_without_training_text_everything_is_unknown(spark, texts):
     assert list(map(tuple, result)) == [(0, True, 3, 0, 0, 0.0, 0.0)] * len(texts)
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.integers(-(2**63), 2**63 - 1), max_size=30), st.booleans())
-def test_parcels_give_back_what_went_in(values, is_sorted):
-    column = np.array(sorted(values) if is_sorted else values, np.int64)
-    integers, doubles = parcels.opened(parcels.kept(7, [column, column / 3])).columns
-    assert np.array_equal(integers, column) and np.array_equal(doubles, column / 3)
-
-
-@settings(database=None, deadline=None)
-@given(st.lists(st.integers(0, 63), min_size=1, max_size=4), st.integers(0, 300), st.integers(0, 99))
-def test_rows_sort_stably_whatever_the_width_of_their_keys(widths, rows, seed):
-    draw = np.random.default_rng(seed)
-    # Values that differ in a single bit show whether any bit is lost where a key is cut.
-    keys = [(1 << width) - 1 & ~(1 << draw.integers(0, width + 1, rows)) for width in widths]
-    untouched = [key.copy() for key in keys]
-    assert np.array_equal(parcels.sort_order(keys), np.lexsort(untouched[::-1]))
-    assert np.array_equal(keys, untouched)
+def test_the_model_has_a_row_of_word_ids_per_ngram_and_context(spark):
+    texts = ["a b a b a", "b a c", ""]
+    model = fit_katz(frame(spark, numbered(texts)), F.lit(False))
+    grams = [gram for text in texts for gram in trigrams_of(text)]
+    trigrams = model.trigrams.select("earlier", "previous", "word", "count").collect()
+    assert sorted(row["count"] for row in trigrams) == sorted(Counter(grams).values())
+    assert sorted(row["count"] for row in model.bigrams.collect()) == sorted(Counter(g[1:] for g in grams).values())
+    assert model.backoffs.count() == len({gram[start:2] for gram in grams for start in (0, 1)})
 
 
 def test_the_query_holds_out_a_seventh(spark, tiny_data):

@@ -4,33 +4,29 @@ A seen n-gram gets its Good-Turing discounted count over the count of its contex
 the other words, in proportion to their probability in the next shorter context. The backoff weight of a context is
 the factor that makes all of this add up to one. What the words' own discounts free is the chance of an unknown word.
 
-Counts and weights lie in hash-partitioned tables, and blocks of documents look up what they need in bulk (Brants et
-al., 2007). Keys list the newest word first. Trigrams are placed by their last two words, so their part also knows
-the bigram. Pairs of very common words would overfill a part; their trigrams are placed by all three words instead,
-and their own counts are known everywhere.
+Counts and weights are tables of word ids, and blocks of documents look up what they need in bulk (Brants et al.,
+2007). A block joins each of its keys once, so even the most common n-gram brings a task only one row per block.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import parcels
-from tillwatch.llm.arrays import is_run_start
-from tillwatch.llm.parcels import Columns, Exchange, Mail
 from tillwatch.llm.staging import Staging, stored
 from tillwatch.llm.vocabulary import (
     BLOCK_BYTES,
     NO_WORD,
     START,
     UNKNOWN,
-    Block,
     Vocabulary,
     WordCounts,
     count_words,
+    each_block,
     word_blocks,
 )
 from tillwatch.sources import files
@@ -40,7 +36,9 @@ MAX_DISCOUNTED_COUNT = 5
 RESERVE = 1e-4
 # A pair with a word beyond these holds at most one part in so many of all tokens.
 _COMMON_WORDS = 512
-_TABLES = ("words", "trigrams", "backoffs")
+_TABLES = ("words", "bigrams", "trigrams", "backoffs")
+_TRIGRAM = ["word", "previous", "earlier"]
+_BIGRAM, _CONTEXT = _TRIGRAM[:2], _TRIGRAM[1:]
 
 
 @dataclass(frozen=True)
@@ -49,7 +47,6 @@ class Estimates:
 
     words: WordCounts
     documents: int
-    common_pairs: np.ndarray
     discounts: np.ndarray
 
     def kept(self, order: int, counts: np.ndarray) -> np.ndarray:
@@ -70,6 +67,9 @@ class Estimates:
 class KatzModel:
     """A fitted model. Its tables, and the corpus as word ids, stay in the session's shared folder.
 
+    ``bigrams`` has a ``count`` per ``word`` and ``previous`` word, and ``trigrams`` also per ``earlier`` one.
+    ``backoffs`` has the log10 ``weight`` of each context, whose ``earlier`` is ``NO_WORD`` if it is one word long.
+
     Scores come as one row per input row: ``doc_id``, ``held_out``, ``n_tokens`` (the words and one end), ``n_known``,
     ``train_tokens``, and the text's log10 probability under add-one unigrams, ``base_score``, and under the model,
     ``score``. A null or empty text is the end token alone, and texts of any length count whole. Repeated rows are each
@@ -78,6 +78,7 @@ class KatzModel:
     """
 
     vocabulary: Vocabulary
+    bigrams: DataFrame
     trigrams: DataFrame
     backoffs: DataFrame
     estimates: Estimates
@@ -85,26 +86,22 @@ class KatzModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
-        """The model saved in a folder. Its tables are bucketed anew, once for all later lookups."""
+        """The model saved in a folder. Its tables are read from there."""
         if (saved := files.read_json(spark, f"{folder}/estimates.json")) is None:
             raise FileNotFoundError(f"no model is saved in {folder}")
-        exchange, staging = Exchange(*saved["exchange"]), Staging(spark, "katz-model")
-        words, trigrams, backoffs = (
-            parcels.store(spark.read.parquet(f"{folder}/{name}"), exchange.parts, staging) for name in _TABLES
-        )
+        words, *tables = (spark.read.parquet(f"{folder}/{name}") for name in _TABLES)
         counts = WordCounts(*np.array(saved["words"], np.int64))
-        estimates = Estimates(counts, saved["documents"], np.array(saved["common_pairs"]), np.array(saved["discounts"]))
-        return cls(Vocabulary(words, exchange, counts), trigrams, backoffs, estimates)
+        estimates = Estimates(counts, saved["documents"], np.array(saved["discounts"]))
+        return cls(Vocabulary(words, counts), *tables, estimates)
 
     def save(self, folder: str) -> None:
         """Write the model, without its corpus, into a new folder."""
-        for name, table in zip(_TABLES, (self.vocabulary.table, self.trigrams, self.backoffs), strict=True):
+        tables = (self.vocabulary.table, self.bigrams, self.trigrams, self.backoffs)
+        for name, table in zip(_TABLES, tables, strict=True):
             table.write.parquet(f"{folder}/{name}")
         saved = {
-            "exchange": astuple(self.vocabulary.exchange),
             "words": [column.tolist() for column in astuple(self.estimates.words)],
             "documents": self.estimates.documents,
-            "common_pairs": self.estimates.common_pairs.tolist(),
             "discounts": self.estimates.discounts.tolist(),
         }
         files.write_json(self.trigrams.sparkSession, f"{folder}/estimates.json", saved)
@@ -119,26 +116,24 @@ class KatzModel:
         """Score other documents."""
         with Staging(docs.sparkSession, "word-ids") as scratch:
             blocks = word_blocks(docs, F.lit(True), block_bytes, scratch)
-            return _scores(self, parcels.store(self.vocabulary.encode(blocks), blocks.count(), scratch))
+            return _scores(self, self.vocabulary.encode(blocks, scratch))
 
 
-def fit_katz(
-    docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES, fanout: int = Exchange.fanout
-) -> KatzModel:
+def fit_katz(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> KatzModel:
     """Learn from all documents for which ``held_out`` is not true.
 
-    A task handles about ``block_bytes`` of text and sends to about ``fanout`` others. Neither changes the model.
+    A block holds about ``block_bytes`` of text. Its size does not change the model.
     """
     tables = Staging(docs.sparkSession, "katz-model")
     with Staging(docs.sparkSession, "words") as scratch:
         blocks = word_blocks(docs, held_out, block_bytes, scratch)
-        exchange = Exchange(max(1, blocks.count()), fanout)
-        vocabulary = count_words(blocks, exchange, tables)
-        corpus = parcels.store(vocabulary.encode(blocks), exchange.parts, tables)
-    trigrams = parcels.store(_count_trigrams(corpus, exchange), exchange.parts, tables)
-    estimates = _estimates(trigrams, vocabulary.counts)
-    backoffs = parcels.store(_backoff_weights(trigrams, estimates, exchange), exchange.parts, tables)
-    return KatzModel(vocabulary, trigrams, backoffs, estimates, corpus)
+        vocabulary = count_words(blocks, tables)
+        corpus = vocabulary.encode(blocks, tables)
+    trigrams = tables.store(_occurrences(corpus.filter("NOT held_out")).groupBy(_TRIGRAM).count())
+    bigrams = tables.store(trigrams.groupBy(_BIGRAM).agg(F.sum("count").alias("count")))
+    estimates = _estimates(bigrams, trigrams, vocabulary.counts)
+    backoffs = tables.store(_backoff_weights(bigrams, trigrams, estimates))
+    return KatzModel(vocabulary, bigrams, trigrams, backoffs, estimates, corpus)
 
 
 def good_turing(ngrams_with: Sequence[int]) -> np.ndarray:
@@ -154,213 +149,127 @@ def good_turing(ngrams_with: Sequence[int]) -> np.ndarray:
     return np.pad(np.where((shares > 0) & (shares < 1), shares, 1), 1, constant_values=1) * (1 - RESERVE)
 
 
-def _shifted(values: np.ndarray, block: Block, first: int) -> np.ndarray:
-    """For each token, the value of the token before it; ``first`` at the start of a document."""
-    before = np.roll(values, 1)
-    before[np.cumsum(block.lengths) - block.lengths] = first
-    return before
-
-
-def _trigram_keys(block: Block) -> list[np.ndarray]:
-    previous = _shifted(block.tokens, block, START)
-    return [block.tokens, previous, _shifted(previous, block, START)]
-
-
-def _is_common(word: np.ndarray, previous: np.ndarray) -> np.ndarray:
-    return np.maximum(word, previous) < _COMMON_WORDS
-
-
-def _trigram_part(keys: Columns, exchange: Exchange) -> np.ndarray:
-    word, previous, earlier = keys[:3]
-    return exchange.home([word, previous, np.where(_is_common(word, previous), earlier, NO_WORD)])
-
-
-def _count_trigrams(corpus: DataFrame, exchange: Exchange) -> DataFrame:
-    """Three words and a count. A common pair has one more row for its own count, with no third word."""
-
-    def count(block: int, held: Columns) -> pa.Table:
-        documents = Block(*held)
-        is_training = documents.is_training_token()
-        keys = [key[is_training] for key in _trigram_keys(documents)]
-        word, previous, _, counts = rows = parcels.summed(keys, [np.ones_like(keys[0])])
-        common = _is_common(word, previous)
-        *pairs, pair_counts = parcels.summed_runs([word[common], previous[common]], [counts[common]])
-        rows = parcels.joined([[*pairs, np.full_like(pair_counts, NO_WORD), pair_counts], rows])
-        order = parcels.sort_order(rows[:1])
-        rows = [column[order] for column in rows]
-        return exchange.send(block, _trigram_part(rows, exchange), rows)
-
-    def add_up(part: int, received: Columns) -> pa.Table:
-        return parcels.kept(part, parcels.summed(received[:-1], received[-1:]))
-
-    return parcels.each_part(exchange.delivered(parcels.each_part(corpus, count)), add_up)
-
-
-def _bigrams(rows: Columns) -> list[np.ndarray]:
-    """The bigrams whose home is this part of the trigram table, with their counts."""
-    word, previous, earlier, counts = rows
-    at_home = (earlier == NO_WORD) | ~_is_common(word, previous)
-    return parcels.summed_runs([word[at_home], previous[at_home]], [counts[at_home]])
-
-
-def _with_common_pairs(counts: np.ndarray, word: np.ndarray, previous: np.ndarray, estimates: Estimates) -> np.ndarray:
-    common = _is_common(word, previous)
-    counts[common] = estimates.common_pairs[word[common], previous[common]]
-    return counts
+def _occurrences(corpus: DataFrame) -> DataFrame:
+    """For every token, its ``block`` and the trigram that it ends."""
+    padded = F.concat(F.array_repeat(F.lit(START).cast("bigint"), 2), "tokens")
+    words = [F.slice(padded, 3 - back, F.size("tokens")).alias(name) for back, name in enumerate(_TRIGRAM)]
+    return corpus.select("block", F.inline(F.arrays_zip(*words))).toDF("block", *_TRIGRAM)
 
 
-def _estimates(trigrams: DataFrame, words: WordCounts) -> Estimates:
-    """Add up the figures of fixed size: counts of counts per order, the documents, and the common pairs."""
-    width = MAX_DISCOUNTED_COUNT + 3
+def _estimates(bigrams: DataFrame, trigrams: DataFrame, words: WordCounts) -> Estimates:
+    """Add up the figures of fixed size: counts of counts per order, and the documents."""
+    counts = range(MAX_DISCOUNTED_COUNT + 2)
+    histograms = [dict(zip(words.counts.tolist(), words.words.tolist()))]
+    for ngrams in (bigrams, trigrams):
+        rare = ngrams.filter(F.col("count") <= counts[-1])
+        histograms.append(dict(rare.groupBy("count").agg(F.count("*")).collect()))
+    discounts = [good_turing([histogram.get(count, 0) for count in counts]) for histogram in histograms]
+    documents = bigrams.filter(F.col("previous") == START).agg(F.sum("count")).first()[0]
+    return Estimates(words, documents or 0, np.array(discounts))
 
-    def histogram(counts: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(np.minimum(counts, width - 1), weights, width)
 
-    def figures(part: int, held: Columns) -> pa.Table:
-        word, previous, counts = _bigrams(held)
-        common, pairs = _is_common(word, previous), np.zeros((_COMMON_WORDS, _COMMON_WORDS), np.int64)
-        pairs[word[common], previous[common]] = counts[common]
-        trigram_counts, documents = held[3][held[2] != NO_WORD], counts[previous == START].sum()
-        values = np.hstack([histogram(counts), histogram(trigram_counts), documents, pairs.ravel()])
-        return pa.table({"place": np.flatnonzero(values), "value": values[values != 0]})
-
-    sums = parcels.each_part(trigrams, figures, "place bigint, value bigint").groupBy("place").sum("value").toArrow()
-    values = np.zeros(2 * width + 1 + _COMMON_WORDS**2, np.int64)
-    values[sums[0].to_numpy()] = sums[1].to_numpy()
-    bigrams_with, trigrams_with, (documents,), pairs = np.split(values, [width, 2 * width, 2 * width + 1])
-    discounts = [good_turing(each) for each in (histogram(words.counts, words.words), bigrams_with, trigrams_with)]
-    return Estimates(words, int(documents), pairs.reshape(_COMMON_WORDS, -1), np.array(discounts))
-
-
-def _backoff_weights(trigrams: DataFrame, estimates: Estimates, exchange: Exchange) -> DataFrame:
+def _backoff_weights(bigrams: DataFrame, trigrams: DataFrame, estimates: Estimates) -> DataFrame:
     """The two words of every context, of which the older may be lacking, and the log10 of its weight.
 
-    A context needs three sums over the words seen after it: their counts, what is kept of those, and what is kept of
-    their counts in the shorter context. Discounts depend on the count alone, so only counts need to be sent.
+    A context needs three sums over the words seen after it: their counts, what the discounts free of those, and what
+    is kept of their counts in the shorter context.
     """
 
-    def followers(part: int, held: Columns) -> pa.Table:
-        word, previous, earlier, counts = held
-        starts = np.flatnonzero(is_run_start([word, previous]))
-        shorter = np.repeat(np.add.reduceat(counts, starts), np.diff(starts, append=len(counts)))
-        shorter = _with_common_pairs(shorter, word, previous, estimates)
-        of_trigrams = [column[earlier != NO_WORD] for column in (previous, earlier, counts, shorter)]
-        word, previous, counts = _bigrams(held)
-        rows = parcels.joined([of_trigrams, [previous, np.full_like(word, NO_WORD), counts, estimates.words.of(word)]])
-        # Followers with equal counts share a row, and so do all whose counts are too large to be discounted.
-        kinds = np.minimum(rows[2], MAX_DISCOUNTED_COUNT + 1) * 8 + np.minimum(rows[3], MAX_DISCOUNTED_COUNT + 1)
-        newer, older, *sums = parcels.summed([rows[0], rows[1] * 64 + kinds], [np.ones_like(kinds), *rows[2:]])
-        contexts = [newer, older // 64]
-        return exchange.send(part, exchange.home(contexts), [*contexts, *sums])
+    @F.arrow_udf("bigint")
+    def count_of(ids: pa.Array) -> pa.Array:
+        return pa.array(estimates.as_context(ids.to_numpy()), pa.int64())
 
-    def weigh(part: int, received: Columns) -> pa.Table:
-        newer, older, words, counts, shorter = received
-        is_long = older != NO_WORD
+    def kept(order: int, count: Column) -> Column:
+        place = F.least(count, F.lit(MAX_DISCOUNTED_COUNT + 1)).cast("int")
+        return count * F.get(F.lit(estimates.discounts[order - 1].tolist()), place)
 
-        def kept(order: np.ndarray, sums: np.ndarray) -> np.ndarray:
-            return sums * estimates.discounts[order - 1, np.minimum(sums // words, MAX_DISCOUNTED_COUNT + 1)]
-
-        masses = [counts, counts - kept(2 + is_long, counts), kept(1 + is_long, shorter)]
-        newer, older, total, freed, taken = parcels.summed([newer, older], masses)
-        shorter_total = np.where(older == NO_WORD, estimates.words.tokens, estimates.as_context(newer))
-        return parcels.kept(part, [newer, older, np.log10(freed / total / (1 - taken / shorter_total))])
+    def weights(order: int, followers: DataFrame, shorter_total: Column) -> DataFrame:
+        count = F.col("count")
+        masses = followers.groupBy(_CONTEXT).agg(
+            (F.sum(count - kept(order, count)) / F.sum(count)).alias("freed"),
+            F.sum(kept(order - 1, F.col("shorter"))).alias("taken"),
+        )
+        return masses.select(*_CONTEXT, F.log10(F.col("freed") / (1 - F.col("taken") / shorter_total)).alias("weight"))
 
-    return parcels.each_part(exchange.delivered(parcels.each_part(trigrams, followers)), weigh)
+    # Pairs of very common words end too many trigrams for one task, so their counts are sent to all tasks instead.
+    is_common, pairs = F.greatest(*_BIGRAM) < _COMMON_WORDS, bigrams.withColumnRenamed("count", "shorter")
+    common = trigrams.filter(is_common).join(F.broadcast(pairs.filter(is_common)), _BIGRAM)
+    after_two = trigrams.filter(~is_common).join(pairs, _BIGRAM).unionByName(common)
+    after_one = bigrams.withColumns({"earlier": F.lit(NO_WORD), "shorter": count_of("word")})
+    return weights(3, after_two, count_of("previous")).union(weights(2, after_one, F.lit(estimates.words.tokens)))
 
 
 def _scores(model: KatzModel, corpus: DataFrame) -> DataFrame:
-    """Look up the counts of all n-grams, then the weights of the contexts that are backed off from, and evaluate."""
-    estimates, exchange = model.estimates, model.vocabulary.exchange
-
-    def ask_counts(block: int, held: Columns) -> pa.Table:
-        keys, _ = parcels.distinct(_trigram_keys(Block(*held)))
-        return exchange.send(block, _trigram_part(keys, exchange), keys)
-
-    def counts_of(keys: Columns, rows: Columns) -> Columns:
-        pair_counts = _with_common_pairs(parcels.looked_up(keys[:2], rows and _bigrams(rows)), *keys[:2], estimates)
-        return [pair_counts, parcels.looked_up(keys, rows)]
-
-    def ask_weights(block: int, held: Columns, counts: Mail) -> pa.Table:
-        contexts, _ = _Evidence(Block(*held), counts, estimates, exchange).backed_off_contexts()
-        return exchange.send(block, exchange.home(contexts), contexts)
-
-    def weights_of(contexts: Columns, rows: Columns) -> Columns:
-        return [parcels.looked_up(contexts, rows).astype(float)]
-
-    def evaluate(_: int, held: Columns, counts: Mail, weights: Mail) -> pa.Table:
-        return _Evidence(Block(*held), counts, estimates, exchange).document_scores(weights)
-
-    def look_up(table: DataFrame, asked: DataFrame, find: Callable[[Columns, Columns], Columns]) -> DataFrame:
-        def answer(part: int, rows: Columns, questions: Mail) -> pa.Table:
-            return exchange.send(part, questions.senders, find(questions.columns, rows) if questions.columns else [])
-
-        return scratch.store(exchange.delivered(parcels.each_meeting(table, [exchange.delivered(asked)], answer)))
-
-    with Staging(corpus.sparkSession, "lookups") as scratch:
-        counts = look_up(model.trigrams, parcels.each_part(corpus, ask_counts), counts_of)
-        weights = look_up(model.backoffs, parcels.each_meeting(corpus, [counts], ask_weights), weights_of)
-        schema = (
-            "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
-            "base_score double, score double"
-        )
-        return stored(parcels.each_meeting(corpus, [counts, weights], evaluate, schema), "katz-scores")
-
-
-class _Evidence:
-    """For each token of a block and each order, the count of its n-gram and of its context."""
-
-    def __init__(self, block: Block, answers: Mail, estimates: Estimates, exchange: Exchange):
-        self._block, self._estimates, self._exchange, self._keys = block, estimates, exchange, _trigram_keys(block)
-        trigrams, place = parcels.distinct(self._keys)
-        pair_counts, counts = parcels.in_asked_order(_trigram_part(trigrams, exchange), answers)
-        self._counts = {1: estimates.words.of(trigrams[0])[place], 2: pair_counts[place], 3: counts[place]}
-
-    def backed_off_contexts(self) -> tuple[list[np.ndarray], np.ndarray]:
-        """The distinct seen contexts of unseen n-grams, and the place among them of each such bigram, then trigram."""
-        _, previous, earlier = self._keys
-        short, long = self._backs_off(2), self._backs_off(3)
-        older = np.append(np.full(short.sum(), NO_WORD), earlier[long])
-        return parcels.distinct([np.append(previous[short], previous[long]), older])
-
-    def document_scores(self, answers: Mail) -> pa.Table:
-        """The result rows, given the weights of the contexts that are backed off from."""
-        block, words = self._block, self._estimates.words
-        weights = np.zeros((2, len(block.tokens)))
-        if answers.columns:
-            contexts, place = self.backed_off_contexts()
-            (found,) = parcels.in_asked_order(self._exchange.home(contexts), answers)
-            weights[np.array([self._backs_off(2), self._backs_off(3)])] = found[place]
-        starts = np.cumsum(block.lengths) - block.lengths
-        add_one = np.log10((self._counts[1] + 1) / (words.tokens + words.words.sum() + 1))
-        return pa.table(
-            {
-                "doc_id": pa.array(block.doc_ids, mask=block.lacks_id == 1),
-                "held_out": block.held_out == 1,
-                "n_tokens": block.lengths,
-                "n_known": np.add.reduceat(block.tokens != UNKNOWN, starts, dtype=np.int64),
-                "train_tokens": np.full(len(starts), words.tokens),
-                "base_score": np.add.reduceat(add_one, starts),
-                "score": np.add.reduceat(self._log_probability(3, np.arange(len(block.tokens)), weights), starts),
-            }
-        )
-
-    def _context_counts(self, order: int) -> np.ndarray:
-        if order == 1:
-            return np.full(len(self._block.tokens), self._estimates.words.tokens)
-        return _shifted(self._counts[order - 1], self._block, self._estimates.documents)
-
-    def _backs_off(self, order: int) -> np.ndarray:
-        return (self._counts[order] == 0) & (self._context_counts(order) > 0)
-
-    def _log_probability(self, order: int, tokens: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Katz's recursion, for the tokens at the given places."""
-        if order == 0:
-            return np.full(len(tokens), np.log10(self._estimates.unknown_chance))
-        is_seen = self._counts[order][tokens] > 0
-        seen, unseen = tokens[is_seen], tokens[~is_seen]
-        result = np.empty(len(tokens))
-        kept = self._estimates.kept(order, self._counts[order][seen])
-        result[is_seen] = np.log10(kept / self._context_counts(order)[seen])
-        weight = weights[order - 2][unseen] if order > 1 else 0
-        result[~is_seen] = weight + self._log_probability(order - 1, unseen, weights)
-        return result
+    """Look up the counts of each block's n-grams and the weights of its contexts, and evaluate."""
+    estimates = model.estimates
+
+    def look_up(kind: str, asked: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+        return asked.select("block", *keys).distinct().join(table.hint("merge"), keys).withColumn("kind", F.lit(kind))
+
+    def evaluate(docs: pa.Table, found: pa.Table) -> pa.Table:
+        return _document_scores(docs, found, estimates)
+
+    # All n-grams of a training document have been seen, so only held-out documents back off.
+    both_lengths = F.explode(F.array("earlier", F.lit(NO_WORD))).alias("earlier")
+    contexts = _occurrences(corpus.filter("held_out")).select("block", "previous", both_lengths)
+    found = (
+        look_up("trigram", _occurrences(corpus), model.trigrams, _TRIGRAM)
+        .unionByName(look_up("bigram", _occurrences(corpus), model.bigrams, _BIGRAM), allowMissingColumns=True)
+        .unionByName(look_up("context", contexts, model.backoffs, _CONTEXT), allowMissingColumns=True)
+    )
+    schema = (
+        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+        "base_score double, score double"
+    )
+    return stored(each_block(corpus, found, evaluate, schema), "katz-scores")
+
+
+def _document_scores(docs: pa.Table, found: pa.Table, estimates: Estimates) -> pa.Table:
+    """Katz's recursion for all tokens of a block, from the unknown word up to trigrams."""
+    tokens, words = docs["tokens"].combine_chunks(), estimates.words
+    word, lengths = tokens.flatten().to_numpy(), tokens.value_lengths().to_numpy().astype(np.int64)
+    starts = np.cumsum(lengths) - lengths
+
+    def shifted(values: np.ndarray, first: int) -> np.ndarray:
+        before = np.roll(values, 1)
+        before[starts] = first
+        return before
+
+    def per_token(kind: str, name: str, **keys: np.ndarray) -> np.ndarray:
+        rows = found.filter(pc.equal(found["kind"], kind)).select([*keys, name])
+        asked = pa.table({**keys, "place": np.arange(len(word))})
+        matched = asked.join(rows, list(keys), join_type="inner", use_threads=False)
+        values = np.zeros(len(word), rows[name].type.to_pandas_dtype())
+        values[matched["place"].to_numpy()] = matched[name].to_numpy()
+        return values
+
+    previous = shifted(word, START)
+    earlier = shifted(previous, START)
+    counts = [
+        words.of(word),
+        per_token("bigram", "count", word=word, previous=previous),
+        per_token("trigram", "count", word=word, previous=previous, earlier=earlier),
+    ]
+    contexts = [np.full(len(word), words.tokens), *(shifted(shorter, estimates.documents) for shorter in counts[:2])]
+    weights = [
+        np.log10(estimates.unknown_chance),
+        per_token("context", "weight", previous=previous, earlier=np.full_like(word, NO_WORD)),
+        per_token("context", "weight", previous=previous, earlier=earlier),
+    ]
+    scores = np.zeros(len(word))
+    for order, (count, context, weight) in enumerate(zip(counts, contexts, weights, strict=True), start=1):
+        is_seen = count > 0
+        scores += weight
+        scores[is_seen] = np.log10(estimates.kept(order, count[is_seen]) / context[is_seen])
+    add_one = np.log10((counts[0] + 1) / (words.tokens + words.words.sum() + 1))
+    return pa.table(
+        {
+            "doc_id": docs["doc_id"],
+            "held_out": docs["held_out"],
+            "n_tokens": lengths,
+            "n_known": np.add.reduceat(word != UNKNOWN, starts, dtype=np.int64),
+            "train_tokens": np.full(len(starts), words.tokens),
+            "base_score": np.add.reduceat(add_one, starts),
+            "score": np.add.reduceat(scores, starts),
+        }
+    )

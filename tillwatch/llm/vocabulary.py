@@ -4,42 +4,30 @@ Words are lowered from A to Z and known by a 63-bit digest. Ids go by falling co
 compress well, and a word's count follows from its id and a short list: N tokens have under √(2N) different counts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillwatch.llm import parcels
-from tillwatch.llm.arrays import in_portions, ranges, split_words
-from tillwatch.llm.parcels import Columns, Exchange, Mail
+from tillwatch.llm.arrays import in_portions, split_words
 from tillwatch.llm.rows import whole_text
-from tillwatch.llm.staging import Staging
+from tillwatch.llm.staging import Staging, task_count
 from tillwatch.operators.ordering import rows_before
 
 # Ids that no word has: any word outside the vocabulary, what precedes a text, and the lack of a word in a short key.
 UNKNOWN, START, NO_WORD, FIRST_WORD = range(4)
 BLOCK_BYTES = 5 << 20
-
-
-class Block(NamedTuple):
-    """The columns of one block of documents. The first four go by document; ``tokens`` ends each with an end token."""
-
-    doc_ids: np.ndarray
-    lacks_id: np.ndarray
-    held_out: np.ndarray
-    lengths: np.ndarray
-    tokens: np.ndarray
-
-    def is_training_token(self) -> np.ndarray:
-        """Whether each token's document is learned from."""
-        return np.repeat(self.held_out == 0, self.lengths)
+_SCHEMA = "block bigint, doc_id bigint, held_out boolean, tokens array<bigint>"
+_MAX_BUCKETS = 100_000
+_BLOCKS_PER_BUCKET = 3
+# Most words share the lowest counts, so words of equal count are numbered in so many separate groups.
+_NUMBERING_GROUPS = 4096
 
 
 @dataclass(frozen=True)
@@ -66,35 +54,27 @@ class WordCounts:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A table of digests and ids over the parts of an exchange, and the counts that go with the ids."""
+    """A table of ``digest`` and ``id``, and the counts that go with the ids."""
 
     table: DataFrame
-    exchange: Exchange
     counts: WordCounts
 
-    def encode(self, blocks: DataFrame) -> DataFrame:
-        """Replace the words of :func:`word_blocks` by their ids. A block asks for each of its words once."""
-        exchange = self.exchange
-
-        def ask(block: int, held: Columns) -> pa.Table:
-            return exchange.send(block, exchange.home(held[-1:]), held[-1:])
-
-        def answer(part: int, words: Columns, questions: Mail) -> pa.Table:
-            ids = [parcels.looked_up(questions.columns, words)] if questions.columns else []
-            return exchange.send(part, questions.senders, ids)
+    def encode(self, blocks: DataFrame, staging: Staging) -> DataFrame:
+        """Replace the digests of :func:`word_blocks` by ids. A block asks for each of its words once."""
 
-        def replace(block: int, held: Columns, answers: Mail) -> pa.Table:
-            *documents, places, digests = held
-            (ids,) = parcels.in_asked_order(exchange.home([digests]), answers)
-            return parcels.kept(block, [*documents, ids[places]])
+        def replace(docs: pa.Table, known: pa.Table) -> pa.Table:
+            digests = docs["tokens"].combine_chunks()
+            ids = known["id"].take(pc.index_in(digests.flatten(), known["digest"].combine_chunks())).fill_null(UNKNOWN)
+            tokens = _lists(ids.to_numpy(), digests.value_lengths().to_numpy())
+            return docs.drop_columns("tokens").append_column("tokens", tokens)
 
-        questions = exchange.delivered(parcels.each_part(blocks, ask))
-        answers = exchange.delivered(parcels.each_meeting(self.table, [questions], answer))
-        return parcels.each_meeting(blocks, [answers], replace)
+        asked = blocks.select("block", F.explode("tokens").alias("digest")).distinct()
+        encoded = each_block(blocks, asked.join(self.table, "digest"), replace, _SCHEMA)
+        return _store_blocks(encoded, blocks.select("block").distinct().count(), staging)
 
 
 def word_blocks(docs: DataFrame, held_out: Column, block_bytes: int, staging: Staging) -> DataFrame:
-    """Documents in blocks whose tokens are places in one more column, the digests of the block's distinct words."""
+    """Per document, its ``block``, ``doc_id``, ``held_out``, and as ``tokens`` the digests of its words and its end."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, batch in enumerate(in_portions(batches, block_bytes), TaskContext.get().partitionId() << 32):
@@ -102,49 +82,52 @@ def word_blocks(docs: DataFrame, held_out: Column, block_bytes: int, staging: St
             # The end token is spelled as the empty string, which no word is.
             spellings = [*words.cast(pa.binary()).to_pylist(), b""]
             digests = (np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64) >> np.uint64(1)).view(np.int64)
-            flags = (batch["doc_id"].fill_null(0), batch["doc_id"].is_null(), batch["held_out"].fill_null(False))
-            tokens = np.insert(places, np.cumsum(counts), len(words))
-            columns = Block(*(flag.cast(pa.int64()).to_numpy() for flag in flags), counts + 1, tokens)
-            yield from parcels.kept(block, [*columns, digests]).to_batches()
+            yield pa.record_batch(
+                {
+                    "block": np.full(len(counts), block),
+                    "doc_id": batch["doc_id"],
+                    "held_out": batch["held_out"].fill_null(False),
+                    "tokens": _lists(digests[np.insert(places, np.cumsum(counts), len(words))], counts + 1),
+                }
+            )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), held_out.alias("held_out"), whole_text().alias("text"))
-    return parcels.store(texts.mapInArrow(tokenize, parcels.SCHEMA), 4 * texts.rdd.getNumPartitions(), staging)
+    return _store_blocks(texts.mapInArrow(tokenize, _SCHEMA), 4 * texts.rdd.getNumPartitions(), staging)
 
 
-def count_words(blocks: DataFrame, exchange: Exchange, staging: Staging) -> Vocabulary:
-    """The vocabulary of the training documents among :func:`word_blocks`."""
-
-    def deal(block: int, held: Columns) -> pa.Table:
-        documents, digests = Block(*held[:-1]), held[-1]
-        counts = np.bincount(documents.tokens[documents.is_training_token()], minlength=len(digests))
-        seen = [digests[counts > 0], counts[counts > 0]]
-        return exchange.send(block, exchange.home(seen[:1]), seen)
-
-    def add_up(part: int, received: Columns) -> pa.Table:
-        return parcels.kept(part, parcels.summed(received[:1], received[1:]))
+def each_block(
+    blocks: DataFrame, found: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``work`` to the documents of every ``block`` and the rows that were found for it."""
+    answers = found.withColumnRenamed("block", "asker").groupBy("asker")
+    return blocks.groupBy("block").cogroup(answers).applyInArrow(work, schema)
 
-    def tally(part: int, held: Columns) -> pa.Table:
-        counts, words = np.unique(held[1], return_counts=True)
-        return pa.table({"part": np.full(len(counts), part), "count": counts, "words": words})
 
+def count_words(blocks: DataFrame, staging: Staging) -> Vocabulary:
+    """The vocabulary of the training documents among :func:`word_blocks`."""
     with Staging(blocks.sparkSession, "word-counts") as scratch:
-        dealt = exchange.delivered(parcels.each_part(blocks, deal))
-        counted = parcels.store(parcels.each_part(dealt, add_up), exchange.parts, scratch)
-        tallies = scratch.store(parcels.each_part(counted, tally, "part bigint, count bigint, words bigint"))
-        totals = tallies.groupBy("count").agg(F.sum("words")).toArrow().sort_by([("count", "descending")])
+        digests = blocks.filter("NOT held_out").select(F.explode("tokens").alias("digest"))
+        counted = scratch.store(digests.groupBy("digest").count())
+        totals = counted.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
         counts = WordCounts(*(column.to_numpy() for column in totals.columns))
-        return Vocabulary(parcels.store(_numbered(counted, tallies, counts), exchange.parts, staging), exchange, counts)
+        return Vocabulary(staging.store(_numbered(counted, counts)), counts)
+
+
+def _numbered(counted: DataFrame, counts: WordCounts) -> DataFrame:
+    """Words of equal count take their ids group by group."""
+    first_ids = counted.sparkSession.createDataFrame(pa.table({"count": counts.counts, "first": counts.first_ids}))
+    words, keys = counted.withColumn("group", F.col("digest") % _NUMBERING_GROUPS), ["count", "group"]
+    groups = words.groupBy(keys).agg(F.count("*").alias("words")).join(F.broadcast(first_ids), "count")
+    earlier = F.coalesce(F.sum("words").over(rows_before(["count"], "group")), F.lit(0))
+    starts = groups.select(*keys, (F.col("first") + earlier).alias("start"))
+    place = F.row_number().over(Window.partitionBy(keys).orderBy("digest")) - 1
+    return words.join(starts, keys).select("digest", (F.col("start") + place).alias("id"))
 
 
-def _numbered(counted: DataFrame, tallies: DataFrame, counts: WordCounts) -> DataFrame:
-    """Words of equal count take their ids part by part."""
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
 
-    def number(held: pa.Table, tally: pa.Table) -> pa.Table:
-        digests, own_counts = parcels.opened(held).columns
-        count, words, earlier = (tally.sort_by("count")[name].to_numpy() for name in ("count", "words", "earlier"))
-        first_ids, ids = counts.first_ids[np.searchsorted(-counts.counts, -count)], np.empty_like(digests)
-        ids[parcels.sort_order([own_counts])] = ranges(first_ids + earlier, words)
-        return parcels.kept(held["part"][0].as_py(), [digests, ids])
 
-    offsets = tallies.withColumn("earlier", F.coalesce(F.sum("words").over(rows_before(["count"], "part")), F.lit(0)))
-    return counted.groupBy("part").cogroup(offsets.groupBy("part")).applyInArrow(number, parcels.SCHEMA)
+def _store_blocks(rows: DataFrame, blocks: int, staging: Staging) -> DataFrame:
+    buckets = task_count(rows.sparkSession, blocks, _BLOCKS_PER_BUCKET)
+    return staging.store_bucketed(rows, "block", min(buckets, _MAX_BUCKETS))
