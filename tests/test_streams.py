@@ -16,7 +16,7 @@ from tillwatch.jobs import fraud, medallion, metrics
 from tillwatch.operators import kpis
 from tillwatch.operators.silver import clean_payments
 from tillwatch.sources.lake import Lake
-from tillwatch.streaming.memory import Archive
+from tillwatch.streaming.memory import Archive, Carryover
 from tillwatch.streaming.sinks import append_stream, finish
 from tillwatch.streaming.velocity import ArrivalHistory
 from tillwatch.streaming.windows import closed_windows
@@ -85,6 +85,26 @@ def test_the_state_of_a_group_does_not_gain_rows_with_its_distinct_values(spark,
     assert_same_table(target.read(spark), kpis.window_metrics(cleaned(spark, records), table))
 
 
+def test_of_a_backlog_the_kpi_streams_keep_only_the_payments_of_open_windows(spark, tmp_path, lake):
+    records = [*busy_payments(300, seed=5), payment(998, timestamp="1969-12-31T23:59:59.5")]
+    inbox = Inbox(spark, tmp_path).deliver([*records, payment(999, DAY)])
+    finish(*(queries := metrics.publish_kpis(clean_payments(inbox.stream()), lake)))
+    for table, query in zip(kpis.KPI_TABLES, queries, strict=True):
+        assert not any(progress.stateOperators for progress in query.recentProgress)
+        kept = Carryover(f"{lake.metrics(table.name).checkpoint}/open").after(0).read(spark)
+        assert_rows(kept.select("timestamp_parsed"), [(at(DAY),)])
+        assert_same_table(metrics.read_metrics(spark, table, lake), kpis.window_metrics(cleaned(spark, records), table))
+
+
+def test_a_stream_that_began_with_keyed_state_resumes_from_it(spark, tmp_path, lake):
+    inbox = Inbox(spark, tmp_path)
+    for table, seconds in [(replace(kpis.HOURLY, keyed_state=True), [0]), (kpis.HOURLY, [1, DAY])]:
+        inbox.deliver([payment(second, second) for second in seconds])
+        finish(metrics.publish_metrics(clean_payments(inbox.stream()), table, lake))
+    hours = metrics.read_metrics(spark, kpis.HOURLY, lake)
+    assert_rows(hours.select("window_start", "total_transactions"), [(at(0), 2)])
+
+
 def test_windows_before_1970_are_published_from_state_on_disk(spark, tmp_path, lake):
     times = ["1969-12-31T23:59:59.5", "1700-01-01T00:01:00", "1970-01-01T00:20:00"]
     inbox = Inbox(spark, tmp_path).deliver([payment(i, timestamp=time) for i, time in enumerate(times)])

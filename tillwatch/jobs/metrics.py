@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,15 +18,13 @@ from tillwatch.sources.merge import upsert
 from tillwatch.sources.workspace import checkpointed
 from tillwatch.streaming.memory import Carryover
 from tillwatch.streaming.sessions import SESSION_INPUTS, closed_sessions
-from tillwatch.streaming.sinks import append_stream, handle_backlogs
-from tillwatch.streaming.windows import closed_windows, settle_state
+from tillwatch.streaming.sinks import append_stream, handle_backlogs, handle_increments
+from tillwatch.streaming.windows import closed_windows, settle_state, window_inputs, windows_closed_by
 
 
 def publish_metrics(payments: DataFrame, table: MetricTable, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each window of a metric table once, as it closes on a stream of clean payments."""
-    target = lake.metrics(table.name)
-    windows = closed_windows(payments, table, settle_state(payments.sparkSession, table, target))
-    return append_stream(_as_stored(windows), target, every)
+    return _publish_windows(payments, table, lake, every, F.lit(True))
 
 
 def publish_kpis(payments: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
@@ -36,9 +34,7 @@ def publish_kpis(payments: DataFrame, lake: Lake, every: str | None = None) -> l
 
 def publish_suspicious_users(payments: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each user's suspicious hours, with the grounds, as they close."""
-    target = lake.metrics(USER_SUSPICIONS.name)
-    hours = closed_windows(payments, USER_SUSPICIONS, settle_state(payments.sparkSession, USER_SUSPICIONS, target))
-    return append_stream(_as_stored(hours.filter("is_suspicious")), target, every)
+    return _publish_windows(payments, USER_SUSPICIONS, lake, every, F.col("is_suspicious"))
 
 
 def publish_sessions(payments: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
@@ -90,5 +86,20 @@ def store_daily_sketches(payments: DataFrame, lake: Lake) -> None:
     lake.sketches.overwrite_partitions(daily_sketches(payments))
 
 
+def _publish_windows(
+    payments: DataFrame, table: MetricTable, lake: Lake, every: str | None, is_wanted: Column
+) -> StreamingQuery:
+    target = lake.metrics(table.name)
+    if buckets := settle_state(payments.sparkSession, table, target):
+        return append_stream(_as_stored(closed_windows(payments, table, buckets).filter(is_wanted)), target, every)
+    memory = Carryover(f"{target.checkpoint}/open")
+
+    def publish(increment: DataFrame, number: int) -> None:
+        windows = windows_closed_by(increment, number, table, memory)
+        target.put_increment(_as_stored(windows.filter(is_wanted)), number)
+
+    return handle_increments(window_inputs(payments, table), publish, target, every)
+
+
 def _as_stored(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"aggregation_time": F.current_timestamp(), "window_date": utc_date("window_start")})

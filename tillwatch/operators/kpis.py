@@ -34,6 +34,9 @@ class MetricTable:
 
     A window lasts ``minutes``, and a stream holds it open ``wait_minutes`` longer for stragglers. With
     ``slide_minutes``, windows start that often and overlap.
+
+    For exact distinct counts, a stream keeps the payments of its open windows. With ``keyed_state``, and where there
+    are no such counts, it keeps each group's running aggregates in Spark's state instead.
     """
 
     name: str
@@ -42,6 +45,7 @@ class MetricTable:
     group_by: tuple[str, ...]
     metrics: Mapping[str, Metric]
     slide_minutes: int | None = None
+    keyed_state: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -113,6 +117,7 @@ GOLD = MetricTable(
     name="gold",
     minutes=10,
     wait_minutes=10,
+    keyed_state=True,
     group_by=("merchant", "payment_method", "country"),
     metrics={
         "transaction_count": PAYMENTS,

@@ -4,16 +4,44 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MICROS_PER_SECOND
-from tillwatch.operators.kpis import Aggregate, Derived, Distinct, MetricTable
+from tillwatch.operators.kpis import Aggregate, Derived, Distinct, MetricTable, window_metrics
 from tillwatch.operators.silver import EVENT_TIME, keep_timed
 from tillwatch.sources import files
 from tillwatch.sources.tables import Table
+from tillwatch.streaming.memory import Carryover
 from tillwatch.streaming.sinks import state_partitions
 
 # Spark takes every window before 1970 as closed. So time is moved on by two thousand years while it is windowed.
 _SHIFT_MINUTES = 2_000 * 366 * 24 * 60
 # A table with groups spreads over the cluster by them. Its busiest group may then hold the share of a few partitions.
 _PARTITIONS_PER_BUCKET = 8
+# An instant long before the end of any window, in microseconds.
+_NOTHING_CLOSED = -(2**63)
+
+
+def window_inputs(payments: DataFrame, table: MetricTable) -> DataFrame:
+    """The payments with an event time, without the columns that the table's groups and aggregates do not name."""
+    sources = [metric.sql for metric in table.metrics.values() if not isinstance(metric, Derived)]
+    named = " ".join([EVENT_TIME, *table.group_by, *sources]).lower()
+    return keep_timed(payments).drop(*[name for name in payments.columns if name.lower() not in named])
+
+
+def windows_closed_by(payments: DataFrame, increment: int, table: MetricTable, memory: Carryover) -> DataFrame:
+    """The rows of the windows that an increment closes, by the same rule as :func:`closed_windows`.
+
+    Only the payments that can lie in an open window are remembered. A window is aggregated once, as it closes, so
+    nearly all windows of a backlog are never state at all.
+    """
+    spark, time, minute = payments.sparkSession, F.unix_micros(EVENT_TIME), 60 * MICROS_PER_SECOND
+    before = memory.facts_before(spark, increment).get("closed_until", _NOTHING_CLOSED)
+    (until,) = payments.agg(F.greatest(F.max(time) - table.wait_minutes * minute, F.lit(before))).first()
+    held = payments
+    if increment > 0:
+        held = payments.unionByName(memory.after(increment - 1).read(spark), allowMissingColumns=True)
+    memory.after(increment).overwrite(held.filter(time + table.minutes * minute > until).hint("rebalance"))
+    memory.note(spark, increment, closed_until=until)
+    end = F.unix_micros("window_end")
+    return window_metrics(held.filter(time < until), table).filter((end > before) & (end <= until))
 
 
 def closed_windows(payments: DataFrame, table: MetricTable, buckets: int) -> DataFrame:
@@ -55,6 +83,8 @@ def closed_windows(payments: DataFrame, table: MetricTable, buckets: int) -> Dat
 def settle_state(spark: SparkSession, table: MetricTable, target: Table) -> int:
     """The number of buckets for the stream that writes ``target``: chosen at its first start, and then kept.
 
+    It is 0 for a stream that keeps the payments of its open windows, and no keyed state.
+
     Open windows have not seen their earlier payments under a new aggregate, so a change to anything but the derived
     metrics is refused here, before the table is touched.
     """
@@ -70,6 +100,8 @@ def settle_state(spark: SparkSession, table: MetricTable, target: Table) -> int:
             )
         return settled["buckets"]
     buckets = max(1, state_partitions(spark) // (_PARTITIONS_PER_BUCKET if table.group_by else 1))
+    if table.of_kind(Distinct) and not table.keyed_state:
+        buckets = 0
     files.write_note(spark, note, {"layout": layout, "buckets": buckets})
     return buckets
 
