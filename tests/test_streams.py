@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from tests.builders import Inbox, at, busy_payments, cleaned, instant, landed, message, payment
 from tests.by_hand import counts_on_arrival
 from tests.compare import assert_rows, assert_same_table, rows_of
+from tests.usage import stages_of
 from tillwatch.jobs import fraud, medallion, metrics
 from tillwatch.operators import kpis
 from tillwatch.operators.silver import clean_payments
 from tillwatch.sources.lake import Lake
+from tillwatch.sources.workspace import checkpointed
+from tillwatch.streaming import windows
 from tillwatch.streaming.memory import Archive, Carryover
 from tillwatch.streaming.sinks import append_stream, finish
 from tillwatch.streaming.velocity import ArrivalHistory
@@ -145,6 +148,31 @@ def test_sessions_grow_and_merge_across_restarts_and_are_published_once(spark, t
     )
 
 
+def test_sliding_windows_shuffle_a_payment_once_each_unless_one_is_too_large_for_a_task(spark, tmp_path, monkeypatch):
+    records = [payment(i, 7 * i, user_id=i % 900, device_id=f"d{i}", merchant=f"m{i % 3}") for i in range(2_000)]
+    payments, expected = cleaned(spark, [*records, payment(-1, DAY)]), cleaned(spark, records)
+
+    def shuffled_per_payment():
+        closed = windows.windows_closed_by(payments, 0, kpis.MERCHANT, Carryover(str(tmp_path)))
+        with stages_of(spark) as stages:
+            closed = checkpointed(closed)
+        assert_same_table(closed, kpis.window_metrics(expected, kpis.MERCHANT))
+        return sum(stage.shuffleWriteRecords() for stage in stages) / len(records)
+
+    assert shuffled_per_payment() == 3
+    monkeypatch.setattr(windows, "MAX_GATHERED_ROWS", 100)
+    assert shuffled_per_payment() > 6
+
+
+def test_a_straggler_counts_only_in_those_of_its_sliding_windows_that_are_open(spark, tmp_path, lake):
+    inbox = Inbox(spark, tmp_path)
+    for seconds in ([None], [0, 1_200], [1], [DAY]):
+        inbox.deliver([payment(number, second) for number, second in enumerate(seconds)])
+    finish(metrics.publish_metrics(clean_payments(inbox.stream(max_files=1)), kpis.MERCHANT, lake))
+    counts = metrics.read_metrics(spark, kpis.MERCHANT, lake).select("window_end", "total_transactions")
+    assert_rows(counts, [(at(300), 1), (at(600), 2), (at(900), 2), (at(1_500), 1), (at(1_800), 1), (at(2_100), 1)])
+
+
 def test_stragglers_count_only_while_their_window_is_open(spark, tmp_path, lake):
     inbox = Inbox(spark, tmp_path)
     for seconds in ([1_800, 0], [5, 700, 1_250, 2_400]):

@@ -75,11 +75,26 @@ class MetricTable:
         return groups.withColumns(bounds | self.of_kind(Derived)).select(*self.columns)
 
 
-def window_metrics(payments: DataFrame, table: MetricTable) -> DataFrame:
-    """All windows of the table over stored, clean payments. Those without an event time count nowhere."""
+def window_metrics(payments: DataFrame, table: MetricTable, tasks: int | None = None) -> DataFrame:
+    """All windows of the table over stored, clean payments. Those without an event time count nowhere.
+
+    Distinct values are spread over the cluster, which takes a shuffled row per window and counted column. A caller who
+    knows that no window is too large for one task can name a number of ``tasks`` instead. The bare payments are then
+    gathered by window and group, which shuffles a fraction of the bytes.
+    """
     aggregates = [value.alias(name) for name, value in table.of_kind(Aggregate).items()]
-    distinct_counts = [F.count_distinct(value).alias(name) for name, value in table.of_kind(Distinct).items()]
-    return table.finish(payments.groupBy(table.windows(), *table.group_by).agg(*aggregates, *distinct_counts))
+    count = set_size if tasks else F.count_distinct
+    distinct_counts = [count(value).alias(name) for name, value in table.of_kind(Distinct).items()]
+    groups = payments.groupBy(table.windows(), *table.group_by)
+    if tasks:
+        keys = ["window", *table.group_by]
+        groups = payments.withColumn("window", table.windows()).repartition(tasks, *keys).groupBy(*keys)
+    return table.finish(groups.agg(*aggregates, *distinct_counts))
+
+
+def set_size(value: Column) -> Column:
+    """Aggregate: the number of distinct values, counted in one set."""
+    return F.size(F.collect_set(value)).cast("bigint")
 
 
 def _per(part: str, whole: str) -> Derived:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MICROS_PER_SECOND
-from tillwatch.operators.kpis import Aggregate, Derived, Distinct, MetricTable, window_metrics
+from tillwatch.operators.kpis import Aggregate, Derived, Distinct, MetricTable, set_size, window_metrics
 from tillwatch.operators.silver import EVENT_TIME, keep_timed
 from tillwatch.sources import files
 from tillwatch.sources.tables import Table
@@ -17,6 +17,9 @@ _SHIFT_MINUTES = 2_000 * 366 * 24 * 60
 _PARTITIONS_PER_BUCKET = 8
 # An instant long before the end of any window, in microseconds.
 _NOTHING_CLOSED = -(2**63)
+# The most payments of one window that a task may get. Beyond that, distinct values are spread over the cluster.
+MAX_GATHERED_ROWS = 1_000_000
+_ROWS_PER_TASK = 200_000
 
 
 def window_inputs(payments: DataFrame, table: MetricTable) -> DataFrame:
@@ -34,14 +37,19 @@ def windows_closed_by(payments: DataFrame, increment: int, table: MetricTable, m
     """
     spark, time, minute = payments.sparkSession, F.unix_micros(EVENT_TIME), 60 * MICROS_PER_SECOND
     before = memory.facts_before(spark, increment).get("closed_until", _NOTHING_CLOSED)
-    (until,) = payments.agg(F.greatest(F.max(time) - table.wait_minutes * minute, F.lit(before))).first()
     held = payments
     if increment > 0:
         held = payments.unionByName(memory.after(increment - 1).read(spark), allowMissingColumns=True)
+    sizes = held.groupBy(table.windows()).agg(F.count("*").alias("rows"), F.max(time).alias("latest"))
+    closed_until = F.greatest(F.max("latest") - table.wait_minutes * minute, F.lit(before))
+    until, rows, busiest = sizes.agg(closed_until, F.sum("rows"), F.max("rows")).first()
     memory.after(increment).overwrite(held.filter(time + table.minutes * minute > until).hint("rebalance"))
     memory.note(spark, increment, closed_until=until)
-    end = F.unix_micros("window_end")
-    return window_metrics(held.filter(time < until), table).filter((end > before) & (end <= until))
+
+    tasks, end = None, F.unix_micros("window_end")
+    if rows and busiest <= MAX_GATHERED_ROWS:
+        tasks = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
+    return window_metrics(held.filter(time < until), table, tasks).filter((end > before) & (end <= until))
 
 
 def closed_windows(payments: DataFrame, table: MetricTable, buckets: int) -> DataFrame:
@@ -61,11 +69,11 @@ def closed_windows(payments: DataFrame, table: MetricTable, buckets: int) -> Dat
     measures = [value.alias(name) for name, value in aggregates.items()]
 
     if buckets == 1 or not distinct:
-        sizes = [_set_size(value).alias(name) for name, value in distinct.items()]
+        sizes = [set_size(value).alias(name) for name, value in distinct.items()]
         groups = timed.groupBy(table.windows(), *table.group_by).agg(*measures, *sizes)
     else:
         bucket, homes = F.col("bucket"), {name: F.pmod(F.hash(value), buckets) for name, value in distinct.items()}
-        sizes = [_set_size(F.when(bucket == homes[name], value)).alias(name) for name, value in distinct.items()]
+        sizes = [set_size(F.when(bucket == homes[name], value)).alias(name) for name, value in distinct.items()]
         groups = (
             timed.withColumn("bucket", F.explode(F.array_distinct(F.array(F.lit(0), *homes.values()))))
             .groupBy(table.windows(), *table.group_by, "bucket")
@@ -108,7 +116,3 @@ def settle_state(spark: SparkSession, table: MetricTable, target: Table) -> int:
 
 def _later(instant: str, micros: int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + micros)
-
-
-def _set_size(value: Column) -> Column:
-    return F.size(F.collect_set(value)).cast("bigint")
