@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import Inbox, busy_payments, cleaned, instant, landed, message, payment
 from tests.compare import assert_rows, assert_same_table
+from tests.usage import stages_of
 from tillwatch.jobs import medallion, metrics
 from tillwatch.jobs.health import health_report
 from tillwatch.operators.kpis import GOLD, window_metrics
@@ -15,7 +16,7 @@ from tillwatch.operators.restatement import missed_its_window
 from tillwatch.operators.silver import clean_payments
 from tillwatch.plans import lake as lake_plans
 from tillwatch.plans.inputs import payment_history
-from tillwatch.sources import files
+from tillwatch.sources import files, merge
 from tillwatch.sources.compaction import compact, files_in_use
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.sinks import append_stream, finish
@@ -184,6 +185,20 @@ def test_a_merge_cut_short_after_any_step_can_be_run_again(spark, lake, monkeypa
     assert_rows(merged_rows(spark, lake), MERGED)
 
 
+@pytest.mark.parametrize("broadcast_rows", [1_000, 0])
+def test_a_correction_does_not_shuffle_the_rows_that_stay(spark, lake, monkeypatch, broadcast_rows):
+    def rows(ids, version):
+        return ids.selectExpr("id", f"{version} AS version", "md5(string(id)) AS payload", "int(id % 3) AS day")
+
+    monkeypatch.setattr(merge, "MAX_BROADCAST_ROWS", broadcast_rows, raising=False)
+    table = lake.table("current", "day", clustered=True)
+    merge.upsert(table, rows(spark.range(30_000), 1), ["id"], ["version"])
+    with stages_of(spark) as stages:
+        merge.upsert(table, rows(spark.range(-2, 6), 2), ["id"], ["version"])
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 300
+    assert_rows(table.read(spark).groupBy("version").count(), [(1, 29_994), (2, 8)])
+
+
 def test_repaired_gold_equals_gold_from_all_payments(spark, lake):
     late = [payment(900, second, received=second + 1_201, merchant=None) for second in (5, 650, 3 * DAY)]
     payments = cleaned(spark, [*busy_payments(200, seed=3), *late, payment(999, -DAY)])

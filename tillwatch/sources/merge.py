@@ -6,7 +6,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import attach, broadcast_if_few, probably_with_keys_of, without_keys_of
+from tillwatch.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    attach,
+    probably_with_keys_of,
+    surely_without_keys_of,
+    without_keys_of,
+)
+from tillwatch.session import REWRITE_DEFAULTS, temporary_defaults
 from tillwatch.sources import files
 from tillwatch.sources.tables import Table
 from tillwatch.sources.workspace import checkpointed
@@ -20,11 +27,16 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence
 
     Of the stored rows only keys and versions are read, and only those that pass a filter of the new keys are shuffled.
     Unless ``rows_move`` between partitions, other partitions than those of the new rows are not read at all. Just the
-    partitions that hold an outdated row are rewritten; rows for all others are appended.
+    partitions that hold an outdated row are rewritten, from file to file; rows for all others are appended.
 
     Every step follows from what is stored, so a merge that was cut short can simply be run again, and a finished one
     changes nothing. One merge may run on a table at a time.
     """
+    with temporary_defaults(rows.sparkSession, REWRITE_DEFAULTS):
+        _merge(table, rows, keys, version, rows_move)
+
+
+def _merge(table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence[str], rows_move: bool) -> None:
     spark = rows.sparkSession
     if not table.exists(spark):
         table.append(rows)
@@ -33,29 +45,40 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence
     _publish_staged(spark, table)
 
     (partition,) = table.partition_by
-    stored = table.read(spark)
+    rows, stored = checkpointed(rows), table.read(spark)
     folder = F.concat(F.lit(f"{partition}="), F.coalesce(F.col(partition).cast("string"), F.lit(_NULL_PARTITION)))
     if not rows_move:
         stored = stored.filter(folder.isin([name for (name,) in rows.select(folder).distinct().collect()]))
     rivals = probably_with_keys_of(stored, rows, keys)
-    versions = rivals.select(*keys, F.struct(*version).alias("_version"), folder.alias("_folder"))
+    versions = checkpointed(rivals.select(*keys, F.struct(*version).alias("_version"), folder.alias("_folder")))
     is_newer = F.col("_version").isNull() | (F.struct(*version) > F.col("_version"))
-    changes = checkpointed(attach(rows, versions, keys).filter(is_newer).drop("_version"))
-    replacements = changes.filter(F.col("_folder").isNotNull())
+    contested = attach(probably_with_keys_of(rows, versions, keys), versions, keys)
+    winners = checkpointed(contested.filter(is_newer).drop("_version"))
+    replacements = winners.filter(F.col("_folder").isNotNull())
     outdated = [name for (name,) in replacements.select("_folder").distinct().collect()]
 
-    newer, is_rewritten = changes.drop("_folder"), folder.isin(outdated)
+    newer = winners.drop("_folder").unionByName(surely_without_keys_of(rows, versions, keys))
+    is_rewritten = folder.isin(outdated)
     if outdated:
-        kept = without_keys_of(stored.filter(is_rewritten), broadcast_if_few(replacements.select(*keys)), keys)
+        in_place, shuffled = _without(stored.filter(is_rewritten), replacements.select(*keys), keys)
+        gathered = table.arranged(shuffled.unionByName(newer.filter(is_rewritten), allowMissingColumns=True))
         # Once the new content is staged and noted, it survives whatever happens to the table.
-        _staging(table).overwrite(kept.unionByName(newer.filter(is_rewritten), allowMissingColumns=True))
+        _staging(table).overwrite(in_place.unionByName(gathered, allowMissingColumns=True))
         files.write_json(spark, _journal(table), outdated)
         _publish_staged(spark, table)
     table.append(newer.filter(~is_rewritten))
 
 
+def _without(stored: DataFrame, replaced: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that are not replaced: those still grouped as in their files, and the few that had to be shuffled."""
+    if replaced.count() <= MAX_BROADCAST_ROWS:
+        return without_keys_of(stored, F.broadcast(replaced), keys), stored.limit(0)
+    doubtful = probably_with_keys_of(stored, replaced, keys)
+    return surely_without_keys_of(stored, replaced, keys), without_keys_of(doubtful, replaced, keys)
+
+
 def _staging(table: Table) -> Table:
-    return replace(table, path=f"{table.path}/_merge/rows")
+    return replace(table, path=f"{table.path}/_merge/rows", clustered=False)
 
 
 def _journal(table: Table) -> str:

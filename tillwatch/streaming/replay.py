@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import utc_date
+from tillwatch.session import REWRITE_DEFAULTS, temporary_defaults
 from tillwatch.sources.tables import Table
 from tillwatch.sources.workspace import new_folder
 
@@ -17,7 +18,8 @@ def daily_loads(payments: DataFrame) -> Iterator[DataFrame]:
     """
     spark = payments.sparkSession
     days = Table(new_folder(spark, "loads"), ("received_date",))
-    days.overwrite(payments.withColumn("received_date", utc_date("received_at")))
+    with temporary_defaults(spark, REWRITE_DEFAULTS):
+        days.overwrite(payments.withColumn("received_date", utc_date("received_at")))
     stored = days.read(spark)
     for (day,) in sorted(stored.select("received_date").distinct().collect()) or [(None,)]:
         yield stored.filter(F.col("received_date") == day).drop("received_date")
