@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.builders import landed, payment
+from tests.builders import cleaned, landed, payment
 from tests.compare import assert_rows, assert_same_table
 from tillwatch.operators.components import component_roots
 from tillwatch.operators.ingestion import with_lateness
@@ -84,6 +84,14 @@ def test_no_task_gets_a_hot_user_or_a_flood_of_copies(spark, operator):
         assert largest_task_share(operator(payments)) < 0.2
 
 
+def test_counts_on_arrival_sort_narrow_rows_in_tasks_that_multiply_with_the_payments(spark, capsys):
+    payments = cleaned(spark, [payment(1)]).select("user_id", "timestamp_parsed", "received_at")
+    for rows, tasks in [(10_000_000, "200"), (60_000_000, "1200")]:
+        plan = plan_of(with_arrival_velocity(payments, rows=rows), capsys)
+        assert re.findall(r"hashpartitioning\(.*block#\w+, (\d+)\)", plan) == [tasks] * 2
+        assert max(map(int, re.findall(r"\) Sort\nInput \[(\d+)\]", plan))) < 30
+
+
 def test_a_filter_of_keys_keeps_every_match_and_few_others_without_shuffling_the_rows(spark, capsys):
     rows = spark.range(ROWS).select(F.nullif(F.col("id"), F.lit(0)).alias("key"))
     passed = probably_with_keys_of(rows, rows.filter("key IS NULL OR key % 10 = 0"), ["key"])

@@ -28,6 +28,8 @@ IN_TIME_SECONDS = 600
 _NO_TIME = -(2**50)
 # A place in a block is written with three digits in this base.
 _BASE = 13
+# The running sums sort rows many times wider than those that were shuffled, so their tasks are sized by rows.
+_PAYMENTS_PER_TASK = 50_000
 
 
 def event_second() -> Column:
@@ -135,11 +137,11 @@ def is_in_time() -> Column:
     return holds(micros_between(EVENT_TIME, "received_at") <= IN_TIME_SECONDS * MICROS_PER_SECOND)
 
 
-def with_arrival_velocity(payments: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def with_arrival_velocity(payments: DataFrame, earlier: DataFrame | None = None, rows: int = 0) -> DataFrame:
     """Add ``in_time`` and the velocity as it was known when each payment was received.
 
     Only payments that came in time count or get a count. ``earlier`` is the activity of those received before
-    all of ``payments``.
+    all of ``payments``. With ``rows``, the number of payments in time, the tasks grow in number and not in size.
     """
     marked = payments.withColumns(
         {
@@ -151,12 +153,13 @@ def with_arrival_velocity(payments: DataFrame, earlier: DataFrame | None = None)
     )
     cell = ["user_id", "second", "arrival_second", "arrival"]
     arrivals = marked.filter("in_time").groupBy(*cell).agg(F.count("*").alias("payments"))
-    counted = attach(marked, _known_on_arrival(arrivals, earlier).filter(F.col("known") > 1), cell)
+    tasks = max(payments.sparkSession.sparkContext.defaultParallelism, rows // _PAYMENTS_PER_TASK)
+    counted = attach(marked, _known_on_arrival(arrivals, earlier, tasks).filter(F.col("known") > 1), cell)
     count = F.when(F.col("in_time"), F.coalesce("known", F.lit(1)))
     return set_velocity(counted, count).drop("second", "arrival_second", "arrival", "known")
 
 
-def _known_on_arrival(arrivals: DataFrame, earlier: DataFrame | None) -> DataFrame:
+def _known_on_arrival(arrivals: DataFrame, earlier: DataFrame | None, tasks: int) -> DataFrame:
     """The count ``known`` for each user, event second and instant of arrival.
 
     It has two parts, so that no window holds more than one second of arrivals: what came in the seconds before, and
@@ -166,13 +169,14 @@ def _known_on_arrival(arrivals: DataFrame, earlier: DataFrame | None) -> DataFra
     by_second = arrivals.groupBy(*cell).agg(F.sum("payments").alias("payments"))
     if earlier is not None:
         by_second = by_second.unionByName(earlier.withColumn("arrival_second", F.lit(_NO_TIME)))
-    before = _count_arrived(by_second, ["user_id"], "arrival_second", until=-1, name="before")
+    before = _count_arrived(by_second, ["user_id"], "arrival_second", until=-1, name="before", tasks=tasks)
 
     # A payment that is alone in its second of arrival, as most are, counts only itself there.
     same_second = ["user_id", "arrival_second"]
     marked = arrivals.withColumn("is_alone", F.sum("payments").over(Window.partitionBy(*same_second)) == 1)
     alone = marked.filter("is_alone").withColumnRenamed("payments", "within")
-    in_company = _count_arrived(marked.filter("NOT is_alone"), same_second, "arrival", until=0, name="within")
+    others = marked.filter("NOT is_alone")
+    in_company = _count_arrived(others, same_second, "arrival", until=0, name="within", tasks=tasks)
     both = attach(alone.unionByName(in_company), before.filter(F.col("before") > 0), cell)
     return both.select(*cell, "arrival", (F.col("within") + F.coalesce("before", F.lit(0))).alias("known"))
 
@@ -184,7 +188,7 @@ def _in_own_and_next_block(cells: DataFrame) -> DataFrame:
     return both.withColumn("is_own", F.col("second") >= F.col("block"))
 
 
-def _count_arrived(cells: DataFrame, keys: Sequence[str], order: str, until: int, name: str) -> DataFrame:
+def _count_arrived(cells: DataFrame, keys: Sequence[str], order: str, until: int, name: str, tasks: int) -> DataFrame:
     """For each cell, the group's payments in its frame whose ``order`` is at most its own plus ``until``.
 
     A frame holds all of the block before, less what lies there up to the cell's place, plus what lies in its own
@@ -195,19 +199,20 @@ def _count_arrived(cells: DataFrame, keys: Sequence[str], order: str, until: int
     place = F.pmod("second", F.lit(BLOCK_SECONDS))
     digits = {f"digit_{power}": (place / _BASE**power).cast("int") % _BASE for power in (2, 1, 0)}
     signed = F.when(F.col("is_own"), F.col("payments")).otherwise(-F.col("payments"))
-    entries = _in_own_and_next_block(cells).withColumns({**digits, "signed": signed})
+    entries = _in_own_and_next_block(cells).repartition(tasks, *keys, "block").withColumns({**digits, "signed": signed})
 
     def arrived(value: Column, shared_digits: Sequence[str]) -> Column:
         frame = Window.partitionBy(*keys, "block", *shared_digits).orderBy(order)
         return F.sum(value).over(frame.rangeBetween(Window.unboundedPreceding, until))
 
-    parts = [arrived(F.when(~F.col("is_own"), F.col("payments")), [])]
+    total = F.coalesce(arrived(F.when(~F.col("is_own"), F.col("payments")), []), F.lit(0))
     names = list(digits)
     for level, digit in enumerate(names):
         # A higher digit must be smaller to decide the matter; the last one may also be equal.
         slack = 1 if digit == names[-1] else 0
         sums = [arrived(F.when(F.col(digit) < value + slack, F.col("signed")), names[:level]) for value in range(_BASE)]
-        parts.append(F.array(*sums)[F.col(digit)])
-    total = sum(F.coalesce(part, F.lit(0)) for part in parts)
+        # A digit's sums are reduced to one before the next sort, which would else have to carry them all.
+        entries = entries.withColumn(name, total + F.coalesce(F.array(*sums)[F.col(digit)], F.lit(0)))
+        total = F.col(name)
     identity = [column for column in cells.columns if column != "payments"]
-    return entries.withColumn(name, total).filter("is_own").select(*identity, name)
+    return entries.filter("is_own").select(*identity, name)

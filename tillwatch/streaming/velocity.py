@@ -109,7 +109,7 @@ class ArrivalHistory(Carryover):
     def count(self, payments: DataFrame, increment: int) -> DataFrame:
         """Remember the increment and add ``in_time`` and its velocity."""
         spark, timely, arrival = payments.sparkSession, payments.filter(is_in_time()), F.unix_micros("received_at")
-        first, last = timely.agg(F.min(arrival), F.max(arrival)).first()
+        first, last, rows = timely.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
         latest = self.facts_before(spark, increment).get("latest_arrival")
         if self.check_order and None not in (first, latest) and first <= latest:
             raise ValueError(
@@ -124,4 +124,4 @@ class ArrivalHistory(Carryover):
             known = known.filter(F.col("second") >= latest // MICROS_PER_SECOND - IN_TIME_SECONDS - LOOKBACK_SECONDS)
         self.after(increment).overwrite(known)
         self.note(spark, increment, latest_arrival=latest)
-        return with_arrival_velocity(payments, earlier)
+        return with_arrival_velocity(payments, earlier, rows)
