@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, frame, numbered, prose, with_clashes, words_of
+from tests.usage import stages_of
 from tillwatch.llm import queries
+from tillwatch.llm.arrays import distinct_rows
 from tillwatch.llm.katz import RESERVE, KatzModel, fit_katz, good_turing
 
 
@@ -103,6 +105,22 @@ def test_the_model_has_a_row_of_word_ids_per_ngram_and_context(spark):
     assert model.backoffs.count() == len({gram[start:2] for gram in grams for start in (0, 1)})
 
 
+def test_fitting_and_scoring_shuffle_far_fewer_rows_and_bytes_than_a_row_per_ngram_takes(spark):
+    chance, tokens = random.Random(6), 200_000
+    texts = [" ".join(f"w{chance.randrange(1_000)}" for _ in range(tokens // 100)) for _ in range(100)]
+    with stages_of(spark) as stages:
+        fit_katz(frame(spark, numbered(texts)).coalesce(1), F.col("doc_id") % 7 == 2).score_corpus()
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < tokens / 10
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 40 * tokens
+
+
+def test_rows_of_ids_too_large_to_share_one_integer_stay_apart():
+    rows = np.random.default_rng(7).choice([0, 1, 1 << 32, (1 << 40) - 1], (500, 3))
+    distinct, places = distinct_rows(rows.T)
+    assert np.array_equal(np.column_stack(distinct), np.unique(rows, axis=0))
+    assert np.array_equal(np.column_stack(distinct)[places], rows)
+
+
 def test_the_query_holds_out_a_seventh(spark, tiny_data):
     texts = dict(queries.read_documents(spark, tiny_data).select("doc_id", "text").collect())
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts}
