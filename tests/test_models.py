@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.builders import Inbox, cleaned, payment
 from tests.compare import assert_rows, assert_same_table
+from tests.usage import stages_of
 from tillwatch.jobs import training as jobs
 from tillwatch.jobs.serving import predict_stream, predict_with_registry
 from tillwatch.ml import search
@@ -188,6 +189,22 @@ def test_the_first_trees_of_a_forest_vote_among_themselves(toy):
         assert row.prediction == pytest.approx(np.mean([tree.predict(row.features) for tree in forest.trees[:3]]))
 
 
+def test_forests_of_all_depths_share_one_fit_and_score_as_if_fitted_alone(spark, toy):
+    noisy = (F.col("signal") + F.col("noise") + F.pmod(F.hash("sample_id", F.lit(1)), F.lit(30)) > 75).cast("int")
+    rows, depths = toy.withColumn("is_fraud", noisy), (1, 3, None)
+
+    def trials_and_passes(*depths):
+        settings = search.grid_settings(Forest, {"max_depth": depths, "trees": (2, 7)})
+        with stages_of(spark) as stages:
+            trials = search.run_trials(rows, settings, TOY_FEATURES, folds=2)
+        return trials, sum("RandomForest.scala" in stage.name() for stage in stages)
+
+    together, passes = trials_and_passes(*depths)
+    alone = [trials_and_passes(depth) for depth in depths]
+    assert together == [trial for trials, _ in alone for trial in trials]
+    assert 0 < passes == alone[-1][1]
+
+
 def test_a_forest_depends_neither_on_partitions_nor_on_test_rows(spark, small_data):
     rows = usable_samples(spark, small_data)
     train, test = jobs.split_usable(rows)
