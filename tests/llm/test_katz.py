@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, frame, numbered, prose, with_clashes, words_of
 from tests.usage import stages_of
 from tillwatch.llm import queries
-from tillwatch.llm.arrays import distinct_rows
+from tillwatch.llm.arrays import as_bytes, distinct_rows, from_bytes, row_lengths
 from tillwatch.llm.katz import RESERVE, KatzModel, fit_katz, good_turing
+from tillwatch.llm.vocabulary import FIRST_WORD, WordCounts
 
 
 def trigrams_of(text: str | None) -> list[tuple]:
@@ -114,6 +115,27 @@ def test_fitting_and_scoring_shuffle_far_fewer_rows_and_bytes_than_a_row_per_ngr
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 40 * tokens
 
 
+def test_the_corpus_and_the_model_hold_no_lists_that_spark_would_copy_value_by_value(spark):
+    model = fit_katz(frame(spark, numbered(["a b a", ""])), F.lit(False))
+    tables = (model.corpus, model.trigram_shards, model.backoff_shards)
+    assert {kind for table in tables for _, kind in table.dtypes} == {"bigint", "boolean", "binary"}
+    assert model.backoffs.dtypes == [("previous", "bigint"), ("earlier", "bigint"), ("weight", "double")]
+
+
+@pytest.mark.parametrize("kind", [np.int32, np.int64, np.float64])
+def test_values_come_back_from_their_bytes(kind):
+    column = as_bytes(np.arange(12, dtype=kind)[::2], np.array([2, 0, 4]))
+    assert row_lengths(column, kind).tolist() == [2, 0, 4]
+    assert from_bytes(column[1:], kind).tolist() == [4, 6, 8, 10]
+    assert from_bytes(column[:0], kind).tolist() == []
+
+
+def test_common_and_rare_ids_have_their_counts():
+    words = WordCounts(np.array([9, 4, 2, 1]), np.array([1, 100_000, 100_000, 50_000]))
+    expected = np.append(np.zeros(FIRST_WORD), np.repeat(words.counts, words.words))
+    assert np.array_equal(words.of(np.arange(len(expected))), expected)
+
+
 def test_rows_of_ids_too_large_to_share_one_integer_stay_apart():
     rows = np.random.default_rng(7).choice([0, 1, 1 << 32, (1 << 40) - 1], (500, 3))
     distinct, places = distinct_rows(rows.T)
@@ -121,6 +143,13 @@ def test_rows_of_ids_too_large_to_share_one_integer_stay_apart():
     assert np.array_equal(np.column_stack(distinct)[places], rows)
 
 
+def test_rows_of_which_only_the_last_id_overflows_are_sorted():
+    rows = np.random.default_rng(8).choice([0, 1, 510, 511, 512, 1 << 20, (1 << 27) - 1], (2_000, 3)).astype(np.int32)
+    distinct, places = distinct_rows(rows.T)
+    assert np.array_equal(np.column_stack(distinct), np.unique(rows, axis=0))
+    assert np.array_equal(np.column_stack(distinct)[places], rows)
+
+
 def test_the_query_holds_out_a_seventh(spark, tiny_data):
     texts = dict(queries.read_documents(spark, tiny_data).select("doc_id", "text").collect())
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts}
