@@ -26,8 +26,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long repeats out of the texts, and drop the documents that the cuts leave without a word."""
-    cut = remove_repeated_spans(_showing(docs), queries.REPEAT_BYTES)
+    """Cut out repeats that are long in bytes or in words, and drop the documents that are left without a word."""
+    cut = remove_repeated_spans(_showing(docs), queries.REPEAT_BYTES, queries.REPEAT_WORDS)
     text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
     left = cut.filter((F.size("spans") == 0) | F.col("kept_text").rlike(WORD))
     changed = left.withColumns({"text": text, "n_chars": F.length(text).cast("bigint")})

@@ -41,6 +41,21 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, folder):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == copies
 
 
+def test_repeats_of_over_fifty_words_are_cut_however_few_their_bytes(spark, folder):
+    over, fifty = [f"é{at}" for at in range(51)], " ".join(f"b{at}" for at in range(50))
+    long_word = "-".join(map(str, range(150)))
+    cases = [
+        (f"one {' '.join(over)} two", "one  two"),
+        ("\n\t".join(over), None),
+        (f"{' '.join(over)} three{long_word}4", " three4"),
+        (f"five_{long_word}6", "five_6"),
+        *[(f"{before} {fifty} {after}",) * 2 for before, after in ("pq", "rs")],
+    ]
+    docs = frame(spark, [(at, text, "en", "s", len(text)) for at, (text, _) in enumerate(cases)], DOCS)
+    cut = corpus_pipeline.cut_repeated_spans(spark, docs, folder).collect()
+    assert {row.doc_id: row.text for row in cut} == {at: kept for at, (_, kept) in enumerate(cases) if kept}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
     texts = [*ODD_TEXTS, prose(random.Random(15), 30_000)]
